@@ -1,0 +1,82 @@
+"""Folders on the cluster's shared file system, whichever Hadoop-compatible one that is."""
+
+import functools
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+SHARED_ROOT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder for checkpoints and working files, which every executor must be able to reach."""
+    root = spark.conf.get(SHARED_ROOT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_ROOT_SETTING} to a folder that the whole cluster shares")
+    return _single_machine_root()
+
+
+@functools.cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="faregauge-")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the shared root that nothing has used before."""
+    return f"{shared_root(spark)}/faregauge/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new shared folder, and remove it again when the block ends."""
+    folder = new_folder(spark, "scratch")
+    make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.mkdirs(path):
+        raise OSError(f"could not create {folder}")
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty marker file unless it exists."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new name on the same file system."""
+    file_system, path = _resolve(spark, source)
+    if not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
