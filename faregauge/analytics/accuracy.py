@@ -1,4 +1,4 @@
-"""How accurate the saved fare models are on stored rides."""
+"""How accurate the saved models are on stored rides."""
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from faregauge.functions.rides import DISTANCE_RANGE, has_distance_and_fare
 from faregauge.models.fare import FARE_COLUMNS, check_fares, with_fare_scores
 from faregauge.models.linear import LinearModel
 from faregauge.models.registry import pages, registered_model
+from faregauge.models.trend import priced_windows
 from faregauge.operators.frames import checkpointed, small_frame
 from faregauge.operators.quantiles import exact_quantiles
+from faregauge.operators.windows import with_time_of_day
 
 
 def error_by_day(rides: DataFrame, model: LinearModel) -> DataFrame:
@@ -51,39 +53,63 @@ def error_by_distance(rides: DataFrame, model: LinearModel, band_km: int = 5) ->
     return means.join(typical.drop("n_values"), "band_start_km")
 
 
-def rank_fare_models(rides: DataFrame, registry: DataFrame, page_size: int = 12) -> DataFrame:
-    """Measure every registered model on the same rides, and rank them by RMSE. One pass serves a page of models.
+def band_coverage(rides: DataFrame, low: LinearModel, high: LinearModel) -> DataFrame:
+    """Per UTC day, the shares of fares strictly below the `low` line and strictly above the `high` one."""
+    fare = F.col("fare_amount")
+    return (
+        rides.where(has_distance_and_fare() & F.col("event_time").isNotNull())
+        .groupBy(utc_date("event_time").alias("ride_date"))
+        .agg(
+            F.count("*").alias("n_rides"),
+            (F.count_if(fare < low.prediction()) / F.count("*")).alias("share_below"),
+            (F.count_if(fare > high.prediction()) / F.count("*")).alias("share_above"),
+        )
+    )
+
+
+def rank_fare_models(rides: DataFrame, registry: DataFrame) -> DataFrame:
+    """Rank every registered fare model on the rides that have a distance and a fare."""
+    return rank_models(rides.where(has_distance_and_fare()).select(*FARE_COLUMNS), "fare_amount", registry, "n_rides")
+
 
-    `n_closest` counts the rides that a model predicts best. Ties, there and in the rank, go to the greater id.
+def rank_trend_models(rides: DataFrame, registry: DataFrame) -> DataFrame:
+    """Rank every registered trend model on the rides' five-minute average fares."""
+    return rank_models(with_time_of_day(priced_windows(rides)), "avg_fare", registry, "n_windows")
+
+
+def rank_models(rows: DataFrame, label: str, registry: DataFrame, count_name: str, page_size: int = 12) -> DataFrame:
+    """Measure every registered model on the same rows, and rank them by RMSE. One pass serves a page of models.
+
+    `n_closest` counts the rows that a model predicts best. Ties, there and in the rank, go to the greater id.
     """
     model_pages = [[registered_model(row) for row in page] for page in pages(registry, page_size)]
-    fare = F.col("fare_amount")
-    no_model = F.lit(None).cast("struct<closeness: double, model_id: bigint>")
-    usable = rides.where(has_distance_and_fare()).select(*FARE_COLUMNS, no_model.alias("closest"))
-    for number, models in enumerate(model_pages):
-        rivals = (
-            F.struct((-F.abs(fare - model.prediction())).alias("closeness"), F.lit(model.model_id).alias("model_id"))
-            for model in models
-        )
-        usable = (checkpointed(usable) if number else usable).withColumn("closest", F.greatest("closest", *rivals))
+
+    def residual(model: LinearModel) -> Column:
+        return F.col(label) - model.prediction()
+
+    def closeness(model: LinearModel) -> Column:
+        return F.struct((-F.abs(residual(model))).alias("closeness"), F.lit(model.model_id).alias("model_id"))
 
     def measures(model: LinearModel) -> Column:
-        residual = fare - model.prediction()
         return F.struct(
             F.lit(model.model_id).alias("model_id"),
-            F.count("*").alias("n_rides"),
-            F.avg(residual).alias("bias"),
-            F.avg(F.abs(residual)).alias("mae"),
-            errors.root_mean_square(residual).alias("rmse"),
+            F.count("*").alias(count_name),
+            F.avg(residual(model)).alias("bias"),
+            F.avg(F.abs(residual(model))).alias("mae"),
+            errors.root_mean_square(residual(model)).alias("rmse"),
             F.count_if(F.col("closest.model_id") == model.model_id).alias("n_closest"),
         )
 
-    results = [result for models in model_pages for result in usable.agg(*map(measures, models)).first()]
+    rows = rows.withColumn("closest", F.lit(None).cast("struct<closeness: double, model_id: bigint>"))
+    for number, models in enumerate(model_pages):
+        closest = F.greatest("closest", *map(closeness, models))
+        rows = (checkpointed(rows) if number else rows).withColumn("closest", closest)
+    results = [result for models in model_pages for result in rows.agg(*map(measures, models)).first()]
     results.sort(key=lambda result: (result.rmse or 0.0, -result.model_id))
     return small_frame(
-        rides.sparkSession,
+        rows.sparkSession,
         [(*result, rank_no) for rank_no, result in enumerate(results, start=1)],
-        "model_id bigint, n_rides bigint, bias double, mae double, rmse double, n_closest bigint, rank_no int",
+        f"model_id bigint, {count_name} bigint, bias double, mae double, rmse double, n_closest bigint, rank_no int",
     )
 
 

@@ -17,6 +17,7 @@ from faregauge.operators.windows import WINDOW_LENGTH
 SCORED_RIDE = ("trip_id", "driver_id", "fare_amount", "predicted_fare", "deviation")
 # The median absolute deviation of a standard normal distribution.
 NORMAL_MAD = 0.6745
+ABSURD_AMOUNT = 1e6
 
 
 def flag_deviations(rides: DataFrame, model: LinearModel, threshold: float) -> DataFrame:
@@ -84,17 +85,23 @@ def outliers_by_driver(
 def deviations_from_peers(rides: DataFrame, model: LinearModel) -> DataFrame:
     """Score each ride against the model scaled to the price level of the other rides in its window.
 
-    The peers' sums are the window's sums less the ride's own, so no two rides are ever paired.
+    The peers' sums are the window's sums less the ride's own, so no two rides are ever paired. Absurd amounts are
+    summed apart, so that taking one away leaves the peers' sum and not rounding noise.
     """
     fare, predicted = F.col("fare_amount"), F.col("predicted_fare")
     scored = check_fares(rides, model, "event_time").select(
         "record_id", floor_time("event_time", WINDOW_LENGTH).alias("window_start"), fare, predicted
     )
-    windows = scored.groupBy("window_start").agg(
-        F.count("*").alias("n_rides"), F.sum(fare).alias("all_fares"), F.sum(predicted).alias("all_predicted")
-    )
-    peer_fares, peer_predicted = F.col("all_fares") - fare, F.col("all_predicted") - predicted
-    price_level = F.when(peer_predicted > 0, peer_fares / peer_predicted).otherwise(1.0)
+    sums, of_peers = [], {}
+    for name in ("fare_amount", "predicted_fare"):
+        absurd = F.when(F.abs(name) > ABSURD_AMOUNT, F.col(name)).otherwise(0.0)
+        ordinary = F.col(name) - absurd
+        sums += [F.sum(absurd).alias(f"absurd_{name}"), F.sum(ordinary).alias(f"ordinary_{name}")]
+        of_peers[name] = (F.col(f"absurd_{name}") - absurd) + (F.col(f"ordinary_{name}") - ordinary)
+
+    windows = scored.groupBy("window_start").agg(F.count("*").alias("n_rides"), *sums)
+    expected = of_peers["predicted_fare"]
+    price_level = F.when(expected > errors.NOISE, of_peers["fare_amount"] / expected).otherwise(1.0)
     return join_lookup(scored, windows, ["window_start"], "n_rides").select(
         "record_id",
         "window_start",

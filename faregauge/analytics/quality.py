@@ -8,9 +8,12 @@ from faregauge.functions.cells import UUID, finite, has_form, is_finite, trimmed
 from faregauge.functions.rides import DISTANCE_RANGE, FARE_RANGE, has_trip_id
 from faregauge.models.fare import FARE_COLUMNS
 from faregauge.models.linear import NoTrainingData
+from faregauge.models.trend import TREND_COLUMNS
 from faregauge.operators.frames import evaluated_once, small_frame
 from faregauge.operators.quantiles import values_at_ranks
+from faregauge.operators.windows import tumbling_fares
 from faregauge.sources.history import typed_cells
+from faregauge.sources.trip_table import latest_records, trip_records
 
 
 def cell_quality(history: DataFrame) -> DataFrame:
@@ -68,6 +71,33 @@ def repeated_trips(rides: DataFrame) -> DataFrame:
     return trips.where(F.col("n_records") > 1)
 
 
+def repeat_distortion(rides: DataFrame) -> DataFrame:
+    """The five-minute windows that hold superseded records, with their average fare with and without them.
+
+    A record is superseded if the same trip was received again later. One that names no trip never is.
+    """
+
+    def by_window(records: DataFrame, suffix: str) -> DataFrame:
+        windows = tumbling_fares(records).select("window_start", "n_rides", "avg_fare")
+        return windows.toDF("window_start", f"n_{suffix}", f"avg_fare_{suffix}")
+
+    latest = latest_records(trip_records(rides, "rides", "record_id")).select(*TREND_COLUMNS)
+    current = latest.unionByName(rides.where(~has_trip_id()).select(*TREND_COLUMNS))
+    n_superseded = F.col("n_all") - F.coalesce("n_current", F.lit(0))
+    return (
+        by_window(rides, "all")
+        .join(by_window(current, "current"), "window_start", "left")
+        .where(n_superseded > 0)
+        .select(
+            "window_start",
+            F.col("n_all").alias("n_rides"),
+            n_superseded.alias("n_superseded"),
+            "avg_fare_all",
+            "avg_fare_current",
+        )
+    )
+
+
 def population_drift(history: DataFrame, recent: DataFrame, n_bins: int = 10) -> DataFrame:
     """Compare recent distances and fares with the typed history, in bins cut at the history's exact quantiles.
 

@@ -22,6 +22,11 @@ def trimmed(cell: Column) -> Column:
     return F.btrim(cell, F.lit(ASCII_WHITE_SPACE))
 
 
+def on_one_line(text: Column) -> Column:
+    """The text with tabs in place of line breaks, which changes neither how a cell types nor how JSON decodes."""
+    return F.replace(F.replace(text, F.lit("\r"), F.lit("\t")), F.lit("\n"), F.lit("\t"))
+
+
 def has_form(cell: Column, pattern: str) -> Column:
     """Whether the whole cell, apart from surrounding white space, matches `pattern`."""
     return cell.rlike(rf"\A\s*+(?:{pattern})\s*+\z")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from faregauge.models.fare import FARE_COLUMNS, FARE_FEATURES, fit_fare_model
-from faregauge.models.linear import Fit, LinearModel
-from faregauge.models.store import ModelNotFound, load_or_train
+from faregauge.models.linear import Fit, LinearModel, NoTrainingData
+from faregauge.models.store import load_or_train
 from faregauge.models.trend import TREND_COLUMNS, TREND_FEATURES, fit_trend_model
 from faregauge.operators.windows import SLIDING, Windowing
 from faregauge.sources.feed import decode_lines, is_socket, stream_lines
@@ -58,20 +58,22 @@ def start_fare_job(
     feed: str,
     output: str = CONSOLE,
     *,
+    retrain: bool = False,
     follow: bool = False,
     max_files_per_batch: int | None = None,
 ) -> StartedJob:
     """Give each ride of the feed its predicted fare and its deviation from it.
 
     Args:
-        history: CSV files with a header. They are read only if no model is saved.
+        history: CSV files with a header. They are read only if the model has to be trained.
         model: The folder in which the model is, or will be, saved.
         feed: A folder of JSON-lines files, or `tcp://host:port`.
         output: `CONSOLE`, or a Parquet folder. A job started on the same folder again resumes where it stopped.
+        retrain: Train on the history even if a model is saved, and replace that model.
         follow: Keep waiting for new lines instead of ending when the feed is caught up.
         max_files_per_batch: Work through a backlog in batches of this many files.
     """
-    loaded, fit = ensure_fare_model(spark, history, model)
+    loaded, fit = ensure_fare_model(spark, history, model, retrain)
     scores = fare_scores(stream_lines(spark, feed, max_files_per_batch), loaded)
     return StartedJob(_emit(scores, feed, output, follow, {}), loaded, fit)
 
@@ -84,6 +86,7 @@ def start_trend_job(
     output: str = CONSOLE,
     windowing: Windowing = SLIDING,
     *,
+    retrain: bool = False,
     follow: bool = False,
     max_files_per_batch: int | None = None,
 ) -> StartedJob:
@@ -91,14 +94,14 @@ def start_trend_job(
 
     Takes the arguments of `start_fare_job`, and the windows' length, slide and allowed delay.
     """
-    loaded, fit = ensure_trend_model(spark, history, model, windowing=windowing)
+    loaded, fit = ensure_trend_model(spark, history, model, retrain, windowing)
     scores = trend_scores(decode_lines(stream_lines(spark, feed, max_files_per_batch)), loaded, windowing)
     return StartedJob(_emit(scores, feed, output, follow, WINDOW_STATE), loaded, fit)
 
 
 def _training_rides(spark: SparkSession, history: str | None, model: str, columns: tuple[str, ...]) -> DataFrame:
     if history is None:
-        raise ModelNotFound(f"no model is saved at {model}, and there is no history to train one on")
+        raise NoTrainingData(f"the model at {model} has to be trained, but no history was given")
     return typed_history(read_history_csv(spark, history), *columns)
 
 

@@ -33,29 +33,38 @@ class QuantileLine:
     share_below: float
 
 
-def fit_quantile_lines(rides: DataFrame, quantiles: Sequence[float], tolerance: float = 0.001) -> list[QuantileLine]:
-    """For each quantile, a line whose mean pinball loss exceeds the least possible by at most the share `tolerance`."""
-    if tolerance <= 0 or not all(0 < quantile < 1 for quantile in quantiles):
-        raise ValueError("quantiles must lie strictly between 0 and 1, and the tolerance above 0")
+def fit_quantile_lines(
+    rides: DataFrame, quantiles: Sequence[float], tolerance: float = 0.001, max_passes: int = 200
+) -> list[QuantileLine]:
+    """For each quantile, a line whose mean pinball loss is within `tolerance` of the least possible.
+
+    The tolerance holds both as a share of the loss and in USD, since one absurd fare can make up nearly all the loss.
+    """
+    if not all(0 < quantile < 1 for quantile in quantiles):
+        raise ValueError("quantiles must lie strictly between 0 and 1")
     with price_points(rides) as points:
         moments = measure_weighted(points, FARE_COLUMNS, "n_rides")
-        exact = ROUNDING * max(abs(moments.low[-1]), abs(moments.high[-1]))
         regions = {quantile: _first_region(moments, quantile) for quantile in quantiles}
+        noise = ROUNDING * (abs(moments.mean[-1]) + fit_line(moments).rmse)
         measured, best = [], {}
-        while regions:
+        for _ in range(max_passes):
             trials = [(quantile, *line) for quantile, region in regions.items() for line in _trial_lines(region)]
             measured += _measure_trials(points, trials)
             for quantile in list(regions):
                 own = [trial for trial in measured if trial.quantile == quantile]
                 best[quantile] = min(own, key=lambda trial: (trial.loss, trial.intercept, trial.rate))
+                target = best[quantile].loss - max(tolerance * min(best[quantile].loss, 1.0), noise)
                 for trial in own:
-                    regions[quantile] = _rule_out(regions[quantile], trial, best[quantile].loss / (1 + tolerance))
-                if len(regions[quantile]) == 0 or best[quantile].loss <= exact:
+                    regions[quantile] = _rule_out(regions[quantile], trial, target)
+                if len(regions[quantile]) == 0 or target <= 0:
                     del regions[quantile]
-    return [
-        QuantileLine(trial.quantile, fare_line(trial.intercept, trial.rate), moments.n, trial.loss, trial.share_below)
-        for trial in map(best.get, quantiles)
-    ]
+            if not regions:
+                return [_as_line(best[quantile], moments.n) for quantile in quantiles]
+    raise RuntimeError(f"the lines for the quantiles {list(regions)} were not settled in {max_passes} passes")
+
+
+def _as_line(trial: Row, n_rides: int) -> QuantileLine:
+    return QuantileLine(trial.quantile, fare_line(trial.intercept, trial.rate), n_rides, trial.loss, trial.share_below)
 
 
 def _measure_trials(points: DataFrame, trials: list[tuple[float, float, float]]) -> list[Row]:
@@ -90,7 +99,7 @@ def _first_region(moments: Moments, quantile: float) -> np.ndarray:
     farthest = max(moments.high[0] - middle, middle - moments.low[0])
     tilt = 2 * reach * farthest / moments.covariance[0, 0] if moments.varies()[0] else 0.0
     moves = [(-reach, -tilt), (reach, -tilt), (reach, tilt), (-reach, tilt)]
-    return np.array([(fit.model.intercept + up - steeper * middle, slope(fit.model) + steeper) for up, steeper in moves])
+    return np.array([(up - steeper * middle, steeper) for up, steeper in moves]) + (fit.model.intercept, slope(fit.model))
 
 
 def _trial_lines(region: np.ndarray) -> list[list[float]]:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregauge.functions.rides import has_distance_and_fare
-from faregauge.models.fare import FARE_COLUMNS, fare_line, fit_line, slope
+from faregauge.models.fare import FARE_COLUMNS, fare_line, fit_line
 from faregauge.models.linear import Fit, LinearModel
 from faregauge.operators.frames import cached
-from faregauge.operators.moments import measure_weighted
+from faregauge.operators.moments import Moments, measure_weighted
 
 ONE_CENT = 0.01
+SMALLEST_SIGMA = 1e-12
 
 
 @dataclass(frozen=True)
@@ -44,16 +45,32 @@ def price_points(rides: DataFrame) -> AbstractContextManager[DataFrame]:
 
 
 def fit_huber_line(rides: DataFrame, limit: float = 1.35) -> HuberFit:
+    """Minimise the mean of sigma + sigma × H(residual / sigma) over the line and sigma.
+
+    H is Huber's loss: a square up to `limit` and a straight line beyond, so no ride pulls harder for being further off.
+    """
     with price_points(rides) as points:
         moments = measure_weighted(points, FARE_COLUMNS, "n_rides")
-        start = fit_line(moments)
-        regression = LinearRegression(loss="huber", epsilon=limit, labelCol="fare_amount", weightCol="n_rides")
-        fitted = regression.fit(VectorAssembler(inputCols=["distance_km"], outputCol="features").transform(points))
-        model, sigma = fare_line(fitted.intercept, fitted.coefficients[0]), fitted.scale
-        z = F.abs(F.col("fare_amount") - model.prediction()) / sigma
-        loss = F.when(z <= limit, z * z).otherwise(2 * limit * z - limit**2)
-        total = points.agg(F.sum(F.col("n_rides") * loss)).first()[0]
-        return HuberFit(model, moments.n, sigma, sigma * (1 + total / moments.n))
+        plain = fit_line(moments)
+        # If all rides lie on one line, the best sigma is 0, which a search cannot reach.
+        model, sigma = _minimise_huber(points, moments, limit) if plain.rmse > SMALLEST_SIGMA else (plain.model, 0.0)
+        sigma = max(sigma, SMALLEST_SIGMA)
+        size = F.abs(F.col("fare_amount") - model.prediction()) / sigma
+        loss = F.when(size <= limit, size * size).otherwise(2 * limit * size - limit**2)
+        (total_loss,) = points.agg(F.sum(F.col("n_rides") * loss)).first()
+    return HuberFit(model, moments.n, sigma, sigma * (1 + total_loss / moments.n))
+
+
+def _minimise_huber(points: DataFrame, moments: Moments, limit: float) -> tuple[LinearModel, float]:
+    # Centring the distance saves passes. The default tolerance is relative to the loss, so one absurd fare would end
+    # the search at its start.
+    middle = float(moments.mean[0])
+    centred = points.withColumn("offset", F.col("distance_km") - middle if moments.varies()[0] else F.lit(0.0))
+    regression = LinearRegression(
+        labelCol="fare_amount", weightCol="n_rides", loss="huber", epsilon=limit, tol=1e-14, maxIter=500
+    )
+    fitted = regression.fit(VectorAssembler(inputCols=["offset"], outputCol="features").transform(centred))
+    return fare_line(fitted.intercept - fitted.coefficients[0] * middle, fitted.coefficients[0]), fitted.scale
 
 
 def trim_and_refit(rides: DataFrame, n_rmse: float = 3.0, max_steps: int = 10) -> list[TrimmingStep]:

@@ -12,6 +12,7 @@ from faregauge.functions.clock import utc_date
 from faregauge.functions.rides import has_distance_and_fare
 from faregauge.models.fare import FARE_COLUMNS, fit_line, slope, with_fare_scores
 from faregauge.models.linear import (
+    Fit,
     LinearModel,
     NoTrainingData,
     least_squares,
@@ -38,6 +39,34 @@ class CurveChoice:
     model: LinearModel | None
 
 
+@dataclass(frozen=True)
+class Challenge:
+    """A retrained fare model against the one being served, on rides that the retrained one has not seen."""
+
+    challenger: Fit
+    n_test: int
+    champion_rmse: float
+    challenger_rmse: float
+    promoted: bool
+
+
+def challenge_fare_model(
+    rides: DataFrame, champion: LinearModel, training_days: int = 7, min_gain: float = 0.01
+) -> Challenge:
+    """Retrain on the `training_days` before the last UTC day of arrivals, and compare both models on that last day.
+
+    The challenger is promoted only if it lowers the RMSE by more than the share `min_gain`. Takes one pass.
+    """
+    by_day = measure_by(rides.where(has_distance_and_fare()), F.unix_date(utc_date("received_at")), FARE_COLUMNS)
+    last_day = max(by_day, default=0)
+    training = [moments for day, moments in by_day.items() if last_day - training_days <= day < last_day]
+    if not training:
+        raise NoTrainingData(f"no usable ride arrived in the {training_days} days before the last one")
+    challenger, test = fit_line(pooled(training)), by_day[last_day]
+    old, new = (math.sqrt(mean_squared_error(model, test, "fare_amount")) for model in (champion, challenger.model))
+    return Challenge(challenger, test.n, old, new, new < (1 - min_gain) * old)
+
+
 def holdout_report(rides: DataFrame, test_days: int = 7) -> DataFrame:
     """Fit the fare line to all but the last `test_days` days, and measure it and the mean fare on both splits."""
     timed = _timed(rides)

@@ -16,6 +16,11 @@ def in_slices(frame: DataFrame, order: list[str]) -> DataFrame:
     return frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Prepare for a window that is partitioned by `SLICE`. Hashing so few numbers would give some tasks several."""
+    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
+
+
 def with_latest_before(frame: DataFrame, order: list[str], time: Column | str, name: str) -> DataFrame:
     """Add `name`: the greatest `time` in the rows that precede each row in `order`, or null if there is none.
 
@@ -32,4 +37,5 @@ def with_latest_before(frame: DataFrame, order: list[str], time: Column | str, n
 
     in_earlier_slices = F.timestamp_micros(constant_rows(carried, "micros bigint")[F.col(SLICE)]["micros"])
     earlier_rows = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return sliced.withColumn(name, F.greatest(in_earlier_slices, F.max(time).over(earlier_rows))).drop(SLICE)
+    in_own_slice = F.max(time).over(earlier_rows)
+    return slice_per_task(sliced).withColumn(name, F.greatest(in_earlier_slices, in_own_slice)).drop(SLICE)

@@ -20,6 +20,11 @@ def repeated_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_trips(stored_rides(spark, data_dir))
 
 
+def repeated_trip_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far counting re-sent and amended trips again moves each five-minute average fare."""
+    return quality.repeat_distortion(stored_rides(spark, data_dir))
+
+
 def ride_drift_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, decile by decile, how far recent distances and fares have moved from the history."""
     with cached(past_rides(spark, data_dir, *FARE_COLUMNS)) as history:

@@ -13,7 +13,7 @@ from faregauge.models.quantile_lines import fit_quantile_lines
 from faregauge.models.robust import fit_huber_line, trim_and_refit
 from faregauge.models.store import load_model, load_or_train, save_model
 from faregauge.operators.frames import small_frame
-from faregauge.plans.inputs import history_files, past_rides, stored_rides
+from faregauge.plans.inputs import current_fare_model, history_files, past_rides, stored_rides
 from faregauge.sources.storage import new_folder
 from faregauge.sources.tables import replace_table
 
@@ -43,6 +43,23 @@ def fare_model_reuse(spark: SparkSession, data_dir: str, output: str | None = No
     return small_frame(spark, runs, "run_no int, trained boolean, distance_coef double, intercept double")
 
 
+def fare_model_promotion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retrain on recent rides, test against the current model on the newest day, and save whichever should serve."""
+    champion = current_fare_model(spark, data_dir)
+    result = validation.challenge_fare_model(stored_rides(spark, data_dir), champion)
+    challenger = result.challenger.model
+    save_model(spark, challenger if result.promoted else champion, output or new_folder(spark, "fare-model"))
+    entrants = [
+        ("champion", champion, result.champion_rmse, not result.promoted),
+        ("challenger", challenger, result.challenger_rmse, result.promoted),
+    ]
+    return small_frame(
+        spark,
+        [(role, slope(model), model.intercept, result.n_test, rmse, wins) for role, model, rmse, wins in entrants],
+        "model_role string, distance_coef double, intercept double, n_test bigint, test_rmse double, chosen boolean",
+    )
+
+
 def fare_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the fare model on the last week of the history, against always predicting the mean fare."""
     return validation.holdout_report(past_rides(spark, data_dir, *TIMED_COLUMNS))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faregauge.analytics import accuracy, anomalies
 from faregauge.models.fare import FARE_COLUMNS, fit_fare_model, score_fares
 from faregauge.models.markup import driver_markups
+from faregauge.models.quantile_lines import fit_quantile_lines
 from faregauge.plans.inputs import current_fare_model, past_rides, stored_rides
 from faregauge.sources.storage import new_folder
 from faregauge.sources.tables import read_table, replace_table
@@ -66,6 +67,12 @@ def fare_error_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.error_by_distance(stored_rides(spark, data_dir), current_fare_model(spark, data_dir))
 
 
+def fare_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the band that holds 90% of the history's fares, and track how many of each day's fares leave it."""
+    low, high = fit_quantile_lines(past_rides(spark, data_dir, *FARE_COLUMNS), [0.05, 0.95])
+    return accuracy.band_coverage(stored_rides(spark, data_dir), low.model, high.model)
+
+
 def saved_fare_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every registered fare model on the stored rides, to decide which one to serve."""
     return accuracy.rank_fare_models(stored_rides(spark, data_dir), read_table(spark, data_dir, "fare_models"))

@@ -17,9 +17,9 @@ from faregauge.plans.inputs import current_fare_model, current_trend_model, feed
 from faregauge.sources.feed import decode_lines
 from faregauge.sources.storage import new_folder
 from faregauge.sources.tables import read_table, stream_table
-from faregauge.streaming import fares, refresh, streaks, trends
+from faregauge.streaming import combined, fares, refresh, streaks, trends
 from faregauge.streaming.replay import by_day, in_periods, replay
-from faregauge.streaming.sinks import RIDE_STATE, WINDOW_STATE, Sink, read_output, run
+from faregauge.streaming.sinks import WINDOW_STATE, Sink, read_output, run
 
 # For streams whose result is the same however their input is cut.
 N_DELIVERIES = 3
@@ -84,6 +84,12 @@ def stream_fare_alerts(spark: SparkSession, data_dir: str, output: str | None =
     return _catch_up(alerts, output or new_folder(spark, "fare-alerts"))
 
 
+def stream_surge_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Raise an alert as soon as a five-minute window closes with fares well above what its time of day predicts."""
+    alerts = trends.surge_alerts(stream_table(spark, data_dir, "rides"), current_trend_model(spark, data_dir))
+    return _catch_up(alerts, output or new_folder(spark, "surge-alerts"), WINDOW_STATE)
+
+
 def stream_score_trips_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a stream that re-sends rides so that each trip is scored once, at its first usable arrival."""
     model, sink = current_fare_model(spark, data_dir), Sink(new_folder(spark, "trip-scores"))
@@ -116,8 +122,9 @@ def stream_driver_overcharge_streaks(spark: SparkSession, data_dir: str) -> Data
 def stream_both_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Serve both models from one stream: each ride's deviation, with its window's actual and predicted average."""
     models = current_fare_model(spark, data_dir), current_trend_model(spark, data_dir)
-    scores = trends.rides_with_window_scores(stream_table(spark, data_dir, "rides"), *models)
-    return _catch_up(scores, output or new_folder(spark, "ride-and-window-scores"), RIDE_STATE)
+    sink = Sink(output or new_folder(spark, "combined-scores"))
+    run(combined.start_combined_scoring(stream_table(spark, data_dir, "rides"), *models, sink))
+    return read_output(spark, sink.folder, combined.COMBINED_SCORES)
 
 
 def stream_fare_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

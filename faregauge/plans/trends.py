@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faregauge.analytics import trends
+from faregauge.analytics import accuracy, trends
 from faregauge.models.trend import TREND_COLUMNS, score_windows, training_windows
 from faregauge.operators.windows import sliding_fares
 from faregauge.plans.inputs import current_trend_model, past_rides, stored_rides
 from faregauge.sources.storage import new_folder
-from faregauge.sources.tables import replace_table
+from faregauge.sources.tables import read_table, replace_table
 from faregauge.sources.window_table import FareWindowTable
 
 
@@ -44,6 +44,11 @@ def trend_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.weekly_trend_error(stored_rides(spark, data_dir), current_trend_model(spark, data_dir))
 
 
+def saved_trend_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every registered trend model on the stored rides' windows, to decide which one to serve."""
+    return accuracy.rank_trend_models(stored_rides(spark, data_dir), read_table(spark, data_dir, "trend_models"))
+
+
 def surge_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of time in which fares stayed well above what the time of day predicts."""
     return trends.find_surges(stored_rides(spark, data_dir), current_trend_model(spark, data_dir))

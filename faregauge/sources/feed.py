@@ -5,7 +5,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregauge.functions.cells import finite, iso_time
+from faregauge.functions.cells import finite, iso_time, on_one_line
 from faregauge.functions.ride_json import parse_line, ride_line
 from faregauge.functions.rides import DISTANCE_RANGE, FARE_RANGE
 from faregauge.operators.frames import evaluated_once
@@ -39,11 +39,8 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, location: str) -> None:
-    """Replace the text files at `location` by one line per `line_text`.
-
-    Line breaks within a text become tabs, which JSON treats the same way in every position.
-    """
-    lines.select(F.regexp_replace("line_text", "[\r\n]", "\t")).write.mode("overwrite").text(location)
+    """Replace the text files at `location` by exactly one line per `line_text`."""
+    lines.select(on_one_line(F.col("line_text"))).write.mode("overwrite").text(location)
 
 
 def encode_rides(rides: DataFrame) -> DataFrame:

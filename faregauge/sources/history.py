@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregauge.functions.cells import decimal_number, iso_time, whole_number
+from faregauge.functions.cells import decimal_number, iso_time, on_one_line, whole_number
 from faregauge.functions.clock import utc_date
 from faregauge.operators.frames import evaluated_once
 from faregauge.sources.tables import SCHEMAS
@@ -23,10 +23,9 @@ def read_history_csv(spark: SparkSession, location: str) -> DataFrame:
 def write_history_csv(history: DataFrame, location: str) -> None:
     """Write the five ride columns as CSV files with a header, to a folder that must not exist yet.
 
-    Line breaks within a cell become tabs. The cell types the same, and with one record per line the files can be
-    split between tasks.
+    Each record is one line, so that the files can be split between tasks.
     """
-    cells = [F.translate(F.col(name).cast("string"), "\r\n", "\t\t") for name in TEXT_COLUMNS]
+    cells = [on_one_line(F.col(name).cast("string")) for name in TEXT_COLUMNS]
     history.select(*cells).toDF(*CSV_HEADER).write.options(**CSV_DIALECT).csv(location, header=True)
 
 

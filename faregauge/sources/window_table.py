@@ -1,13 +1,14 @@
 """Stored tables of time windows that are kept up to date in place."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregauge.functions.clock import floor_time, utc_date
 from faregauge.operators.frames import cached, checkpointed, small_frame
-from faregauge.operators.windows import WINDOW_LENGTH, average_fare, fare_totals, summed_totals
+from faregauge.operators.windows import WINDOW_LENGTH, average_fare, fare_totals
 from faregauge.sources import storage
 
 DAY_COLUMN = "window_date"
@@ -33,18 +34,34 @@ class WindowTable:
 
     def upsert(self, windows: DataFrame) -> None:
         """Insert new windows and replace known ones."""
-        self.merge(windows, lambda stored, new: stored.join(new, "window_start", "left_anti").unionByName(new))
+        with cached(windows):
+            days = [day for (day,) in windows.select(utc_date("window_start")).distinct().collect()]
+            self.merge(windows, days, lambda stored, new: new)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the days that `changes` touches by `combine(their stored windows, changes)`."""
+    def merge(self, changes: DataFrame, days: Sequence[date], update: Callable[[Column, Column], Column]) -> None:
+        """Insert the new windows among `changes`, which all lie in `days`, and update the known ones.
+
+        `update` is given a known window's stored row and its change as structs, and returns the row to store.
+        """
         self._publish()
-        with cached(changes):
-            days = [day for (day,) in changes.select(utc_date("window_start").cast("string")).distinct().collect()]
-            if not days:
-                return
-            stored = self._read(self._location).where(F.col(DAY_COLUMN).cast("string").isin(days)).drop(DAY_COLUMN)
-            merged = combine(stored, changes).withColumn(DAY_COLUMN, utc_date("window_start"))
-            self._write(merged.repartition(DAY_COLUMN), self._staged, "static")
+        if not days:
+            return
+        current = self._read(self._location).where(F.col(DAY_COLUMN).isin(*days)).drop(DAY_COLUMN)
+
+        def packed(rows: DataFrame, name: str) -> DataFrame:
+            day = utc_date("window_start").alias(DAY_COLUMN)
+            return rows.select(day, "window_start", F.struct(*current.columns).alias(name))
+
+        stored, new = F.first("stored", ignorenulls=True), F.first("new", ignorenulls=True)
+        row = F.when(stored.isNull(), new).when(new.isNull(), stored).otherwise(update(stored, new))
+        merged = (
+            packed(current, "stored")
+            .unionByName(packed(changes, "new"), allowMissingColumns=True)
+            .repartition(DAY_COLUMN)
+            .groupBy(DAY_COLUMN, "window_start")
+            .agg(row.alias("row"))
+        )
+        self._write(merged.select("row.*", DAY_COLUMN), self._staged, "static")
         storage.touch(self._spark, self._pending_marker)
         self._publish()
 
@@ -83,17 +100,19 @@ class FareWindowTable:
     def apply_loads(self, rides: DataFrame) -> None:
         """Merge the whole days in `rides` into the table, oldest first. The rides are read once for all of them."""
         start = floor_time("event_time", WINDOW_LENGTH).alias("window_start")
-        timed = rides.where(F.col("event_time").isNotNull())
-        totals = checkpointed(timed.groupBy(utc_date("received_at").alias("load"), start).agg(*fare_totals()))
-        for (day,) in sorted(totals.select("load").distinct().collect()):
-            self._table.merge(totals.where(F.col("load") == day), self._add_load)
+        totals = checkpointed(
+            rides.where(F.col("event_time").isNotNull())
+            .groupBy(utc_date("received_at").alias("load"), start)
+            .agg(*fare_totals())
+            .withColumns({"fare_sum": F.coalesce("fare_sum", F.lit(0.0)), "loads": F.array("load")})
+        )
+        touched = totals.groupBy("load").agg(F.collect_set(utc_date("window_start")))
+        for load, days in sorted(touched.collect()):
+            self._table.merge(totals.where(F.col("load") == load), days, self._add_load)
 
     @staticmethod
-    def _add_load(stored: DataFrame, load: DataFrame) -> DataFrame:
-        counted = stored.select("window_start", F.explode("loads").alias("load"))
-        uncounted = load.join(counted, ["window_start", "load"], "left_anti")
-        return (
-            stored.unionByName(uncounted.withColumn("loads", F.array("load")).drop("load"))
-            .groupBy("window_start")
-            .agg(*summed_totals(), F.array_sort(F.flatten(F.collect_list("loads"))).alias("loads"))
-        )
+    def _add_load(stored: Column, load: Column) -> Column:
+        summed = stored.withField("loads", F.concat(stored["loads"], load["loads"]))
+        for total in ("n_rides", "n_fares", "fare_sum"):
+            summed = summed.withField(total, stored[total] + load[total])
+        return F.when(F.arrays_overlap(stored["loads"], load["loads"]), stored).otherwise(summed)

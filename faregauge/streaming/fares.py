@@ -9,7 +9,7 @@ from faregauge.functions.rides import has_trip_id
 from faregauge.models.fare import score_fares
 from faregauge.models.linear import LinearModel
 from faregauge.sources.feed import decode_lines
-from faregauge.streaming.sinks import RIDE_STATE, Sink, write_batch
+from faregauge.streaming.sinks import TRIP_STATE, Sink, write_batch
 
 FARE_SCORES = (
     "trip_id string, driver_id int, distance_km double, fare_amount double, predicted_fare double, deviation double"
@@ -57,4 +57,4 @@ def start_trip_scoring(rides: DataFrame, model: LinearModel, sink: Sink) -> Stre
         .select("trip_id", *(f"first.{name}" for name in score))
     )
     kept = first_arrivals.unionByName(scored.where(~has_trip_id()).select("trip_id", *score))
-    return sink.for_each_batch(kept, lambda rows, number: write_batch(rows, sink.folder, number), "update", RIDE_STATE)
+    return sink.for_each_batch(kept, lambda rows, number: write_batch(rows, sink.folder, number), "update", TRIP_STATE)

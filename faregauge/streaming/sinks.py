@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -13,8 +14,8 @@ BATCH_COLUMN = "batch_no"
 # Rides are summed per window before the shuffle, so this state grows with time and not with traffic. Spread over a
 # large cluster's shuffle partitions, it would commit thousands of empty state files in every batch.
 WINDOW_STATE = {"spark.sql.shuffle.partitions": "4"}
-# State with an entry per ride or trip does not belong on the executors' heaps.
-RIDE_STATE = {
+# State with an entry per trip does not belong on the executors' heaps.
+TRIP_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -72,6 +73,25 @@ def write_batch(rows: DataFrame, table: str, batch_no: int) -> None:
     rows.write.parquet(f"{table}/{BATCH_COLUMN}={batch_no}", mode="overwrite")
 
 
+def carry_over(rows: DataFrame, table: str, batch_no: int) -> None:
+    """Keep some of a batch's rows for the next batch, beside the table that the stream writes."""
+    rows.write.parquet(_carried_by(table, batch_no), mode="overwrite")
+
+
+def with_carried(batch: DataFrame, table: str, batch_no: int) -> DataFrame:
+    """A batch together with the rows that the previous one carried over. `is_new` tells them apart."""
+    new = batch.withColumn("is_new", F.lit(True))
+    if not batch_no:
+        return new
+    carried = batch.sparkSession.read.schema(batch.schema).parquet(_carried_by(table, batch_no - 1))
+    return new.unionByName(carried.withColumn("is_new", F.lit(False)))
+
+
+def _carried_by(table: str, batch_no: int) -> str:
+    # Only the last batch is ever repeated, so two folders written in turn are enough.
+    return f"{table}/_carried/{batch_no % 2}"
+
+
 def read_output(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
     """All that `Sink.append` or `write_batch` has put in a table, even if that is nothing."""
     return spark.read.schema(schema).parquet(table).drop(BATCH_COLUMN)

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from faregauge.models.fare import check_fares
 from faregauge.models.linear import LinearModel
 from faregauge.operators.frames import cached
-from faregauge.operators.ordered import SLICE, in_slices
-from faregauge.streaming.sinks import Sink, write_batch
+from faregauge.operators.ordered import SLICE, in_slices, slice_per_task
+from faregauge.streaming.sinks import Sink, carry_over, with_carried, write_batch
 
 STREAK_ALERTS = (
     "record_id bigint, driver_id bigint, received_at timestamp_ltz, first_record_id bigint, excess_fare double"
@@ -32,19 +32,11 @@ def start_streak_alerts(
         F.when(F.col("fare_amount") > factor * F.col("predicted_fare"), F.col("residual")).alias("excess"),
     )
 
-    def state_after(number: int) -> str:
-        # Only the last batch is ever repeated, so two folders written in turn are enough.
-        return f"{sink.folder}/_open_streaks/{number % 2}"
-
     def write(batch: DataFrame, number: int) -> None:
-        sequence = batch.withColumn("is_new", F.lit(True))
-        if number:
-            carried = batch.sparkSession.read.schema(batch.schema).parquet(state_after(number - 1))
-            sequence = sequence.unionByName(carried.withColumn("is_new", F.lit(False)))
-        with cached(follow_streaks(sequence, length)) as found:
+        with cached(follow_streaks(with_carried(batch, sink.folder, number), length)) as found:
             alerts = found.where(F.col("alert").isNotNull()).select("record_id", "driver_id", "received_at", "alert.*")
             write_batch(alerts, sink.folder, number)
-            found.where("is_open").select(*batch.columns).write.parquet(state_after(number), mode="overwrite")
+            carry_over(found.where("is_open").select(*batch.columns), sink.folder, number)
 
     return sink.for_each_batch(marked, write)
 
@@ -57,7 +49,7 @@ def follow_streaks(rides: DataFrame, length: int) -> DataFrame:
     in_slice = Window.partitionBy(SLICE, "driver_id").orderBy(*ARRIVAL)
     near_start, near_end = (step("record_id", length).over(in_slice).isNull() for step in (F.lag, F.lead))
     candidates = (
-        in_slices(rides, ["driver_id", *ARRIVAL])
+        slice_per_task(in_slices(rides, ["driver_id", *ARRIVAL]))
         .withColumns({"alert": _alert(in_slice, length), "near_start": near_start, "at_edge": near_start | near_end})
         .where(F.col("at_edge") | F.col("alert").isNotNull())
     )

@@ -29,6 +29,17 @@ def trend_scores(rides: DataFrame, model: LinearModel, windowing: Windowing = SL
     return score_windows(windows.select(*window_bounds(), "avg_fare"), model)
 
 
+def surge_alerts(
+    rides: DataFrame, model: LinearModel, factor: float = 1.25, min_fares: int = 3, windowing: Windowing = TUMBLING
+) -> DataFrame:
+    """Each closed window with at least `min_fares` fares whose average is above `factor` times the model's value."""
+    windows = _by_closing_window(_fares(rides), windowing).agg(
+        F.count("fare_amount").alias("n_fares"), F.avg("fare_amount").alias("avg_fare")
+    )
+    scored = score_windows(windows.select(*window_bounds(), "n_fares", "avg_fare"), model, "expected_fare")
+    return scored.where((F.col("n_fares") >= min_fares) & (F.col("avg_fare") > factor * F.col("expected_fare")))
+
+
 def median_fares(rides: DataFrame, windowing: Windowing = SLIDING, accuracy: int = 1000) -> DataFrame:
     """Each closed window's median fare, from a sketch whose rank is off by at most 1 / `accuracy` of the fares."""
     windows = _by_closing_window(_fares(rides), windowing).agg(
@@ -49,36 +60,6 @@ def window_errors(rides: DataFrame, model: LinearModel, windowing: Windowing = T
     return windows.select(*window_bounds(), "*").drop("window")
 
 
-def rides_with_window_scores(
-    rides: DataFrame,
-    fare_model: LinearModel,
-    trend_model: LinearModel,
-    windowing: Windowing = TUMBLING,
-    n_salts: int = 16,
-) -> DataFrame:
-    """Each ride's own score together with its window's, emitted when the window closes.
-
-    Live rides nearly all fall in the newest window, so they wait for it spread over `n_salts` join keys, and a closed
-    window is sent to each. `n_salts` may grow between restarts but must not shrink.
-    """
-    scored = with_fare_scores(rides, fare_model).withWatermark("event_time", interval(windowing.delay))
-    closed = (
-        scored.groupBy(windowing.window())
-        .agg(F.avg("fare_amount").alias("avg_fare"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-    )
-    # A ride without a distance gets no salt and so no row. A filter would be pushed below the watermark, and hide the
-    # ride's time from it.
-    own_salt = F.when(F.col("predicted_fare").isNotNull(), F.array(F.pmod(F.hash("record_id"), F.lit(n_salts))))
-    waiting = scored.select("record_id", "predicted_fare", "deviation", windowing.window()).withColumn(
-        "salt", F.explode(own_salt)
-    )
-    joined = waiting.join(closed, ["window", "salt"]).select(
-        "record_id", F.col("window.start").alias("window_start"), "predicted_fare", "deviation", "avg_fare"
-    )
-    return score_windows(joined, trend_model)
-
-
 def running_fares_table(spark: SparkSession, location: str) -> WindowTable:
     """The table that `start_running_fares` publishes at `location`."""
     return WindowTable(spark, location, RUNNING_FARES)
@@ -86,8 +67,12 @@ def running_fares_table(spark: SparkSession, location: str) -> WindowTable:
 
 def start_running_fares(rides: DataFrame, sink: Sink, windowing: Windowing = SLIDING) -> StreamingQuery:
     """Publish each window's average at once, and revise it whenever another ride arrives, however late."""
-    windows = _fares(rides).groupBy(windowing.window()).agg(F.count("*").alias("n_rides"), F.avg("fare_amount").alias("avg_fare"))
-    changed = windows.select(*window_bounds(), "n_rides", "avg_fare")
+    changed = (
+        _fares(rides)
+        .groupBy(windowing.window())
+        .agg(F.count("*").alias("n_rides"), F.avg("fare_amount").alias("avg_fare"))
+        .select(*window_bounds(), "n_rides", "avg_fare")
+    )
     table = running_fares_table(rides.sparkSession, sink.folder)
     return sink.for_each_batch(changed, lambda batch, _: table.upsert(batch), "update", WINDOW_STATE)
 

@@ -9,12 +9,18 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from faregauge.plans import sql
 from faregauge.sources.tables import SCHEMAS
 
+ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ltz": pa.timestamp("us", "UTC"),
+}
+
 
 def utc(text: str) -> datetime:
     """The instant of an ISO date and time in UTC; a bare time of day is on 2024-03-01."""
@@ -23,7 +29,7 @@ def utc(text: str) -> datetime:
 
 def arrow_table(rows, schema: str) -> pa.Table:
     """Tuples as an Arrow table with a Spark schema."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
 
 
