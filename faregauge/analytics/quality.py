@@ -10,6 +10,7 @@ from faregauge.models.fare import FARE_COLUMNS
 from faregauge.models.linear import NoTrainingData
 from faregauge.models.trend import TREND_COLUMNS
 from faregauge.operators.frames import evaluated_once, small_frame
+from faregauge.operators.joins import join_lookup
 from faregauge.operators.quantiles import values_at_ranks
 from faregauge.operators.windows import tumbling_fares
 from faregauge.sources.history import typed_cells
@@ -51,12 +52,14 @@ def cell_quality(history: DataFrame) -> DataFrame:
 def repeated_trips(rides: DataFrame) -> DataFrame:
     """The trips that arrived more than once. `n_versions` is 1 for plain re-sends and greater for amendments.
 
-    Copies are counted per version first and versions per trip after, so a heavily repeated id is reduced before it
-    is shuffled.
+    Few trips repeat, so they are first found by an eight-byte hash of their id, and only their records are compared.
+    Copies are counted per version before versions are counted per trip, which reduces a much repeated id early.
     """
+    keyed = rides.where(has_trip_id()).withColumn("trip_key", F.xxhash64("trip_id"))
+    repeated_keys = keyed.groupBy("trip_key").count().where(F.col("count") > 1)
     values = [finite(F.col(name)).alias(name) for name in FARE_COLUMNS]
     versions = (
-        rides.where(has_trip_id())
+        join_lookup(keyed, repeated_keys, ["trip_key"], "count")
         .groupBy("trip_id", "driver_id", *values, "event_time")
         .agg(F.count("*").alias("n_copies"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
     )

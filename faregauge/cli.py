@@ -17,7 +17,7 @@ from faregauge.models.store import ModelNotFound, UnusableModel, save_model
 from faregauge.operators.windows import SLIDING, Windowing
 from faregauge.plans import audits, fare_training, ingest, scoring, serving, trend_training, trends
 from faregauge.sources import storage
-from faregauge.sources.feed import encode_rides, write_lines
+from faregauge.sources.feed import encode_rides
 from faregauge.sources.history import write_history_csv
 from faregauge.sources.synthetic import generate_rides
 from faregauge.streaming.sinks import run
@@ -71,7 +71,7 @@ def _generate(arguments: argparse.Namespace) -> None:
     if arguments.format == "csv":
         write_history_csv(rides, arguments.output)
     else:
-        write_lines(encode_rides(rides.withColumn("event_time", iso_time(F.col("ride_timestamp")))), arguments.output)
+        encode_rides(rides.withColumn("event_time", iso_time(F.col("ride_timestamp")))).write.text(arguments.output)
 
 
 def _run_job(arguments: argparse.Namespace) -> None:

@@ -23,7 +23,7 @@ def trimmed(cell: Column) -> Column:
 
 
 def on_one_line(text: Column) -> Column:
-    """The text with tabs in place of line breaks, which changes neither how a cell types nor how JSON decodes."""
+    """The text with tabs in place of line breaks, which does not change what a cell is read as."""
     return F.replace(F.replace(text, F.lit("\r"), F.lit("\t")), F.lit("\n"), F.lit("\t"))
 
 

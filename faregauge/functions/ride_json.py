@@ -1,22 +1,33 @@
 """The feed's wire format: one JSON object per ride."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from faregauge.functions.cells import finite
 from faregauge.functions.clock import utc_text
 
+# The keys of a ride's JSON object, and their types.
+RIDE_FIELDS = {
+    "trip_id": "string",
+    "driver_id": "int",
+    "distance_km": "double",
+    "fare_amount": "double",
+    "timestamp": "string",
+}
+
 
-def parse_line(line: Column, driver_type: str = "int") -> Column:
-    """Parse a line once into `struct<ride, complete>`.
+def parse_line(line: Column, fields: Mapping[str, str]) -> Column:
+    """Parse the given fields of a line into `struct<ride, complete>`; all others are skipped unconverted.
 
     The line was exactly one JSON object if `ride` is not null and `complete` is true. A mistyped field is null and
     leaves the others intact. On its own, `from_json` ignores text after the object and answers alike for `{}` and
     for noise; parsing the line as the first member of an outer object exposes both at no extra cost.
     """
-    fields = f"trip_id string, driver_id {driver_type}, distance_km double, fare_amount double, timestamp string"
+    members = ", ".join(f"{key} {kind}" for key, kind in fields.items())
     wrapped = F.concat(F.lit('{"ride":'), line, F.lit(',"complete":true}'))
-    return F.from_json(wrapped, f"ride struct<{fields}>, complete boolean", {"allowSingleQuotes": "false"})
+    return F.from_json(wrapped, f"ride struct<{members}>, complete boolean", {"allowSingleQuotes": "false"})
 
 
 def ride_line() -> Column:

@@ -9,6 +9,8 @@ from faregauge.functions.cells import is_finite
 DISTANCE_RANGE = (1, 50)
 FARE_RANGE = (5, 150)
 
+ACCEPTED, QUARANTINE = "accepted", "quarantine"
+
 
 def has_trip_id() -> Column:
     """Whether the ride names its trip; never null. Ids are otherwise taken exactly as they are."""
@@ -18,3 +20,17 @@ def has_trip_id() -> Column:
 def has_distance_and_fare() -> Column:
     """Whether the ride can be used to train or to check a fare model."""
     return is_finite(F.col("distance_km")) & is_finite(F.col("fare_amount"))
+
+
+def first_missing_value() -> Column:
+    """The first of 'distance', 'fare' and 'time' that a typed ride lacks; null if it has all three."""
+    return (
+        F.when(F.col("distance_km").isNull(), "distance")
+        .when(F.col("fare_amount").isNull(), "fare")
+        .when(F.col("event_time").isNull(), "time")
+    )
+
+
+def outcome(reason: str) -> Column:
+    """Where a screened row goes: to `QUARANTINE` if the column `reason` holds one, else to `ACCEPTED`."""
+    return F.when(F.col(reason).isNull(), ACCEPTED).otherwise(QUARANTINE).alias("outcome")

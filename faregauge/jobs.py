@@ -14,7 +14,7 @@ from faregauge.sources.feed import decode_lines, is_socket, stream_lines
 from faregauge.sources.history import read_history_csv, typed_history
 from faregauge.sources.storage import child_names, new_folder
 from faregauge.streaming.fares import fare_scores
-from faregauge.streaming.sinks import WINDOW_STATE, Sink
+from faregauge.streaming.sinks import Sink
 from faregauge.streaming.trends import trend_scores
 
 CONSOLE = "console"
@@ -67,7 +67,7 @@ def start_fare_job(
     Args:
         history: CSV files with a header. They are read only if the model has to be trained.
         model: The folder in which the model is, or will be, saved.
-        feed: A folder of JSON-lines files, or `tcp://host:port`.
+        feed: A folder of JSON-lines files, a `.parquet` table of recorded lines, or `tcp://host:port`.
         output: `CONSOLE`, or a Parquet folder. A job started on the same folder again resumes where it stopped.
         retrain: Train on the history even if a model is saved, and replace that model.
         follow: Keep waiting for new lines instead of ending when the feed is caught up.
@@ -75,7 +75,7 @@ def start_fare_job(
     """
     loaded, fit = ensure_fare_model(spark, history, model, retrain)
     scores = fare_scores(stream_lines(spark, feed, max_files_per_batch), loaded)
-    return StartedJob(_emit(scores, feed, output, follow, {}), loaded, fit)
+    return StartedJob(_emit(scores, feed, output, follow), loaded, fit)
 
 
 def start_trend_job(
@@ -95,8 +95,8 @@ def start_trend_job(
     Takes the arguments of `start_fare_job`, and the windows' length, slide and allowed delay.
     """
     loaded, fit = ensure_trend_model(spark, history, model, retrain, windowing)
-    scores = trend_scores(decode_lines(stream_lines(spark, feed, max_files_per_batch)), loaded, windowing)
-    return StartedJob(_emit(scores, feed, output, follow, WINDOW_STATE), loaded, fit)
+    rides = decode_lines(stream_lines(spark, feed, max_files_per_batch), *TREND_COLUMNS)
+    return StartedJob(_emit(trend_scores(rides, loaded, windowing), feed, output, follow), loaded, fit)
 
 
 def _training_rides(spark: SparkSession, history: str | None, model: str, columns: tuple[str, ...]) -> DataFrame:
@@ -105,11 +105,11 @@ def _training_rides(spark: SparkSession, history: str | None, model: str, column
     return typed_history(read_history_csv(spark, history), *columns)
 
 
-def _emit(rows: DataFrame, feed: str, output: str, follow: bool, settings: dict[str, str]) -> StreamingQuery:
+def _emit(rows: DataFrame, feed: str, output: str, follow: bool) -> StreamingQuery:
     spark = rows.sparkSession
     follow = follow or is_socket(feed)
     if output == CONSOLE:
-        return Sink(new_folder(spark, CONSOLE), follow).show(rows, settings)
+        return Sink(new_folder(spark, CONSOLE), follow).show(rows)
     if is_socket(feed) and child_names(spark, output):
         raise ValueError(f"a socket feed cannot be resumed, so it needs an empty output folder, not {output}")
-    return Sink(output, follow).append(rows, settings)
+    return Sink(output, follow).append(rows)

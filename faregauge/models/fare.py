@@ -41,7 +41,8 @@ def with_fare_scores(rides: DataFrame, model: LinearModel) -> DataFrame:
     """
     cleaned = rides.withColumns({name: finite(F.col(name)) for name in FARE_COLUMNS})
     residual = F.col("fare_amount") - F.col("predicted_fare")
-    return model.transform(cleaned, "predicted_fare").withColumns({"residual": residual, "deviation": F.abs(residual)})
+    predicted = cleaned.withColumn("predicted_fare", model.prediction())
+    return predicted.withColumns({"residual": residual, "deviation": F.abs(residual)})
 
 
 def score_fares(rides: DataFrame, model: LinearModel) -> DataFrame:

@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 from faregauge.functions.clock import utc_hour_sql
 from faregauge.functions.rides import has_distance_and_fare
 from faregauge.models.fare import fit_line, slope
-from faregauge.models.linear import (
-    LinearModel,
-    NoTrainingData,
-    least_squares,
-    mean_squared_error,
-    preparation_of,
-    prepare,
-)
+from faregauge.models.linear import LinearModel, NoTrainingData, least_squares, mean_squared_error, with_features
 from faregauge.operators.moments import measure_by, pooled
 
 # Distances (km) beyond which the rate may change: town, suburb and long rides.
@@ -52,7 +45,7 @@ def fit_hourly_rates(rides: DataFrame, rate_breaks: Sequence[int] = ()) -> Hourl
     shared = _distances_beyond("distance_km", rate_breaks)
     usable = rides.where(has_distance_and_fare() & F.col("event_time").isNotNull())
     by_hour = measure_by(
-        prepare(usable, preparation_of(shared)),
+        with_features(usable, shared),
         F.expr(utc_hour_sql("event_time")),
         ["distance_km", *shared, "fare_amount"],
     )
@@ -78,7 +71,7 @@ def fit_hourly_rates(rides: DataFrame, rate_breaks: Sequence[int] = ()) -> Hourl
     all_day = pooled(by_hour.values())
     usual_rate = slope(least_squares(all_day, ["distance_km", *shared], "fare_amount").model)
     unseen = {feature: usual_rate for hour, feature in HOURLY_DISTANCE.items() if hour not in hours}
-    model = LinearModel(fitted.intercept, {**fitted.coefficients, **unseen}, _preparation(rate_breaks))
+    model = LinearModel(fitted.intercept, {**fitted.coefficients, **unseen}, _serving_features(rate_breaks))
     return HourlyFit(model, hours, fit_line(all_day).model)
 
 
@@ -86,10 +79,10 @@ def _distances_beyond(distance: str, rate_breaks: Sequence[int]) -> dict[str, st
     return {f"km_beyond_{start}": f"greatest({distance} - {start}, 0D)" for start in rate_breaks}
 
 
-def _preparation(rate_breaks: Sequence[int]) -> str:
+def _serving_features(rate_breaks: Sequence[int]) -> dict[str, str]:
     # The bound is far beyond any ride. It keeps the fare of a corrupt distance from overflowing.
     distance = "CASE WHEN abs(distance_km) > 1e100 THEN signum(distance_km) * 1e100 ELSE distance_km END"
     in_hour = {
         feature: f"int({utc_hour_sql('event_time')} = {hour}) * {distance}" for hour, feature in HOURLY_DISTANCE.items()
     }
-    return preparation_of(in_hour | _distances_beyond(distance, rate_breaks))
+    return in_hour | _distances_beyond(distance, rate_breaks)

@@ -6,10 +6,9 @@ scoring with plain arithmetic keeps both steps in generated code, with one pass
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,27 +21,22 @@ class NoTrainingData(ValueError):
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept plus a coefficient per feature column.
+    """An intercept plus a coefficient per feature.
 
-    `preparation` is an optional `SQLTransformer` statement that derives the features. It is saved with the model, so
-    training and serving cannot drift apart. `model_id` is set on models that come from a registry.
+    A feature is an input column, unless `derived` gives a SQL expression for it. The expressions are saved with the
+    model, so training and serving cannot drift apart. `model_id` is set on models that come from a registry.
     """
 
     intercept: float
     coefficients: Mapping[str, float]
-    preparation: str | None = None
+    derived: Mapping[str, str] = field(default_factory=dict)
     model_id: int | None = None
 
     def prediction(self) -> Column:
-        """The model's value for rows that have its features; neither rounded nor clamped."""
-        terms = (F.lit(coefficient) * F.col(feature) for feature, coefficient in self.coefficients.items())
+        """The model's value for each row of a table or a stream; neither rounded nor clamped."""
+        terms = (F.expr(self.derived.get(name, name)) * weight for name, weight in self.coefficients.items())
         return sum(terms, F.lit(self.intercept))
 
-    def transform(self, frame: DataFrame, name: str) -> DataFrame:
-        """Prepare the features and add the prediction as the column `name`."""
-        kept = [column for column in frame.columns if column != name]
-        return prepare(frame, self.preparation).select(*kept, self.prediction().alias(name))
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -54,17 +48,14 @@ class Fit:
     r2: float
 
 
-def preparation_of(features: Mapping[str, str]) -> str:
-    """The statement that adds the named SQL expressions to a table."""
-    return f"SELECT {', '.join(['*', *(f'{sql} AS {name}' for name, sql in features.items())])} FROM __THIS__"
-
-
-def prepare(frame: DataFrame, preparation: str | None) -> DataFrame:
-    """Apply a feature preparation, if there is one."""
-    return SQLTransformer(statement=preparation).transform(frame) if preparation else frame
+def with_features(frame: DataFrame, derived: Mapping[str, str]) -> DataFrame:
+    """Add a column for each named SQL expression."""
+    return frame.withColumns({name: F.expr(expression) for name, expression in derived.items()})
 
 
-def least_squares(moments: Moments, features: Sequence[str], label: str, preparation: str | None = None) -> Fit:
+def least_squares(
+    moments: Moments, features: Sequence[str], label: str, derived: Mapping[str, str] | None = None
+) -> Fit:
     """Fit `label` on `features`, with an intercept and without a penalty.
 
     A constant feature gets coefficient 0, and so do all features of a constant label. Collinear features share
@@ -81,7 +72,7 @@ def least_squares(moments: Moments, features: Sequence[str], label: str, prepara
     slopes[used] = np.linalg.lstsq(correlation, data.covariance[used, -1] / scale, rcond=ROUNDING)[0] / scale
 
     intercept = float(data.mean[-1] - slopes @ data.mean[:-1])
-    model = LinearModel(intercept, dict(zip(features, slopes.tolist())), preparation)
+    model = LinearModel(intercept, dict(zip(features, slopes.tolist())), dict(derived or {}))
     if not varies[-1]:
         return Fit(model, data.n, 0.0, math.nan)
     error = mean_squared_error(model, data, label)

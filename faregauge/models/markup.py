@@ -1,12 +1,25 @@
-"""Each driver's own markup, separated from the price level of the times at which they drive."""
+"""Each driver's own markup, separated from the price level of the times at which they drive.
 
-from pyspark.sql import Column, DataFrame
+Every residual is explained as a driver's markup plus a window's price level, with a ridge penalty on both. Given the
+levels, the best markups are shrunken means, so only the levels have to be searched for. Conjugate gradients does that
+with one row per window:
+
+- `level`: the estimate so far.
+- `shortfall`: what is left of the window's equation at that estimate.
+- `direction`: how the next step moves the level.
+- `margin`: by how much the equation's own coefficient exceeds all its others together. The largest
+  `shortfall / margin` therefore bounds the error of every level, and so of every markup.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregauge.functions.clock import floor_time
 from faregauge.models.fare import check_fares
 from faregauge.models.linear import LinearModel
-from faregauge.operators.frames import checkpointed
+from faregauge.operators.frames import cached, checkpointed
 from faregauge.operators.joins import join_lookup
 from faregauge.operators.windows import WINDOW_LENGTH
 
@@ -14,70 +27,82 @@ from faregauge.operators.windows import WINDOW_LENGTH
 def driver_markups(
     rides: DataFrame, model: LinearModel, penalty: float = 10.0, tolerance: float = 0.005, max_steps: int = 1000
 ) -> DataFrame:
-    """Explain each residual as a driver's markup plus a window's price level, by ridge regression.
+    """Each driver's `n_rides`, `mean_residual` and `markup`, the last proven to be within `tolerance` USD of the best.
 
-    The price levels are eliminated, which leaves one equation per driver. Conjugate gradients solves these with all
-    vectors held as tables; a step joins the (driver, window) ride counts to the drivers and back from the windows.
-    The equations are diagonally dominant, so the largest `shortfall / margin` bounds the error of every markup, and
-    the search ends once that is within `tolerance` USD.
+    The rides are reduced once to a cell per driver and window, which leaves a fleet account no larger than any driver
+    who is always on duty. The cells stay partitioned by driver, so a step scans them once and shuffles only windows.
     """
-    cells = checkpointed(
+    totals = (
         check_fares(rides, model, "driver_id", "event_time")
         .groupBy("driver_id", floor_time("event_time", WINDOW_LENGTH).alias("window_start"))
         .agg(F.count("*").alias("n"), F.sum("residual").alias("total"))
     )
-    n, n_rides, shortfall, direction = F.col("n"), F.col("n_rides"), F.col("shortfall"), F.col("direction")
-    scaled_shortfall = shortfall / (n_rides + penalty)
+    with cached(totals.repartition("driver_id").sortWithinPartitions("driver_id")) as cells:
+        windows = checkpointed(_first_estimate(cells, penalty))
+        search = _LevelSearch(cells, penalty, windows.count())
+        n_rides = F.sum("n")
+        markups = search.cells_with(search.run(windows, tolerance, max_steps), "level").groupBy("driver_id").agg(
+            n_rides.alias("n_rides"),
+            (F.sum("total") / n_rides).alias("mean_residual"),
+            (F.sum(F.col("total") - F.col("n") * F.col("level")) / (n_rides + penalty)).alias("markup"),
+        )
+        return checkpointed(markups)
 
-    def price_levels(frame: DataFrame, amount: Column) -> DataFrame:
-        return frame.groupBy("window_start").agg(
-            F.count("*").alias("n_drivers"),
-            (F.sum(amount) / (F.sum(n) + penalty)).alias("level"),
-            (penalty / (F.sum(n) + penalty)).alias("shrinkage"),
+
+@dataclass(frozen=True)
+class _LevelSearch:
+    cells: DataFrame
+    penalty: float
+    n_windows: int
+
+    def cells_with(self, windows: DataFrame, column: str) -> DataFrame:
+        lookup = windows.select("window_start", "n_drivers", column)
+        return join_lookup(self.cells, lookup, ["window_start"], "n_drivers", self.n_windows)
+
+    def run(self, windows: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
+        shortfall, direction, response = F.col("shortfall"), F.col("direction"), F.col("response")
+        scaled = shortfall / F.col("weight")
+        progress = F.sum(shortfall * scaled), F.max(F.abs(shortfall) / F.col("margin"))
+        previous_size = 1.0
+        for _ in range(max_steps):
+            size, error_bound = windows.agg(*progress).first()
+            if error_bound is None or error_bound <= tolerance:
+                return windows
+            aimed = windows.withColumn("direction", scaled + size / previous_size * direction)
+            probed = checkpointed(self._with_response(aimed))
+            step = size / probed.agg(F.sum(direction * response)).first()[0]
+            moved = {"level": F.col("level") + step * direction, "shortfall": shortfall - step * response}
+            windows, previous_size = probed.withColumns(moved), size
+        raise RuntimeError(f"the markups were not within {tolerance} USD after {max_steps} steps")
+
+    def _with_response(self, windows: DataFrame) -> DataFrame:
+        """Add by how much each window's shortfall falls when all levels move by their `direction`."""
+        absorbed = (
+            self.cells_with(windows, "direction")
+            .withColumn("absorbed", _absorbed(F.col("n") * F.col("direction"), self.penalty))
+            .groupBy("window_start")
+            .agg(F.sum("absorbed").alias("absorbed"))
         )
+        response = F.col("weight") * F.col("direction") - F.col("absorbed")
+        return windows.join(absorbed.hint("merge"), "window_start").withColumn("response", response).drop("absorbed")
 
-    def progress(frame: DataFrame) -> tuple[float, float]:
-        size, bound = frame.agg(F.sum(shortfall * scaled_shortfall), F.max(F.abs(shortfall) / F.col("margin"))).first()
-        return size or 0.0, bound or 0.0
 
-    levels = checkpointed(price_levels(cells, F.col("total")))
-    n_windows = levels.count()
-    drivers = checkpointed(
-        join_lookup(cells, levels, ["window_start"], "n_drivers", n_windows)
-        .groupBy("driver_id")
+def _first_estimate(cells: DataFrame, penalty: float) -> DataFrame:
+    n, total = F.col("n"), F.col("total")
+    return (
+        cells.withColumns({"total_left": total - _absorbed(total, penalty), "n_left": n - _absorbed(n, penalty)})
+        .groupBy("window_start")
         .agg(
-            F.count("*").alias("n_windows"),
-            F.sum(n).alias("n_rides"),
-            (F.sum("total") / F.sum(n)).alias("mean_residual"),
-            F.sum(F.col("total") - n * F.col("level")).alias("shortfall"),
-            (penalty + F.sum(n * F.col("shrinkage"))).alias("margin"),
+            F.count("*").alias("n_drivers"),
+            (F.sum(n) + penalty).alias("weight"),
+            F.sum("total_left").alias("shortfall"),
+            (F.sum("n_left") + penalty).alias("margin"),
         )
-        .withColumns({"markup": F.lit(0.0), "direction": scaled_shortfall})
+        .withColumns({"level": F.lit(0.0), "direction": F.lit(0.0)})
     )
-    n_drivers = drivers.count()
 
-    def with_response(frame: DataFrame) -> DataFrame:
-        """Add by how much each driver's shortfall falls when all markups move by their `direction`."""
-        directions = frame.select("driver_id", "n_windows", "direction")
-        moved = price_levels(join_lookup(cells, directions, ["driver_id"], "n_windows", n_drivers), n * direction)
-        absorbed = (
-            join_lookup(cells, moved, ["window_start"], "n_drivers", n_windows)
-            .groupBy("driver_id")
-            .agg(F.sum(n * F.col("level")).alias("absorbed"))
-        )
-        response = (n_rides + penalty) * direction - F.col("absorbed")
-        return frame.join(absorbed, "driver_id").withColumn("response", response).drop("absorbed")
-
-    size, error_bound = progress(drivers)
-    for _ in range(max_steps):
-        if error_bound <= tolerance:
-            return drivers.select("driver_id", "n_rides", "mean_residual", "markup")
-        drivers = checkpointed(with_response(drivers))
-        step = size / drivers.agg(F.sum(direction * F.col("response"))).first()[0]
-        drivers = drivers.withColumns(
-            {"markup": F.col("markup") + step * direction, "shortfall": shortfall - step * F.col("response")}
-        )
-        previous_size = size
-        size, error_bound = progress(drivers)
-        drivers = drivers.withColumn("direction", scaled_shortfall + size / previous_size * direction)
-    raise RuntimeError(f"the markups may still be off by {error_bound} USD after {max_steps} steps")
+
+def _absorbed(amount: Column, penalty: float) -> Column:
+    """The part of a cell's `amount` that its driver's markup takes up, when that is fitted to all their cells."""
+    driver = Window.partitionBy("driver_id")
+    return F.col("n") * F.sum(amount).over(driver) / (F.sum("n").over(driver) + penalty)

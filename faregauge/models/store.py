@@ -1,7 +1,7 @@
 """Save and load models on shared storage.
 
-A saved model is an MLlib `PipelineModel` of standard stages, so any Spark application can serve it without this
-library.
+A saved model is one JSON record in the `parameters` folder of its location. A location that holds a linear model
+saved by MLlib can be loaded as well.
 """
 
 import logging
@@ -11,18 +11,20 @@ from collections.abc import Callable, Sequence
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import SparkSession
 
 from faregauge.models.linear import Fit, LinearModel
+from faregauge.models.mllib import from_pipeline, from_regression
+from faregauge.operators.frames import small_frame
 from faregauge.sources.storage import child_names
 
 log = logging.getLogger(__name__)
 
-MLLIB_FOLDERS = {"metadata", "stages", "data"}
-REGISTERED = "registered_model_"
+PARAMETERS = "parameters"
+PARAMETERS_SCHEMA = (
+    "model_id bigint, intercept double, terms array<struct<feature: string, coefficient: double, expression: string>>"
+)
 
 
 class ModelNotFound(FileNotFoundError):
@@ -34,29 +36,37 @@ class UnusableModel(ValueError):
 
 
 def save_model(spark: SparkSession, model: LinearModel, location: str) -> None:
-    """Save `model` in place of the one at `location`. A folder that holds anything else is left alone."""
-    foreign = set(child_names(spark, location)) - MLLIB_FOLDERS
-    if foreign:
-        raise UnusableModel(f"{location} is not a model folder: it holds {min(foreign)}")
-    _as_pipeline(model).write().overwrite().save(location)
+    """Make `model` the one that `location` holds, in place of any earlier one."""
+    terms = [
+        {"feature": name, "coefficient": coefficient, "expression": model.derived.get(name)}
+        for name, coefficient in model.coefficients.items()
+    ]
+    record = small_frame(spark, [(model.model_id, model.intercept, terms)], PARAMETERS_SCHEMA)
+    record.write.json(f"{location}/{PARAMETERS}", mode="overwrite")
 
 
 def load_model(spark: SparkSession, location: str, features: Sequence[str] | None = None) -> LinearModel:
     """Load the model at `location`, checking that it is whole and, if they are given, that it takes `features`.
 
-    A bare `LinearRegressionModel` saved by another application is accepted too; `features` then names its inputs.
+    A bare `LinearRegressionModel` does not record its inputs, so it can be loaded only with `features`.
     """
     contents = child_names(spark, location)
     if not contents:
         raise ModelNotFound(f"no model is saved at {location}")
     try:
-        model = _load_pipeline(location) if "stages" in contents else _load_regression(location, features or ())
-    except (Py4JJavaError, PySparkException, AttributeError, LookupError, TypeError, ValueError) as error:
+        if PARAMETERS in contents:
+            model = _read_parameters(spark, f"{location}/{PARAMETERS}")
+        elif "stages" in contents:
+            model = from_pipeline(PipelineModel.load(location))
+        else:
+            model = from_regression(LinearRegressionModel.load(location), features or ())
+        is_finite = all(map(math.isfinite, [model.intercept, *model.coefficients.values()]))
+    except (Py4JJavaError, PySparkException, TypeError, ValueError) as error:
         raise UnusableModel(f"the model at {location} is half-written, damaged or of another kind") from error
+    if not is_finite:
+        raise UnusableModel(f"the model at {location} has parameters that are not finite")
     if features is not None and tuple(model.coefficients) != tuple(features):
         raise UnusableModel(f"the model at {location} takes {list(model.coefficients)}, not {list(features)}")
-    if not all(map(math.isfinite, [model.intercept, *model.coefficients.values()])):
-        raise UnusableModel(f"the model at {location} has parameters that are not finite")
     return model
 
 
@@ -85,33 +95,8 @@ def load_or_train(
     return load_model(spark, location, features), fit
 
 
-def _as_pipeline(model: LinearModel) -> PipelineModel:
-    name = "linear_model" if model.model_id is None else f"{REGISTERED}{model.model_id}"
-    # PySpark has no constructor for a regression model with known parameters, so the JVM's is used.
-    regression = LinearRegressionModel._new_java_obj(
-        "org.apache.spark.ml.regression.LinearRegressionModel",
-        name,
-        Vectors.dense(list(model.coefficients.values())),
-        float(model.intercept),
-    )
-    preparation = [SQLTransformer(statement=model.preparation)] if model.preparation else []
-    assembler = VectorAssembler(inputCols=list(model.coefficients), outputCol="features")
-    return PipelineModel([*preparation, assembler, LinearRegressionModel(regression)])
-
-
-def _load_pipeline(location: str) -> LinearModel:
-    *preparation, assembler, regression = PipelineModel.load(location).stages
-    if len(preparation) > 1 or not isinstance(regression, LinearRegressionModel):
-        raise TypeError("expected an optional SQLTransformer, a VectorAssembler and a LinearRegressionModel")
-    return LinearModel(
-        regression.intercept,
-        dict(zip(assembler.getInputCols(), regression.coefficients.toArray().tolist(), strict=True)),
-        preparation[0].getStatement() if preparation else None,
-        int(regression.uid.removeprefix(REGISTERED)) if regression.uid.startswith(REGISTERED) else None,
-    )
-
-
-def _load_regression(location: str, features: Sequence[str]) -> LinearModel:
-    regression = LinearRegressionModel.load(location)
-    coefficients = dict(zip(features, regression.coefficients.toArray().tolist(), strict=True))
-    return LinearModel(regression.intercept, coefficients)
+def _read_parameters(spark: SparkSession, folder: str) -> LinearModel:
+    (record,) = spark.read.json(folder, PARAMETERS_SCHEMA, mode="FAILFAST").take(2)
+    coefficients = {term.feature: term.coefficient for term in record.terms}
+    derived = {term.feature: term.expression for term in record.terms if term.expression}
+    return LinearModel(record.intercept, coefficients, derived, record.model_id)

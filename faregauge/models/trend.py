@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faregauge.functions.cells import is_finite
 from faregauge.functions.clock import utc_hour_sql, utc_minute_sql
-from faregauge.models.linear import Fit, LinearModel, least_squares, mean_squared_error, preparation_of, prepare
+from faregauge.models.linear import Fit, LinearModel, least_squares, mean_squared_error, with_features
 from faregauge.operators.frames import cached
 from faregauge.operators.moments import measure, measure_weighted
 from faregauge.operators.windows import (
@@ -58,7 +58,7 @@ def score_windows(
 
     Despite its established name, the default column is the value for the same window, not for the next one.
     """
-    return model.transform(with_time_of_day(windows, at), name).drop(*TREND_FEATURES)
+    return with_time_of_day(windows, at).withColumn(name, model.prediction()).drop(*TREND_FEATURES)
 
 
 def fit_weighted_trend_model(rides: DataFrame, windowing: Windowing = SLIDING) -> tuple[Fit, int]:
@@ -78,11 +78,10 @@ def fit_cyclical_trend_model(rides: DataFrame, length: timedelta = WINDOW_LENGTH
         for unit, turn in turns.items()
         for wave in ("sin", "cos")
     }
-    preparation = preparation_of(waves)
-    windows = prepare(with_time_of_day(priced_windows(rides, length)), preparation)
+    windows = with_features(with_time_of_day(priced_windows(rides, length)), waves)
     moments = measure(windows, [*waves, *TREND_FEATURES, "avg_fare"])
     plain = least_squares(moments, TREND_FEATURES, "avg_fare")
-    return Comparison(least_squares(moments, list(waves), "avg_fare", preparation), plain.rmse)
+    return Comparison(least_squares(moments, list(waves), "avg_fare", waves), plain.rmse)
 
 
 def fit_lagged_trend_model(rides: DataFrame, length: timedelta = WINDOW_LENGTH) -> Comparison:

@@ -11,15 +11,7 @@ from faregauge.functions import errors
 from faregauge.functions.clock import utc_date
 from faregauge.functions.rides import has_distance_and_fare
 from faregauge.models.fare import FARE_COLUMNS, fit_line, slope, with_fare_scores
-from faregauge.models.linear import (
-    Fit,
-    LinearModel,
-    NoTrainingData,
-    least_squares,
-    mean_squared_error,
-    preparation_of,
-    prepare,
-)
+from faregauge.models.linear import Fit, LinearModel, NoTrainingData, least_squares, mean_squared_error, with_features
 from faregauge.models.trend import priced_windows
 from faregauge.operators.frames import cached, small_frame
 from faregauge.operators.moments import Moments, measure, measure_by, pooled
@@ -107,7 +99,7 @@ def choose_fare_curve(rides: DataFrame, max_degree: int = 3, n_folds: int = 5) -
         shortest = distances.withColumn("place", place).where(F.col("place") <= max_degree + 1).collect()
 
     powers = {f"distance_power_{k}": " * ".join([f"(distance_km - {centre!r}D)"] * k) for k in range(1, max_degree + 1)}
-    folds = measure_by(prepare(timed, preparation_of(powers)), F.col("fold"), [*powers, "fare_amount"])
+    folds = measure_by(with_features(timed, powers), F.col("fold"), [*powers, "fare_amount"])
     n_distances = min((len({row.distance_km for row in shortest if row.fold != fold}) for fold in folds), default=0)
     cv_rmse = {
         degree: _held_out_rmse(list(folds.values()), list(powers)[:degree]) if degree < n_distances else None
@@ -120,7 +112,7 @@ def choose_fare_curve(rides: DataFrame, max_degree: int = 3, n_folds: int = 5) -
     fitted = {degree: rmse for degree, rmse in cv_rmse.items() if rmse is not None}
     degree = min(degree for degree, rmse in fitted.items() if math.isclose(rmse, min(fitted.values()), abs_tol=1e-9))
     features = dict(list(powers.items())[:degree])
-    refit = least_squares(pooled(folds.values()), list(features), "fare_amount", preparation_of(features))
+    refit = least_squares(pooled(folds.values()), list(features), "fare_amount", features)
     return CurveChoice(n_rides, cv_rmse, degree, refit.model)
 
 

@@ -7,24 +7,30 @@ from faregauge.operators.frames import checkpointed
 
 BROADCAST_BYTES_SETTING = "spark.faregauge.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
+HASH_ENTRY_BYTES = 32
 # Any key beyond this many busiest ones has at most that fraction of the facts, and needs no splitting.
 BUSIEST_KEYS = 10_000
 
 
+def fits_broadcast(frame: DataFrame, n_rows: int) -> bool:
+    """Whether a hash table of `n_rows` of these fixed-width columns stays within `spark.faregauge.broadcastBytes`."""
+    allowed = int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return n_rows * (8 * len(frame.columns) + HASH_ENTRY_BYTES) <= allowed
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: list[str], n_facts: str, n_lookup: int | None = None
 ) -> DataFrame:
     """The inner join of `facts` with a `lookup` of fixed-width columns.
 
-    The lookup is broadcast if its measured size is within `spark.faregauge.broadcastBytes`, and joined with salted
-    keys otherwise. Its column `n_facts` tells how many facts have the row's key. Unless the caller knows that it
-    has at most `n_lookup` rows, it is checkpointed and counted here.
+    The lookup is broadcast if it is measured to fit, and joined with salted keys otherwise. Its column `n_facts` tells
+    how many facts have the row's key. Unless the caller knows that it has at most `n_lookup` rows, it is checkpointed
+    and counted here.
     """
     if n_lookup is None:
         lookup = checkpointed(lookup)
         n_lookup = lookup.count()
-    allowed = int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if n_lookup * 8 * (len(lookup.columns) + 1) <= allowed:
+    if fits_broadcast(lookup, n_lookup):
         return facts.join(F.broadcast(lookup), keys)
     return salted_join(facts, lookup, keys, n_facts)
 

@@ -48,4 +48,4 @@ def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feed_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the feed's distinct trips and drivers, per hour and overall."""
-    return arrivals.feed_volume(decode_lines(read_table(spark, data_dir, "ride_feed")))
+    return arrivals.feed_volume(decode_lines(read_table(spark, data_dir, "ride_feed"), "trip_id", "driver_id"))

@@ -84,7 +84,8 @@ def fare_coefficient_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_fare_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit every driver's own base charge and rate per kilometre, and save them as one table."""
-    return replace_table(fit_driver_lines(stored_rides(spark, data_dir)), output or new_folder(spark, "driver-lines"))
+    lines = fit_driver_lines(stored_rides(spark, data_dir))
+    return replace_table(lines, output or new_folder(spark, "fare-models"), "driver_lines")
 
 
 def hourly_rate_fare_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -105,7 +106,7 @@ def nonlinear_fare_model(spark: SparkSession, data_dir: str, output: str | None
     save_model(spark, fit.model, location)
     rides = stored_rides(spark, data_dir).where(F.col("event_time").isNotNull())
     with_line = score_fares(rides, fit.line).withColumnRenamed("predicted_fare", "linear_fare")
-    scored = load_model(spark, location).transform(with_line, "predicted_fare")
+    scored = with_line.withColumn("predicted_fare", load_model(spark, location).prediction())
     return scored.select("record_id", "fare_amount", "linear_fare", "predicted_fare")
 
 
@@ -147,4 +148,4 @@ def fare_quantile_lines(spark: SparkSession, data_dir: str, output: str | None =
         "percentile_no int, n_rides bigint, distance_coef double, intercept double, pinball_loss double, "
         "share_below double",
     )
-    return replace_table(table, output or new_folder(spark, "fare-bands"))
+    return replace_table(table, output or new_folder(spark, "fare-models"), "quantile_lines")

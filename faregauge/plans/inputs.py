@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faregauge.models.linear import LinearModel
 from faregauge.models.registry import current_model
-from faregauge.sources.feed import write_lines
 from faregauge.sources.history import typed_history, write_history_csv
 from faregauge.sources.storage import scratch_folder
 from faregauge.sources.tables import read_table
@@ -39,11 +38,3 @@ def history_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
     with scratch_folder(spark) as folder:
         write_history_csv(read_table(spark, data_dir, "ride_history"), f"{folder}/history")
         yield f"{folder}/history"
-
-
-@contextmanager
-def feed_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
-    """A folder with the recorded feed as the text files that the end-to-end jobs take, for the block."""
-    with scratch_folder(spark) as folder:
-        write_lines(read_table(spark, data_dir, "ride_feed"), f"{folder}/feed")
-        yield f"{folder}/feed"

@@ -17,7 +17,7 @@ def batch_fare_scores(spark: SparkSession, data_dir: str, output: str | None = N
     scores = score_fares(stored_rides(spark, data_dir), model).select(
         "record_id", "trip_id", "driver_id", *FARE_COLUMNS, "predicted_fare", "deviation"
     )
-    return replace_table(scores, output or new_folder(spark, "fare-scores"))
+    return replace_table(scores, output or new_folder(spark, "backfill"), "fare_scores")
 
 
 def fare_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:

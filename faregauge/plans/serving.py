@@ -12,31 +12,28 @@ from faregauge.jobs import start_fare_job, start_trend_job
 from faregauge.models.fare import FARE_COLUMNS, FARE_FEATURES
 from faregauge.models.registry import latest_models
 from faregauge.models.store import load_model, save_model
-from faregauge.models.trend import TREND_FEATURES
-from faregauge.plans.inputs import current_fare_model, current_trend_model, feed_files, history_files, stored_rides
+from faregauge.models.trend import TREND_COLUMNS, TREND_FEATURES
+from faregauge.plans.inputs import current_fare_model, current_trend_model, history_files, stored_rides
 from faregauge.sources.feed import decode_lines
 from faregauge.sources.storage import new_folder
-from faregauge.sources.tables import read_table, stream_table
+from faregauge.sources.tables import read_table, stream_table, table_path
 from faregauge.streaming import combined, fares, refresh, streaks, trends
 from faregauge.streaming.replay import by_day, in_periods, replay
-from faregauge.streaming.sinks import WINDOW_STATE, Sink, read_output, run
-
-# For streams whose result is the same however their input is cut.
-N_DELIVERIES = 3
+from faregauge.streaming.sinks import Sink, read_output, run
 
 
 def fare_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fare job end to end: train on the CSV history, then give each ride of the feed its deviation."""
-    folder = new_folder(spark, "fare-job")
-    with history_files(spark, data_dir) as history, feed_files(spark, data_dir) as feed:
+    folder, feed = new_folder(spark, "fare-job"), table_path(data_dir, "ride_feed")
+    with history_files(spark, data_dir) as history:
         run(start_fare_job(spark, history, f"{folder}/model", feed, f"{folder}/scores").query)
     return read_output(spark, f"{folder}/scores", fares.FARE_SCORES)
 
 
 def fare_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the trend job end to end: train on the CSV history, then score the feed's closed sliding windows."""
-    folder = new_folder(spark, "trend-job")
-    with history_files(spark, data_dir) as history, feed_files(spark, data_dir) as feed:
+    folder, feed = new_folder(spark, "trend-job"), table_path(data_dir, "ride_feed")
+    with history_files(spark, data_dir) as history:
         run(start_trend_job(spark, history, f"{folder}/model", feed, f"{folder}/scores").query)
     return read_output(spark, f"{folder}/scores", trends.TREND_SCORES)
 
@@ -56,7 +53,7 @@ def stream_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def start(lines: DataFrame) -> StreamingQuery:
         model = load_model(spark, location, TREND_FEATURES)
-        return sink.append(trends.trend_scores(decode_lines(lines), model), WINDOW_STATE)
+        return sink.append(trends.trend_scores(decode_lines(lines, *TREND_COLUMNS), model))
 
     replay(read_table(spark, data_dir, "ride_feed"), by_day(), start)
     return read_output(spark, sink.folder, trends.TREND_SCORES)
@@ -87,35 +84,37 @@ def stream_fare_alerts(spark: SparkSession, data_dir: str, output: str | None =
 def stream_surge_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert as soon as a five-minute window closes with fares well above what its time of day predicts."""
     alerts = trends.surge_alerts(stream_table(spark, data_dir, "rides"), current_trend_model(spark, data_dir))
-    return _catch_up(alerts, output or new_folder(spark, "surge-alerts"), WINDOW_STATE)
+    return _catch_up(alerts, output or new_folder(spark, "surge-alerts"))
 
 
-def stream_score_trips_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_trips_once(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score a stream that re-sends rides so that each trip is scored once, at its first usable arrival."""
-    model, sink = current_fare_model(spark, data_dir), Sink(new_folder(spark, "trip-scores"))
-    rides = stored_rides(spark, data_dir).select("record_id", "trip_id", "received_at", *FARE_COLUMNS)
-    replay(rides, in_periods(rides, N_DELIVERIES), lambda stream: fares.start_trip_scoring(stream, model, sink))
+    model, sink = current_fare_model(spark, data_dir), Sink(output or new_folder(spark, "trip-scores"))
+    run(fares.start_trip_scoring(stream_table(spark, data_dir, "rides"), model, sink))
     return read_output(spark, sink.folder, fares.TRIP_SCORES)
 
 
-def stream_running_window_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_window_fares(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> DataFrame:
     """Publish provisional sliding averages at once, and revise them as more of the feed arrives."""
     feed, sink = read_table(spark, data_dir, "ride_feed"), Sink(new_folder(spark, "running-fares"))
-    replay(feed, in_periods(feed, N_DELIVERIES), lambda lines: trends.start_running_fares(decode_lines(lines), sink))
+
+    def start(lines: DataFrame) -> StreamingQuery:
+        return trends.start_running_fares(decode_lines(lines, *TREND_COLUMNS), sink)
+
+    replay(feed, in_periods(feed, n_deliveries), start)
     return trends.running_fares_table(spark, sink.folder).read()
 
 
 def stream_window_model_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch the fare model live: its error and its coverage in each closed five-minute window."""
     windows = trends.window_errors(stream_table(spark, data_dir, "rides"), current_fare_model(spark, data_dir))
-    return _catch_up(windows, output or new_folder(spark, "window-errors"), WINDOW_STATE)
+    return _catch_up(windows, output or new_folder(spark, "window-errors"))
 
 
-def stream_driver_overcharge_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_driver_overcharge_streaks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alert as soon as a driver has charged well above the predicted fare on three rides in a row."""
-    model, sink = current_fare_model(spark, data_dir), Sink(new_folder(spark, "streak-alerts"))
-    rides = stored_rides(spark, data_dir).select("record_id", "driver_id", "received_at", *FARE_COLUMNS)
-    replay(rides, in_periods(rides, N_DELIVERIES), lambda stream: streaks.start_streak_alerts(stream, model, sink))
+    model, sink = current_fare_model(spark, data_dir), Sink(output or new_folder(spark, "streak-alerts"))
+    run(streaks.start_streak_alerts(stream_table(spark, data_dir, "rides"), model, sink))
     return read_output(spark, sink.folder, streaks.STREAK_ALERTS)
 
 
@@ -138,9 +137,9 @@ def stream_fare_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_approx_median_fare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate each closed sliding window's median fare, which a few wild fares cannot drag."""
     medians = trends.median_fares(stream_table(spark, data_dir, "rides"))
-    return _catch_up(medians, output or new_folder(spark, "median-fares"), WINDOW_STATE)
+    return _catch_up(medians, output or new_folder(spark, "median-fares"))
 
 
-def _catch_up(rows: DataFrame, output: str, settings: dict[str, str] | None = None) -> DataFrame:
-    run(Sink(output).append(rows, settings))
+def _catch_up(rows: DataFrame, output: str) -> DataFrame:
+    run(Sink(output).append(rows))
     return read_output(rows.sparkSession, output, rows.schema)

@@ -1,4 +1,17 @@
 WITH
+-- Each line, with its text as `ride` if that is a JSON object. DuckDB alone would also accept a trailing comma.
+feed_objects AS (
+    SELECT
+        *,
+        if(
+            json_valid(line_text)
+            AND regexp_matches(line_text, '^\s*\{')
+            AND NOT regexp_matches(regexp_replace(line_text, '"([^"\\]|\\.)*"', '""', 'g'), ',\s*[]}]'),
+            line_text,
+            NULL
+        ) AS ride
+    FROM ride_feed
+),
 -- Every text that is a readable time, with its UTC value.
 iso_times AS (
     SELECT
@@ -22,7 +35,7 @@ iso_times AS (
         FROM (
             SELECT ride_timestamp AS time_text FROM ride_history
             UNION
-            SELECT if(json_valid(line_text), line_text, NULL) ->> '$.timestamp' FROM ride_feed
+            SELECT ride ->> '$.timestamp' FROM feed_objects
         )
     )
     WHERE part.day <> ''
@@ -47,13 +60,12 @@ typed_history AS (
     LEFT JOIN iso_times ON time_text = ride_timestamp
 ),
 decoded_feed AS (
-    SELECT * EXCLUDE (ride, distance, fare, time_text)
+    SELECT * EXCLUDE (distance, fare, time_text)
     FROM (
         SELECT
             line_id,
             make_timestamp(epoch_us(received_at)) AS received_at,
             line_text,
-            if(json_valid(line_text), if(json_type(line_text) = 'OBJECT', line_text, NULL), NULL) AS ride,
             ride IS NULL AS malformed,
             ride ->> '$.trip_id' AS trip_id,
             if(json_type(ride, '$.driver_id') LIKE '%BIGINT', TRY_CAST(ride ->> '$.driver_id' AS INTEGER), NULL)
@@ -63,7 +75,7 @@ decoded_feed AS (
             if(json_type(ride, '$.distance_km') <> 'VARCHAR' AND isfinite(distance), distance, NULL) AS distance_km,
             if(json_type(ride, '$.fare_amount') <> 'VARCHAR' AND isfinite(fare), fare, NULL) AS fare_amount,
             ride ->> '$.timestamp' AS ride_timestamp
-        FROM ride_feed
+        FROM feed_objects
     )
     LEFT JOIN iso_times ON time_text = ride_timestamp
 ),

@@ -19,7 +19,7 @@ def trend_training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_trend_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backfill every sliding window's actual and predicted average fare, losing nothing to lateness."""
     windows = score_windows(sliding_fares(stored_rides(spark, data_dir)), current_trend_model(spark, data_dir))
-    return replace_table(windows, output or new_folder(spark, "trend-scores"))
+    return replace_table(windows, output or new_folder(spark, "backfill"), "trend_scores")
 
 
 def fare_trend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

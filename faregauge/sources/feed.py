@@ -5,14 +5,17 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregauge.functions.cells import finite, iso_time, on_one_line
-from faregauge.functions.ride_json import parse_line, ride_line
-from faregauge.functions.rides import DISTANCE_RANGE, FARE_RANGE
-from faregauge.operators.frames import evaluated_once
+from faregauge.functions.cells import finite, iso_time
+from faregauge.functions.ride_json import RIDE_FIELDS, parse_line, ride_line
+from faregauge.functions.rides import DISTANCE_RANGE, FARE_RANGE, first_missing_value
+from faregauge.sources.tables import stream_parquet
 
 RIDE_COLUMNS = ("trip_id", "driver_id", "distance_km", "fare_amount", "ride_timestamp", "event_time")
 DEFAULT_PORT = 9999
 
+_KEY_OF_COLUMN = {"ride_timestamp": "timestamp", "event_time": "timestamp"}
+_READER_OF_COLUMN = {"distance_km": finite, "fare_amount": finite, "event_time": iso_time}
+
 
 def is_socket(feed: str) -> bool:
     """Whether the feed's location is a TCP address rather than a folder."""
@@ -20,64 +23,48 @@ def is_socket(feed: str) -> bool:
 
 
 def stream_lines(spark: SparkSession, feed: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Stream `line_text` from a folder of text files, or from `tcp://host:port`.
+    """Stream `line_text` from a folder of text files, a `.parquet` table with that column, or `tcp://host:port`.
 
-    Only a folder is read in parallel and can be resumed; lines sent to a socket while the job is down are lost.
+    Only files are read in parallel and can be resumed; lines sent to a socket while the job is down are lost.
     """
     if is_socket(feed):
         address = urlsplit(feed)
         lines = spark.readStream.format("socket").load(host=address.hostname, port=address.port or DEFAULT_PORT)
-    else:
-        limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-        lines = spark.readStream.options(**limit).text(feed)
-    return lines.select(F.col("value").alias("line_text"))
-
-
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The `line_text` of the text files now at `location`."""
-    return spark.read.text(location).select(F.col("value").alias("line_text"))
+        return lines.toDF("line_text")
+    options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+    if feed.endswith(".parquet"):
+        return stream_parquet(spark, feed, "line_text string", **options)
+    return spark.readStream.options(**options).text(feed).toDF("line_text")
 
 
-def write_lines(lines: DataFrame, location: str) -> None:
-    """Replace the text files at `location` by exactly one line per `line_text`."""
-    lines.select(on_one_line(F.col("line_text"))).write.mode("overwrite").text(location)
+def export_rides(rides: DataFrame, folder: str) -> DataFrame:
+    """Replace the text files in `<folder>/feed` by one JSON line per ride, and return the stored `line_text`."""
+    encode_rides(rides).write.mode("overwrite").text(f"{folder}/feed")
+    return rides.sparkSession.read.text(f"{folder}/feed").toDF("line_text")
 
 
 def encode_rides(rides: DataFrame) -> DataFrame:
-    """One `line_text` in the feed's format per ride."""
+    """One `line_text` in the feed's format per ride of a table or a stream."""
     return rides.select(ride_line().alias("line_text"))
 
 
-def decode_lines(lines: DataFrame, driver_type: str = "int") -> DataFrame:
-    """Add the typed ride columns and `malformed` to each line of a table or a stream.
+def decode_lines(lines: DataFrame, *columns: str, driver_type: str = "int") -> DataFrame:
+    """Add `malformed` and the named `RIDE_COLUMNS`, by default all, to each line of a table or a stream.
 
     No line is dropped and none raises: whatever is broken, missing, mistyped or not finite is null.
     """
-    parsed = F.col("parsed")
-    ride = F.when(parsed["complete"], parsed["ride"])
+    keys = {name: _KEY_OF_COLUMN.get(name, name) for name in columns or RIDE_COLUMNS}
+    fields = {key: driver_type if key == "driver_id" else RIDE_FIELDS[key] for key in keys.values()}
     # Exploding one element keeps later filters from parsing the line again.
-    lines = lines.withColumn("parsed", F.explode(F.array(parse_line(F.col("line_text"), driver_type))))
-    return lines.withColumns(
-        {
-            "trip_id": ride["trip_id"],
-            "driver_id": ride["driver_id"],
-            "distance_km": finite(ride["distance_km"]),
-            "fare_amount": finite(ride["fare_amount"]),
-            "ride_timestamp": ride["timestamp"],
-            "event_time": iso_time(ride["timestamp"]),
-            "malformed": ride.isNull(),
-        }
-    ).drop("parsed")
+    parsed = lines.withColumn("parsed", F.explode(F.array(parse_line(F.col("line_text"), fields))))
+    ride = F.when(F.col("parsed.complete"), F.col("parsed.ride"))
+    values = {name: ride[key] for name, key in keys.items()}
+    values |= {name: read(values[name]) for name, read in _READER_OF_COLUMN.items() if name in values}
+    return parsed.withColumns({**values, "malformed": ride.isNull()}).drop("parsed")
 
 
 def screen_lines(lines: DataFrame) -> DataFrame:
     """Decode the lines and add the first `reason` to keep each from the models; it is null for a good ride."""
-    distance, fare = F.col("distance_km"), F.col("fare_amount")
-    reason = (
-        F.when(F.col("malformed"), "malformed")
-        .when(distance.isNull(), "distance")
-        .when(fare.isNull(), "fare")
-        .when(F.col("event_time").isNull(), "time")
-        .when(~(distance.between(*DISTANCE_RANGE) & fare.between(*FARE_RANGE)), "range")
-    )
+    in_range = F.col("distance_km").between(*DISTANCE_RANGE) & F.col("fare_amount").between(*FARE_RANGE)
+    reason = F.coalesce(F.when(F.col("malformed"), "malformed"), first_missing_value(), F.when(~in_range, "range"))
     return decode_lines(lines).withColumn("reason", reason).drop("malformed")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from faregauge.functions.cells import decimal_number, iso_time, on_one_line, whole_number
 from faregauge.functions.clock import utc_date
+from faregauge.functions.rides import first_missing_value, outcome
 from faregauge.operators.frames import evaluated_once
 from faregauge.sources.tables import SCHEMAS
 
@@ -63,14 +64,9 @@ def typed_history(history: DataFrame, *columns: str) -> DataFrame:
 
 
 def screen_history(history: DataFrame) -> DataFrame:
-    """Every row typed, with its `ride_date`. A row unfit for training also has a `reject_reason` and its `raw` cells."""
+    """Every row typed, with its `ride_date` and `outcome`. A rejected row has a `reject_reason` and its `raw` cells."""
     cells = [cell.alias(name) for name, cell in typed_cells().items()]
     typed = evaluated_once(history.select(*cells, F.struct(*TEXT_COLUMNS).alias("raw")))
-    reason = (
-        F.when(F.col("distance_km").isNull(), "distance")
-        .when(F.col("fare_amount").isNull(), "fare")
-        .when(F.col("event_time").isNull(), "time")
-    )
-    return typed.withColumns(
-        {"raw": F.when(reason.isNotNull(), F.col("raw")), "ride_date": utc_date("event_time"), "reject_reason": reason}
-    )
+    judged = typed.withColumns({"ride_date": utc_date("event_time"), "reject_reason": first_missing_value()})
+    raw = F.when(F.col("reject_reason").isNotNull(), F.col("raw"))
+    return judged.withColumns({"raw": raw, "outcome": outcome("reject_reason")})

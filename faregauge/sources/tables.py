@@ -1,5 +1,7 @@
 """Parquet tables: the named inputs in a data folder, and replaceable results."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -15,22 +17,34 @@ SCHEMAS = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a data folder keeps a table, which may be one file or a folder of them."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the input tables in `SCHEMAS`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream: its present files as one backlog, then each file added later."""
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+
+
+def stream_parquet(spark: SparkSession, location: str, schema: str, **options: int | str) -> DataFrame:
+    """Stream one Parquet file, or a folder of them."""
     # A file stream refuses the path of a single file but accepts a pattern that matches it.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    parent, slash, name = location.rpartition("/")
+    return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")
 
 
-def replace_table(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
-    """Write `rows` in place of the table at `location`, and return the stored table.
+def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` in place of the table `name` in `folder`, and return the stored table. Nothing else is touched.
 
     A partitioned table is rebalanced first: a large partition is written by many tasks, a small one by one.
     """
-    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+    location = table_path(folder, name)
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)

@@ -1,18 +1,22 @@
 """The stored table with one current row per trip."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faregauge.functions.cells import finite
 from faregauge.functions.rides import has_trip_id
+from faregauge.operators.joins import fits_broadcast
 from faregauge.sources import storage
 
 FEED_ORIGIN = "ride_feed"
-TRIP_VALUES = ("driver_id", "distance_km", "fare_amount", "event_time", "received_at", "origin")
+TRIP_RECORDS = (
+    "trip_id string, driver_id bigint, distance_km double, fare_amount double, event_time timestamp_ltz, "
+    "received_at timestamp_ltz, origin string, sequence_no bigint"
+)
 
 
 def trip_records(rides: DataFrame, origin: str, sequence: str) -> DataFrame:
-    """Typed rides as records for the trip table. The column `sequence` breaks ties between equal arrivals."""
+    """Typed rides as `TRIP_RECORDS`. The column `sequence` breaks ties between equal arrivals."""
     return rides.where(has_trip_id()).select(
         "trip_id",
         F.col("driver_id").cast("long"),
@@ -26,14 +30,29 @@ def trip_records(rides: DataFrame, origin: str, sequence: str) -> DataFrame:
 
 
 def latest_records(records: DataFrame) -> DataFrame:
-    """Each trip's last received record. Ties go to the feed, then to the greater sequence number."""
-    recency = F.struct("received_at", F.col("origin") == FEED_ORIGIN, "sequence_no")
-    latest = F.max_by(F.struct(*TRIP_VALUES, "sequence_no"), recency).alias("latest")
-    return records.groupBy("trip_id").agg(latest).select("trip_id", "latest.*")
+    """Each trip's last received record. Ties go to the feed, then to the greater sequence number.
+
+    Spark keeps only each task's own latest record of a trip for the shuffle, however often the trip was sent.
+    """
+    latest_first = F.desc("received_at"), F.col("origin") != FEED_ORIGIN, F.desc("sequence_no")
+    place = F.row_number().over(Window.partitionBy("trip_id").orderBy(*latest_first))
+    return records.withColumn("place", place).where(F.col("place") == 1).drop("place")
+
+
+def merge_records(trips: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply records to a table that has one per trip. If they are few, only the trips they touch are shuffled."""
+    key = F.xxhash64("trip_id")
+    changed_keys = changes.select(key.alias("changed_key"))
+    if not fits_broadcast(changed_keys, changes.count()):
+        return latest_records(trips.unionByName(changes))
+    untouched, touched = (
+        trips.join(F.broadcast(changed_keys), key == F.col("changed_key"), how) for how in ("left_anti", "left_semi")
+    )
+    return untouched.unionByName(latest_records(touched.unionByName(changes)))
 
 
 class TripTable:
-    """A Parquet snapshot of all trips, plus a folder of changed trips for each batch since. It has a single writer.
+    """A Parquet snapshot of all trips, plus a folder of changes for each batch since. It has a single writer.
 
     Trip ids are random, so even a small batch touches every part of the snapshot. Writing only the changes keeps an
     upsert proportional to its batch; they are folded into a new snapshot every `compact_every` batches. The latest
@@ -49,12 +68,12 @@ class TripTable:
     def create(self, records: DataFrame) -> None:
         """Start the table from `records`, unless it has been started already."""
         if not self._complete(self._snapshots):
-            self._write(records, f"{self._snapshots}/0")
+            self._add(latest_records(records), self._snapshots)
 
     def upsert(self, records: DataFrame) -> None:
         """Insert new trips, and update known ones where a record is newer than the stored one."""
         snapshot, changes = self._current()
-        self._write(records, f"{self._changes}/{snapshot}/{len(changes)}")
+        self._add(records, f"{self._changes}/{snapshot}")
         if len(changes) + 1 >= self._compact_every:
             self.compact()
 
@@ -62,13 +81,11 @@ class TripTable:
         """Fold the changes into a new snapshot. Lower-numbered folders are no longer read, and may be expired."""
         snapshot, changes = self._current()
         if changes:
-            self._write(self._records(snapshot, changes), f"{self._snapshots}/{snapshot + 1}")
+            self._add(self._merged(snapshot, changes), self._snapshots)
 
     def read(self) -> DataFrame:
         """One row per trip."""
-        snapshot, changes = self._current()
-        records = self._records(snapshot, changes)
-        return (latest_records(records) if changes else records).drop("sequence_no")
+        return self._merged(*self._current()).drop("sequence_no")
 
     def _current(self) -> tuple[int, list[int]]:
         snapshots = self._complete(self._snapshots)
@@ -76,14 +93,21 @@ class TripTable:
             raise FileNotFoundError(f"no trip table has been created at {self._snapshots}")
         return max(snapshots), self._complete(f"{self._changes}/{max(snapshots)}")
 
-    def _records(self, snapshot: int, changes: list[int]) -> DataFrame:
-        changed = (f"{self._changes}/{snapshot}/{number}" for number in changes)
-        return self._spark.read.parquet(f"{self._snapshots}/{snapshot}", *changed)
+    def _merged(self, snapshot: int, changes: list[int]) -> DataFrame:
+        reader = self._spark.read.schema(TRIP_RECORDS)
+        trips = reader.parquet(f"{self._snapshots}/{snapshot}")
+        if not changes:
+            return trips
+        return merge_records(trips, reader.parquet(*(f"{self._changes}/{snapshot}/{number}" for number in changes)))
+
+    def _numbers(self, folder: str) -> list[int]:
+        return [int(name) for name in storage.child_names(self._spark, folder) if name.isdigit()]
 
     def _complete(self, folder: str) -> list[int]:
-        names = storage.child_names(self._spark, folder)
-        return [int(name) for name in names if storage.exists(self._spark, f"{folder}/{name}/_COMPLETE")]
+        return [n for n in self._numbers(folder) if storage.exists(self._spark, f"{folder}/{n}/_COMPLETE")]
 
-    def _write(self, records: DataFrame, folder: str) -> None:
-        latest_records(records).write.parquet(folder, mode="overwrite")
-        storage.touch(self._spark, f"{folder}/_COMPLETE")
+    def _add(self, records: DataFrame, folder: str) -> None:
+        """Write the next numbered folder. One left half-written by a failed run is skipped, and never read."""
+        target = f"{folder}/{max(self._numbers(folder), default=-1) + 1}"
+        records.write.parquet(target)
+        storage.touch(self._spark, f"{target}/_COMPLETE")

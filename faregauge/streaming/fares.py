@@ -6,33 +6,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faregauge.analytics.anomalies import SCORED_RIDE, flag_deviations
 from faregauge.functions.rides import has_trip_id
-from faregauge.models.fare import score_fares
+from faregauge.models.fare import FARE_COLUMNS, score_fares
 from faregauge.models.linear import LinearModel
+from faregauge.operators.frames import session_settings
 from faregauge.sources.feed import decode_lines
-from faregauge.streaming.sinks import TRIP_STATE, Sink, write_batch
+from faregauge.streaming.sinks import Sink, write_batch
 
 FARE_SCORES = (
     "trip_id string, driver_id int, distance_km double, fare_amount double, predicted_fare double, deviation double"
 )
 AUDITED_SCORES = "line_id bigint, model_id bigint, trip_id string, predicted_fare double, deviation double"
 TRIP_SCORES = "record_id bigint, trip_id string, fare_amount double, predicted_fare double, deviation double"
+PRICED_RIDE = ("trip_id", "driver_id", *FARE_COLUMNS)
+# State with an entry per trip does not belong on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def fare_scores(lines: DataFrame, model: LinearModel) -> DataFrame:
     """The predicted fare and deviation of each feed line that has a distance. Needs no state and no shuffle."""
-    scored = score_fares(decode_lines(lines), model)
-    return scored.select("trip_id", "driver_id", "distance_km", "fare_amount", "predicted_fare", "deviation")
+    return score_fares(decode_lines(lines, *PRICED_RIDE), model).select(*PRICED_RIDE, "predicted_fare", "deviation")
 
 
 def audited_scores(lines: DataFrame, model: LinearModel) -> DataFrame:
     """The same scores, each with the line that it is for and the registered model that made it."""
     model_id = F.lit(model.model_id).cast("long").alias("model_id")
-    return score_fares(decode_lines(lines), model).select("line_id", model_id, "trip_id", "predicted_fare", "deviation")
+    scored = score_fares(decode_lines(lines, "trip_id", *FARE_COLUMNS), model)
+    return scored.select("line_id", model_id, "trip_id", "predicted_fare", "deviation")
 
 
 def fare_alerts(lines: DataFrame, model: LinearModel, threshold: float = 20.0) -> DataFrame:
     """The feed lines whose fare is more than `threshold` USD from the prediction."""
-    flagged = flag_deviations(decode_lines(lines), model, threshold)
+    flagged = flag_deviations(decode_lines(lines, *PRICED_RIDE), model, threshold)
     return flagged.select("line_id", "received_at", *SCORED_RIDE, "direction")
 
 
@@ -57,4 +67,5 @@ def start_trip_scoring(rides: DataFrame, model: LinearModel, sink: Sink) -> Stre
         .select("trip_id", *(f"first.{name}" for name in score))
     )
     kept = first_arrivals.unionByName(scored.where(~has_trip_id()).select("trip_id", *score))
-    return sink.for_each_batch(kept, lambda rows, number: write_batch(rows, sink.folder, number), "update", TRIP_STATE)
+    with session_settings(rides.sparkSession, STATE_ON_DISK):
+        return sink.for_each_batch(kept, lambda rows, number: write_batch(rows, sink.folder, number), "update")

@@ -1,33 +1,53 @@
 """Land the raw feed in typed tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faregauge.operators.frames import cached
+from faregauge.functions.rides import ACCEPTED, QUARANTINE, outcome
 from faregauge.sources.feed import RIDE_COLUMNS, decode_lines, screen_lines
 from faregauge.sources.trip_table import FEED_ORIGIN, TripTable, trip_records
-from faregauge.streaming.sinks import Sink, write_batch
+from faregauge.streaming.sinks import Sink, read_output
 
-ACCEPTED, QUARANTINE = "accepted", "quarantine"
+ACCEPTED_RIDES = (
+    "line_id bigint, received_at timestamp_ltz, trip_id string, driver_id int, distance_km double, "
+    "fare_amount double, ride_timestamp string, event_time timestamp_ltz"
+)
 REJECTED_LINES = "line_id bigint, received_at timestamp_ltz, line_text string, reason string"
 
 
 def start_screening(lines: DataFrame, sink: Sink) -> StreamingQuery:
-    """Append good rides, typed, to the table `ACCEPTED`, and all other lines, raw, to the table `QUARANTINE`."""
+    """Append good rides, typed, to the folder `outcome=accepted`, and all other lines, raw, to `outcome=quarantine`.
+
+    One pass writes both and one commit publishes both, so no line is ever in neither output, or in one twice.
+    """
     rejected = F.col("reason").isNotNull()
+    routed = screen_lines(lines).select(
+        "line_id",
+        "received_at",
+        *(F.when(~rejected, F.col(name)).alias(name) for name in RIDE_COLUMNS),
+        F.when(rejected, F.col("line_text")).alias("line_text"),
+        "reason",
+        outcome("reason"),
+    )
+    return sink.append(routed, partition_by="outcome")
+
+
+def accepted_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed rides that `start_screening` has passed on."""
+    return _with_outcome(spark, folder, ACCEPTED, ACCEPTED_RIDES)
 
-    def write(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            good = batch.where(~rejected).select("line_id", "received_at", *RIDE_COLUMNS)
-            bad = batch.where(rejected).select("line_id", "received_at", "line_text", "reason")
-            write_batch(good, f"{sink.folder}/{ACCEPTED}", number)
-            write_batch(bad, f"{sink.folder}/{QUARANTINE}", number)
 
-    return sink.for_each_batch(screen_lines(lines).withColumn("line_text", F.when(rejected, F.col("line_text"))), write)
+def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw lines that `start_screening` has quarantined, each with its reason."""
+    return _with_outcome(spark, folder, QUARANTINE, REJECTED_LINES)
 
 
 def start_trip_upserts(lines: DataFrame, trips: TripTable, sink: Sink) -> StreamingQuery:
     """Merge the feed's new, re-sent and amended trips into `trips`, batch by batch."""
     records = trip_records(decode_lines(lines), FEED_ORIGIN, "line_id")
     return sink.for_each_batch(records, lambda batch, _: trips.upsert(batch))
+
+
+def _with_outcome(spark: SparkSession, folder: str, wanted: str, schema: str) -> DataFrame:
+    return read_output(spark, folder, f"{schema}, outcome string").where(F.col("outcome") == wanted).drop("outcome")

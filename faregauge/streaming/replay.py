@@ -10,6 +10,9 @@ from faregauge.functions.clock import utc_date
 from faregauge.sources import storage
 from faregauge.streaming.sinks import run
 
+# Small row groups let every delivery be split between tasks, even one that a single task wrote.
+ROW_GROUP_BYTES = 4 * 2**20
+
 
 def by_day() -> Column:
     """One delivery per UTC day of `received_at`."""
@@ -31,7 +34,8 @@ def replay(rows: DataFrame, delivery: Column, start: Callable[[DataFrame], Strea
     spark = rows.sparkSession
     with storage.scratch_folder(spark) as folder:
         waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(waiting)
         storage.make_folder(spark, inbox)
         stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
 

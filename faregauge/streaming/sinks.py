@@ -1,7 +1,6 @@
 """Start streams, and write their results so that a restart neither loses nor repeats a row."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_no"
-
-# Rides are summed per window before the shuffle, so this state grows with time and not with traffic. Spread over a
-# large cluster's shuffle partitions, it would commit thousands of empty state files in every batch.
-WINDOW_STATE = {"spark.sql.shuffle.partitions": "4"}
-# State with an entry per trip does not belong on the executors' heaps.
-TRIP_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+ALL_ROWS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -34,30 +22,25 @@ class Sink:
     folder: str
     follow: bool = False
 
-    def append(self, rows: DataFrame, settings: Mapping[str, str] | None = None) -> StreamingQuery:
+    def append(self, rows: DataFrame, partition_by: str | None = None) -> StreamingQuery:
         """Append each row once to the folder, as Parquet."""
-        return self._start(rows, rows.writeStream.format("parquet").option("path", self.folder), settings)
+        writer = rows.writeStream.format("parquet").option("path", self.folder)
+        return self._start(writer.partitionBy(partition_by) if partition_by else writer)
 
-    def show(self, rows: DataFrame, settings: Mapping[str, str] | None = None, max_rows: int = 1000) -> StreamingQuery:
-        """Print up to `max_rows` of each batch to the console, with cells in full."""
-        return self._start(rows, rows.writeStream.format("console").options(truncate=False, numRows=max_rows), settings)
+    def show(self, rows: DataFrame) -> StreamingQuery:
+        """Print every row of each batch in full. The console gathers a batch in one place, so it suits small feeds."""
+        return self._start(rows.writeStream.format("console").options(truncate=False, numRows=ALL_ROWS))
 
     def for_each_batch(
-        self,
-        rows: DataFrame,
-        write: Callable[[DataFrame, int], None],
-        mode: str = "append",
-        settings: Mapping[str, str] | None = None,
+        self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Pass each batch and its number to `write`, which must be idempotent: a restart may repeat the last batch."""
-        return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(write), settings)
+        return self._start(rows.writeStream.outputMode(mode).foreachBatch(write))
 
-    def _start(self, rows: DataFrame, writer: DataStreamWriter, settings: Mapping[str, str] | None) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         if not self.follow:
             writer = writer.trigger(availableNow=True)
-        # A stream keeps a copy of the settings that were in force when it started.
-        with session_settings(rows.sparkSession, settings or {}):
-            return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").start()
+        return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").start()
 
 
 def run(query: StreamingQuery) -> None:
@@ -95,19 +78,3 @@ def _carried_by(table: str, batch_no: int) -> str:
 def read_output(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
     """All that `Sink.append` or `write_batch` has put in a table, even if that is nothing."""
     return spark.read.schema(schema).parquet(table).drop(BATCH_COLUMN)
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply Spark settings within the block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -17,7 +17,7 @@ from faregauge.models.trend import score_windows
 from faregauge.operators.frames import evaluated_once
 from faregauge.operators.windows import SLIDING, TUMBLING, Windowing, window_bounds
 from faregauge.sources.window_table import WindowTable
-from faregauge.streaming.sinks import WINDOW_STATE, Sink
+from faregauge.streaming.sinks import Sink
 
 TREND_SCORES = "window_start timestamp_ltz, window_end timestamp_ltz, avg_fare double, predicted_next_avg_fare double"
 RUNNING_FARES = "window_start timestamp_ltz, window_end timestamp_ltz, n_rides bigint, avg_fare double"
@@ -74,7 +74,7 @@ def start_running_fares(rides: DataFrame, sink: Sink, windowing: Windowing = SLI
         .select(*window_bounds(), "n_rides", "avg_fare")
     )
     table = running_fares_table(rides.sparkSession, sink.folder)
-    return sink.for_each_batch(changed, lambda batch, _: table.upsert(batch), "update", WINDOW_STATE)
+    return sink.for_each_batch(changed, lambda batch, _: table.upsert(batch), "update")
 
 
 def _fares(rides: DataFrame) -> DataFrame:

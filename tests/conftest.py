@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from faregauge.operators.frames import session_settings
 from faregauge.operators.joins import BROADCAST_BYTES_SETTING
-from faregauge.streaming.sinks import session_settings
+from tests.rough_tables import write_rough_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -35,6 +37,12 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def rough_dir(tmp_path_factory):
+    """A folder of small tables full of nulls, ties, repeats and corrupt text."""
+    return write_rough_tables(tmp_path_factory.mktemp("rough"))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the paths of large ones: many slices, and nothing small enough to broadcast."""
