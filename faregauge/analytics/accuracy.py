@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from faregauge.functions import errors
-from faregauge.functions.cells import finite, is_finite
+from faregauge.functions.cells import finite
 from faregauge.functions.clock import utc_date
-from faregauge.functions.rides import DISTANCE_RANGE, has_distance_and_fare
+from faregauge.functions.rides import DISTANCE_RANGE, has_distance, has_distance_and_fare
 from faregauge.models.fare import FARE_COLUMNS, check_fares, with_fare_scores
 from faregauge.models.linear import LinearModel
 from faregauge.models.registry import pages, registered_model
@@ -119,7 +119,7 @@ def score_as_received(rides: DataFrame, registry: DataFrame, page_size: int = 10
     Rides are neither shuffled nor joined. One received before the first model has a null model and null scores.
     """
     no_release = F.lit(None).cast("struct<saved_at: bigint, model_id: bigint, predicted_fare: double>")
-    scored = rides.where(is_finite(F.col("distance_km"))).withColumn("release", no_release)
+    scored = rides.where(has_distance()).withColumn("release", no_release)
     for number, page in enumerate(pages(registry.withColumn("saved_at", F.unix_micros("saved_at")), page_size)):
         newest_first = sorted(page, key=lambda row: (row.saved_at, row.model_id), reverse=True)
         in_force = F.coalesce(*map(_release_if_saved, newest_first))

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from faregauge.functions import errors
 from faregauge.functions.clock import floor_time, utc_date
-from faregauge.models.fare import check_fares
+from faregauge.models.fare import check_fares, with_fare_scores
 from faregauge.models.linear import LinearModel
 from faregauge.operators.frames import checkpointed
 from faregauge.operators.joins import join_lookup
 from faregauge.operators.quantiles import with_median_of_large_groups, with_median_of_small_groups
 from faregauge.operators.windows import WINDOW_LENGTH
+from faregauge.sources.trip_table import latest_records
 
 SCORED_RIDE = ("trip_id", "driver_id", "fare_amount", "predicted_fare", "deviation")
+# The deviation, in USD, above which a fare calls for a look.
+ALERT_THRESHOLD = 20.0
 # The median absolute deviation of a standard normal distribution.
 NORMAL_MAD = 0.6745
 ABSURD_AMOUNT = 1e6
@@ -27,6 +30,29 @@ def flag_deviations(rides: DataFrame, model: LinearModel, threshold: float) -> D
     return flagged.withColumns({"threshold": F.lit(float(threshold)), "direction": direction})
 
 
+def amended_fares(
+    stored: DataFrame, sent_again: DataFrame, model: LinearModel, threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
+    """The trips whose latest record in `sent_again` changes the fare of their latest one in `stored`.
+
+    Both are trip records. `alert_change` is 'raised' or 'withdrawn' where the deviation crosses `threshold`. Each side
+    is first reduced to one record per trip, so the join is one to one and reuses that shuffle.
+    """
+
+    def latest(records: DataFrame, side: str) -> DataFrame:
+        scored = with_fare_scores(latest_records(records), model)
+        columns = ("received_at", "fare_amount", "deviation")
+        return scored.select("trip_id", *(F.col(name).alias(f"{side}_{name}") for name in columns))
+
+    alerted, alerts = (F.coalesce(F.col(f"{side}_deviation") > threshold, F.lit(False)) for side in ("old", "new"))
+    return (
+        latest(stored, "old")
+        .join(latest(sent_again, "new").hint("merge"), "trip_id")
+        .where("new_received_at >= old_received_at AND new_fare_amount IS DISTINCT FROM old_fare_amount")
+        .withColumn("alert_change", F.when(alerts & ~alerted, "raised").when(alerted & ~alerts, "withdrawn"))
+    )
+
+
 def largest_deviations(rides: DataFrame, model: LinearModel, per_day: int = 20) -> DataFrame:
     """Each UTC day's rides with the largest deviation. Every task keeps only its own top rides for the shuffle."""
     largest_first = Window.partitionBy("ride_date").orderBy(F.desc("deviation"), "record_id")
@@ -38,7 +64,7 @@ def largest_deviations(rides: DataFrame, model: LinearModel, per_day: int = 20)
     )
 
 
-def deviations_by_driver(rides: DataFrame, model: LinearModel, threshold: float = 20.0) -> DataFrame:
+def deviations_by_driver(rides: DataFrame, model: LinearModel, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Each driver's totals and mean errors, and how often they were over or under by more than `threshold` USD."""
     return (
         check_fares(rides, model, "driver_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from faregauge.functions.clock import HOUR, MINUTE, floor_time, micros, shifted, utc_text
 from faregauge.functions.rides import has_trip_id
-from faregauge.operators.frames import checkpointed
+from faregauge.operators.frames import checkpointed, small_frame
 from faregauge.operators.joins import join_lookup
 from faregauge.operators.ordered import with_latest_before
 from faregauge.operators.windows import SLIDING, WINDOW_LENGTH, Windowing, fare_totals
@@ -52,6 +52,7 @@ def late_losses(rides: DataFrame, windowing: Windowing = SLIDING, trigger: timed
     )
 
     lost = F.col("lost")
+    kept_sum, n_kept = (F.sum(F.when(~lost, F.col(name))) for name in ("fare_sum", "n_fares"))
     return (
         join_lookup(groups, cutoffs, ["batch"], "n_panes")
         .withColumn("window", windowing.window("pane"))
@@ -61,9 +62,7 @@ def late_losses(rides: DataFrame, windowing: Windowing = SLIDING, trigger: timed
             F.sum("n_rides").alias("n_rides"),
             F.sum(F.when(lost, F.col("n_rides"))).alias("n_lost"),
             F.try_divide(F.sum("fare_sum"), F.sum("n_fares")).alias("avg_fare_all"),
-            F.try_divide(*(F.sum(F.when(~lost, F.col(name))) for name in ("fare_sum", "n_fares"))).alias(
-                "avg_fare_kept"
-            ),
+            F.try_divide(kept_sum, n_kept).alias("avg_fare_kept"),
         )
         .where(F.col("n_lost") > 0)
     )
@@ -89,7 +88,8 @@ def silences(lines: DataFrame, longer_than: timedelta = WINDOW_LENGTH, backlog:
     backlogs = gaps.select("silent_from", "silent_until", touched).join(periods.select("period", "n_lines"), "period")
     return (
         join_lookup(arrivals, backlogs, ["period"], "n_lines")
-        .where((F.col("received_at") >= F.col("silent_until")) & (F.col("received_at") < shifted("silent_until", backlog)))
+        .where(F.col("received_at") >= F.col("silent_until"))
+        .where(F.col("received_at") < shifted("silent_until", backlog))
         .groupBy("silent_from", "silent_until", (length / 1e6).alias("silent_seconds"))
         .agg(F.count("*").alias("n_lines_after"))
     )
@@ -106,8 +106,10 @@ def feed_volume(decoded: DataFrame) -> DataFrame:
         F.hll_sketch_agg("driver_id", SKETCH_BITS).alias("drivers"),
     )
     labels = F.array(F.substring_index(utc_text("hour"), ":", 1), F.lit("all"))
+    even_if_empty = small_frame(decoded.sparkSession, [("all", 0)], "period_label string, n_lines bigint")
     return (
         hours.withColumn("period_label", F.explode(labels))
+        .unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("period_label")
         .agg(
             F.sum("n_lines").alias("n_lines"),

@@ -1,7 +1,7 @@
 """What is wrong with the data: unreadable cells, repeated trips, and drift away from the training history."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregauge.functions.cells import UUID, finite, has_form, is_finite, trimmed
@@ -9,7 +9,7 @@ from faregauge.functions.rides import DISTANCE_RANGE, FARE_RANGE, has_trip_id
 from faregauge.models.fare import FARE_COLUMNS
 from faregauge.models.linear import NoTrainingData
 from faregauge.models.trend import TREND_COLUMNS
-from faregauge.operators.frames import evaluated_once, small_frame
+from faregauge.operators.frames import cached, evaluated_once, small_frame
 from faregauge.operators.joins import join_lookup
 from faregauge.operators.quantiles import values_at_ranks
 from faregauge.operators.windows import tumbling_fares
@@ -49,6 +49,22 @@ def cell_quality(history: DataFrame) -> DataFrame:
     return checked.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
+def export_quality(records: DataFrame) -> DataFrame:
+    """Per `file_name` of split CSV lines: its records, the ragged ones, and those that each model can train on."""
+    needed = ("distance_km", "fare_amount", "event_time")
+    has_distance, has_fare, has_time = (F.col(name).isNotNull() for name in needed)
+    return (
+        evaluated_once(records.withColumns(typed_cells()).select("file_name", "well_formed", *needed))
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_if(~F.col("well_formed")).alias("n_ragged"),
+            F.count_if(has_distance & has_fare).alias("n_for_fare_model"),
+            F.count_if(has_time & has_fare).alias("n_for_trend_model"),
+        )
+    )
+
+
 def repeated_trips(rides: DataFrame) -> DataFrame:
     """The trips that arrived more than once. `n_versions` is 1 for plain re-sends and greater for amendments.
 
@@ -104,25 +120,20 @@ def repeat_distortion(rides: DataFrame) -> DataFrame:
 def population_drift(history: DataFrame, recent: DataFrame, n_bins: int = 10) -> DataFrame:
     """Compare recent distances and fares with the typed history, in bins cut at the history's exact quantiles.
 
-    A feature's `psi_term`s add up to its population stability index; above 0.1 is commonly read as a shift.
+    A feature's `psi_term`s add up to its population stability index; above 0.1 is commonly read as a shift. Each table
+    is read once: the history's cuts and bins both come from the counts of its distinct values.
     """
     ranks = {f"cut_{k}": F.expr(f"({k} * n_values - 1) div {n_bins}") for k in range(1, n_bins)}
-    found = values_at_ranks(_feature_values(history), ["feature_no"], "value", ranks).collect()
-    if len(found) < len(FARE_COLUMNS):
-        raise NoTrainingData("the history has no distances or no fares to compare with")
-    cuts = [[row[name] for name in ranks] for row in sorted(found)]
-
-    own_cuts = F.lit(cuts)[F.col("feature_no")]
-    bin_index = sum((own_cuts[k] < F.col("value")).cast("int") for k in range(n_bins - 1))
-
-    def bin_counts(rides: DataFrame) -> np.ndarray:
-        counts = np.zeros((len(FARE_COLUMNS), n_bins), dtype=np.int64)
-        for feature_no, index, count in _feature_values(rides).groupBy("feature_no", bin_index).count().collect():
-            counts[feature_no, index] = count
-        return counts
+    with cached(_feature_values(history).groupBy("feature_no", "value").count()) as past_values:
+        found = values_at_ranks(past_values, ["feature_no"], "value", ranks, weight="count").collect()
+        if len(found) < len(FARE_COLUMNS):
+            raise NoTrainingData("the history has no distances or no fares to compare with")
+        cuts = [[row[name] for name in ranks] for row in sorted(found)]
+        past_bins = _bin_counts(past_values, cuts, F.sum("count"))
+    recent_bins = _bin_counts(_feature_values(recent), cuts, F.count("*"))
 
     rows = []
-    for feature, upper_cuts, before, now in zip(FARE_COLUMNS, cuts, bin_counts(history), bin_counts(recent)):
+    for feature, upper_cuts, before, now in zip(FARE_COLUMNS, cuts, past_bins, recent_bins):
         p, q = ((counts + 1) / (counts.sum() + n_bins) for counts in (before, now))
         bins = zip([*upper_cuts, None], before.tolist(), now.tolist(), ((q - p) * np.log(q / p)).tolist())
         rows += [(feature, bin_no, *values) for bin_no, values in enumerate(bins, start=1)]
@@ -133,3 +144,13 @@ def population_drift(history: DataFrame, recent: DataFrame, n_bins: int = 10) ->
 def _feature_values(rides: DataFrame) -> DataFrame:
     values = rides.select(F.posexplode(F.array(*FARE_COLUMNS)).alias("feature_no", "value"))
     return values.where(is_finite(F.col("value")))
+
+
+def _bin_counts(values: DataFrame, cuts: list[list[float]], count: Column) -> np.ndarray:
+    """The aggregate `count` per feature and bin. A value's bin is the number of its feature's cuts below it."""
+    own_cuts, n_cuts = F.lit(cuts)[F.col("feature_no")], len(cuts[0])
+    bin_index = sum((own_cuts[k] < F.col("value")).cast("int") for k in range(n_cuts))
+    counts = np.zeros((len(cuts), n_cuts + 1), dtype=np.int64)
+    for feature_no, index, n_values in values.groupBy("feature_no", bin_index).agg(count).collect():
+        counts[feature_no, index] = n_values
+    return counts

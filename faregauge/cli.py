@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from faregauge import jobs
 from faregauge.functions.cells import iso_time
 from faregauge.models.linear import NoTrainingData
+from faregauge.models.mllib import export_model
 from faregauge.models.registry import current_model
-from faregauge.models.store import ModelNotFound, UnusableModel, save_model
+from faregauge.models.store import UnusableModel, load_model, save_model
 from faregauge.operators.windows import SLIDING, Windowing
 from faregauge.plans import audits, fare_training, ingest, scoring, serving, trend_training, trends
 from faregauge.sources import storage
@@ -40,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("faregauge").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (ModelNotFound, UnusableModel, NoTrainingData) as error:
+    except (FileNotFoundError, FileExistsError, UnusableModel, NoTrainingData) as error:
         raise SystemExit(f"faregauge: {error}") from error
 
 
@@ -58,6 +59,17 @@ def _serving_options(arguments: argparse.Namespace) -> dict:
     return {name: getattr(arguments, name) for name in names}
 
 
+def _train(arguments: argparse.Namespace) -> None:
+    train = jobs.ensure_fare_model if arguments.kind == "fare" else jobs.ensure_trend_model
+    train(_session(), arguments.history, arguments.model, replace=True)
+
+
+def _export(arguments: argparse.Namespace) -> None:
+    spark = _session()
+    _refuse_existing(spark, arguments.output)
+    export_model(spark, load_model(spark, arguments.model), arguments.output)
+
+
 def _deploy(arguments: argparse.Namespace) -> None:
     spark = _session()
     save_model(spark, current_model(spark.read.parquet(arguments.registry)), arguments.model)
@@ -65,8 +77,7 @@ def _deploy(arguments: argparse.Namespace) -> None:
 
 def _generate(arguments: argparse.Namespace) -> None:
     spark = _session()
-    if storage.exists(spark, arguments.output):
-        raise SystemExit(f"faregauge: {arguments.output} exists already")
+    _refuse_existing(spark, arguments.output)
     rides = generate_rides(spark, arguments.rides, arguments.seed, rides_per_second=arguments.rides_per_second)
     if arguments.format == "csv":
         write_history_csv(rides, arguments.output)
@@ -90,6 +101,11 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _refuse_existing(spark: SparkSession, location: str) -> None:
+    if storage.exists(spark, location):
+        raise FileExistsError(f"{location} exists already")
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("faregauge").getOrCreate()
 
@@ -121,6 +137,15 @@ def _parser() -> argparse.ArgumentParser:
     trend.add_argument("--slide", type=_seconds, default=SLIDING.slide, help="seconds between window starts")
     trend.add_argument("--delay", type=_seconds, default=SLIDING.delay, help="seconds to wait for late rides")
 
+    train = add("train", _train, "train a model and report its fit, replacing the saved one")
+    train.add_argument("kind", choices=("fare", "trend"))
+    train.add_argument("--history", required=True, help="CSV file or folder to train on")
+    train.add_argument("--model", required=True, help="folder to save the model in")
+
+    export = add("export", _export, "write a saved model as standard MLlib stages")
+    export.add_argument("--model", required=True, help="folder of the saved model")
+    export.add_argument("--output", required=True, help="new folder to write")
+
     deploy = add("deploy", _deploy, "save a registry's current model for the fare or trend command to serve")
     deploy.add_argument("--registry", required=True, help="Parquet table of fare or trend model parameters")
     deploy.add_argument("--model", required=True, help="folder to save the model in")

@@ -17,9 +17,19 @@ def has_trip_id() -> Column:
     return F.col("trip_id").isNotNull() & (F.col("trip_id") != "")
 
 
+def has_distance() -> Column:
+    """Whether a fare model can score the ride."""
+    return is_finite(F.col("distance_km"))
+
+
+def has_fare() -> Column:
+    """Whether the ride counts towards an average fare."""
+    return is_finite(F.col("fare_amount"))
+
+
 def has_distance_and_fare() -> Column:
     """Whether the ride can be used to train or to check a fare model."""
-    return is_finite(F.col("distance_km")) & is_finite(F.col("fare_amount"))
+    return has_distance() & has_fare()
 
 
 def first_missing_value() -> Column:

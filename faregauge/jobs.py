@@ -14,7 +14,8 @@ from faregauge.sources.feed import decode_lines, is_socket, stream_lines
 from faregauge.sources.history import read_history_csv, typed_history
 from faregauge.sources.storage import child_names, new_folder
 from faregauge.streaming.fares import fare_scores
-from faregauge.streaming.sinks import Sink
+from faregauge.streaming.sinks import Settings, Sink
+from faregauge.streaming.state import state_per_period
 from faregauge.streaming.trends import trend_scores
 
 CONSOLE = "console"
@@ -96,7 +97,8 @@ def start_trend_job(
     """
     loaded, fit = ensure_trend_model(spark, history, model, retrain, windowing)
     rides = decode_lines(stream_lines(spark, feed, max_files_per_batch), *TREND_COLUMNS)
-    return StartedJob(_emit(trend_scores(rides, loaded, windowing), feed, output, follow), loaded, fit)
+    query = _emit(trend_scores(rides, loaded, windowing), feed, output, follow, state_per_period(spark))
+    return StartedJob(query, loaded, fit)
 
 
 def _training_rides(spark: SparkSession, history: str | None, model: str, columns: tuple[str, ...]) -> DataFrame:
@@ -105,11 +107,11 @@ def _training_rides(spark: SparkSession, history: str | None, model: str, column
     return typed_history(read_history_csv(spark, history), *columns)
 
 
-def _emit(rows: DataFrame, feed: str, output: str, follow: bool) -> StreamingQuery:
+def _emit(rows: DataFrame, feed: str, output: str, follow: bool, state: Settings = None) -> StreamingQuery:
     spark = rows.sparkSession
     follow = follow or is_socket(feed)
     if output == CONSOLE:
-        return Sink(new_folder(spark, CONSOLE), follow).show(rows)
+        return Sink(new_folder(spark, CONSOLE), follow).show(rows, state)
     if is_socket(feed) and child_names(spark, output):
-        raise ValueError(f"a socket feed cannot be resumed, so it needs an empty output folder, not {output}")
-    return Sink(output, follow).append(rows)
+        raise FileExistsError(f"a socket feed cannot be resumed, so it needs an empty output folder, not {output}")
+    return Sink(output, follow).append(rows, state)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faregauge.functions.cells import finite, is_finite
-from faregauge.functions.rides import has_distance_and_fare
+from faregauge.functions.cells import finite
+from faregauge.functions.rides import has_distance, has_distance_and_fare
 from faregauge.models.linear import Fit, LinearModel, least_squares
 from faregauge.operators.moments import Moments, measure
 
@@ -12,6 +12,8 @@ FARE_FEATURES = ("distance_km",)
 FARE_COLUMNS = ("distance_km", "fare_amount")
 # Errors below a tenth of a cent are rounding, not pricing.
 NEGLIGIBLE_RMSE = 0.001
+# So is this share of a variance, when it is all that a subtraction leaves.
+LAST_BITS = 1e-15
 
 
 def fare_line(intercept: float, rate_per_km: float) -> LinearModel:
@@ -47,7 +49,7 @@ def with_fare_scores(rides: DataFrame, model: LinearModel) -> DataFrame:
 
 def score_fares(rides: DataFrame, model: LinearModel) -> DataFrame:
     """Score the rides that have a distance. One without a fare has no deviation."""
-    return with_fare_scores(rides.where(is_finite(F.col("distance_km"))), model)
+    return with_fare_scores(rides.where(has_distance()), model)
 
 
 def check_fares(rides: DataFrame, model: LinearModel, *required: str) -> DataFrame:
@@ -66,7 +68,8 @@ def fit_driver_lines(rides: DataFrame) -> DataFrame:
     distance, fare = F.col("distance_km"), F.col("fare_amount")
     sloped = (F.min(distance) < F.max(distance)) & (F.min(fare) < F.max(fare))
     rate = F.coalesce(F.when(sloped, F.regr_slope(fare, distance)), F.lit(0.0))
-    rmse = F.sqrt(F.greatest(F.var_pop(fare) - rate * F.covar_pop(fare, distance), F.lit(0.0)))
+    unexplained = F.var_pop(fare) - rate * F.covar_pop(fare, distance)
+    is_negligible = (unexplained < NEGLIGIBLE_RMSE**2) | (unexplained < LAST_BITS * F.var_pop(fare))
     return (
         rides.where(has_distance_and_fare() & F.col("driver_id").isNotNull())
         .groupBy("driver_id")
@@ -74,6 +77,6 @@ def fit_driver_lines(rides: DataFrame) -> DataFrame:
             F.count("*").alias("n_rides"),
             rate.alias("distance_coef"),
             (F.avg(fare) - rate * F.avg(distance)).alias("intercept"),
-            F.when(rmse < NEGLIGIBLE_RMSE, 0.0).otherwise(rmse).alias("rmse"),
+            F.when(is_negligible, 0.0).otherwise(F.sqrt(unexplained)).alias("rmse"),
         )
     )

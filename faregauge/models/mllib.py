@@ -26,6 +26,11 @@ def from_pipeline(pipeline: PipelineModel) -> LinearModel:
     return from_regression(regression, assembler.getInputCols())
 
 
+def export_model(spark: SparkSession, model: LinearModel, location: str) -> None:
+    """Save the model for `PipelineModel.load`, to a folder that must not exist yet."""
+    to_pipeline(spark, model).save(location)
+
+
 def to_pipeline(spark: SparkSession, model: LinearModel) -> PipelineModel:
     """Standard stages that add the model's `features` vector and its `prediction`; rows lacking a feature get NaN."""
     # MLlib makes a regression only by fitting one. The origin and one point along each axis determine it.

@@ -99,7 +99,8 @@ def _first_region(moments: Moments, quantile: float) -> np.ndarray:
     farthest = max(moments.high[0] - middle, middle - moments.low[0])
     tilt = 2 * reach * farthest / moments.covariance[0, 0] if moments.varies()[0] else 0.0
     moves = [(-reach, -tilt), (reach, -tilt), (reach, tilt), (-reach, tilt)]
-    return np.array([(up - steeper * middle, steeper) for up, steeper in moves]) + (fit.model.intercept, slope(fit.model))
+    start = np.array([fit.model.intercept, slope(fit.model)])
+    return start + [(up - steeper * middle, steeper) for up, steeper in moves]
 
 
 def _trial_lines(region: np.ndarray) -> list[list[float]]:

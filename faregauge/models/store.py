@@ -1,12 +1,14 @@
 """Save and load models on shared storage.
 
-A saved model is one JSON record in the `parameters` folder of its location. A location that holds a linear model
-saved by MLlib can be loaded as well.
+A saved model is the file `model.json` in its folder. A folder that holds a linear model saved by MLlib can be loaded
+as well.
 """
 
+import json
 import logging
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,15 +18,11 @@ from pyspark.sql import SparkSession
 
 from faregauge.models.linear import Fit, LinearModel
 from faregauge.models.mllib import from_pipeline, from_regression
-from faregauge.operators.frames import small_frame
-from faregauge.sources.storage import child_names
+from faregauge.sources import storage
 
 log = logging.getLogger(__name__)
 
-PARAMETERS = "parameters"
-PARAMETERS_SCHEMA = (
-    "model_id bigint, intercept double, terms array<struct<feature: string, coefficient: double, expression: string>>"
-)
+MODEL_FILE = "model.json"
 
 
 class ModelNotFound(FileNotFoundError):
@@ -35,14 +33,14 @@ class UnusableModel(ValueError):
     """What is at a model's location is half-written, damaged or not the kind of model that is needed."""
 
 
+def is_saved(spark: SparkSession, location: str) -> bool:
+    """Whether anything is at a model's location. A damaged model counts, so that it is reported and not retrained."""
+    return bool(storage.child_names(spark, location))
+
+
 def save_model(spark: SparkSession, model: LinearModel, location: str) -> None:
     """Make `model` the one that `location` holds, in place of any earlier one."""
-    terms = [
-        {"feature": name, "coefficient": coefficient, "expression": model.derived.get(name)}
-        for name, coefficient in model.coefficients.items()
-    ]
-    record = small_frame(spark, [(model.model_id, model.intercept, terms)], PARAMETERS_SCHEMA)
-    record.write.json(f"{location}/{PARAMETERS}", mode="overwrite")
+    storage.write_text(spark, f"{location}/{MODEL_FILE}", json.dumps(asdict(model), indent=2, allow_nan=False))
 
 
 def load_model(spark: SparkSession, location: str, features: Sequence[str] | None = None) -> LinearModel:
@@ -50,18 +48,18 @@ def load_model(spark: SparkSession, location: str, features: Sequence[str] | Non
 
     A bare `LinearRegressionModel` does not record its inputs, so it can be loaded only with `features`.
     """
-    contents = child_names(spark, location)
+    contents = storage.child_names(spark, location)
     if not contents:
         raise ModelNotFound(f"no model is saved at {location}")
     try:
-        if PARAMETERS in contents:
-            model = _read_parameters(spark, f"{location}/{PARAMETERS}")
+        if MODEL_FILE in contents:
+            model = LinearModel(**json.loads(storage.read_text(spark, f"{location}/{MODEL_FILE}")))
         elif "stages" in contents:
             model = from_pipeline(PipelineModel.load(location))
         else:
             model = from_regression(LinearRegressionModel.load(location), features or ())
         is_finite = all(map(math.isfinite, [model.intercept, *model.coefficients.values()]))
-    except (Py4JJavaError, PySparkException, TypeError, ValueError) as error:
+    except (Py4JJavaError, PySparkException, AttributeError, TypeError, ValueError) as error:
         raise UnusableModel(f"the model at {location} is half-written, damaged or of another kind") from error
     if not is_finite:
         raise UnusableModel(f"the model at {location} has parameters that are not finite")
@@ -78,7 +76,7 @@ def load_or_train(
     `train` is called only if nothing is saved or `replace` is set, so reusing a model reads no training data.
     """
     fit = None
-    if replace or not child_names(spark, location):
+    if replace or not is_saved(spark, location):
         fit = train()
         save_model(spark, fit.model, location)
         log.info(
@@ -93,10 +91,3 @@ def load_or_train(
     else:
         log.info("reusing the model at %s", location)
     return load_model(spark, location, features), fit
-
-
-def _read_parameters(spark: SparkSession, folder: str) -> LinearModel:
-    (record,) = spark.read.json(folder, PARAMETERS_SCHEMA, mode="FAILFAST").take(2)
-    coefficients = {term.feature: term.coefficient for term in record.terms}
-    derived = {term.feature: term.expression for term in record.terms if term.expression}
-    return LinearModel(record.intercept, coefficients, derived, record.model_id)

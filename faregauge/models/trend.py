@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faregauge.functions.cells import is_finite
 from faregauge.functions.clock import utc_hour_sql, utc_minute_sql
+from faregauge.functions.rides import has_fare
 from faregauge.models.linear import Fit, LinearModel, least_squares, mean_squared_error, with_features
 from faregauge.operators.frames import cached
 from faregauge.operators.moments import measure, measure_weighted
@@ -36,7 +36,7 @@ class Comparison:
 
 def priced_windows(rides: DataFrame, length: timedelta = WINDOW_LENGTH) -> DataFrame:
     """Back-to-back windows over the rides that have a finite fare, so that every window has an average."""
-    return tumbling_fares(rides.where(is_finite(F.col("fare_amount"))), length)
+    return tumbling_fares(rides.where(has_fare()), length)
 
 
 def training_windows(rides: DataFrame, length: timedelta = WINDOW_LENGTH) -> DataFrame:
@@ -63,10 +63,11 @@ def score_windows(
 
 def fit_weighted_trend_model(rides: DataFrame, windowing: Windowing = SLIDING) -> tuple[Fit, int]:
     """Fit the trend model to sliding windows, each weighted by its rides. Returns the fit and the windows' number."""
-    priced = rides.where(is_finite(F.col("fare_amount")))
-    with cached(with_time_of_day(sliding_fares(priced, windowing))) as windows:
-        moments = measure_weighted(windows, [*TREND_FEATURES, "avg_fare"], "n_rides")
-        return least_squares(moments, TREND_FEATURES, "avg_fare"), windows.count()
+    columns = [*TREND_FEATURES, "avg_fare"]
+    with cached(with_time_of_day(sliding_fares(rides.where(has_fare()), windowing))) as windows:
+        n_windows, *plain_means = windows.agg(F.count("*"), *map(F.avg, columns)).first()
+        moments = measure_weighted(windows, columns, "n_rides", near=plain_means)
+    return least_squares(moments, TREND_FEATURES, "avg_fare"), n_windows
 
 
 def fit_cyclical_trend_model(rides: DataFrame, length: timedelta = WINDOW_LENGTH) -> Comparison:

@@ -13,8 +13,8 @@ from faregauge.functions.rides import has_distance_and_fare
 from faregauge.models.fare import FARE_COLUMNS, fit_line, slope, with_fare_scores
 from faregauge.models.linear import Fit, LinearModel, NoTrainingData, least_squares, mean_squared_error, with_features
 from faregauge.models.trend import priced_windows
-from faregauge.operators.frames import cached, small_frame
-from faregauge.operators.moments import Moments, measure, measure_by, pooled
+from faregauge.operators.frames import cached, checkpointed, small_frame
+from faregauge.operators.moments import Moments, collect_moments, measure, measure_by, pooled, weighted_moments_of
 from faregauge.operators.windows import with_time_of_day
 
 
@@ -88,31 +88,32 @@ def holdout_report(rides: DataFrame, test_days: int = 7) -> DataFrame:
 def choose_fare_curve(rides: DataFrame, max_degree: int = 3, n_folds: int = 5) -> CurveChoice:
     """Cross-validate polynomials in distance, with the UTC day of the month modulo `n_folds` as the fold.
 
-    The rides are read twice in all: once for the distances in each fold, and once for the folds' moments, from which
-    every fit and every held-out error follows.
+    One pass reduces the rides to the mean fare per fold and distance. Every fit and every held-out error follows from
+    the folds' moments of those means, and from the fares' `scatter` around them, which no curve can explain.
     """
-    timed = _timed(rides).withColumn("fold", F.dayofmonth(utc_date("event_time")) % n_folds)
-    with cached(timed.groupBy("fold", "distance_km").count()) as distances:
-        centre = distances.agg(F.sum(F.col("count") * F.col("distance_km")) / F.sum("count")).first()[0] or 0.0
-        # A few distances per fold are enough to tell whether any union of folds has more than `max_degree`.
-        place = F.row_number().over(Window.partitionBy("fold").orderBy("distance_km"))
-        shortest = distances.withColumn("place", place).where(F.col("place") <= max_degree + 1).collect()
-
-    powers = {f"distance_power_{k}": " * ".join([f"(distance_km - {centre!r}D)"] * k) for k in range(1, max_degree + 1)}
-    folds = measure_by(with_features(timed, powers), F.col("fold"), [*powers, "fare_amount"])
-    n_distances = min((len({row.distance_km for row in shortest if row.fold != fold}) for fold in folds), default=0)
-    cv_rmse = {
-        degree: _held_out_rmse(list(folds.values()), list(powers)[:degree]) if degree < n_distances else None
-        for degree in range(max_degree + 1)
-    }
-    n_rides = sum(moments.n for moments in folds.values())
+    fold = (F.dayofmonth(utc_date("event_time")) % n_folds).alias("fold")
+    mean_fares = _timed(rides).groupBy(fold, "distance_km").agg(
+        F.count("*").alias("n"), F.avg("fare_amount").alias("mean_fare"), F.var_pop("fare_amount").alias("scatter")
+    )
+    with cached(mean_fares) as points:
+        per_ride = (F.sum(F.col("n") * F.col(name)) / F.sum("n") for name in ("distance_km", "mean_fare", "scatter"))
+        centre, mean_fare, scatter = (mean or 0.0 for mean in points.agg(*per_ride).first())
+        powers = {f"km_power_{k}": " * ".join([f"(distance_km - {centre!r}D)"] * k) for k in range(1, max_degree + 1)}
+        moments = weighted_moments_of([*powers, "mean_fare"], "n", near=[0.0] * max_degree + [mean_fare])
+        folds = collect_moments(with_features(points, powers).groupBy("fold").agg(moments))
+        n_distances = _fewest_training_distances(points, enough=max_degree + 1)
+
+    cv_rmse = dict.fromkeys(range(max_degree + 1))
+    for degree in range(n_distances):
+        cv_rmse[degree] = math.sqrt(scatter + _held_out_error(list(folds.values()), list(powers)[:degree]))
+    n_rides = sum(part.n for part in folds.values())
     if not n_distances:
         return CurveChoice(n_rides, cv_rmse, None, None)
 
     fitted = {degree: rmse for degree, rmse in cv_rmse.items() if rmse is not None}
     degree = min(degree for degree, rmse in fitted.items() if math.isclose(rmse, min(fitted.values()), abs_tol=1e-9))
     features = dict(list(powers.items())[:degree])
-    refit = least_squares(pooled(folds.values()), list(features), "fare_amount", features)
+    refit = least_squares(pooled(folds.values()), list(features), "mean_fare", features)
     return CurveChoice(n_rides, cv_rmse, degree, refit.model)
 
 
@@ -160,7 +161,7 @@ def backtest_trend_model(rides: DataFrame, training_days: int = 7) -> DataFrame:
     out; hours and minutes are whole numbers, so that test is exact.
     """
     hour, minute, fare = F.col("hour_of_day"), F.col("minute_of_hour"), F.col("avg_fare")
-    windows = with_time_of_day(priced_windows(rides)).withColumn("test_date", utc_date("window_start"))
+    windows = with_time_of_day(checkpointed(priced_windows(rides))).withColumn("test_date", utc_date("window_start"))
 
     def scatter(a: Column, b: Column) -> Column:
         return (F.count("*") * F.sum(a * b) - F.sum(a) * F.sum(b)).cast("decimal(18, 0)")
@@ -198,9 +199,18 @@ def _timed(rides: DataFrame) -> DataFrame:
     return rides.where(has_distance_and_fare() & F.col("event_time").isNotNull())
 
 
-def _held_out_rmse(folds: Sequence[Moments], features: Sequence[str]) -> float:
+def _fewest_training_distances(points: DataFrame, enough: int) -> int:
+    """How many distinct distances are left at worst when a fold is held out, counting no further than `enough`."""
+    place = F.row_number().over(Window.partitionBy("fold").orderBy("distance_km"))
+    shortest = points.withColumn("place", place).where(F.col("place") <= enough).collect()
+    left = ({row.distance_km for row in shortest if row.fold != held_out.fold} for held_out in shortest)
+    return min((min(len(distances), enough) for distances in left), default=0)
+
+
+def _held_out_error(folds: Sequence[Moments], features: Sequence[str]) -> float:
+    """The mean squared error per ride when each fold's mean fares are predicted from the other folds."""
     squared_error = 0.0
     for held_out in folds:
-        model = least_squares(pooled(fold for fold in folds if fold is not held_out), features, "fare_amount").model
-        squared_error += held_out.n * mean_squared_error(model, held_out, "fare_amount")
-    return math.sqrt(squared_error / sum(fold.n for fold in folds))
+        model = least_squares(pooled(fold for fold in folds if fold is not held_out), features, "mean_fare").model
+        squared_error += held_out.n * mean_squared_error(model, held_out, "mean_fare")
+    return squared_error / sum(fold.n for fold in folds)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faregauge.operators.frames import checkpointed
+from faregauge.operators.frames import checkpointed, shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.faregauge.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -38,17 +38,21 @@ def join_lookup(
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: list[str], n_facts: str, facts_per_salt: int = 250_000
 ) -> DataFrame:
-    """A shuffled inner join that spreads each busy key's facts over salts and copies its lookup rows to each."""
+    """A shuffled inner join that spreads each busy key's facts over salts and copies its lookup rows to each.
+
+    A fact's salt depends only on the partition that it comes from. So identical facts are spread too, and a task that
+    is run again sends each fact the same way, even if a sum in it comes out different in the last bit.
+    """
+    salts_needed = F.least(F.ceil(F.max(n_facts) / facts_per_salt), F.lit(shuffle_partitions(facts.sparkSession)))
     busy = (
         lookup.where(F.col(n_facts) > facts_per_salt)
         .groupBy(*keys)
-        .agg(F.ceil(F.max(n_facts) / facts_per_salt).alias("_n_salts"))
+        .agg(salts_needed.alias("_n_salts"))
         .orderBy(F.desc("_n_salts"), *keys)
         .limit(BUSIEST_KEYS)
     )
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    # The partition's number is hashed too, so that identical rows spread as well.
-    salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), n_salts)
+    salt = F.spark_partition_id() % n_salts
     spread = facts.join(F.broadcast(busy), keys, "left").select(*facts.columns, salt.alias("_salt"))
     copied = lookup.join(F.broadcast(busy), keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")

@@ -10,6 +10,7 @@ import functools
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -17,9 +18,6 @@ from pyspark.sql import functions as F
 
 # A column whose values differ by less than this share of their size differs by rounding only.
 ROUNDING = 1e-12
-MOMENTS_TYPE = (
-    "struct<n: bigint, mean: array<double>, covariance: array<double>, low: array<double>, high: array<double>>"
-)
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,18 +32,12 @@ class Moments:
     high: np.ndarray
 
     @classmethod
-    def from_row(cls, columns: Sequence[str], row: Row) -> Moments:
-        """Read a value of `MOMENTS_TYPE`."""
+    def from_row(cls, row: Row) -> Moments:
+        """Read a value of the aggregate `moments_of` or `weighted_moments_of`."""
         mean, upper, low, high = (np.array(row[name], dtype=float) for name in ("mean", "covariance", "low", "high"))
-        covariance = np.zeros((len(columns), len(columns)))
-        covariance[np.triu_indices(len(columns))] = upper
-        return cls(tuple(columns), row["n"] or 0, mean, covariance + np.triu(covariance, 1).T, low, high)
-
-    def as_dict(self) -> dict:
-        """The fields of `MOMENTS_TYPE` as plain values."""
-        upper = self.covariance[np.triu_indices(len(self.columns))]
-        arrays = {"mean": self.mean, "covariance": upper, "low": self.low, "high": self.high}
-        return {"n": self.n} | {name: array.tolist() for name, array in arrays.items()}
+        covariance = np.zeros((len(mean), len(mean)))
+        covariance[np.triu_indices(len(mean))] = upper
+        return cls(tuple(row["columns"]), row["n"] or 0, mean, covariance + np.triu(covariance, 1).T, low, high)
 
     def __add__(self, other: Moments) -> Moments:
         """The moments of both sets of rows together."""
@@ -64,7 +56,8 @@ class Moments:
 
     def varies(self) -> np.ndarray:
         """For each column, whether it takes more than one value."""
-        return self.high - self.low > ROUNDING * np.maximum(np.abs(self.low), np.abs(self.high))
+        size = np.maximum(np.abs(self.low), np.abs(self.high))
+        return (self.high - self.low > ROUNDING * size) & (np.diag(self.covariance) > 0)
 
 
 def pooled(parts: Iterable[Moments]) -> Moments:
@@ -72,49 +65,56 @@ def pooled(parts: Iterable[Moments]) -> Moments:
     return functools.reduce(Moments.__add__, parts)
 
 
-def measure(frame: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of columns that are finite in every row."""
-    return Moments.from_row(columns, frame.agg(*_aggregates(columns)).first())
+def moments_of(columns: Sequence[str]) -> Column:
+    """The aggregate that measures columns which are finite in every row, of a table or a stream."""
+    covariances = [f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(columns, 2)]
+    return _summary(columns, "count(*)", [f"avg({name})" for name in columns], covariances)
+
+
+def weighted_moments_of(columns: Sequence[str], weight: str, near: Sequence[float | None]) -> Column:
+    """The same when each row stands for `weight` rows. Summing around a point `near` the means keeps it precise."""
+    origins = [f"double('{float(value or 0)!r}')" for value in near]
+    offsets = [f"({name} - {origin})" for name, origin in zip(columns, origins, strict=True)]
 
+    def mean(*factors: str) -> str:
+        return f"try_divide(sum({' * '.join([weight, *factors])}), sum({weight}))"
 
-def measure_by(frame: DataFrame, key: Column, columns: Sequence[str]) -> dict[object, Moments]:
-    """The moments per value of `key`, in its order. They are collected, so the key must have few values."""
-    rows = frame.groupBy(key.alias("key")).agg(*_aggregates(columns)).collect()
-    return {row["key"]: Moments.from_row(columns, row) for row in sorted(rows, key=lambda row: row["key"])}
+    means = [f"{origin} + {mean(offset)}" for origin, offset in zip(origins, offsets)]
+    covariances = [f"{mean(a, b)} - {mean(a)} * {mean(b)}" for a, b in combinations_with_replacement(offsets, 2)]
+    return _summary(columns, f"sum({weight})", means, covariances)
+
+
+def measure(frame: DataFrame, columns: Sequence[str]) -> Moments:
+    """The moments of a whole table."""
+    return Moments.from_row(frame.agg(moments_of(columns)).first().moments)
 
 
 def measure_weighted(
-    frame: DataFrame, columns: Sequence[str], weight: str, near: Sequence[float] | None = None
+    frame: DataFrame, columns: Sequence[str], weight: str, near: Sequence[float | None] | None = None
 ) -> Moments:
-    """The moments when each row stands for `weight` rows.
-
-    Sums are taken around a point `near` the means, which keeps them precise. Without one, a first pass finds it.
-    """
+    """The weighted moments of a whole table. Without a point `near` the means, a first pass finds one."""
     if near is None:
-        near = [mean or 0.0 for mean in frame.agg(*map(F.avg, columns)).first()]
-    offsets = [F.col(name) - float(origin) for name, origin in zip(columns, near)]
+        near = frame.agg(*map(F.avg, columns)).first()
+    return Moments.from_row(frame.agg(weighted_moments_of(columns, weight, near)).first().moments)
 
-    def mean(value: Column) -> Column:
-        return F.try_divide(F.sum(F.col(weight) * value), F.sum(weight))
 
-    covariances = (mean(a * b) - mean(a) * mean(b) for a, b in combinations_with_replacement(offsets, 2))
-    row = frame.agg(
-        F.sum(weight).alias("n"),
-        F.array(*(mean(offset) + float(origin) for offset, origin in zip(offsets, near))).alias("mean"),
-        F.array(*covariances).alias("covariance"),
-        *_ranges(columns),
-    ).first()
-    return Moments.from_row(columns, row)
+def measure_by(frame: DataFrame, key: Column, columns: Sequence[str]) -> dict[Any, Moments]:
+    """The moments per value of `key`, as `collect_moments` returns them."""
+    return collect_moments(frame.groupBy(key).agg(moments_of(columns)))
 
 
-def _aggregates(columns: Sequence[str]) -> list[Column]:
-    return [
-        F.count("*").alias("n"),
-        F.array(*map(F.avg, columns)).alias("mean"),
-        F.array(*(F.covar_pop(a, b) for a, b in combinations_with_replacement(columns, 2))).alias("covariance"),
-        *_ranges(columns),
-    ]
+def collect_moments(measured: DataFrame) -> dict[Any, Moments]:
+    """Fetch rows of a key and its moments, in key order. The keys must be few, like folds, hours or days."""
+    return {key: Moments.from_row(moments) for key, moments in sorted(measured.collect())}
 
 
-def _ranges(columns: Sequence[str]) -> list[Column]:
-    return [F.array(*map(F.min, columns)).alias("low"), F.array(*map(F.max, columns)).alias("high")]
+def _summary(columns: Sequence[str], n: str, means: list[str], covariances: list[str]) -> Column:
+    arrays = {
+        "columns": [f"'{name}'" for name in columns],
+        "mean": means,
+        "covariance": covariances,
+        "low": [f"min({name})" for name in columns],
+        "high": [f"max({name})" for name in columns],
+    }
+    fields = ", ".join(f"'{field}', array({', '.join(items)})" for field, items in arrays.items())
+    return F.expr(f"named_struct('n', {n}, {fields})").alias("moments")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregauge.operators.frames import checkpointed, constant_rows
+from faregauge.operators.frames import checkpointed, constant_rows, shuffle_partitions
 
 SLICE = "_slice"
 
@@ -18,7 +18,7 @@ def in_slices(frame: DataFrame, order: list[str]) -> DataFrame:
 
 def slice_per_task(sliced: DataFrame) -> DataFrame:
     """Prepare for a window that is partitioned by `SLICE`. Hashing so few numbers would give some tasks several."""
-    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
 
 
 def with_latest_before(frame: DataFrame, order: list[str], time: Column | str, name: str) -> DataFrame:

@@ -5,6 +5,8 @@ holds each wanted rank, and only that range is looked at again. Every pass is a
 shuffle, and two or three passes are usual.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,40 +18,45 @@ PARTS_PER_SPLIT = 4096
 
 
 def values_at_ranks(
-    frame: DataFrame, keys: list[str], value: str, ranks: dict[str, Column], max_sorted: int = 100_000
+    frame: DataFrame,
+    keys: list[str],
+    value: str,
+    ranks: dict[str, Column],
+    max_sorted: int = 100_000,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group with `n_values` and, for each name in `ranks`, the value at that rank.
 
     A rank counts from 0 and is an expression over `n_values`. Keys must be non-null and of fixed width, and values
-    finite. A range with more than `max_sorted` rows is split further before its values are sorted.
+    finite. A row stands for `weight` equal values, if that column is given. A range with more than `max_sorted` rows
+    is split further before its values are sorted.
     """
-    number, count, low, high = F.col(value), F.col("_count"), F.col("_low"), F.col("_high")
-    extent = F.count("*").alias("_count"), F.min(number).alias("_low"), F.max(number).alias("_high")
-
-    def holds(rank: Column) -> Column:
-        return (F.col("_before") <= rank) & (rank < F.col("_before") + count)
-
-    def wanted(parts: DataFrame, parent: list[str]) -> DataFrame:
-        so_far = Window.partitionBy(*parent).orderBy(low).rowsBetween(Window.unboundedPreceding, 0)
-        placed = parts.withColumn("_before", F.col("_before") + F.sum(count).over(so_far) - count)
-        return placed.where(F.array_contains(F.array(*map(holds, ranks.values())), True))
-
+    number, low, high = F.col(value), F.col("_low"), F.col("_high")
     log_bin = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BINS_PER_E_FOLD)
-    values = frame.select(*keys, value, log_bin.alias("_bin"))
-    histogram = values.groupBy(*keys, "_bin").agg(*extent)
-    n_values = F.sum(count).over(Window.partitionBy(*keys))
-    ranges = wanted(histogram.withColumns({"n_values": n_values, "_in_bin": count, "_before": F.lit(0)}), keys)
+    values = frame.select(*keys, value, log_bin.alias("_bin"), (F.col(weight) if weight else F.lit(1)).alias("_weight"))
+
+    whole_bins = {
+        "n_values": F.sum("_size").over(Window.partitionBy(*keys)),
+        "_rows_in_bin": F.col("_rows"),
+        "_first_rank": F.lit(0),
+    }
+    histogram = values.groupBy(*keys, "_bin").agg(*_extent(number)).withColumns(whole_bins)
+    ranges = _holding_any(histogram, keys, ranks.values())
 
-    too_large = (count > max_sorted) & (low < high)
+    too_large = (F.col("_rows") > max_sorted) & (low < high)
     part = F.when(too_large, F.floor((number - low) / (high - low) * PARTS_PER_SPLIT)).otherwise(number)
     while True:
         ranges = checkpointed(ranges)
         n_ranges, n_too_large = ranges.agg(F.count("*"), F.count_if(too_large)).first()
-        inside = join_lookup(values, ranges, [*keys, "_bin"], "_in_bin", n_ranges).where(number.between(low, high))
-        parts = inside.groupBy(*keys, "_bin", "_in_bin", "n_values", "_before", part.alias("_part")).agg(*extent)
-        ranges = wanted(parts.drop("_part"), [*keys, "_before"])
+        parts = (
+            join_lookup(values, ranges, [*keys, "_bin"], "_rows_in_bin", n_ranges)
+            .where(number.between(low, high))
+            .groupBy(*keys, "_bin", *whole_bins, part.alias("_part"))
+            .agg(*_extent(number))
+        )
+        ranges = _holding_any(parts.drop("_part"), [*keys, "_first_rank"], ranks.values())
         if not n_too_large:
-            found = (F.max(F.when(holds(rank), low)).alias(name) for name, rank in ranks.items())
+            found = (F.max(F.when(_holds(rank), low)).alias(name) for name, rank in ranks.items())
             return ranges.groupBy(*keys, "n_values").agg(*found)
 
 
@@ -79,3 +86,20 @@ def with_median_of_small_groups(frame: DataFrame, keys: list[str], value: str, n
     is_middle = F.abs(2 * F.row_number().over(ordered) - 1 - F.count("*").over(whole)) <= 1
     marked = frame.withColumn("_middle", F.when(is_middle, F.col(value)))
     return marked.withColumn(name, F.avg("_middle").over(whole)).drop("_middle")
+
+
+def _extent(number: Column) -> list[Column]:
+    """Aggregates that describe a range: its rows, the values that they stand for, and the least and greatest."""
+    counts = [F.count("*").alias("_rows"), F.sum("_weight").alias("_size")]
+    return [*counts, F.min(number).alias("_low"), F.max(number).alias("_high")]
+
+
+def _holds(rank: Column) -> Column:
+    return rank.between(F.col("_first_rank"), F.expr("_first_rank + _size - 1"))
+
+
+def _holding_any(parts: DataFrame, parent: list[str], ranks: Iterable[Column]) -> DataFrame:
+    """Give the parts of each `parent` range their own `_first_rank`, and keep those that hold one of `ranks`."""
+    so_far = Window.partitionBy(*parent).orderBy("_low").rowsBetween(Window.unboundedPreceding, 0)
+    placed = parts.withColumn("_first_rank", F.col("_first_rank") + F.sum("_size").over(so_far) - F.col("_size"))
+    return placed.where(F.array_contains(F.array(*map(_holds, ranks)), True))

@@ -31,9 +31,14 @@ class Windowing:
         """The column `window`, with a row for each window that holds `time`."""
         return F.window(time, interval(self.length), interval(self.slide))
 
+    @property
+    def pane_length(self) -> timedelta:
+        """The length of a pane: the longest period of which every window is a whole number."""
+        return timedelta(microseconds=math.gcd(micros(self.length), micros(self.slide)))
+
     def pane(self) -> Column:
-        """The start of the longest period around `event_time` that no window boundary cuts."""
-        return floor_time("event_time", timedelta(microseconds=math.gcd(micros(self.length), micros(self.slide))))
+        """The start of the pane that holds `event_time`."""
+        return floor_time("event_time", self.pane_length)
 
 
 SLIDING = Windowing()

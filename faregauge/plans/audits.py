@@ -7,7 +7,12 @@ from faregauge.models.fare import FARE_COLUMNS
 from faregauge.operators.frames import cached
 from faregauge.plans.inputs import past_rides, stored_rides
 from faregauge.sources.feed import decode_lines
-from faregauge.sources.tables import read_table
+from faregauge.sources.history import split_csv_lines
+from faregauge.sources.storage import new_folder
+from faregauge.sources.tables import read_table, stream_table
+from faregauge.streaming.landing import feed_health
+from faregauge.streaming.sinks import catch_up
+from faregauge.streaming.state import state_per_period
 
 
 def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +20,11 @@ def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cell_quality(read_table(spark, data_dir, "ride_history"))
 
 
+def history_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each CSV export how many of its records can be trained on, to find the depots that send bad files."""
+    return quality.export_quality(split_csv_lines(read_table(spark, data_dir, "history_lines")))
+
+
 def repeated_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the trips that arrived more than once, and tell re-sends from amendments."""
     return quality.repeated_trips(stored_rides(spark, data_dir))
@@ -46,6 +56,12 @@ def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.silences(read_table(spark, data_dir, "ride_feed"))
 
 
+def stream_feed_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Watch the feed live: count the usable lines of every five minutes, and the others by what is wrong with them."""
+    windows = feed_health(stream_table(spark, data_dir, "ride_feed"))
+    return catch_up(windows, output or new_folder(spark, "feed-health"), state_per_period(spark))
+
+
 def approx_feed_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the feed's distinct trips and drivers, per hour and overall."""
     return arrivals.feed_volume(decode_lines(read_table(spark, data_dir, "ride_feed"), "trip_id", "driver_id"))

@@ -1,14 +1,21 @@
 """Batch jobs that apply fare models to the stored rides."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faregauge.analytics import accuracy, anomalies
+from faregauge.functions.cells import finite
+from faregauge.functions.rides import has_distance
 from faregauge.models.fare import FARE_COLUMNS, fit_fare_model, score_fares
 from faregauge.models.markup import driver_markups
+from faregauge.models.mllib import export_model
 from faregauge.models.quantile_lines import fit_quantile_lines
 from faregauge.plans.inputs import current_fare_model, past_rides, stored_rides
+from faregauge.sources.feed import decode_lines
 from faregauge.sources.storage import new_folder
 from faregauge.sources.tables import read_table, replace_table
+from faregauge.sources.trip_table import FEED_ORIGIN, trip_records
 
 
 def batch_fare_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -20,6 +27,15 @@ def batch_fare_scores(spark: SparkSession, data_dir: str, output: str | None = N
     return replace_table(scores, output or new_folder(spark, "backfill"), "fare_scores")
 
 
+def mllib_fare_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train on the history, export the model as standard MLlib stages, and score the stored rides with the export."""
+    location = output or new_folder(spark, "mllib-fare-model")
+    export_model(spark, fit_fare_model(past_rides(spark, data_dir, *FARE_COLUMNS)).model, location)
+    scored = PipelineModel.load(location).transform(stored_rides(spark, data_dir).where(has_distance()))
+    deviation = F.abs(finite(F.col("fare_amount")) - F.col("prediction")).alias("deviation")
+    return scored.select("record_id", "trip_id", F.col("prediction").alias("predicted_fare"), deviation)
+
+
 def fare_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the history, and flag the stored rides that deviate by over three times the training RMSE."""
     fit = fit_fare_model(past_rides(spark, data_dir, *FARE_COLUMNS))
@@ -27,6 +43,13 @@ def fare_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("record_id", *anomalies.SCORED_RIDE, "threshold", "direction")
 
 
+def amended_fare_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stored trips whose fare the feed has amended, and the alerts that this raises or withdraws."""
+    stored = trip_records(stored_rides(spark, data_dir), "rides", "record_id")
+    sent_again = trip_records(decode_lines(read_table(spark, data_dir, "ride_feed")), FEED_ORIGIN, "line_id")
+    return anomalies.amended_fares(stored, sent_again, current_fare_model(spark, data_dir))
+
+
 def top_deviation_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each day's twenty rides with the largest deviation, to be looked at by hand."""
     return anomalies.largest_deviations(stored_rides(spark, data_dir), current_fare_model(spark, data_dir))

@@ -1,90 +1,81 @@
 """Jobs that run the scoring streams over the recorded feed and rides, and return what the streams wrote.
 
-Those that take an `output` stream a table's files directly: run again on the same folder, they go on with the files
-that have been added since. The others replay the records in deliveries, restarting for each, into a new folder.
+Run again with the same `output`, each goes on where it stopped. Most stream a table's files directly, and so also pick
+up files added since. Those whose result depends on when a row arrived replay the table in deliveries instead, stopping
+and resuming the stream for each.
 """
 
+from collections.abc import Callable
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from faregauge.jobs import start_fare_job, start_trend_job
+from faregauge.jobs import StartedJob, start_fare_job, start_trend_job
 from faregauge.models.fare import FARE_COLUMNS, FARE_FEATURES
 from faregauge.models.registry import latest_models
-from faregauge.models.store import load_model, save_model
+from faregauge.models.store import is_saved, load_model, save_model
 from faregauge.models.trend import TREND_COLUMNS, TREND_FEATURES
 from faregauge.plans.inputs import current_fare_model, current_trend_model, history_files, stored_rides
 from faregauge.sources.feed import decode_lines
 from faregauge.sources.storage import new_folder
 from faregauge.sources.tables import read_table, stream_table, table_path
-from faregauge.streaming import combined, fares, refresh, streaks, trends
-from faregauge.streaming.replay import by_day, in_periods, replay
-from faregauge.streaming.sinks import Sink, read_output, run
+from faregauge.streaming import combined, fares, refresh, replay, streaks, trends
+from faregauge.streaming.sinks import Sink, catch_up, read_output, run
+from faregauge.streaming.state import state_per_period
 
 
-def fare_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the fare job end to end: train on the CSV history, then give each ride of the feed its deviation."""
-    folder, feed = new_folder(spark, "fare-job"), table_path(data_dir, "ride_feed")
-    with history_files(spark, data_dir) as history:
-        run(start_fare_job(spark, history, f"{folder}/model", feed, f"{folder}/scores").query)
-    return read_output(spark, f"{folder}/scores", fares.FARE_SCORES)
+def fare_prediction_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the fare job end to end: train on the CSV history unless a model is saved, then score the feed's rides."""
+    return _end_to_end(spark, data_dir, start_fare_job, output or new_folder(spark, "fare-job"), fares.FARE_SCORES)
 
 
-def fare_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the trend job end to end: train on the CSV history, then score the feed's closed sliding windows."""
-    folder, feed = new_folder(spark, "trend-job"), table_path(data_dir, "ride_feed")
-    with history_files(spark, data_dir) as history:
-        run(start_trend_job(spark, history, f"{folder}/model", feed, f"{folder}/scores").query)
-    return read_output(spark, f"{folder}/scores", trends.TREND_SCORES)
+def fare_trend_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the trend job end to end: train unless a model is saved, then score the feed's closed sliding windows."""
+    return _end_to_end(spark, data_dir, start_trend_job, output or new_folder(spark, "trend-job"), trends.TREND_SCORES)
 
 
 def stream_fare_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deploy the current registered fare model and score the feed with it, without any training."""
-    location = new_folder(spark, "fare-model")
+    location, sink = _model_and_results(output or new_folder(spark, "fare-scores"))
     save_model(spark, current_fare_model(spark, data_dir), location)
-    scores = fares.fare_scores(stream_table(spark, data_dir, "ride_feed"), load_model(spark, location, FARE_FEATURES))
-    return _catch_up(scores, output or new_folder(spark, "fare-scores"))
+    model = load_model(spark, location, FARE_FEATURES)
+    return catch_up(fares.fare_scores(stream_table(spark, data_dir, "ride_feed"), model), sink.folder)
 
 
-def stream_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trend_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deploy the current registered trend model and score the feed day by day; rides too late for a window miss it."""
-    location, sink = new_folder(spark, "trend-model"), Sink(new_folder(spark, "trend-scores"))
+    location, sink = _model_and_results(output or new_folder(spark, "trend-scores"))
     save_model(spark, current_trend_model(spark, data_dir), location)
-
-    def start(lines: DataFrame) -> StreamingQuery:
+    feed = read_table(spark, data_dir, "ride_feed")
+    for _, lines in replay.deliveries(feed.select("line_text", replay.by_day()), keep_in=output):
         model = load_model(spark, location, TREND_FEATURES)
-        return sink.append(trends.trend_scores(decode_lines(lines, *TREND_COLUMNS), model))
-
-    replay(read_table(spark, data_dir, "ride_feed"), by_day(), start)
+        run(sink.append(trends.trend_scores(decode_lines(lines, *TREND_COLUMNS), model), state_per_period(spark)))
     return read_output(spark, sink.folder, trends.TREND_SCORES)
 
 
-def fare_stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_stream_model_swap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Roll out a fare model: serve the previous one for the feed's first day, stop, replace it and resume."""
-    location, sink = new_folder(spark, "fare-model"), Sink(new_folder(spark, "fare-scores"))
-    models = latest_models(read_table(spark, data_dir, "fare_models"), 2)
-    releases = iter([models[-1], models[0]])
-
-    def release_and_start(lines: DataFrame) -> StreamingQuery:
-        save_model(spark, next(releases), location)
-        return sink.append(fares.audited_scores(lines, load_model(spark, location, FARE_FEATURES)))
-
+    location, sink = _model_and_results(output or new_folder(spark, "fare-scores"))
+    newest_first = latest_models(read_table(spark, data_dir, "fare_models"), 2)
+    releases = newest_first[-1], newest_first[0]
     feed = read_table(spark, data_dir, "ride_feed")
-    first_day = feed.agg(F.min(by_day())).first()[0]
-    replay(feed, (by_day() > F.lit(first_day)).cast("int"), release_and_start)
+    in_two_parts = feed.select("line_id", "line_text", replay.first_day_and_rest(feed))
+    for part, lines in replay.deliveries(in_two_parts, keep_in=output):
+        save_model(spark, releases[part], location)
+        run(sink.append(fares.audited_scores(lines, load_model(spark, location, FARE_FEATURES))))
     return read_output(spark, sink.folder, fares.AUDITED_SCORES)
 
 
 def stream_fare_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert for each ride of the feed whose fare is over 20 USD from the prediction."""
     alerts = fares.fare_alerts(stream_table(spark, data_dir, "ride_feed"), current_fare_model(spark, data_dir))
-    return _catch_up(alerts, output or new_folder(spark, "fare-alerts"))
+    return catch_up(alerts, output or new_folder(spark, "fare-alerts"))
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert as soon as a five-minute window closes with fares well above what its time of day predicts."""
     alerts = trends.surge_alerts(stream_table(spark, data_dir, "rides"), current_trend_model(spark, data_dir))
-    return _catch_up(alerts, output or new_folder(spark, "surge-alerts"))
+    return catch_up(alerts, output or new_folder(spark, "surge-alerts"), state_per_period(spark))
 
 
 def stream_score_trips_once(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -94,21 +85,20 @@ def stream_score_trips_once(spark: SparkSession, data_dir: str, output: str | No
     return read_output(spark, sink.folder, fares.TRIP_SCORES)
 
 
-def stream_running_window_fares(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> DataFrame:
+def stream_running_window_fares(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_deliveries: int = 3
+) -> DataFrame:
     """Publish provisional sliding averages at once, and revise them as more of the feed arrives."""
-    feed, sink = read_table(spark, data_dir, "ride_feed"), Sink(new_folder(spark, "running-fares"))
-
-    def start(lines: DataFrame) -> StreamingQuery:
-        return trends.start_running_fares(decode_lines(lines, *TREND_COLUMNS), sink)
-
-    replay(feed, in_periods(feed, n_deliveries), start)
+    feed, sink = read_table(spark, data_dir, "ride_feed"), Sink(output or new_folder(spark, "running-fares"))
+    for _, lines in replay.deliveries(feed.select("line_text", replay.in_periods(feed, n_deliveries)), keep_in=output):
+        run(trends.start_running_fares(decode_lines(lines, *TREND_COLUMNS), sink))
     return trends.running_fares_table(spark, sink.folder).read()
 
 
 def stream_window_model_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch the fare model live: its error and its coverage in each closed five-minute window."""
     windows = trends.window_errors(stream_table(spark, data_dir, "rides"), current_fare_model(spark, data_dir))
-    return _catch_up(windows, output or new_folder(spark, "window-errors"))
+    return catch_up(windows, output or new_folder(spark, "window-errors"), state_per_period(spark))
 
 
 def stream_driver_overcharge_streaks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -126,20 +116,30 @@ def stream_both_models(spark: SparkSession, data_dir: str, output: str | None =
     return read_output(spark, sink.folder, combined.COMBINED_SCORES)
 
 
-def stream_fare_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fare_model_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the fare model current: test it on each day's new rides, then update it with them."""
-    location, sink = new_folder(spark, "fare-model"), Sink(new_folder(spark, "model-updates"))
-    rides = stored_rides(spark, data_dir).select("received_at", *FARE_COLUMNS)
-    replay(rides, by_day(), lambda stream: refresh.start_model_refresh(stream, location, sink))
-    return read_output(spark, sink.folder, refresh.MODEL_UPDATES)
+    location, sink = _model_and_results(output or new_folder(spark, "refreshed-fare-model"))
+    by_day = stored_rides(spark, data_dir).select("received_at", *FARE_COLUMNS, replay.by_day())
+    for _, rides in replay.deliveries(by_day, keep_in=output):
+        run(refresh.start_model_refresh(rides, location, sink))
+    return refresh.model_updates(spark, sink.folder)
 
 
 def stream_approx_median_fare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate each closed sliding window's median fare, which a few wild fares cannot drag."""
     medians = trends.median_fares(stream_table(spark, data_dir, "rides"))
-    return _catch_up(medians, output or new_folder(spark, "median-fares"))
+    return catch_up(medians, output or new_folder(spark, "median-fares"), state_per_period(spark))
+
+
+def _model_and_results(folder: str) -> tuple[str, Sink]:
+    return f"{folder}/model", Sink(f"{folder}/results")
 
 
-def _catch_up(rows: DataFrame, output: str) -> DataFrame:
-    run(Sink(output).append(rows))
-    return read_output(rows.sparkSession, output, rows.schema)
+def _end_to_end(
+    spark: SparkSession, data_dir: str, start_job: Callable[..., StartedJob], folder: str, schema: str
+) -> DataFrame:
+    location, sink = _model_and_results(folder)
+    with nullcontext() if is_saved(spark, location) else history_files(spark, data_dir) as history:
+        job = start_job(spark, history, location, table_path(data_dir, "ride_feed"), sink.folder)
+    run(job.query)
+    return read_output(spark, sink.folder, schema)

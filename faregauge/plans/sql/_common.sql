@@ -12,6 +12,20 @@ feed_objects AS (
         ) AS ride
     FROM ride_feed
 ),
+csv_records AS (
+    SELECT
+        line_id,
+        file_name,
+        [nullif(trim(cell, '"'), '') FOR cell IN regexp_extract_all(line_text || ',', '("[^"]*"|[^,]*),', 1)] AS cells,
+        cells[1] AS trip_id,
+        cells[2] AS driver_id,
+        cells[3] AS distance_km,
+        cells[4] AS fare_amount,
+        cells[5] AS ride_timestamp,
+        len(cells) = 5 AS well_formed
+    FROM history_lines
+    WHERE line_text <> 'trip_id,driver_id,distance_km,fare_amount,timestamp' AND trim(line_text, ' ') <> ''
+),
 -- Every text that is a readable time, with its UTC value.
 iso_times AS (
     SELECT
@@ -35,6 +49,8 @@ iso_times AS (
         FROM (
             SELECT ride_timestamp AS time_text FROM ride_history
             UNION
+            SELECT ride_timestamp FROM csv_records
+            UNION
             SELECT ride ->> '$.timestamp' FROM feed_objects
         )
     )
@@ -43,7 +59,11 @@ iso_times AS (
 -- Every history cell that is a finite decimal number, with its value.
 decimals AS (
     SELECT cell, TRY_CAST(cell AS DOUBLE) AS number
-    FROM (SELECT distance_km AS cell FROM ride_history UNION SELECT fare_amount FROM ride_history)
+    FROM (
+        SELECT unnest([distance_km, fare_amount]) AS cell FROM ride_history
+        UNION
+        SELECT unnest([distance_km, fare_amount]) FROM csv_records
+    )
     WHERE regexp_full_match(cell, '[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*') AND isfinite(number)
 ),
 typed_history AS (
@@ -79,6 +99,18 @@ decoded_feed AS (
     )
     LEFT JOIN iso_times ON time_text = ride_timestamp
 ),
+screened_feed AS (
+    SELECT
+        *,
+        CASE
+            WHEN malformed THEN 'malformed'
+            WHEN distance_km IS NULL THEN 'distance'
+            WHEN fare_amount IS NULL THEN 'fare'
+            WHEN event_time IS NULL THEN 'time'
+            WHEN distance_km NOT BETWEEN 1 AND 50 OR fare_amount NOT BETWEEN 5 AND 150 THEN 'range'
+        END AS reason
+    FROM decoded_feed
+),
 clean_rides AS (
     SELECT * REPLACE (
         if(isfinite(distance_km), distance_km, NULL) AS distance_km,

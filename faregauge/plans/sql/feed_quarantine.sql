@@ -1,11 +1 @@
-SELECT
-    line_id, received_at, line_text,
-    CASE
-        WHEN malformed THEN 'malformed'
-        WHEN distance_km IS NULL THEN 'distance'
-        WHEN fare_amount IS NULL THEN 'fare'
-        WHEN event_time IS NULL THEN 'time'
-        WHEN distance_km NOT BETWEEN 1 AND 50 OR fare_amount NOT BETWEEN 5 AND 150 THEN 'range'
-    END AS reason
-FROM decoded_feed
-WHERE reason IS NOT NULL
+SELECT line_id, received_at, line_text, reason FROM screened_feed WHERE reason IS NOT NULL

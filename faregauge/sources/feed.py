@@ -11,6 +11,7 @@ from faregauge.functions.rides import DISTANCE_RANGE, FARE_RANGE, first_missing_
 from faregauge.sources.tables import stream_parquet
 
 RIDE_COLUMNS = ("trip_id", "driver_id", "distance_km", "fare_amount", "ride_timestamp", "event_time")
+REJECT_REASONS = ("malformed", "distance", "fare", "time", "range")
 DEFAULT_PORT = 9999
 
 _KEY_OF_COLUMN = {"ride_timestamp": "timestamp", "event_time": "timestamp"}

@@ -16,8 +16,11 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailin
 
 
 def read_history_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Read a CSV file, or a folder of them, with every column as text. The header names the columns."""
-    history = spark.read.options(**CSV_DIALECT).csv(location, header=True)
+    """Read a CSV file, or a folder of them, with every column as text.
+
+    The header names the columns. Files that disagree on their order are an error, not a mix of fares and distances.
+    """
+    history = spark.read.options(**CSV_DIALECT).csv(location, header=True, enforceSchema=False)
     return history.withColumnRenamed("timestamp", "ride_timestamp")
 
 

@@ -4,7 +4,7 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +49,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_mounted(spark: SparkSession, location: str) -> bool:
+    """Whether `location` is reached through the operating system, rather than on HDFS or in an object store."""
+    file_system, _ = _resolve(spark, location)
+    return file_system.getUri().getScheme() == "file"
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -70,6 +76,20 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make `text` the content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as file:
+        return file.readAllBytes().decode()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new name on the same file system."""
     file_system, path = _resolve(spark, source)

@@ -4,6 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faregauge.operators.frames import small_frame
+from faregauge.sources import storage
+
 SCHEMAS = {
     "history_lines": "line_id bigint, file_name string, line_text string",
     "ride_history": "trip_id string, driver_id string, distance_km string, fare_amount string, ride_timestamp string",
@@ -34,11 +37,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, location: str, schema: str, **options: int | str) -> DataFrame:
     """Stream one Parquet file, or a folder of them."""
+    if not storage.exists(spark, location):
+        raise FileNotFoundError(f"there is no table at {location}")
     # A file stream refuses the path of a single file but accepts a pattern that matches it.
     parent, slash, name = location.rpartition("/")
     return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")
 
 
+def read_if_written(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """A Parquet table that a job maintains, which is empty until the job first writes it."""
+    if not storage.exists(spark, location):
+        return small_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(location)
+
+
 def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` in place of the table `name` in `folder`, and return the stored table. Nothing else is touched.
 

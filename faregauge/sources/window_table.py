@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregauge.functions.clock import floor_time, utc_date
-from faregauge.operators.frames import cached, checkpointed, small_frame
+from faregauge.operators.frames import cached, checkpointed
 from faregauge.operators.windows import WINDOW_LENGTH, average_fare, fare_totals
 from faregauge.sources import storage
+from faregauge.sources.tables import read_if_written
 
 DAY_COLUMN = "window_date"
 
@@ -71,9 +72,7 @@ class WindowTable:
             storage.rename(self._spark, self._pending_marker, f"{self._staged}/_PUBLISHED")
 
     def _read(self, location: str) -> DataFrame:
-        if not storage.exists(self._spark, location):
-            return small_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(location)
+        return read_if_written(self._spark, location, self._schema)
 
     @staticmethod
     def _write(windows: DataFrame, location: str, overwrite_mode: str) -> None:

@@ -56,7 +56,8 @@ def start_combined_scoring(
             F.max(time).alias("newest"),
         )
         with cached(totals) as windows:
-            n_windows, newest_before, newest = windows.agg(F.count("*"), F.max("newest_before"), F.max("newest")).first()
+            progress = windows.agg(F.count("*"), F.max("newest_before"), F.max("newest"))
+            n_windows, newest_before, newest = progress.first()
             closing = score_windows(windows.where(is_closed(newest) & ~is_closed(newest_before)), trend_model)
             with_distance = known.where(F.col("predicted_fare").isNotNull()).select(*own_scores)
             ready = join_lookup(with_distance, closing, ["window_start"], "n_rides", n_windows)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faregauge.analytics.anomalies import SCORED_RIDE, flag_deviations
+from faregauge.analytics.anomalies import ALERT_THRESHOLD, SCORED_RIDE, flag_deviations
 from faregauge.functions.rides import has_trip_id
 from faregauge.models.fare import FARE_COLUMNS, score_fares
 from faregauge.models.linear import LinearModel
-from faregauge.operators.frames import session_settings
 from faregauge.sources.feed import decode_lines
 from faregauge.streaming.sinks import Sink, write_batch
+from faregauge.streaming.state import STATE_PER_TRIP
 
 FARE_SCORES = (
     "trip_id string, driver_id int, distance_km double, fare_amount double, predicted_fare double, deviation double"
@@ -18,14 +18,6 @@ FARE_SCORES = (
 AUDITED_SCORES = "line_id bigint, model_id bigint, trip_id string, predicted_fare double, deviation double"
 TRIP_SCORES = "record_id bigint, trip_id string, fare_amount double, predicted_fare double, deviation double"
 PRICED_RIDE = ("trip_id", "driver_id", *FARE_COLUMNS)
-# State with an entry per trip does not belong on the executors' heaps.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 def fare_scores(lines: DataFrame, model: LinearModel) -> DataFrame:
@@ -40,7 +32,7 @@ def audited_scores(lines: DataFrame, model: LinearModel) -> DataFrame:
     return scored.select("line_id", model_id, "trip_id", "predicted_fare", "deviation")
 
 
-def fare_alerts(lines: DataFrame, model: LinearModel, threshold: float = 20.0) -> DataFrame:
+def fare_alerts(lines: DataFrame, model: LinearModel, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """The feed lines whose fare is more than `threshold` USD from the prediction."""
     flagged = flag_deviations(decode_lines(lines, *PRICED_RIDE), model, threshold)
     return flagged.select("line_id", "received_at", *SCORED_RIDE, "direction")
@@ -67,5 +59,8 @@ def start_trip_scoring(rides: DataFrame, model: LinearModel, sink: Sink) -> Stre
         .select("trip_id", *(f"first.{name}" for name in score))
     )
     kept = first_arrivals.unionByName(scored.where(~has_trip_id()).select("trip_id", *score))
-    with session_settings(rides.sparkSession, STATE_ON_DISK):
-        return sink.for_each_batch(kept, lambda rows, number: write_batch(rows, sink.folder, number), "update")
+
+    def write(batch: DataFrame, number: int) -> None:
+        write_batch(batch, sink.folder, number)
+
+    return sink.for_each_batch(kept, write, "update", STATE_PER_TRIP)

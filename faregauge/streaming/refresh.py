@@ -1,9 +1,14 @@
-"""Keep the fare model current from a stream, without ever reading a ride twice."""
+"""Keep the fare model current from a stream, without ever reading a ride twice.
+
+The stream's state is one row of moments per UTC day of arrival. They add up exactly, so the model after each batch
+equals one fitted to all rides so far at once.
+"""
 
 import math
+from collections.abc import Iterator, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faregauge.functions.clock import utc_date
@@ -12,40 +17,39 @@ from faregauge.models.fare import FARE_COLUMNS, fit_line, slope
 from faregauge.models.linear import mean_squared_error
 from faregauge.models.store import save_model
 from faregauge.operators.frames import small_frame
-from faregauge.operators.moments import MOMENTS_TYPE, Moments, measure_by
-from faregauge.streaming.sinks import BATCH_COLUMN, Sink, write_batch
+from faregauge.operators.moments import Moments, collect_moments, moments_of, pooled
+from faregauge.sources.tables import read_if_written, table_path
+from faregauge.streaming.sinks import Sink
+from faregauge.streaming.state import state_per_period
 
 MODEL_UPDATES = (
     "delivery_date date, n_new bigint, n_total bigint, distance_coef double, intercept double, rmse_before double"
 )
-LEDGER = f"{MODEL_UPDATES}, moments {MOMENTS_TYPE}"
 
 
 def start_model_refresh(rides: DataFrame, model_location: str, sink: Sink) -> StreamingQuery:
-    """For each day of arrivals in a batch, test the current model on the new rides and then update it with them.
-
-    Every update appends one of `MODEL_UPDATES` along with the moments of all rides so far, from which the next batch
-    continues. The model saved after a batch equals one fitted to all those rides at once.
-    """
+    """After each batch, save the fare model of all rides so far and bring `model_updates` up to date."""
     spark = rides.sparkSession
+    by_day = rides.where(has_distance_and_fare()).groupBy(utc_date("received_at")).agg(moments_of(FARE_COLUMNS))
+
+    def publish(state: DataFrame, _: int) -> None:
+        if days := collect_moments(state):
+            save_model(spark, fit_line(pooled(days.values())).model, model_location)
+            updates = small_frame(spark, _daily_updates(days), MODEL_UPDATES)
+            updates.write.parquet(table_path(sink.folder, "updates"), mode="overwrite")
+
+    return sink.for_each_batch(by_day, publish, "complete", state_per_period(spark))
+
+
+def model_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day that the stream in `folder` has seen: the line up to that day, and the previous line's error on it."""
+    return read_if_written(spark, table_path(folder, "updates"), MODEL_UPDATES)
+
 
-    def update(batch: DataFrame, number: int) -> None:
-        days = measure_by(batch, utc_date("received_at"), FARE_COLUMNS)
-        if not days:
-            return
-        known, updates = _moments_before(spark, sink.folder, number), []
-        for day, new in days.items():
-            rmse_before = math.sqrt(mean_squared_error(fit_line(known).model, new, "fare_amount")) if known else None
-            known = known + new if known else new
-            model = fit_line(known).model
-            updates.append((day, new.n, known.n, slope(model), model.intercept, rmse_before, known.as_dict()))
-        write_batch(small_frame(spark, updates, LEDGER), sink.folder, number)
-        save_model(spark, fit_line(known).model, model_location)
-
-    return sink.for_each_batch(rides.where(has_distance_and_fare()).select("received_at", *FARE_COLUMNS), update)
-
-
-def _moments_before(spark: SparkSession, ledger: str, batch_no: int) -> Moments | None:
-    earlier = spark.read.schema(f"{LEDGER}, {BATCH_COLUMN} bigint").parquet(ledger).where(F.col(BATCH_COLUMN) < batch_no)
-    last = earlier.orderBy(F.desc("n_total")).first()
-    return Moments.from_row(FARE_COLUMNS, last.moments) if last else None
+def _daily_updates(days: Mapping[date, Moments]) -> Iterator[tuple]:
+    known, model = None, None
+    for day, new in days.items():
+        rmse_before = math.sqrt(mean_squared_error(model, new, "fare_amount")) if model else None
+        known = known + new if known else new
+        model = fit_line(known).model
+        yield day, new.n, known.n, slope(model), model.intercept, rmse_before

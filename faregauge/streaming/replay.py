@@ -1,47 +1,62 @@
 """Run a stream over stored rows in the order in which they were received, to backfill its output and its state."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import nullcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from faregauge.functions.clock import utc_date
 from faregauge.sources import storage
-from faregauge.streaming.sinks import run
 
+DELIVERY = "delivery"
 # Small row groups let every delivery be split between tasks, even one that a single task wrote.
 ROW_GROUP_BYTES = 4 * 2**20
 
 
 def by_day() -> Column:
-    """One delivery per UTC day of `received_at`."""
-    return F.unix_date(utc_date("received_at"))
+    """One `DELIVERY` per UTC day of `received_at`."""
+    return F.unix_date(utc_date("received_at")).alias(DELIVERY)
+
+
+def first_day_and_rest(rows: DataFrame) -> Column:
+    """`DELIVERY` 0 for the rows' earliest UTC day of `received_at`, and 1 for all later days."""
+    (first_day,) = rows.agg(F.min(by_day())).first()
+    return (by_day() > F.lit(first_day)).cast("int").alias(DELIVERY)
 
 
 def in_periods(rows: DataFrame, n_periods: int) -> Column:
-    """Deliveries that cut the span of the rows' `received_at` into `n_periods` equal parts."""
+    """One `DELIVERY` for each of `n_periods` equal parts of the span of the rows' `received_at`."""
     received = F.unix_micros("received_at")
     first, last = (bound or 0 for bound in rows.agg(F.min(received), F.max(received)).first())
-    return F.floor((received - first) / (last - first + 1) * n_periods)
+    return F.floor((received - first) / (last - first + 1) * n_periods).alias(DELIVERY)
+
 
+def deliveries(rows: DataFrame, keep_in: str | None = None) -> Iterator[tuple[int, DataFrame]]:
+    """Feed `rows` to a stream by rising `DELIVERY`, yielding that number and the stream after each one has arrived.
 
-def replay(rows: DataFrame, delivery: Column, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Deliver `rows` by rising number `delivery`. For each delivery, `start` the stream and let it catch up.
+    The caller lets its query catch up before it takes the next. Without any rows, the empty stream is yielded once.
 
-    Without any rows the stream is still run once. The copy from which the rows are delivered is removed at the end.
+    The rows are first copied to a folder per delivery. If that copy is to be kept in the folder `keep_in`, a stopped
+    replay goes on from it, with the delivery that it had reached. Otherwise the copy is removed at the end.
     """
     spark = rows.sparkSession
-    with storage.scratch_folder(spark) as folder:
-        waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(waiting)
-        storage.make_folder(spark, inbox)
-        stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
-
-        numbers = sorted(int(name.partition("=")[2]) for name in storage.child_names(spark, waiting) if "=" in name)
-        for number in numbers:
-            storage.rename(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
-            run(start(stream))
-        if not numbers:
-            run(start(stream))
+    with nullcontext(f"{keep_in}/deliveries") if keep_in else storage.scratch_folder(spark) as folder:
+        waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
+        if not storage.exists(spark, arrived):
+            writer = rows.write.partitionBy(DELIVERY).option("parquet.block.size", ROW_GROUP_BYTES)
+            writer.parquet(waiting, mode="overwrite")
+            storage.make_folder(spark, arrived)
+        stream = spark.readStream.schema(rows.drop(DELIVERY).schema).parquet(arrived, recursiveFileLookup=True)
+
+        reached, to_come = _numbers(spark, arrived), _numbers(spark, waiting)
+        if reached or not to_come:
+            yield max(reached, default=0), stream
+        for number in to_come:
+            storage.rename(spark, f"{waiting}/{DELIVERY}={number}", f"{arrived}/{DELIVERY}={number}")
+            yield number, stream
+
+
+def _numbers(spark: SparkSession, folder: str) -> list[int]:
+    names = storage.child_names(spark, folder)
+    return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{DELIVERY}="))

@@ -1,6 +1,6 @@
 """Start streams, and write their results so that a restart neither loses nor repeats a row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,39 +8,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from faregauge.operators.frames import session_settings
+from faregauge.streaming.state import checkpoint_settings
+
 BATCH_COLUMN = "batch_no"
 ALL_ROWS = 2**31 - 1
 
+Settings = Mapping[str, str] | None
+
 
 @dataclass(frozen=True)
 class Sink:
     """A folder that holds a stream's results and, in `_checkpoint`, its progress. Using it again resumes the stream.
 
     With `follow`, the stream waits for new input until it is stopped. Otherwise it ends when it has caught up.
+    A stateful stream is started with its `state` settings from `faregauge.streaming.state`.
     """
 
     folder: str
     follow: bool = False
 
-    def append(self, rows: DataFrame, partition_by: str | None = None) -> StreamingQuery:
+    def append(self, rows: DataFrame, state: Settings = None, partition_by: str | None = None) -> StreamingQuery:
         """Append each row once to the folder, as Parquet."""
         writer = rows.writeStream.format("parquet").option("path", self.folder)
-        return self._start(writer.partitionBy(partition_by) if partition_by else writer)
+        return self._start(rows.sparkSession, writer.partitionBy(partition_by) if partition_by else writer, state)
 
-    def show(self, rows: DataFrame) -> StreamingQuery:
+    def show(self, rows: DataFrame, state: Settings = None) -> StreamingQuery:
         """Print every row of each batch in full. The console gathers a batch in one place, so it suits small feeds."""
-        return self._start(rows.writeStream.format("console").options(truncate=False, numRows=ALL_ROWS))
+        writer = rows.writeStream.format("console").options(truncate=False, numRows=ALL_ROWS)
+        return self._start(rows.sparkSession, writer, state)
 
     def for_each_batch(
-        self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
+        self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append", state: Settings = None
     ) -> StreamingQuery:
         """Pass each batch and its number to `write`, which must be idempotent: a restart may repeat the last batch."""
-        return self._start(rows.writeStream.outputMode(mode).foreachBatch(write))
+        return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(write), state)
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, state: Settings) -> StreamingQuery:
         if not self.follow:
             writer = writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").start()
+        with session_settings(spark, {**checkpoint_settings(spark, self.folder), **(state or {})}):
+            return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").start()
 
 
 def run(query: StreamingQuery) -> None:
@@ -51,6 +59,12 @@ def run(query: StreamingQuery) -> None:
         query.stop()
 
 
+def catch_up(rows: DataFrame, folder: str, state: Settings = None) -> DataFrame:
+    """Append all that a stream has to offer now to `folder`, and return the whole stored table."""
+    run(Sink(folder).append(rows, state))
+    return read_output(rows.sparkSession, folder, rows.schema)
+
+
 def write_batch(rows: DataFrame, table: str, batch_no: int) -> None:
     """Append a batch's rows to a table as a partition of their own, which a repeat of the batch replaces."""
     rows.write.parquet(f"{table}/{BATCH_COLUMN}={batch_no}", mode="overwrite")

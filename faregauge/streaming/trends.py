@@ -16,8 +16,10 @@ from faregauge.models.linear import LinearModel
 from faregauge.models.trend import score_windows
 from faregauge.operators.frames import evaluated_once
 from faregauge.operators.windows import SLIDING, TUMBLING, Windowing, window_bounds
+from faregauge.sources.tables import table_path
 from faregauge.sources.window_table import WindowTable
 from faregauge.streaming.sinks import Sink
+from faregauge.streaming.state import state_per_period
 
 TREND_SCORES = "window_start timestamp_ltz, window_end timestamp_ltz, avg_fare double, predicted_next_avg_fare double"
 RUNNING_FARES = "window_start timestamp_ltz, window_end timestamp_ltz, n_rides bigint, avg_fare double"
@@ -40,12 +42,21 @@ def surge_alerts(
     return scored.where((F.col("n_fares") >= min_fares) & (F.col("avg_fare") > factor * F.col("expected_fare")))
 
 
-def median_fares(rides: DataFrame, windowing: Windowing = SLIDING, accuracy: int = 1000) -> DataFrame:
-    """Each closed window's median fare, from a sketch whose rank is off by at most 1 / `accuracy` of the fares."""
-    windows = _by_closing_window(_fares(rides), windowing).agg(
-        F.count("fare_amount").alias("n_fares"), F.percentile_approx("fare_amount", 0.5, accuracy).alias("median_fare")
+def median_fares(rides: DataFrame, windowing: Windowing = SLIDING, sketch_size: int = 1024) -> DataFrame:
+    """Each closed window's median fare: exact up to `sketch_size` fares, and beyond within about 0.3% of their ranks.
+
+    Each ride enters one KLL sketch, that of its pane, and only sketches are copied to the overlapping windows. So
+    here lateness is judged per pane: a ride counts in all of its windows or in none.
+    """
+    back_to_back = Windowing(windowing.pane_length, windowing.pane_length, windowing.delay)
+    panes = _by_closing_window(_fares(rides), back_to_back).agg(
+        F.count("fare_amount").alias("n_fares"), F.kll_sketch_agg_double("fare_amount", sketch_size).alias("fares")
+    )
+    windows = panes.groupBy(windowing.window("window")).agg(
+        F.sum("n_fares").alias("n_fares"), F.kll_merge_agg_double("fares", sketch_size).alias("fares")
     )
-    return windows.select(*window_bounds(), "n_fares", "median_fare")
+    median = F.when(F.col("n_fares") > 0, F.kll_sketch_get_quantile_double("fares", F.lit(0.5)))
+    return windows.select(*window_bounds(), "n_fares", median.alias("median_fare"))
 
 
 def window_errors(rides: DataFrame, model: LinearModel, windowing: Windowing = TUMBLING) -> DataFrame:
@@ -60,9 +71,9 @@ def window_errors(rides: DataFrame, model: LinearModel, windowing: Windowing = T
     return windows.select(*window_bounds(), "*").drop("window")
 
 
-def running_fares_table(spark: SparkSession, location: str) -> WindowTable:
-    """The table that `start_running_fares` publishes at `location`."""
-    return WindowTable(spark, location, RUNNING_FARES)
+def running_fares_table(spark: SparkSession, folder: str) -> WindowTable:
+    """The table that `start_running_fares` publishes in its sink's `folder`."""
+    return WindowTable(spark, table_path(folder, "running_fares"), RUNNING_FARES)
 
 
 def start_running_fares(rides: DataFrame, sink: Sink, windowing: Windowing = SLIDING) -> StreamingQuery:
@@ -74,7 +85,8 @@ def start_running_fares(rides: DataFrame, sink: Sink, windowing: Windowing = SLI
         .select(*window_bounds(), "n_rides", "avg_fare")
     )
     table = running_fares_table(rides.sparkSession, sink.folder)
-    return sink.for_each_batch(changed, lambda batch, _: table.upsert(batch), "update")
+    state = state_per_period(rides.sparkSession)
+    return sink.for_each_batch(changed, lambda batch, _: table.upsert(batch), "update", state)
 
 
 def _fares(rides: DataFrame) -> DataFrame:

@@ -16,14 +16,15 @@ from tests.support import utc, write_tables
 
 ODD_TRIP_IDS = [None, "", " ", "00000000-0000-0000-0000-000000000000", "Trip-1", " trip-1", 'a,"b"\\', "réservé-🚕"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -7.5, 1.0, 50.0, 150.0, 900.0]
-ODD_NUMBER_CELLS = [None, "", " ", "n/a", "$7.5", "7,5", "3.2 km", "NaN", "Infinity", "1e999", "7d", "0x1p3", "٣", "\t8\n"]
-ODD_NUMBER_CELLS += ["+.5", "5.", "1.5e1", "-4", " 5"]
+ODD_NUMBER_CELLS = [None, "", " ", "n/a", "$7.5", "7,5", "3.2 km", "NaN", "Infinity", "1e999", "7d", "0x1p3", "٣"]
+ODD_NUMBER_CELLS += ["\t8\n", "+.5", "5.", "1.5e1", "-4", " 5"]
 ODD_DRIVER_CELLS = [None, " 7 ", "007", "-3", "0", "D-12", "4.0", "2147483647", "2147483648"]
-ODD_TIME_TEXTS = [None, "", "unknown", "11.03.2024 10:00", "2024-02-30 10:00:00", "0000-00-00 00:00:00", "10:30", "2024"]
-ODD_TIME_TEXTS += ["2024-3-9 1:2:3", "2024-03-09 24:00:00", "2024-03-09", "2000-01-01 00:00:00"]
+ODD_TIME_TEXTS = [None, "", "unknown", "11.03.2024 10:00", "2024-02-30 10:00:00", "0000-00-00 00:00:00", "10:30"]
+ODD_TIME_TEXTS += ["2024", "2024-3-9 1:2:3", "2024-03-09 24:00:00", "2024-03-09", "2000-01-01 00:00:00"]
 ODD_JSON_VALUES = [None, "7.5", "", True, [1], {"fare_amount": 3}, math.nan, math.inf]
-BROKEN_LINES = ["", "  ", "keep-alive", "200", "null", "[]", '"text"', "{}", "{'distance_km': 4}", '{"distance_km": 4,}']
-BROKEN_LINES += ['[{"distance_km": 4}]', '{"distance_km": 4} x', '{"distance_km": 4}{"distance_km": 5}']
+BROKEN_LINES = ["", "  ", "keep-alive", "200", "null", "[]", '"text"', "{}", "{'distance_km': 4}"]
+BROKEN_LINES += ['{"distance_km": 4,}', '[{"distance_km": 4}]', '{"distance_km": 4} x']
+BROKEN_LINES += ['{"distance_km": 4}{"distance_km": 5}']
 
 
 def write_rough_tables(folder: Path, seed: int = 1, n_rows: int = 900) -> str:
@@ -91,7 +92,8 @@ class _Maker(random.Random):
         ]
         self.shuffle(fields)
         line = json.dumps(dict(fields[: self.choice([6, 6, 6, 5])]), indent=self.spoil(None, [1]), ensure_ascii=False)
-        return line_id, received, self.spoil(line, [*BROKEN_LINES, *(line[: self.randrange(len(line))] for _ in range(9))])
+        cut_off = [line[: self.randrange(len(line))] for _ in range(9)]
+        return line_id, received, self.spoil(line, BROKEN_LINES + cut_off)
 
     def history_row(self):
         trip_id, driver, distance, fare = self.trip()

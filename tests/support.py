@@ -1,5 +1,8 @@
 """Helpers to build small tables and to compare results."""
 
+import io
+import json
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -45,6 +48,57 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def ride(record_id: int, time: str | None = "10:00", **fields) -> tuple:
+    """A row of the rides table: an ordinary ride, received at its own time, with the given fields changed."""
+    ordinary = {
+        "record_id": record_id,
+        "trip_id": f"trip-{record_id}",
+        "driver_id": 1,
+        "distance_km": 10.0,
+        "fare_amount": 25.0,
+        "event_time": time and utc(time),
+        "received_at": utc(time or "10:00"),
+    }
+    return tuple((ordinary | fields).values())
+
+
+def feed_line(time: str = "10:00", **fields) -> str:
+    """The JSON line of an ordinary ride, with the given fields changed."""
+    ordinary = {"trip_id": "trip", "driver_id": 1, "distance_km": 10.0, "fare_amount": 25.0}
+    return json.dumps({**ordinary, "timestamp": f"{utc(time):%Y-%m-%d %H:%M:%S}", **fields})
+
+
+def add_lines(folder: Path, *lines: str) -> str:
+    """Add a text file to a folder, and return the folder."""
+    folder.mkdir(exist_ok=True)
+    (folder / f"{len(list(folder.iterdir()))}.txt").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    return str(folder)
+
+
+def add_rows(data_dir: Path, table: str, rows: pa.Table | list[tuple]) -> str:
+    """Add a file to a table that is a folder, and return the data folder."""
+    folder = data_dir / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    content = rows if isinstance(rows, pa.Table) else arrow_table(rows, SCHEMAS[table])
+    pq.write_table(content, folder / f"{len(list(folder.iterdir()))}.parquet")
+    return str(data_dir)
+
+
+def lose_last_commit(output: Path) -> None:
+    """Leave a stream's output folder as if the job had died after writing its last batch, before recording that."""
+    (commits,) = output.rglob("_checkpoint/commits")
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The result as sorted tuples, with nulls first and times in UTC."""
     rows = [tuple(row.values()) for row in result.toArrow().to_pylist()]
