@@ -9,15 +9,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregauge import jobs
+from faregauge import jobs, storage
 from faregauge.functions.cells import iso_time
 from faregauge.models.linear import NoTrainingData
 from faregauge.models.mllib import export_model
 from faregauge.models.registry import current_model
 from faregauge.models.store import UnusableModel, load_model, save_model
+from faregauge.operators.frames import session_settings
 from faregauge.operators.windows import SLIDING, Windowing
 from faregauge.plans import audits, fare_training, ingest, scoring, serving, trend_training, trends
-from faregauge.sources import storage
 from faregauge.sources.feed import encode_rides
 from faregauge.sources.history import write_history_csv
 from faregauge.sources.synthetic import generate_rides
@@ -37,21 +37,30 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Spark is configured as usual, through `spark-submit` or `spark-defaults.conf`."""
     arguments = _parser().parse_args(argv)
+    if arguments.command is _list_jobs:
+        _list_jobs()
+        return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("faregauge").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("faregauge").getOrCreate()
     try:
-        arguments.command(arguments)
+        # No result depends on the zone, but printed times should read like those in the feed.
+        with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+            arguments.command(spark, arguments)
     except (FileNotFoundError, FileExistsError, UnusableModel, NoTrainingData) as error:
         raise SystemExit(f"faregauge: {error}") from error
 
 
-def _serve_fares(arguments: argparse.Namespace) -> None:
-    run(jobs.start_fare_job(_session(), **_serving_options(arguments)).query)
+def _serve_fares(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    run(jobs.start_fare_job(spark, **_serving_options(arguments)).query)
 
 
-def _serve_trend(arguments: argparse.Namespace) -> None:
-    windowing = Windowing(arguments.window, arguments.slide, arguments.delay)
-    run(jobs.start_trend_job(_session(), windowing=windowing, **_serving_options(arguments)).query)
+def _serve_trend(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    try:
+        windowing = Windowing(arguments.window, arguments.slide, arguments.delay)
+    except ValueError as error:
+        raise SystemExit(f"faregauge: {error}") from error
+    run(jobs.start_trend_job(spark, windowing=windowing, **_serving_options(arguments)).query)
 
 
 def _serving_options(arguments: argparse.Namespace) -> dict:
@@ -59,24 +68,21 @@ def _serving_options(arguments: argparse.Namespace) -> dict:
     return {name: getattr(arguments, name) for name in names}
 
 
-def _train(arguments: argparse.Namespace) -> None:
+def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     train = jobs.ensure_fare_model if arguments.kind == "fare" else jobs.ensure_trend_model
-    train(_session(), arguments.history, arguments.model, replace=True)
+    train(spark, arguments.history, arguments.model, replace=True)
 
 
-def _export(arguments: argparse.Namespace) -> None:
-    spark = _session()
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _refuse_existing(spark, arguments.output)
     export_model(spark, load_model(spark, arguments.model), arguments.output)
 
 
-def _deploy(arguments: argparse.Namespace) -> None:
-    spark = _session()
+def _deploy(spark: SparkSession, arguments: argparse.Namespace) -> None:
     save_model(spark, current_model(spark.read.parquet(arguments.registry)), arguments.model)
 
 
-def _generate(arguments: argparse.Namespace) -> None:
-    spark = _session()
+def _generate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _refuse_existing(spark, arguments.output)
     rides = generate_rides(spark, arguments.rides, arguments.seed, rides_per_second=arguments.rides_per_second)
     if arguments.format == "csv":
@@ -85,18 +91,20 @@ def _generate(arguments: argparse.Namespace) -> None:
         encode_rides(rides.withColumn("event_time", iso_time(F.col("ride_timestamp")))).write.text(arguments.output)
 
 
-def _run_job(arguments: argparse.Namespace) -> None:
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = table_jobs()[arguments.job]
     if arguments.output and "output" not in inspect.signature(job).parameters:
         raise SystemExit(f"faregauge: {arguments.job} takes no --output; use --save to keep its result")
-    result = job(_session(), arguments.data, **({"output": arguments.output} if arguments.output else {}))
+    if arguments.save:
+        _refuse_existing(spark, arguments.save)
+    result = job(spark, arguments.data, **({"output": arguments.output} if arguments.output else {}))
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
         result.show(truncate=False)
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
+def _list_jobs() -> None:
     for name, job in table_jobs().items():
         print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
 
@@ -106,10 +114,6 @@ def _refuse_existing(spark: SparkSession, location: str) -> None:
         raise FileExistsError(f"{location} exists already")
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("faregauge").getOrCreate()
-
-
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=int(text))
 
@@ -118,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="faregauge", description="Ride-fare models, scoring and monitoring on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable[[argparse.Namespace], None], summary: str) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[..., None], summary: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command)
         return subparser

@@ -12,7 +12,7 @@ from faregauge.models.trend import TREND_COLUMNS, TREND_FEATURES, fit_trend_mode
 from faregauge.operators.windows import SLIDING, Windowing
 from faregauge.sources.feed import decode_lines, is_socket, stream_lines
 from faregauge.sources.history import read_history_csv, typed_history
-from faregauge.sources.storage import child_names, new_folder
+from faregauge.storage import child_names, new_folder
 from faregauge.streaming.fares import fare_scores
 from faregauge.streaming.sinks import Settings, Sink
 from faregauge.streaming.state import state_per_period

@@ -16,9 +16,9 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import SparkSession
 
+from faregauge import storage
 from faregauge.models.linear import Fit, LinearModel
 from faregauge.models.mllib import from_pipeline, from_regression
-from faregauge.sources import storage
 
 log = logging.getLogger(__name__)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from faregauge.sources.storage import shared_root
+from faregauge.storage import shared_root
 
 
 def constant_rows(rows: Iterable[Sequence], schema: str) -> Column:
@@ -43,8 +43,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` in memory or on disk within the block. Lost blocks are recomputed from its lineage."""
-    frame.persist()
+    """Keep `frame` in memory or on disk within the block. Lost blocks are recomputed from its lineage.
+
+    Its partitions are merged to suit its size, so that a pass over a small summary starts few tasks.
+    """
+    with session_settings(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        frame.persist()
     try:
         yield frame
     finally:

@@ -8,8 +8,8 @@ from faregauge.operators.frames import cached
 from faregauge.plans.inputs import past_rides, stored_rides
 from faregauge.sources.feed import decode_lines
 from faregauge.sources.history import split_csv_lines
-from faregauge.sources.storage import new_folder
 from faregauge.sources.tables import read_table, stream_table
+from faregauge.storage import new_folder
 from faregauge.streaming.landing import feed_health
 from faregauge.streaming.sinks import catch_up
 from faregauge.streaming.state import state_per_period

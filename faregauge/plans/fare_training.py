@@ -14,8 +14,8 @@ from faregauge.models.robust import fit_huber_line, trim_and_refit
 from faregauge.models.store import load_model, load_or_train, save_model
 from faregauge.operators.frames import small_frame
 from faregauge.plans.inputs import current_fare_model, history_files, past_rides, stored_rides
-from faregauge.sources.storage import new_folder
 from faregauge.sources.tables import replace_table
+from faregauge.storage import new_folder
 
 TIMED_COLUMNS = (*FARE_COLUMNS, "event_time")
 BAND_PERCENTILES = (5, 50, 95)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from faregauge.models.linear import LinearModel
 from faregauge.models.registry import current_model
 from faregauge.sources.history import typed_history, write_history_csv
-from faregauge.sources.storage import scratch_folder
 from faregauge.sources.tables import read_table
+from faregauge.storage import scratch_folder
 
 
 def stored_rides(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from faregauge.models.mllib import export_model
 from faregauge.models.quantile_lines import fit_quantile_lines
 from faregauge.plans.inputs import current_fare_model, past_rides, stored_rides
 from faregauge.sources.feed import decode_lines
-from faregauge.sources.storage import new_folder
 from faregauge.sources.tables import read_table, replace_table
 from faregauge.sources.trip_table import FEED_ORIGIN, trip_records
+from faregauge.storage import new_folder
 
 
 def batch_fare_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -17,8 +17,8 @@ from faregauge.models.store import is_saved, load_model, save_model
 from faregauge.models.trend import TREND_COLUMNS, TREND_FEATURES
 from faregauge.plans.inputs import current_fare_model, current_trend_model, history_files, stored_rides
 from faregauge.sources.feed import decode_lines
-from faregauge.sources.storage import new_folder
 from faregauge.sources.tables import read_table, stream_table, table_path
+from faregauge.storage import new_folder
 from faregauge.streaming import combined, fares, refresh, replay, streaks, trends
 from faregauge.streaming.sinks import Sink, catch_up, read_output, run
 from faregauge.streaming.state import state_per_period

@@ -8,16 +8,16 @@ from faregauge.models.linear import Fit
 from faregauge.models.store import save_model
 from faregauge.operators.frames import small_frame
 from faregauge.plans.inputs import history_files, past_rides
-from faregauge.sources.storage import new_folder
+from faregauge.storage import new_folder
 
 
 def train_trend_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save the model that predicts a five-minute average fare from the time of day, and report its fit."""
     with history_files(spark, data_dir) as history:
-        _, fit = ensure_trend_model(spark, history, output or new_folder(spark, "trend-model"), replace=True)
+        model, fit = ensure_trend_model(spark, history, output or new_folder(spark, "trend-model"), replace=True)
     return small_frame(
         spark,
-        [(fit.n, *_parameters_and_rmse(fit), fit.r2)],
+        [(fit.n, *model.coefficients.values(), model.intercept, fit.rmse, fit.r2)],
         "n_windows bigint, hour_coef double, minute_coef double, intercept double, rmse double, r2 double",
     )
 

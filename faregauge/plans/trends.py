@@ -6,9 +6,9 @@ from faregauge.analytics import accuracy, trends
 from faregauge.models.trend import TREND_COLUMNS, score_windows, training_windows
 from faregauge.operators.windows import sliding_fares
 from faregauge.plans.inputs import current_trend_model, past_rides, stored_rides
-from faregauge.sources.storage import new_folder
 from faregauge.sources.tables import read_table, replace_table
 from faregauge.sources.window_table import FareWindowTable
+from faregauge.storage import new_folder
 
 
 def trend_training_windows(spark: SparkSession, data_dir: str) -> DataFrame:

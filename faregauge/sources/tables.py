@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faregauge import storage
 from faregauge.operators.frames import small_frame
-from faregauge.sources import storage
 
 SCHEMAS = {
     "history_lines": "line_id bigint, file_name string, line_text string",

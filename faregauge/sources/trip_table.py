@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faregauge import storage
 from faregauge.functions.cells import finite
 from faregauge.functions.rides import has_trip_id
 from faregauge.operators.joins import fits_broadcast
-from faregauge.sources import storage
 
 FEED_ORIGIN = "ride_feed"
 TRIP_RECORDS = (

@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregauge import storage
 from faregauge.functions.clock import floor_time, utc_date
 from faregauge.operators.frames import cached, checkpointed
 from faregauge.operators.windows import WINDOW_LENGTH, average_fare, fare_totals
-from faregauge.sources import storage
 from faregauge.sources.tables import read_if_written
 
 DAY_COLUMN = "window_date"

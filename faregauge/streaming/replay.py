@@ -6,8 +6,8 @@ from contextlib import nullcontext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregauge import storage
 from faregauge.functions.clock import utc_date
-from faregauge.sources import storage
 
 DELIVERY = "delivery"
 # Small row groups let every delivery be split between tasks, even one that a single task wrote.

@@ -2,8 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from faregauge import storage
 from faregauge.operators.frames import shuffle_partitions
-from faregauge.sources import storage
 
 STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 CHECKPOINT_WRITER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"

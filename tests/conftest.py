@@ -10,6 +10,8 @@ from faregauge.operators.frames import session_settings
 from faregauge.operators.joins import BROADCAST_BYTES_SETTING
 from tests.rough_tables import write_rough_tables
 
+JVM_FOR_SHORT_QUERIES = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JVM_FOR_SHORT_QUERIES)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.ui.enabled", "false")

@@ -45,6 +45,7 @@ def test_jobs_are_listed_shown_and_saved(spark, rough_dir, tmp_path, capsys):
     ("command", "message"),
     [
         ("fare --model {folder}/model --feed {folder}", "no history was given"),
+        ("trend --model {folder}/model --feed {folder} --slide 600", "no longer than the window"),
         ("generate --rides 1 --format csv --output {folder}", "exists already"),
         ("run fare_trend_rollup --data {folder} --output {folder}", "takes no --output"),
     ],

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from faregauge.sources import storage
+from faregauge import storage
 from faregauge.sources.feed import RIDE_COLUMNS, decode_lines, encode_rides, screen_lines, stream_lines
 from faregauge.sources.history import read_history_csv, split_csv_lines, typed_history, write_history_csv
 from faregauge.sources.synthetic import generate_rides

@@ -4,8 +4,8 @@ from datetime import date
 
 import pytest
 
+from faregauge import storage
 from faregauge.plans import ingest, scoring, trends
-from faregauge.sources import storage
 from faregauge.sources.tables import read_table
 from faregauge.sources.trip_table import FEED_ORIGIN, TripTable, trip_records
 from faregauge.sources.window_table import FareWindowTable

@@ -97,6 +97,16 @@ def test_a_following_job_picks_up_new_files_with_the_windows_asked_for(spark, tm
     assert rows_of(spark.read.parquet(f"{tmp_path}/scores")) == [(utc("09:30"), utc("10:30"), 25, 20)]
 
 
+def test_by_default_scores_go_to_the_console_in_batches_of_the_size_asked_for(spark, tmp_path):
+    save_model(spark, fare_line(5, 2), f"{tmp_path}/model")
+    for _ in range(2):
+        feed = add_lines(tmp_path / "feed", *[feed_line()] * 25)
+    stream = jobs.start_fare_job(spark, None, f"{tmp_path}/model", feed, max_files_per_batch=1).query
+    sinks.run(stream)
+    assert "Console" in stream.lastProgress.sink.description
+    assert [progress.sink.numOutputRows for progress in stream.recentProgress] == [25, 25]
+
+
 def test_a_job_that_cannot_work_fails_before_its_stream_starts(spark, tmp_path):
     with pytest.raises(NoTrainingData, match="no history"):
         jobs.start_fare_job(spark, None, f"{tmp_path}/model", str(tmp_path))
