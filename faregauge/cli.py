@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _serve_fares(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    run(jobs.start_fare_job(spark, **_serving_options(arguments)).query)
+    run(jobs.start_fare_job(spark, *_locations(arguments), options=_run_options(arguments)).query)
 
 
 def _serve_trend(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -60,12 +60,15 @@ def _serve_trend(spark: SparkSession, arguments: argparse.Namespace) -> None:
         windowing = Windowing(arguments.window, arguments.slide, arguments.delay)
     except ValueError as error:
         raise SystemExit(f"faregauge: {error}") from error
-    run(jobs.start_trend_job(spark, windowing=windowing, **_serving_options(arguments)).query)
+    run(jobs.start_trend_job(spark, *_locations(arguments), windowing, options=_run_options(arguments)).query)
 
 
-def _serving_options(arguments: argparse.Namespace) -> dict:
-    names = ("history", "model", "feed", "output", "retrain", "follow", "max_files_per_batch")
-    return {name: getattr(arguments, name) for name in names}
+def _locations(arguments: argparse.Namespace) -> tuple[str | None, str, str, str]:
+    return arguments.history, arguments.model, arguments.feed, arguments.output
+
+
+def _run_options(arguments: argparse.Namespace) -> jobs.RunOptions:
+    return jobs.RunOptions(arguments.retrain, arguments.follow, arguments.every, arguments.max_files_per_batch)
 
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -136,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
         serve.add_argument("--output", default=jobs.CONSOLE, help="Parquet folder to append to (default: console)")
         serve.add_argument("--retrain", action="store_true", help="replace the saved model")
         serve.add_argument("--follow", action="store_true", help="keep waiting for new files")
+        serve.add_argument("--every", type=_seconds, default="0", help="least seconds between batches when following")
         serve.add_argument("--max-files-per-batch", type=int, help="work through a backlog in smaller batches")
     trend.add_argument("--window", type=_seconds, default=SLIDING.length, help="window length in seconds")
     trend.add_argument("--slide", type=_seconds, default=SLIDING.slide, help="seconds between window starts")

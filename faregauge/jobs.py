@@ -1,6 +1,7 @@
 """The two end-to-end jobs: train a model unless one is saved, then serve it on the live feed."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,26 @@ from faregauge.streaming.trends import trend_scores
 CONSOLE = "console"
 
 
+@dataclass(frozen=True)
+class RunOptions:
+    """How a job is run.
+
+    Attributes:
+        retrain: Train on the history even if a model is saved, and replace that model.
+        follow: Keep waiting for new lines instead of ending when the feed is caught up.
+        every: When following, the shortest time between batches. Longer ones write fewer and larger files.
+        max_files_per_batch: Work through a backlog in batches of this many files, oldest first.
+    """
+
+    retrain: bool = False
+    follow: bool = False
+    every: timedelta = timedelta(0)
+    max_files_per_batch: int | None = None
+
+
+CATCH_UP = RunOptions()
+
+
 @dataclass(frozen=True)
 class StartedJob:
     """A running stream, the model that it serves, and that model's fit if it was trained for this run."""
@@ -59,9 +80,7 @@ def start_fare_job(
     feed: str,
     output: str = CONSOLE,
     *,
-    retrain: bool = False,
-    follow: bool = False,
-    max_files_per_batch: int | None = None,
+    options: RunOptions = CATCH_UP,
 ) -> StartedJob:
     """Give each ride of the feed its predicted fare and its deviation from it.
 
@@ -70,13 +89,10 @@ def start_fare_job(
         model: The folder in which the model is, or will be, saved.
         feed: A folder of JSON-lines files, a `.parquet` table of recorded lines, or `tcp://host:port`.
         output: `CONSOLE`, or a Parquet folder. A job started on the same folder again resumes where it stopped.
-        retrain: Train on the history even if a model is saved, and replace that model.
-        follow: Keep waiting for new lines instead of ending when the feed is caught up.
-        max_files_per_batch: Work through a backlog in batches of this many files.
     """
-    loaded, fit = ensure_fare_model(spark, history, model, retrain)
-    scores = fare_scores(stream_lines(spark, feed, max_files_per_batch), loaded)
-    return StartedJob(_emit(scores, feed, output, follow), loaded, fit)
+    loaded, fit = ensure_fare_model(spark, history, model, options.retrain)
+    scores = fare_scores(stream_lines(spark, feed, options.max_files_per_batch), loaded)
+    return StartedJob(_emit(scores, feed, output, options), loaded, fit)
 
 
 def start_trend_job(
@@ -87,17 +103,15 @@ def start_trend_job(
     output: str = CONSOLE,
     windowing: Windowing = SLIDING,
     *,
-    retrain: bool = False,
-    follow: bool = False,
-    max_files_per_batch: int | None = None,
+    options: RunOptions = CATCH_UP,
 ) -> StartedJob:
     """Emit each closed window's average fare and the average that its time of day predicts.
 
     Takes the arguments of `start_fare_job`, and the windows' length, slide and allowed delay.
     """
-    loaded, fit = ensure_trend_model(spark, history, model, retrain, windowing)
-    rides = decode_lines(stream_lines(spark, feed, max_files_per_batch), *TREND_COLUMNS)
-    query = _emit(trend_scores(rides, loaded, windowing), feed, output, follow, state_per_period(spark))
+    loaded, fit = ensure_trend_model(spark, history, model, options.retrain, windowing)
+    rides = decode_lines(stream_lines(spark, feed, options.max_files_per_batch), *TREND_COLUMNS)
+    query = _emit(trend_scores(rides, loaded, windowing), feed, output, options, state_per_period(spark))
     return StartedJob(query, loaded, fit)
 
 
@@ -107,11 +121,11 @@ def _training_rides(spark: SparkSession, history: str | None, model: str, column
     return typed_history(read_history_csv(spark, history), *columns)
 
 
-def _emit(rows: DataFrame, feed: str, output: str, follow: bool, state: Settings = None) -> StreamingQuery:
+def _emit(rows: DataFrame, feed: str, output: str, options: RunOptions, state: Settings = None) -> StreamingQuery:
     spark = rows.sparkSession
-    follow = follow or is_socket(feed)
+    follow = options.follow or is_socket(feed)
     if output == CONSOLE:
-        return Sink(new_folder(spark, CONSOLE), follow).show(rows, state)
+        return Sink(new_folder(spark, CONSOLE), follow, options.every).show(rows, state)
     if is_socket(feed) and child_names(spark, output):
         raise FileExistsError(f"a socket feed cannot be resumed, so it needs an empty output folder, not {output}")
-    return Sink(output, follow).append(rows, state)
+    return Sink(output, follow, options.every).append(rows, state)

@@ -17,7 +17,7 @@ from faregauge.models.store import is_saved, load_model, save_model
 from faregauge.models.trend import TREND_COLUMNS, TREND_FEATURES
 from faregauge.plans.inputs import current_fare_model, current_trend_model, history_files, stored_rides
 from faregauge.sources.feed import decode_lines
-from faregauge.sources.tables import read_table, stream_table, table_path
+from faregauge.sources.tables import read_table, stream_table, stream_table_in_batches, table_path
 from faregauge.storage import new_folder
 from faregauge.streaming import combined, fares, refresh, replay, streaks, trends
 from faregauge.streaming.sinks import Sink, catch_up, read_output, run
@@ -39,7 +39,7 @@ def stream_fare_scores(spark: SparkSession, data_dir: str, output: str | None =
     location, sink = _model_and_results(output or new_folder(spark, "fare-scores"))
     save_model(spark, current_fare_model(spark, data_dir), location)
     model = load_model(spark, location, FARE_FEATURES)
-    return catch_up(fares.fare_scores(stream_table(spark, data_dir, "ride_feed"), model), sink.folder)
+    return catch_up(fares.fare_scores(stream_table_in_batches(spark, data_dir, "ride_feed"), model), sink.folder)
 
 
 def stream_trend_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -68,8 +68,8 @@ def fare_stream_model_swap(spark: SparkSession, data_dir: str, output: str | Non
 
 def stream_fare_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert for each ride of the feed whose fare is over 20 USD from the prediction."""
-    alerts = fares.fare_alerts(stream_table(spark, data_dir, "ride_feed"), current_fare_model(spark, data_dir))
-    return catch_up(alerts, output or new_folder(spark, "fare-alerts"))
+    lines, model = stream_table_in_batches(spark, data_dir, "ride_feed"), current_fare_model(spark, data_dir)
+    return catch_up(fares.fare_alerts(lines, model), output or new_folder(spark, "fare-alerts"))
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

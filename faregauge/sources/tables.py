@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from faregauge import storage
 from faregauge.operators.frames import small_frame
 
+BATCH_BYTES_SETTING = "spark.faregauge.batchBytes"
+DEFAULT_BATCH_BYTES = 2**40
+
 SCHEMAS = {
     "history_lines": "line_id bigint, file_name string, line_text string",
     "ride_history": "trip_id string, driver_id string, distance_km string, fare_amount string, ride_timestamp string",
@@ -35,6 +38,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
+def stream_table_in_batches(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same stream in batches of about `spark.faregauge.batchBytes`, so that a failure costs only one of them.
+
+    Files come in no particular order of time, so this suits only jobs whose result does not depend on the batches.
+    """
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], maxBytesPerTrigger=batch_bytes)
+
+
 def stream_parquet(spark: SparkSession, location: str, schema: str, **options: int | str) -> DataFrame:
     """Stream one Parquet file, or a folder of them."""
     if not storage.exists(spark, location):

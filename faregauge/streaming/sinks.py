@@ -1,18 +1,24 @@
 """Start streams, and write their results so that a restart neither loses nor repeats a row."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from faregauge.functions.clock import interval
 from faregauge.operators.frames import session_settings
 from faregauge.streaming.state import checkpoint_settings
 
+log = logging.getLogger(__name__)
+
 BATCH_COLUMN = "batch_no"
 ALL_ROWS = 2**31 - 1
+LOG_EVERY_SECONDS = 30
 
 Settings = Mapping[str, str] | None
 
@@ -21,12 +27,13 @@ Settings = Mapping[str, str] | None
 class Sink:
     """A folder that holds a stream's results and, in `_checkpoint`, its progress. Using it again resumes the stream.
 
-    With `follow`, the stream waits for new input until it is stopped. Otherwise it ends when it has caught up.
-    A stateful stream is started with its `state` settings from `faregauge.streaming.state`.
+    With `follow`, the stream looks for new input at most once per `every` until it is stopped. Otherwise it ends when
+    it has caught up. A stateful stream is started with its `state` settings from `faregauge.streaming.state`.
     """
 
     folder: str
     follow: bool = False
+    every: timedelta = timedelta(0)
 
     def append(self, rows: DataFrame, state: Settings = None, partition_by: str | None = None) -> StreamingQuery:
         """Append each row once to the folder, as Parquet."""
@@ -45,20 +52,32 @@ class Sink:
         return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(write), state)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, state: Settings) -> StreamingQuery:
-        if not self.follow:
-            writer = writer.trigger(availableNow=True)
+        trigger = {"processingTime": interval(self.every)} if self.follow else {"availableNow": True}
         with session_settings(spark, {**checkpoint_settings(spark, self.folder), **(state or {})}):
-            return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").start()
+            return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/_checkpoint").start()
 
 
 def run(query: StreamingQuery) -> None:
-    """Wait for a stream to end, raising its error if it fails. An interrupted wait stops the stream."""
+    """Wait for a stream to end, logging its batches and raising its error. An interrupted wait stops the stream."""
+    has_ended, last_logged = False, -1
     try:
-        query.awaitTermination()
+        while not has_ended:
+            has_ended = query.awaitTermination(LOG_EVERY_SECONDS)
+            if log.isEnabledFor(logging.INFO):
+                last_logged = _log_batches_after(query, last_logged)
     finally:
         query.stop()
 
 
+def _log_batches_after(query: StreamingQuery, last_logged: int) -> int:
+    for batch in query.recentProgress:
+        if batch.batchId > last_logged and batch.numInputRows:
+            n_late = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+            log.info("batch %d: %d rows read, %d window updates too late", batch.batchId, batch.numInputRows, n_late)
+            last_logged = batch.batchId
+    return last_logged
+
+
 def catch_up(rows: DataFrame, folder: str, state: Settings = None) -> DataFrame:
     """Append all that a stream has to offer now to `folder`, and return the whole stored table."""
     run(Sink(folder).append(rows, state))

@@ -106,6 +106,20 @@ def test_robust_lines_have_no_loss_on_exact_fares(spark, points):
     assert [step.n_removed for step in trim_and_refit(rides)] == [0]
 
 
+def test_robust_lines_find_a_tariff_that_most_fares_follow_exactly(spark):
+    off_tariff = [(km, 3 + 2 * km + error) for km, error in zip(range(1, 31), [9, -4, 25] * 10)]
+    rides = priced(spark, [(10, 23)] * 35 + [(20, 43)] * 35 + off_tariff)
+    mean_deviation = 10 * (9 + 4 + 25) / 100
+    assert fit_huber_line(rides).objective == approx(2 * 1.35 * mean_deviation, rel=0.001)
+    assert fit_quantile_lines(rides, [0.5])[0].pinball_loss == approx(mean_deviation / 2, rel=0.001)
+
+
+def test_robust_lines_are_flat_when_all_distances_are_equal(spark):
+    rides = priced(spark, [(7, fare) for fare in (10, 19, 20, 21, 30)])
+    for model in (fit_huber_line(rides).model, fit_quantile_lines(rides, [0.5])[0].model):
+        assert (slope(model), model.intercept) == approx((0, 20), abs=0.02)
+
+
 def test_an_hour_without_training_rides_and_a_corrupt_distance_still_get_a_fare(spark):
     model = fit_hourly_rates(priced(spark, [(km, 3 + 2 * km) for km in range(1, 41)]), RATE_BREAKS).model
     rides = frame(spark, [ride(1, "03:00"), ride(2, "03:00", distance_km=1.7e308)], "rides")

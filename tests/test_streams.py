@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from faregauge import jobs
@@ -12,9 +13,11 @@ from faregauge.cli import table_jobs
 from faregauge.models.fare import fare_line, fit_fare_model, slope
 from faregauge.models.linear import NoTrainingData
 from faregauge.models.store import load_model, save_model
+from faregauge.operators.frames import session_settings
 from faregauge.operators.windows import Windowing
 from faregauge.plans import ingest, serving, sql
-from faregauge.sources.tables import read_table
+from faregauge.sources.feed import stream_lines
+from faregauge.sources.tables import BATCH_BYTES_SETTING, read_table
 from faregauge.streaming import replay, sinks
 from faregauge.streaming.landing import accepted_rides
 from tests.support import (
@@ -65,7 +68,8 @@ def test_the_fare_job_trains_once_and_scores_each_line_once(spark, tmp_path):
     ]
 
 
-def test_a_late_ride_counts_only_in_those_of_its_windows_that_are_still_open(spark, tmp_path):
+def test_a_late_ride_counts_only_in_those_of_its_windows_that_are_still_open(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "faregauge")
     history, output = add_lines(tmp_path / "history", *HISTORY), f"{tmp_path}/scores"
     for batch in (
         {"10:00:30": 10, "10:01:00": 20, "10:04:00": 30, "10:04:10": 40},
@@ -82,12 +86,14 @@ def test_a_late_ride_counts_only_in_those_of_its_windows_that_are_still_open(spa
         for start, average in averages.items()
     ]
     assert job.query.lastProgress.stateOperators[0].numRowsTotal == 5
+    assert "3 rows read, 8 window updates too late" in caplog.text
 
 
 def test_a_following_job_picks_up_new_files_with_the_windows_asked_for(spark, tmp_path):
     history, feed = add_lines(tmp_path / "history", *HISTORY), add_lines(tmp_path / "feed", feed_line("10:10"))
     hourly = Windowing(timedelta(hours=1), timedelta(minutes=30), timedelta(0))
-    job = jobs.start_trend_job(spark, history, f"{tmp_path}/model", feed, f"{tmp_path}/scores", hourly, follow=True)
+    options = jobs.RunOptions(follow=True, every=timedelta(milliseconds=100))
+    job = jobs.start_trend_job(spark, history, f"{tmp_path}/model", feed, f"{tmp_path}/scores", hourly, options=options)
     try:
         job.query.processAllAvailable()
         add_lines(tmp_path / "feed", feed_line("10:30"))
@@ -101,12 +107,22 @@ def test_by_default_scores_go_to_the_console_in_batches_of_the_size_asked_for(sp
     save_model(spark, fare_line(5, 2), f"{tmp_path}/model")
     for _ in range(2):
         feed = add_lines(tmp_path / "feed", *[feed_line()] * 25)
-    stream = jobs.start_fare_job(spark, None, f"{tmp_path}/model", feed, max_files_per_batch=1).query
+    file_by_file = jobs.RunOptions(max_files_per_batch=1)
+    stream = jobs.start_fare_job(spark, None, f"{tmp_path}/model", feed, options=file_by_file).query
     sinks.run(stream)
     assert "Console" in stream.lastProgress.sink.description
     assert [progress.sink.numOutputRows for progress in stream.recentProgress] == [25, 25]
 
 
+def test_the_error_of_a_following_stream_reaches_the_caller(spark, tmp_path):
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    lines = stream_lines(spark, add_lines(tmp_path / "feed", feed_line()))
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        sinks.run(sinks.Sink(f"{tmp_path}/output", follow=True).for_each_batch(lines, fail))
+
+
 def test_a_job_that_cannot_work_fails_before_its_stream_starts(spark, tmp_path):
     with pytest.raises(NoTrainingData, match="no history"):
         jobs.start_fare_job(spark, None, f"{tmp_path}/model", str(tmp_path))
@@ -138,6 +154,19 @@ def test_batches_restarts_and_a_crash_change_no_row(spark, rough_dir, tmp_path,
     assert_same_table(result, query(rough_dir, sql.statement(name)))
 
 
+@pytest.mark.parametrize("name", ["feed_decode", "feed_upsert_trips"])
+def test_a_large_backlog_is_committed_in_several_batches(spark, rough_dir, tmp_path, name):
+    data_dir, output = tmp_path / "data", tmp_path / "output"
+    shutil.copytree(rough_dir, data_dir, ignore=shutil.ignore_patterns("ride_feed.parquet"))
+    lines = pq.read_table(f"{rough_dir}/ride_feed.parquet")
+    for part in (lines[:400], lines[400:]):
+        add_rows(data_dir, "ride_feed", part)
+    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        result = table_jobs()[name](spark, str(data_dir), str(output))
+    assert len(list(output.glob("_checkpoint/commits/[0-9]"))) == 2
+    assert_same_table(result, query(rough_dir, sql.statement(name)))
+
+
 def test_every_line_is_either_accepted_or_quarantined(spark, rough_dir, tmp_path):
     rejected = ingest.feed_quarantine(spark, rough_dir, str(tmp_path)).select("line_id")
     accepted = accepted_rides(spark, str(tmp_path)).dropna(subset=["distance_km", "fare_amount", "event_time"])
