@@ -4,16 +4,18 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import TimestampNTZType, TimestampType
+
+from faregauge.functions.clock import utc_instant
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
 # Spark's casts accept more than these forms ("7d", "0x1p3", "10:30", "2024"), so the form is checked first.
 WHOLE_NUMBER = r"[+-]?\d+"
 DECIMAL_NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
-PLAIN_TIME = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d"
-# Groups: date, hour and minute, seconds with fraction, zone.
-ISO_TIME = r"(\d{4}-\d\d-\d\d)(?:[ T](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?"
+ISO_DATE = r"\d{4}-\d\d-\d\d"
+ISO_CLOCK = r"[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 
 
@@ -54,10 +56,8 @@ def decimal_number(cell: Column) -> Column:
 
 def iso_time(cell: Column) -> Column:
     """The instant named by ISO text. It is in UTC unless it has a zone, and omitted parts count as zero."""
-
-    def part(group: int, default: str) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(cell, ISO_TIME, group), F.lit("")), F.lit(default))
-
-    spelled_out = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    zoned = F.when(cell.rlike(rf"\A{PLAIN_TIME}\z"), F.concat(cell, F.lit("Z")))
-    return zoned.when(has_form(cell, ISO_TIME), spelled_out).try_cast(TimestampType())
+    is_zoneless = has_form(cell, f"{ISO_DATE}(?:{ISO_CLOCK})?")
+    is_zoned = has_form(cell, ISO_DATE + ISO_CLOCK + ISO_ZONE)
+    # Spark's cast takes a zone only after the seconds.
+    zoned = F.regexp_replace(cell, r"[ T]\d\d:\d\d(?=[Z+-])", "$0:00").try_cast(TimestampType())
+    return F.when(is_zoneless, utc_instant(cell.try_cast(TimestampNTZType()))).when(is_zoned, zoned)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+ZONELESS_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def micros(duration: timedelta) -> int:
@@ -40,10 +41,14 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
 
 
+def utc_instant(zoneless: Column) -> Column:
+    """The instant at which the UTC clock shows a `timestamp_ntz`."""
+    return F.timestamp_seconds((zoneless - F.expr(ZONELESS_EPOCH)).cast("decimal(18, 6)"))
+
+
 def utc_text(time: Column | str) -> Column:
     """The UTC time as `yyyy-MM-dd HH:mm:ss`, any fraction cut off."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return (epoch + F.unix_seconds(time).cast("interval second")).cast("string")
+    return (F.expr(ZONELESS_EPOCH) + F.unix_seconds(time).cast("interval second")).cast("string")
 
 
 def utc_hour_sql(column: str) -> str:

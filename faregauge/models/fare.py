@@ -41,10 +41,7 @@ def with_fare_scores(rides: DataFrame, model: LinearModel) -> DataFrame:
 
     A distance or fare that is not finite becomes null, and so does whatever depends on it.
     """
-    cleaned = rides.withColumns({name: finite(F.col(name)) for name in FARE_COLUMNS})
-    residual = F.col("fare_amount") - F.col("predicted_fare")
-    predicted = cleaned.withColumn("predicted_fare", model.prediction())
-    return predicted.withColumns({"residual": residual, "deviation": F.abs(residual)})
+    return _with_scores(rides.withColumns({name: finite(F.col(name)) for name in FARE_COLUMNS}), model)
 
 
 def score_fares(rides: DataFrame, model: LinearModel) -> DataFrame:
@@ -57,7 +54,13 @@ def check_fares(rides: DataFrame, model: LinearModel, *required: str) -> DataFra
     usable = rides.where(has_distance_and_fare())
     for name in required:
         usable = usable.where(F.col(name).isNotNull())
-    return with_fare_scores(usable, model)
+    return _with_scores(usable, model)
+
+
+def _with_scores(rides: DataFrame, model: LinearModel) -> DataFrame:
+    residual = F.col("fare_amount") - F.col("predicted_fare")
+    predicted = rides.withColumn("predicted_fare", model.prediction())
+    return predicted.withColumns({"residual": residual, "deviation": F.abs(residual)})
 
 
 def fit_driver_lines(rides: DataFrame) -> DataFrame:

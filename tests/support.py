@@ -92,10 +92,10 @@ def lose_last_commit(output: Path) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
-def physical_plan(result: DataFrame) -> str:
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
     """The text of the plan that Spark would run."""
     with redirect_stdout(io.StringIO()) as text:
-        result.explain()
+        result.explain(mode)
     return text.getvalue()
 
 

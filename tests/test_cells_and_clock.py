@@ -14,7 +14,7 @@ from faregauge.operators.frames import session_settings
 from tests.support import frame, rows_of, utc
 
 DECIMALS = {"2.5": 2.5, " 2.5\t": 2.5, "-4": -4.0, "+.5": 0.5, "5.": 5.0, "1.5E1": 15.0, "0": 0.0}
-NOT_DECIMALS = [None, "", "-", "n/a", "$7.5", "7,5", "3.2 km", "NaN", "Infinity", "1e999", "7d", "0x1p3", " 7"]
+NOT_DECIMALS = [None, "", "-", "n/a", "$7.5", "7,5", "3.2 km", "NaN", "Infinity", "1e999", "7d", "0x1p3", "\u00a07"]
 WHOLE_NUMBERS = {"7": 7, " 007 ": 7, "-3": -3, "2147483647": 2**31 - 1}
 NOT_WHOLE_NUMBERS = [None, "", "D-12", "4.0", "1e2", "2147483648"]
 TIMES = {
@@ -24,6 +24,8 @@ TIMES = {
     "2024-03-01T12:00:05+02:00": utc("10:00:05"),
     "2024-03-01T06:30-03:30": utc("10:00"),
     "2024-03-01": utc("00:00"),
+    "1969-12-31 23:59:59.9999999": utc("1969-12-31 23:59:59.999999"),
+    "9999-12-31 23:59": utc("9999-12-31 23:59"),
     "2024-03-10 02:30:00": utc("2024-03-10 02:30"),
 }
 NOT_TIMES = [None, "", "unknown", "11.03.2024 10:00", "2024-02-30 10:00:00", "0000-00-00 00:00:00", "10:30", "2024"]

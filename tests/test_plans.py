@@ -10,8 +10,9 @@ from faregauge.models.linear import LinearModel
 from faregauge.models.trend import priced_windows
 from faregauge.plans import scoring
 from faregauge.plans.inputs import past_rides
+from faregauge.sources.feed import screen_lines
 from faregauge.sources.tables import read_table
-from faregauge.streaming.fares import fare_alerts
+from faregauge.streaming.fares import fare_alerts, fare_scores
 from tests.support import physical_plan
 
 FARE_MODEL = fare_line(8, 2)
@@ -48,6 +49,12 @@ def test_filters_do_not_parse_text_again(spark, rough_dir):
     assert "ReadSchema: struct<distance_km:string,fare_amount:string>" in physical_plan(history)
 
 
+def test_the_code_that_every_feed_line_passes_is_short_enough_for_the_jvm_to_compile(spark, rough_dir):
+    lines = read_table(spark, rough_dir, "ride_feed")
+    for result in (screen_lines(lines), fare_scores(lines, FARE_MODEL), fare_alerts(lines, FARE_MODEL)):
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(result, "codegen")))) < 8000
+
+
 def test_summaries_are_combined_before_their_only_shuffle(rides):
     for summary in (
         priced_windows(rides),
