@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from faregauge import storage
-from faregauge.operators.frames import small_frame
 
 BATCH_BYTES_SETTING = "spark.faregauge.batchBytes"
 DEFAULT_BATCH_BYTES = 2**40
@@ -59,7 +60,7 @@ def stream_parquet(spark: SparkSession, location: str, schema: str, **options: i
 def read_if_written(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """A Parquet table that a job maintains, which is empty until the job first writes it."""
     if not storage.exists(spark, location):
-        return small_frame(spark, [], schema)
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)))
     return spark.read.schema(schema).parquet(location)
 
 

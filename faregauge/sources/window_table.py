@@ -83,35 +83,41 @@ class WindowTable:
 class FareWindowTable:
     """Five-minute average fares for retraining, fed by one load of rides per UTC day of `received_at`.
 
-    Each window remembers the loads that it has counted, so loads may be applied in any order and more than once.
+    A window keeps the totals of each load that reached it, and applying a load replaces only those. So loads may come
+    in any order and more than once, and a day that was loaded before its end can be loaded again in full.
     """
 
-    SCHEMA = "window_start timestamp_ltz, n_rides bigint, n_fares bigint, fare_sum double, loads array<date>"
+    TOTALS = {"n_rides": "bigint", "n_fares": "bigint", "fare_sum": "double"}
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._table = WindowTable(spark, location, self.SCHEMA)
+        totals = ", ".join(f"{name}: {kind}" for name, kind in self.TOTALS.items())
+        self._table = WindowTable(spark, location, f"window_start timestamp_ltz, loads map<date, struct<{totals}>>")
 
     def read(self) -> DataFrame:
         """Each window's `n_rides`, `avg_fare` and the `last_load` that brought it a ride."""
-        last_load = F.array_max("loads").alias("last_load")
-        return self._table.read().select("window_start", "n_rides", average_fare(), last_load)
+        over_all_loads = {
+            name: F.aggregate(F.map_values("loads")[name], F.lit(0).cast(kind), lambda total, part: total + part)
+            for name, kind in self.TOTALS.items()
+        }
+        last_load = F.array_max(F.map_keys("loads")).alias("last_load")
+        windows = self._table.read().withColumns(over_all_loads)
+        return windows.select("window_start", "n_rides", average_fare(), last_load)
 
     def apply_loads(self, rides: DataFrame) -> None:
-        """Merge the whole days in `rides` into the table, oldest first. The rides are read once for all of them."""
+        """Merge each day of arrivals in `rides` into the table, oldest first. The rides are read once for all days."""
         start = floor_time("event_time", WINDOW_LENGTH).alias("window_start")
         totals = checkpointed(
             rides.where(F.col("event_time").isNotNull())
             .groupBy(utc_date("received_at").alias("load"), start)
             .agg(*fare_totals())
-            .withColumns({"fare_sum": F.coalesce("fare_sum", F.lit(0.0)), "loads": F.array("load")})
+            .fillna({"fare_sum": 0.0})
+            .select("load", "window_start", F.create_map("load", F.struct(*self.TOTALS)).alias("loads"))
         )
         touched = totals.groupBy("load").agg(F.collect_set(utc_date("window_start")))
         for load, days in sorted(touched.collect()):
-            self._table.merge(totals.where(F.col("load") == load), days, self._add_load)
+            self._table.merge(totals.where(F.col("load") == load), days, self._with_load)
 
     @staticmethod
-    def _add_load(stored: Column, load: Column) -> Column:
-        summed = stored.withField("loads", F.concat(stored["loads"], load["loads"]))
-        for total in ("n_rides", "n_fares", "fare_sum"):
-            summed = summed.withField(total, stored[total] + load[total])
-        return F.when(F.arrays_overlap(stored["loads"], load["loads"]), stored).otherwise(summed)
+    def _with_load(stored: Column, new: Column) -> Column:
+        other_loads = F.map_filter(stored["loads"], lambda day, _: ~F.map_contains_key(new["loads"], day))
+        return stored.withField("loads", F.map_concat(other_loads, new["loads"]))

@@ -70,6 +70,15 @@ def test_loads_may_come_twice_and_out_of_order(spark, rough_dir, tmp_path):
     assert_same_table(table.read(), trends.window_table_refresh(spark, rough_dir))
 
 
+def test_a_day_that_was_loaded_before_its_end_is_completed_by_loading_it_again(spark, tmp_path):
+    morning = [ride(1, fare_amount=20), ride(2, fare_amount=None)]
+    evening = [ride(3, fare_amount=40, received_at=utc("22:00"))]
+    table = FareWindowTable(spark, str(tmp_path))
+    for load in (morning, morning + evening):
+        table.apply_loads(frame(spark, load, "rides"))
+    assert rows_of(table.read()) == [(utc("10:00"), 3, 30, date(2024, 3, 1))]
+
+
 def test_a_late_ride_rewrites_only_its_own_day_even_after_a_crash(spark, tmp_path, monkeypatch):
     table = FareWindowTable(spark, str(tmp_path))
     table.apply_loads(frame(spark, [ride(1, "2024-03-01 10:00"), ride(2, "2024-03-02 10:00")], "rides"))
