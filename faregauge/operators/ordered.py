@@ -1,19 +1,49 @@
 """Scans along one order over a whole table, run in parallel slices instead of in a single window partition."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from faregauge.operators.frames import checkpointed, constant_rows, shuffle_partitions
+from faregauge.operators.frames import constant_rows, shuffle_partitions
 
 SLICE = "_slice"
+SAMPLES_PER_SLICE = 50
 
 
-def in_slices(frame: DataFrame, order: list[str]) -> DataFrame:
-    """Add `SLICE`, which numbers consecutive stretches of `order` of about equal size.
+def in_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `SLICE`, which numbers consecutive stretches of `order` of about equal size. No row is moved.
 
-    Rows that tie on all of `order` share a slice, so the order should end in a unique column.
+    The bounds come from a sample and are constants of the plan, so every pass over the result agrees on them. Rows
+    that tie on all of `order` share a slice, so the order should end in a unique column.
     """
-    return frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    key = [
+        F.unix_micros(name).alias(name) if frame.schema[name].dataType == TimestampType() else F.col(name)
+        for name in order
+    ]
+    keys = frame.select(*key)
+    bounds = _slice_bounds(keys, shuffle_partitions(frame.sparkSession))
+    if not bounds:
+        return frame.withColumn(SLICE, F.lit(0))
+    starts = constant_rows(bounds, ", ".join(f"{name} {kind}" for name, kind in keys.dtypes))
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get(starts, passed + step - 1) <= F.struct(*key), passed + step).otherwise(passed)
+
+    steps = [2**power for power in reversed(range(len(bounds).bit_length()))]
+    return frame.withColumn(SLICE, F.aggregate(F.lit(steps), F.lit(0), bisect))
+
+
+def _slice_bounds(keys: DataFrame, n_slices: int) -> list[tuple]:
+    """The key at which each slice but the first starts."""
+    fraction = min(1.0, SAMPLES_PER_SLICE * n_slices / max(keys.count(), 1))
+    sample = sorted(map(tuple, keys.sample(fraction, seed=0).collect()), key=_nulls_first)
+    return list(dict.fromkeys(sample[len(sample) * number // n_slices] for number in range(1, n_slices) if sample))
+
+
+def _nulls_first(row: tuple) -> list[tuple]:
+    return [(value is not None, value) for value in row]
 
 
 def slice_per_task(sliced: DataFrame) -> DataFrame:
@@ -21,21 +51,27 @@ def slice_per_task(sliced: DataFrame) -> DataFrame:
     return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
 
 
-def with_latest_before(frame: DataFrame, order: list[str], time: Column | str, name: str) -> DataFrame:
-    """Add `name`: the greatest `time` in the rows that precede each row in `order`, or null if there is none.
+def with_greatest_before(frame: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add `name`: the greatest `value`, a struct of integers, in the rows that precede each row in `order`.
 
-    Each slice is scanned on its own, starting from the greatest time of the slices before it. Only one number per
-    slice is collected.
+    It is null if there is none. Each slice is scanned on its own, starting from the greatest value of the slices
+    before it. Only one value per slice is collected, and the rows are shuffled once.
     """
-    # The checkpoint pins the slice boundaries, which both passes must agree on.
-    sliced = checkpointed(in_slices(frame, order))
-    latest = dict(sliced.groupBy(SLICE).agg(F.max(F.unix_micros(time))).collect())
+    sliced = in_slices(frame, order)
+    per_slice = sliced.groupBy(SLICE).agg(F.max(value).alias(name))
+    greatest = dict(per_slice.dropna().collect())
     carried, so_far = [], None
-    for number in range(max(latest, default=0) + 1):
-        carried.append([so_far])
-        so_far = max((value for value in (so_far, latest.get(number)) if value is not None), default=None)
+    for number in range(shuffle_partitions(frame.sparkSession)):
+        carried.append([so_far and so_far.asDict()])
+        so_far = max(filter(None, (so_far, greatest.get(number))), key=_nulls_first, default=None)
 
-    in_earlier_slices = F.timestamp_micros(constant_rows(carried, "micros bigint")[F.col(SLICE)]["micros"])
+    in_earlier_slices = constant_rows(carried, f"value {dict(per_slice.dtypes)[name]}")[F.col(SLICE)]["value"]
     earlier_rows = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    in_own_slice = F.max(time).over(earlier_rows)
+    in_own_slice = F.max(value).over(earlier_rows)
     return slice_per_task(sliced).withColumn(name, F.greatest(in_earlier_slices, in_own_slice)).drop(SLICE)
+
+
+def with_latest_before(frame: DataFrame, order: Sequence[str], time: Column | str, name: str) -> DataFrame:
+    """Add `name`: the greatest `time` in the rows that precede each row in `order`, or null if there is none."""
+    found = with_greatest_before(frame, order, F.struct(F.unix_micros(time).alias("micros")), name)
+    return found.withColumn(name, F.timestamp_micros(F.col(name)["micros"]))
