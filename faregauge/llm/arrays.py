@@ -15,6 +15,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """Log-odds as probabilities."""
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by the total length."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -100,3 +105,8 @@ def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 def matrix_to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an array column."""
     return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def lists_to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """An array column whose rows all have `width` elements, as a matrix."""
+    return from_lists(column)[0].reshape(len(column), width)
