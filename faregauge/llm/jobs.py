@@ -1,16 +1,127 @@
-"""Ready-made corpus jobs. Each is a function of `(spark, data_dir)` over the whole of the tables that it names."""
+"""Ready-made corpus jobs. Each is a function of `(spark, data_dir)` over the whole of the tables that it reads.
 
-from pyspark.sql import DataFrame, SparkSession
+- `documents`: `doc_id`, `text`, `lang`, `source`, `n_chars`
+- `labels`: `doc_id`, and `quality` and `toxic` as 0 or 1, for some of the documents
+- `embeddings`: `vec_id`, `embedding`
+"""
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from faregauge.llm import pii
 from faregauge.llm.jaccard import jaccard_classes
+from faregauge.llm.labelled import is_held_out
+from faregauge.llm.licenses import scan_licenses
+from faregauge.llm.mixing import Level, Recipe, mix_to_recipe
+from faregauge.llm.packing import cut_into_pieces, pack_pieces
+from faregauge.llm.pivot_index import build_index, quantised
+from faregauge.llm.quality import fit_quality_model
+from faregauge.llm.search import top_k
+from faregauge.llm.tokens import count_tokens, read_vocabulary
+from faregauge.llm.toxicity import ToxicityModel, fit_toxicity_model
+from faregauge.operators.frames import checkpointed
 from faregauge.sources.tables import table_path
 
+GOOD_FROM, TOXIC_FROM = 0.5, 0.7
+LONG_FORM_FROM = 4000
+DOMAIN_WEIGHTS = {"long_form": 0.6, "short_form": 0.4}
+LANGUAGE_WEIGHTS = {"en": 3.0}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `embeddings` and `conversations`, with whatever columns it has."""
+    """A table of the data folder, with whatever columns it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels that are not held out, and score every document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_quality_model(docs, _training_labels(spark, data_dir), metadata=["n_chars"])
+    return _predictions(docs, model.score(), GOOD_FROM)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity classifier that the labels that are not held out give."""
+    return fit_toxicity_model(read_corpus_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score every document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return _predictions(docs, toxicity_model(spark, data_dir).score(), TOXIC_FROM)
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its class of near duplicates, at 75% Jaccard similarity of five-word shingles."""
     return jaccard_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's spans of personal data, with counts and a digest of those of the base kinds."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    found = read_corpus_table(spark, data_dir, "documents").select("doc_id", pii.find_spans().alias("found"))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in pii.BASE_KINDS),
+        F.sha2(listed(of_kinds(*pii.BASE_KINDS)), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+        F.array_max("found.score").alias("top_score"),
+    )
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which licences each document states, and how restrictive the strictest of them is."""
+    found = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    return found.withColumn("licenses", F.array_join("licenses", ","))
+
+
+def domain_by_length() -> Column:
+    """A document's domain where the corpus names none: long-form or short-form text."""
+    return F.when(F.octet_length("text") >= LONG_FORM_FROM, "long_form").otherwise("short_form")
+
+
+def balanced_recipe(domain: Column | str, text_hash: Column | str) -> Recipe:
+    """As many tokens as the corpus has, in at most two epochs, with all sources of a domain and language alike."""
+    levels = [Level(domain, DOMAIN_WEIGHTS), Level("lang", LANGUAGE_WEIGHTS), Level("source")]
+    return Recipe(levels, identity=["doc_id", text_hash])
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each reading of a document in the mixture of `balanced_recipe`, with its leaf, tokens and epoch."""
+    counted = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        domain_by_length().alias("domain"),
+        "lang",
+        "source",
+        count_tokens(read_vocabulary()).alias("n_tokens"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    return mix_to_recipe(checkpointed(counted), balanced_recipe("domain", "text_hash"), "n_tokens").drop("text_hash")
+
+
+def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, and tell where each piece lies, with a checksum of its ids."""
+    pieces = cut_into_pieces(read_corpus_table(spark, data_dir, "documents"), read_vocabulary())
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is a multiple of 20, find the 20 others with the highest quantised inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantised("embedding", 64).alias("vector"))
+    queries = vectors.where(F.col("vec_id") % 20 == 0).withColumnRenamed("vec_id", "query_id")
+    return top_k(build_index(vectors), queries, 20)
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
