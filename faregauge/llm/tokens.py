@@ -1,11 +1,12 @@
 """Token ids of texts, from a `tokenizers` vocabulary file.
 
-A byte-level vocabulary never merges across the start of a stretch of white space. So texts are cut there, and each
-task asks the tokenizer only about the words that it has not met yet, which makes it several times faster.
+A byte-level vocabulary never merges a word with the white space or punctuation after it. So texts are cut there, and
+each task asks the tokenizer only about the words that it has not met yet, which makes it several times faster.
 """
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -22,6 +23,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 CHUNK_BYTES = 2**21
 MAX_REMEMBERED_IDS = 2_500_000
 BYTES_PER_CALL = 2048
+PLAIN_TOKEN = r"[A-Za-z0-9_<>|/\[\]]+"
 # In UTF-8, every white-space character beyond ASCII has one of these as its last byte but one.
 BEFORE_LAST_BYTE_OF_SPACE = (0xC2, 0x80, 0x81, 0x9A, 0xA0)
 
@@ -50,6 +52,8 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, remembering a bounded number of words."""
 
     def __init__(self, vocabulary: str):
+        # A task has one core, on which the tokenizer's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -97,11 +101,11 @@ class Encoder:
 
 
 def _is_cut(data: np.ndarray) -> np.ndarray:
-    """For each place between bytes, whether ASCII white space begins there after something that is no white space."""
-    is_space = text.is_space(data)
-    places = np.flatnonzero(is_space[1:] & (data[:-1] > 32)) + 1
+    """For each place between bytes, whether white space begins there, or a full stop or comma follows a letter."""
+    places = np.flatnonzero(text.is_space(data[1:]) & (data[:-1] > 32)) + 1
     unsure = (data[places - 1] >= 0x80) & np.isin(data[places - 2], BEFORE_LAST_BYTE_OF_SPACE)
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ((data[1:] == ord(".")) | (data[1:] == ord(","))) & text.is_between(data[:-1], "a", "z")
     is_cut[places[~unsure]] = True
     return is_cut
 
@@ -111,8 +115,5 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
     is_plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     added = tokenizer.get_added_tokens_decoder().values()
-    added_are_plain = all(
-        token.content.isascii() and token.content.split() == [token.content] and not (token.lstrip or token.rstrip)
-        for token in added
-    )
+    added_are_plain = all(re.fullmatch(PLAIN_TOKEN, one.content) and not (one.lstrip or one.rstrip) for one in added)
     return is_plain and added_are_plain and tokenizer.normalizer is None
