@@ -50,7 +50,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
     bins = F.transform(F.sequence(F.lit(1), F.lit(2 * N_BINS), F.lit(2)), compare)
     share = F.aggregate(bins, F.lit([0, 0]), tally, lambda counts: F.try_divide(counts[0], counts[1]))
-    return F.when(F.equal_null(one, other) & F.isnotnull(one), 1.0).otherwise(share)
+    return F.when(F.isnotnull(one) & F.isnotnull(other), F.coalesce(share, F.lit(1.0)))
 
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
