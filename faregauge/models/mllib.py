@@ -31,6 +31,11 @@ def export_model(spark: SparkSession, model: LinearModel, location: str) -> None
     to_pipeline(spark, model).save(location)
 
 
+def export_regression(spark: SparkSession, model: LinearModel, location: str) -> None:
+    """The same for `LinearRegressionModel.load`, whose user assembles the vector `features` in the model's order."""
+    to_pipeline(spark, model).stages[-1].save(location)
+
+
 def to_pipeline(spark: SparkSession, model: LinearModel) -> PipelineModel:
     """Standard stages that add the model's `features` vector and its `prediction`; rows lacking a feature get NaN."""
     # MLlib makes a regression only by fitting one. The origin and one point along each axis determine it.

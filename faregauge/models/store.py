@@ -7,6 +7,7 @@ as well.
 import json
 import logging
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
@@ -18,11 +19,12 @@ from pyspark.sql import SparkSession
 
 from faregauge import storage
 from faregauge.models.linear import Fit, LinearModel
-from faregauge.models.mllib import from_pipeline, from_regression
+from faregauge.models.mllib import export_regression, from_pipeline, from_regression
 
 log = logging.getLogger(__name__)
 
 MODEL_FILE = "model.json"
+REPLACED = "_replaced-"
 
 
 class ModelNotFound(FileNotFoundError):
@@ -35,12 +37,31 @@ class UnusableModel(ValueError):
 
 def is_saved(spark: SparkSession, location: str) -> bool:
     """Whether anything is at a model's location. A damaged model counts, so that it is reported and not retrained."""
-    return bool(storage.child_names(spark, location))
+    return bool(_contents(spark, location))
 
 
-def save_model(spark: SparkSession, model: LinearModel, location: str) -> None:
-    """Make `model` the one that `location` holds, in place of any earlier one."""
-    storage.write_text(spark, f"{location}/{MODEL_FILE}", json.dumps(asdict(model), indent=2, allow_nan=False))
+def save_model(spark: SparkSession, model: LinearModel, location: str, for_mllib: bool = False) -> None:
+    """Make `model` the one that `location` holds. After a crash, `load_model` finds either it or the earlier one.
+
+    The parts of an earlier MLlib model are renamed so that nothing loads them any more. With `for_mllib`, the folder
+    also gets those that `LinearRegressionModel.load` reads.
+    """
+    description = json.dumps(asdict(model), indent=2, allow_nan=False)
+    earlier, save_id = _contents(spark, location), uuid.uuid4().hex
+    staged = f"{storage.STAGED}{save_id}"
+    if for_mllib:
+        export_regression(spark, model, f"{location}/{staged}")
+    storage.write_text(spark, f"{location}/{MODEL_FILE}", description)
+    if for_mllib or "metadata" in earlier:
+        for part in filter(earlier.__contains__, ("data", "stages", "metadata")):
+            storage.rename(spark, f"{location}/{part}", f"{location}/{REPLACED}{save_id}-{part}")
+    if for_mllib:
+        for part in ("data", "metadata"):
+            storage.rename(spark, f"{location}/{staged}/{part}", f"{location}/{part}")
+
+
+def _contents(spark: SparkSession, location: str) -> list[str]:
+    return [name for name in storage.child_names(spark, location) if not name.startswith((storage.STAGED, REPLACED))]
 
 
 def load_model(spark: SparkSession, location: str, features: Sequence[str] | None = None) -> LinearModel:
@@ -48,7 +69,7 @@ def load_model(spark: SparkSession, location: str, features: Sequence[str] | Non
 
     A bare `LinearRegressionModel` does not record its inputs, so it can be loaded only with `features`.
     """
-    contents = storage.child_names(spark, location)
+    contents = _contents(spark, location)
     if not contents:
         raise ModelNotFound(f"no model is saved at {location}")
     try:

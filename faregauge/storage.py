@@ -6,9 +6,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 SHARED_ROOT_SETTING = "spark.checkpoint.dir"
+# The start of the name of anything that is still being written, and that a crash may have left behind.
+STAGED = "_staged-"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -49,6 +52,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI of `location`."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def is_mounted(spark: SparkSession, location: str) -> bool:
     """Whether `location` is reached through the operating system, rather than on HDFS or in an object store."""
     file_system, _ = _resolve(spark, location)
@@ -77,15 +86,26 @@ def touch(spark: SparkSession, location: str) -> None:
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Make `text` the content of a small file."""
-    file_system, path = _resolve(spark, location)
-    with closing(file_system.create(path)) as file:
+    """Make `text` the content of a small file. It is written beside the file and renamed, so a crash harms nothing."""
+    file_system, path = _resolve_small_file(spark, location)
+    _, staged = _resolve(spark, f"{location.rpartition('/')[0]}/{STAGED}{uuid.uuid4().hex}")
+    with closing(file_system.create(staged)) as file:
         file.write(text.encode())
+    _rename_over(spark, file_system, staged, path)
+
+
+def _rename_over(spark: SparkSession, file_system, source, target) -> None:
+    # A mounted folder replaces the target at once. Other file systems refuse, and do so only through a file context.
+    if not file_system.rename(source, target):
+        classes = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(classes.Options.Rename, 1)
+        options[0] = classes.Options.Rename.OVERWRITE
+        classes.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(source, target, options)
 
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = _resolve_small_file(spark, location)
     with closing(file_system.open(path)) as file:
         return file.readAllBytes().decode()
 
@@ -97,6 +117,14 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def _resolve_small_file(spark: SparkSession, location: str):
+    """Without the checksum file that Hadoop adds in mounted folders, since two files cannot be replaced at once."""
+    file_system, path = _resolve(spark, location)
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        return file_system.getRawFileSystem(), path
+    return file_system, path
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

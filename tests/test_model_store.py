@@ -3,11 +3,13 @@
 import math
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pytest import approx
 
+from faregauge import storage
 from faregauge.models.fare import FARE_FEATURES, fare_line, slope
 from faregauge.models.linear import Fit, LinearModel
 from faregauge.models.mllib import export_model
@@ -88,3 +90,27 @@ def test_an_exported_model_prepares_its_own_features(spark, tmp_path):
         PipelineModel.load(f"{tmp_path}/export").transform(rides).select("record_id", "prediction"),
         rides.select("record_id", CURVE.prediction().alias("prediction")),
     )
+
+
+def test_a_crash_during_a_save_leaves_the_folder_as_it_was(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise InterruptedError
+
+    for train in (trains(fare_line(1, 2)), must_not_train):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(storage, "_rename_over", crash)
+            save_model(spark, fare_line(8, 9), str(tmp_path))
+        assert load_or_train(spark, str(tmp_path), FARE_FEATURES, train)[0] == fare_line(1, 2)
+
+
+def test_mllib_never_finds_a_model_that_has_been_replaced(spark, tmp_path):
+    location = f"{tmp_path}/model"
+    export_model(spark, fare_line(0, -1), location)
+    for rate in (2, 3):
+        save_model(spark, fare_line(5, rate), location, for_mllib=True)
+        assert LinearRegressionModel.load(location).coefficients[0] == approx(rate)
+    save_model(spark, fare_line(5, 4), location)
+    assert load_model(spark, location) == fare_line(5, 4)
+    for kind in (PipelineModel, LinearRegressionModel):
+        with pytest.raises(AnalysisException):
+            kind.load(location)
