@@ -13,7 +13,7 @@ from faregauge.operators.frames import cached, evaluated_once, small_frame
 from faregauge.operators.joins import join_lookup
 from faregauge.operators.quantiles import values_at_ranks
 from faregauge.operators.windows import tumbling_fares
-from faregauge.sources.history import typed_cells
+from faregauge.sources.history import is_record, typed_cells, with_cells
 from faregauge.sources.trip_table import latest_records, trip_records
 
 
@@ -49,16 +49,20 @@ def cell_quality(history: DataFrame) -> DataFrame:
     return checked.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
-def export_quality(records: DataFrame) -> DataFrame:
-    """Per `file_name` of split CSV lines: its records, the ragged ones, and those that each model can train on."""
+def export_quality(lines: DataFrame) -> DataFrame:
+    """Per `file_name` of raw CSV lines: its records, the ragged ones, and those that each model can train on.
+
+    A file of nothing but headers and blank lines gets a row of zeros.
+    """
     needed = ("distance_km", "fare_amount", "event_time")
     has_distance, has_fare, has_time = (F.col(name).isNotNull() for name in needed)
+    typed = with_cells(lines.withColumn("is_record", is_record())).withColumns(typed_cells())
     return (
-        evaluated_once(records.withColumns(typed_cells()).select("file_name", "well_formed", *needed))
+        evaluated_once(typed.select("file_name", "is_record", "well_formed", *needed))
         .groupBy("file_name")
         .agg(
-            F.count("*").alias("n_records"),
-            F.count_if(~F.col("well_formed")).alias("n_ragged"),
+            F.count_if("is_record").alias("n_records"),
+            F.count_if(F.col("is_record") & ~F.col("well_formed")).alias("n_ragged"),
             F.count_if(has_distance & has_fare).alias("n_for_fare_model"),
             F.count_if(has_time & has_fare).alias("n_for_trend_model"),
         )

@@ -16,6 +16,8 @@ RIDE_FIELDS = {
     "fare_amount": "double",
     "timestamp": "string",
 }
+# Numbers that `from_json` accepts although strict JSON has none such.
+NOT_FINITE = r"NaN|\+?(?:Infinity|INF)"
 
 
 def parse_line(line: Column, fields: Mapping[str, str]) -> Column:
@@ -23,11 +25,17 @@ def parse_line(line: Column, fields: Mapping[str, str]) -> Column:
 
     The line was exactly one JSON object if `ride` is not null and `complete` is true. A mistyped field is null and
     leaves the others intact. On its own, `from_json` ignores text after the object and answers alike for `{}` and
-    for noise; parsing the line as the first member of an outer object exposes both at no extra cost.
+    for noise; parsing the line as the first member of an outer object exposes both.
+
+    A line could bring along members of the outer one. So unless it starts with a brace and ends at
+    its first closing one, it must also be the only element of an array, which no such line is.
     """
     members = ", ".join(f"{key} {kind}" for key, kind in fields.items())
     wrapped = F.concat(F.lit('{"ride":'), line, F.lit(',"complete":true}'))
-    return F.from_json(wrapped, f"ride struct<{members}>, complete boolean", {"allowSingleQuotes": "false"})
+    parsed = F.from_json(wrapped, f"ride struct<{members}>, complete boolean", {"allowSingleQuotes": "false"})
+    is_flat = line.startswith("{") & (F.octet_length(F.substring_index(line, "}", 1)) == F.octet_length(line) - 1)
+    as_strict_array = F.concat(F.lit("["), F.regexp_replace(line, NOT_FINITE, "0"), F.lit("]"))
+    return F.when(is_flat | (F.json_array_length(as_strict_array) == 1), parsed)
 
 
 def ride_line() -> Column:

@@ -7,7 +7,6 @@ from faregauge.models.fare import FARE_COLUMNS
 from faregauge.operators.frames import cached
 from faregauge.plans.inputs import past_rides, stored_rides
 from faregauge.sources.feed import decode_lines
-from faregauge.sources.history import split_csv_lines
 from faregauge.sources.tables import read_table, stream_table
 from faregauge.storage import new_folder
 from faregauge.streaming.landing import feed_health
@@ -22,7 +21,7 @@ def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each CSV export how many of its records can be trained on, to find the depots that send bad files."""
-    return quality.export_quality(split_csv_lines(read_table(spark, data_dir, "history_lines")))
+    return quality.export_quality(read_table(spark, data_dir, "history_lines"))
 
 
 def repeated_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:

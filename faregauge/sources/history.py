@@ -13,6 +13,9 @@ CSV_HEADER = ("trip_id", "driver_id", "distance_km", "fare_amount", "timestamp")
 TEXT_COLUMNS = ("trip_id", "driver_id", "distance_km", "fare_amount", "ride_timestamp")
 # Quotes are escaped by doubling them, and white space belongs to the cell.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# The CSV parser has a limit on fields, so a line that is long enough to exceed it is cut after its fifth comma.
+MAX_CSV_COLUMNS = 20_000
+FIVE_FIELDS_AND_MORE = r'\A(?>(?:"[^"]*+")++,|[^,]*+,){5}'
 
 
 def read_history_csv(spark: SparkSession, location: str) -> DataFrame:
@@ -33,17 +36,26 @@ def write_history_csv(history: DataFrame, location: str) -> None:
     history.select(*cells).toDF(*CSV_HEADER).write.options(**CSV_DIALECT).csv(location, header=True)
 
 
+def is_record() -> Column:
+    """Whether `line_text` is neither the header nor blank."""
+    return (F.col("line_text") != ",".join(CSV_HEADER)) & (F.trim("line_text") != "")
+
+
 def split_csv_lines(lines: DataFrame) -> DataFrame:
+    """The records among the lines, as `with_cells` splits them. Headers and blank lines may stand anywhere."""
+    return with_cells(lines.where(is_record()))
+
+
+def with_cells(lines: DataFrame) -> DataFrame:
     """Replace `line_text` by the five text cells and `well_formed`, which says that it had exactly five fields.
 
-    Headers and blank lines are dropped wherever they stand. Short lines are padded with nulls and extra fields
-    are ignored, so no line fails the load.
+    Short lines are padded with nulls and any number of extra fields is ignored, so no line fails the load.
     """
     line = F.col("line_text")
-    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "ragged_line"}
-    records = lines.where((line != ",".join(CSV_HEADER)) & (F.trim(line) != "")).withColumn(
-        "record", F.from_csv(line, f"{SCHEMAS['ride_history']}, ragged_line string", options)
-    )
+    first_fields = F.when(F.octet_length(line) >= MAX_CSV_COLUMNS, F.regexp_substr(line, F.lit(FIVE_FIELDS_AND_MORE)))
+    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "ragged_line", "maxColumns": str(MAX_CSV_COLUMNS + 1)}
+    schema = f"{SCHEMAS['ride_history']}, ragged_line string"
+    records = lines.withColumn("record", F.from_csv(F.coalesce(first_fields, line), schema, options))
     cells = {name: F.col("record")[name] for name in TEXT_COLUMNS}
     well_formed = F.col("record.ragged_line").isNull()
     return records.withColumns({**cells, "well_formed": well_formed}).drop("line_text", "record")

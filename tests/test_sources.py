@@ -46,6 +46,11 @@ def test_a_line_is_rejected_for_the_first_reason_that_applies(spark):
     expected = {
         feed_line(distance_km=1, fare_amount=150, trip_id=None, driver_id="x"): None,
         "null": "malformed",
+        feed_line() + ',"x":1': "malformed",
+        feed_line() + ',"complete":true} junk': "malformed",
+        feed_line() + ',"complete":true}': "malformed",
+        '1,"ride":' + feed_line(): "malformed",
+        f" {feed_line(note='}', route={})} ": None,
         "{}": "distance",
         feed_line(fare_amount="25", timestamp="unknown"): "fare",
         feed_line(timestamp="2024-02-30 10:00:00", distance_km=900): "time",
@@ -109,6 +114,15 @@ def test_csv_lines_are_split_whatever_their_length(spark):
     ]
 
 
+def test_a_line_of_any_width_is_loaded(spark):
+    lines = lines_frame(spark, ['"a,""b",1,2,9,x' + ",y" * 21_000, f'"{"," * 30_000}",1,2,9,x', "," * 19_999])
+    assert rows_of(split_csv_lines(lines)) == [
+        (None, None, None, None, None, False),
+        ("," * 30_000, "1", "2", "9", "x", True),
+        ('a,"b', "1", "2", "9", "x", False),
+    ]
+
+
 def test_synthetic_rides_depend_only_on_the_seed_and_their_number(spark):
     short, long = generate_rides(spark, 50), generate_rides(spark, 5000)
     assert rows_of(short) == rows_of(long.where(F.col("ride_no") < 50))
