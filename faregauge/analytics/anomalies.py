@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faregauge.functions import errors
 from faregauge.functions.clock import floor_time, utc_date
+from faregauge.functions.rides import has_fare
 from faregauge.models.fare import check_fares, with_fare_scores
 from faregauge.models.linear import LinearModel
 from faregauge.operators.frames import checkpointed
@@ -33,10 +34,10 @@ def flag_deviations(rides: DataFrame, model: LinearModel, threshold: float) -> D
 def amended_fares(
     stored: DataFrame, sent_again: DataFrame, model: LinearModel, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
-    """The trips whose latest record in `sent_again` changes the fare of their latest one in `stored`.
+    """The trips whose latest record with a fare in `sent_again` changes the fare of their latest one in `stored`.
 
-    Both are trip records. `alert_change` is 'raised' or 'withdrawn' where the deviation crosses `threshold`. Each side
-    is first reduced to one record per trip, so the join is one to one and reuses that shuffle.
+    Both are trip records. `alert_change` is 'raised' or 'withdrawn' where the deviation is known to cross `threshold`.
+    Each side is first reduced to one record per trip, so the join is one to one and reuses that shuffle.
     """
 
     def latest(records: DataFrame, side: str) -> DataFrame:
@@ -44,10 +45,11 @@ def amended_fares(
         columns = ("received_at", "fare_amount", "deviation")
         return scored.select("trip_id", *(F.col(name).alias(f"{side}_{name}") for name in columns))
 
-    alerted, alerts = (F.coalesce(F.col(f"{side}_deviation") > threshold, F.lit(False)) for side in ("old", "new"))
+    alerted = F.coalesce(F.col("old_deviation") > threshold, F.lit(False))
+    alerts = F.col("new_deviation") > threshold
     return (
         latest(stored, "old")
-        .join(latest(sent_again, "new").hint("merge"), "trip_id")
+        .join(latest(sent_again.where(has_fare()), "new").hint("merge"), "trip_id")
         .where("new_received_at >= old_received_at AND new_fare_amount IS DISTINCT FROM old_fare_amount")
         .withColumn("alert_change", F.when(alerts & ~alerted, "raised").when(alerted & ~alerts, "withdrawn"))
     )
