@@ -1,17 +1,20 @@
 """How accurate the saved models are on stored rides."""
 
-from pyspark.sql import Column, DataFrame, Row
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregauge.functions import errors
 from faregauge.functions.cells import finite
 from faregauge.functions.clock import utc_date
 from faregauge.functions.rides import DISTANCE_RANGE, has_distance, has_distance_and_fare
-from faregauge.models.fare import FARE_COLUMNS, check_fares, with_fare_scores
+from faregauge.models.fare import FARE_FEATURES, check_fares, with_fare_scores
 from faregauge.models.linear import LinearModel
-from faregauge.models.registry import pages, registered_model
-from faregauge.models.trend import priced_windows
-from faregauge.operators.frames import checkpointed, small_frame
+from faregauge.models.registry import all_releases, as_constant, predicted_by
+from faregauge.models.trend import TREND_FEATURES, priced_windows
+from faregauge.operators.frames import constant_rows, small_frame
+from faregauge.operators.ordered import count_up_to
 from faregauge.operators.quantiles import exact_quantiles
 from faregauge.operators.windows import with_time_of_day
 
@@ -69,43 +72,20 @@ def band_coverage(rides: DataFrame, low: LinearModel, high: LinearModel) -> Data
 
 def rank_fare_models(rides: DataFrame, registry: DataFrame) -> DataFrame:
     """Rank every registered fare model on the rides that have a distance and a fare."""
-    return rank_models(rides.where(has_distance_and_fare()).select(*FARE_COLUMNS), "fare_amount", registry, "n_rides")
+    return rank_models(rides.where(has_distance_and_fare()), FARE_FEATURES, "fare_amount", registry, "n_rides")
 
 
 def rank_trend_models(rides: DataFrame, registry: DataFrame) -> DataFrame:
     """Rank every registered trend model on the rides' five-minute average fares."""
-    return rank_models(with_time_of_day(priced_windows(rides)), "avg_fare", registry, "n_windows")
-
-
-def rank_models(rows: DataFrame, label: str, registry: DataFrame, count_name: str, page_size: int = 12) -> DataFrame:
-    """Measure every registered model on the same rows, and rank them by RMSE. One pass serves a page of models.
+    return rank_models(with_time_of_day(priced_windows(rides)), TREND_FEATURES, "avg_fare", registry, "n_windows")
 
-    `n_closest` counts the rows that a model predicts best. Ties, there and in the rank, go to the greater id.
-    """
-    model_pages = [[registered_model(row) for row in page] for page in pages(registry, page_size)]
-
-    def residual(model: LinearModel) -> Column:
-        return F.col(label) - model.prediction()
-
-    def closeness(model: LinearModel) -> Column:
-        return F.struct((-F.abs(residual(model))).alias("closeness"), F.lit(model.model_id).alias("model_id"))
-
-    def measures(model: LinearModel) -> Column:
-        return F.struct(
-            F.lit(model.model_id).alias("model_id"),
-            F.count("*").alias(count_name),
-            F.avg(residual(model)).alias("bias"),
-            F.avg(F.abs(residual(model))).alias("mae"),
-            errors.root_mean_square(residual(model)).alias("rmse"),
-            F.count_if(F.col("closest.model_id") == model.model_id).alias("n_closest"),
-        )
 
-    rows = rows.withColumn("closest", F.lit(None).cast("struct<closeness: double, model_id: bigint>"))
-    for number, models in enumerate(model_pages):
-        closest = F.greatest("closest", *map(closeness, models))
-        rows = (checkpointed(rows) if number else rows).withColumn("closest", closest)
-    results = [result for models in model_pages for result in rows.agg(*map(measures, models)).first()]
-    results.sort(key=lambda result: (result.rmse or 0.0, -result.model_id))
+def rank_models(rows: DataFrame, features: Sequence[str], label: str, registry: DataFrame, count_name: str) -> DataFrame:
+    """Rank every registered model by its RMSE in `measure_models`. Ties go to the greater id."""
+    models = [model for _, model in all_releases(registry)]
+    measured = {row.model_id: tuple(row) for row in measure_models(rows, features, label, models).collect()}
+    results = [measured.get(model.model_id, (model.model_id, 0, None, None, None, 0)) for model in models]
+    results.sort(key=lambda result: (result[-2] or 0.0, -result[0]))
     return small_frame(
         rows.sparkSession,
         [(*result, rank_no) for rank_no, result in enumerate(results, start=1)],
@@ -113,26 +93,40 @@ def rank_models(rows: DataFrame, label: str, registry: DataFrame, count_name: st
     )
 
 
-def score_as_received(rides: DataFrame, registry: DataFrame, page_size: int = 100) -> DataFrame:
+def measure_models(rows: DataFrame, features: Sequence[str], label: str, models: Sequence[LinearModel]) -> DataFrame:
+    """The errors of any number of models on the same rows, in one scan that sums them before its shuffle.
+
+    `n_closest` counts the rows that a model predicts best. Ties go to the greater id.
+    """
+    greatest_id_first = as_constant(sorted(models, key=lambda model: -model.model_id), features)
+    residuals = F.transform(greatest_id_first, lambda model: F.col(label) - predicted_by(model, features))
+    closest = F.array_position("deviations", F.array_min("deviations")) - 1
+    return (
+        rows.select(residuals.alias("residuals"))
+        .withColumn("deviations", F.transform("residuals", lambda residual: F.abs(residual)))
+        .select("residuals", closest.alias("closest"))
+        .select("closest", F.posexplode("residuals").alias("place", "residual"))
+        .groupBy(greatest_id_first[F.col("place")]["model_id"].alias("model_id"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            errors.bias(),
+            errors.mae(),
+            errors.rmse(),
+            F.count_if(F.col("place") == F.col("closest")).alias("n_closest"),
+        )
+    )
+
+
+def score_as_received(rides: DataFrame, registry: DataFrame) -> DataFrame:
     """Score each ride that has a distance with the model that had last been saved when the ride was received.
 
     Rides are neither shuffled nor joined. One received before the first model has a null model and null scores.
     """
-    no_release = F.lit(None).cast("struct<saved_at: bigint, model_id: bigint, predicted_fare: double>")
-    scored = rides.where(has_distance()).withColumn("release", no_release)
-    for number, page in enumerate(pages(registry.withColumn("saved_at", F.unix_micros("saved_at")), page_size)):
-        newest_first = sorted(page, key=lambda row: (row.saved_at, row.model_id), reverse=True)
-        in_force = F.coalesce(*map(_release_if_saved, newest_first))
-        scored = (checkpointed(scored) if number else scored).withColumn("release", F.greatest("release", in_force))
-    predicted = F.col("release.predicted_fare")
-    deviation = F.abs(finite(F.col("fare_amount")) - predicted)
-    return scored.select("record_id", "trip_id", "release.model_id", predicted, deviation.alias("deviation"))
-
-
-def _release_if_saved(row: Row) -> Column:
-    release = F.struct(
-        F.lit(row.saved_at).cast("long").alias("saved_at"),
-        F.lit(row.model_id).cast("long").alias("model_id"),
-        registered_model(row).prediction().alias("predicted_fare"),
-    )
-    return F.when(F.unix_micros("received_at") >= row.saved_at, release)
+    releases = all_releases(registry)
+    times = constant_rows([[saved_at] for saved_at, _ in releases], "saved_at bigint")["saved_at"]
+    n_saved = count_up_to(times, len(releases), F.unix_micros("received_at"))
+    in_force = F.get(as_constant([model for _, model in releases], FARE_FEATURES), n_saved - 1)
+    predicted = predicted_by(F.col("model"), FARE_FEATURES)
+    deviation = F.abs(finite(F.col("fare_amount")) - predicted).alias("deviation")
+    scored = rides.where(has_distance()).withColumn("model", in_force)
+    return scored.select("record_id", "trip_id", "model.model_id", predicted.alias("predicted_fare"), deviation)

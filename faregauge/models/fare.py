@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregauge.functions.cells import finite
+from faregauge.functions.errors import root_mean_square
 from faregauge.functions.rides import has_distance, has_distance_and_fare
-from faregauge.models.linear import Fit, LinearModel, least_squares
-from faregauge.operators.moments import Moments, measure
+from faregauge.models.linear import IMPRECISE_SHARE, Fit, LinearModel, least_squares
+from faregauge.operators.frames import checkpointed
+from faregauge.operators.joins import join_lookup
+from faregauge.operators.moments import ROUNDING, Moments, measure
 
 FARE_FEATURES = ("distance_km",)
 FARE_COLUMNS = ("distance_km", "fare_amount")
 # Errors below a tenth of a cent are rounding, not pricing.
 NEGLIGIBLE_RMSE = 0.001
-# So is this share of a variance, when it is all that a subtraction leaves.
-LAST_BITS = 1e-15
 
 
 def fare_line(intercept: float, rate_per_km: float) -> LinearModel:
@@ -66,13 +67,28 @@ def _with_scores(rides: DataFrame, model: LinearModel) -> DataFrame:
 def fit_driver_lines(rides: DataFrame) -> DataFrame:
     """Each driver's own least-squares line and its RMSE. A driver whose rides fix no slope gets a flat line.
 
+    The rides are read a second time only if `estimate_driver_lines` leaves some driver's RMSE open.
+    """
+    lines = checkpointed(estimate_driver_lines(rides))
+    left_open = lines.where(F.col("rmse").isNull()).drop("rmse")
+    if n_open := left_open.count():
+        residual = F.col("fare_amount") - F.col("intercept") - F.col("distance_coef") * F.col("distance_km")
+        their_rides = join_lookup(rides.where(has_distance_and_fare()), left_open, ["driver_id"], "n_rides", n_open)
+        measured = their_rides.groupBy(*left_open.columns).agg(root_mean_square(residual).alias("rmse"))
+        lines = lines.where(F.col("rmse").isNotNull()).unionByName(measured)
+    return lines.withColumn("rmse", F.when(F.col("rmse") < NEGLIGIBLE_RMSE, 0.0).otherwise(F.col("rmse")))
+
+
+def estimate_driver_lines(rides: DataFrame) -> DataFrame:
+    """The lines of `fit_driver_lines`, with a null `rmse` where huge values leave too few digits to tell it.
+
     All drivers are fitted by one aggregation, so a fleet account costs no more than its share of the scan.
     """
     distance, fare = F.col("distance_km"), F.col("fare_amount")
     sloped = (F.min(distance) < F.max(distance)) & (F.min(fare) < F.max(fare))
     rate = F.coalesce(F.when(sloped, F.regr_slope(fare, distance)), F.lit(0.0))
-    unexplained = F.var_pop(fare) - rate * F.covar_pop(fare, distance)
-    is_negligible = (unexplained < NEGLIGIBLE_RMSE**2) | (unexplained < LAST_BITS * F.var_pop(fare))
+    unexplained = F.abs(F.var_pop(fare) - rate * F.covar_pop(fare, distance))
+    is_negligible = unexplained + ROUNDING * F.var_pop(fare) < NEGLIGIBLE_RMSE**2
     return (
         rides.where(has_distance_and_fare() & F.col("driver_id").isNotNull())
         .groupBy("driver_id")
@@ -80,6 +96,6 @@ def fit_driver_lines(rides: DataFrame) -> DataFrame:
             F.count("*").alias("n_rides"),
             rate.alias("distance_coef"),
             (F.avg(fare) - rate * F.avg(distance)).alias("intercept"),
-            F.when(is_negligible, 0.0).otherwise(F.sqrt(unexplained)).alias("rmse"),
+            F.when(is_negligible | (unexplained >= IMPRECISE_SHARE * F.var_pop(fare)), F.sqrt(unexplained)).alias("rmse"),
         )
     )

@@ -45,7 +45,7 @@ def fit_hourly_rates(rides: DataFrame, rate_breaks: Sequence[int] = ()) -> Hourl
     shared = _distances_beyond("distance_km", rate_breaks)
     usable = rides.where(has_distance_and_fare() & F.col("event_time").isNotNull())
     by_hour = measure_by(
-        with_features(usable, shared),
+        with_features(usable, _serving_features(rate_breaks) | shared),
         F.expr(utc_hour_sql("event_time")),
         ["distance_km", *shared, "fare_amount"],
     )

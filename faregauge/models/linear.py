@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from faregauge.operators.moments import ROUNDING, Moments
 
+# A difference of variances that is below this share of them has too few digits left to be reported.
+IMPRECISE_SHARE = 1e-6
+
 
 class NoTrainingData(ValueError):
     """There is no usable row to fit a model to."""
@@ -80,10 +83,14 @@ def least_squares(
 
 
 def mean_squared_error(model: LinearModel, moments: Moments, label: str) -> float:
-    """The mean squared residual of any linear model on the rows that `moments` describes."""
+    """The mean squared residual of any linear model on the rows that `moments` describes.
+
+    If it is so small beside the variances that their difference has lost its digits, the rows are read again.
+    """
     data = moments.select([*model.coefficients, label])
     residual = np.array([*(-slope for slope in model.coefficients.values()), 1.0])
-    spread = float(residual @ data.covariance @ residual)
-    if spread < ROUNDING * data.covariance[-1, -1]:
-        spread = 0.0
-    return spread + float(residual @ data.mean - model.intercept) ** 2
+    error = max(float(residual @ data.covariance @ residual), 0.0) + float(residual @ data.mean - model.intercept) ** 2
+    if data.rows is None or not error < IMPRECISE_SHARE * float(abs(residual) @ abs(data.covariance) @ abs(residual)):
+        return error
+    misses = F.col(label) - LinearModel(model.intercept, model.coefficients).prediction()
+    return data.rows.agg(F.sum(data.weight * misses * misses)).first()[0] / data.n

@@ -1,15 +1,16 @@
 """Model registries: tables with one row of parameters per released model. The greatest `model_id` is current."""
 
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from faregauge.models.linear import LinearModel
 from faregauge.models.store import ModelNotFound
+from faregauge.operators.frames import constant_rows
 
 FEATURE_OF_COLUMN = {"distance_coef": "distance_km", "hour_coef": "hour_of_day", "minute_coef": "minute_of_hour"}
+MAX_MODELS = 100_000
 
 
 def registered_model(row: Row) -> LinearModel:
@@ -31,12 +32,24 @@ def current_model(registry: DataFrame) -> LinearModel:
     return latest_models(registry, 1)[0]
 
 
-def pages(registry: DataFrame, page_size: int) -> Iterator[list[Row]]:
-    """All of a registry's rows, a page at a time.
+def all_releases(registry: DataFrame, max_models: int = MAX_MODELS) -> list[tuple[int, LinearModel]]:
+    """Every model with its `saved_at` in microseconds, in order of that time and then of id.
 
-    A page's parameters become constants of a plan, so rides meet models without a join. A registry is normally one
-    page; a longer one costs further passes rather than a larger plan.
+    Their parameters become one constant of a plan, so that rides meet models without a join. A registry of more than
+    `max_models` is an error.
     """
-    rows = registry.toLocalIterator()
-    while page := list(islice(rows, page_size)):
-        yield page
+    rows = registry.withColumn("saved_at", F.unix_micros("saved_at")).take(max_models + 1)
+    if len(rows) > max_models:
+        raise ValueError(f"the registry has more than {max_models} models; pass those that are of interest")
+    return [(row.saved_at, registered_model(row)) for row in sorted(rows, key=lambda row: (row.saved_at, row.model_id))]
+
+
+def as_constant(models: Sequence[LinearModel], features: Sequence[str]) -> Column:
+    """Models as an array, each with its `model_id`, its `intercept` and a coefficient named after each feature."""
+    rows = [(model.model_id, model.intercept, *map(model.coefficients.get, features)) for model in models]
+    return constant_rows(rows, ", ".join(["model_id bigint", *(f"{name} double" for name in ("intercept", *features))]))
+
+
+def predicted_by(model: Column, features: Sequence[str]) -> Column:
+    """A row's value under one element of `as_constant`."""
+    return sum((F.col(name) * model[name] for name in features), model["intercept"])

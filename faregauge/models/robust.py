@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faregauge.functions.errors import NOISE
 from faregauge.functions.rides import has_distance_and_fare
 from faregauge.models.fare import FARE_COLUMNS, fare_line, fit_line
 from faregauge.models.linear import Fit, LinearModel
@@ -44,16 +45,17 @@ def price_points(rides: DataFrame) -> AbstractContextManager[DataFrame]:
     return cached(rides.where(has_distance_and_fare()).groupBy(*FARE_COLUMNS).agg(F.count("*").alias("n_rides")))
 
 
-def fit_huber_line(rides: DataFrame, limit: float = 1.35) -> HuberFit:
+def fit_huber_line(rides: DataFrame, limit: float = 1.35, max_steps: int = 500) -> HuberFit:
     """Minimise the mean of sigma + sigma × H(residual / sigma) over the line and sigma.
 
     H is Huber's loss: a square up to `limit` and a straight line beyond, so no ride pulls harder for being further off.
+    A search that has not converged within `max_steps` is an error.
     """
     with price_points(rides) as points:
         moments = measure_weighted(points, FARE_COLUMNS, "n_rides")
         plain = fit_line(moments)
         # If all rides lie on one line, the best sigma is 0, which a search cannot reach.
-        model, sigma = _minimise_huber(points, moments, limit) if plain.rmse > SMALLEST_SIGMA else (plain.model, 0.0)
+        model, sigma = _minimise_huber(points, moments, limit, max_steps) if plain.rmse > NOISE else (plain.model, 0.0)
         sigma = max(sigma, SMALLEST_SIGMA)
         size = F.abs(F.col("fare_amount") - model.prediction()) / sigma
         loss = F.when(size <= limit, size * size).otherwise(2 * limit * size - limit**2)
@@ -61,15 +63,17 @@ def fit_huber_line(rides: DataFrame, limit: float = 1.35) -> HuberFit:
     return HuberFit(model, moments.n, sigma, sigma * (1 + total_loss / moments.n))
 
 
-def _minimise_huber(points: DataFrame, moments: Moments, limit: float) -> tuple[LinearModel, float]:
+def _minimise_huber(points: DataFrame, moments: Moments, limit: float, max_steps: int) -> tuple[LinearModel, float]:
     # Centring the distance saves passes. The default tolerance is relative to the loss, so one absurd fare would end
     # the search at its start.
     middle = float(moments.mean[0])
     centred = points.withColumn("offset", F.col("distance_km") - middle if moments.varies()[0] else F.lit(0.0))
     regression = LinearRegression(
-        labelCol="fare_amount", weightCol="n_rides", loss="huber", epsilon=limit, tol=1e-14, maxIter=500
+        labelCol="fare_amount", weightCol="n_rides", loss="huber", epsilon=limit, tol=1e-14, maxIter=max_steps
     )
     fitted = regression.fit(VectorAssembler(inputCols=["offset"], outputCol="features").transform(centred))
+    if fitted.summary.totalIterations >= max_steps:
+        raise RuntimeError(f"the Huber line had not converged after {max_steps} steps")
     return fare_line(fitted.intercept - fitted.coefficients[0] * middle, fitted.coefficients[0]), fitted.scale
 
 

@@ -1,36 +1,22 @@
 """How well the models do on rides they have not seen, and how certain their parameters are."""
 
 import math
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregauge.functions import errors
 from faregauge.functions.clock import utc_date
 from faregauge.functions.rides import has_distance_and_fare
 from faregauge.models.fare import FARE_COLUMNS, fit_line, slope, with_fare_scores
-from faregauge.models.linear import Fit, LinearModel, NoTrainingData, least_squares, mean_squared_error, with_features
+from faregauge.models.linear import Fit, LinearModel, NoTrainingData, mean_squared_error
 from faregauge.models.trend import priced_windows
-from faregauge.operators.frames import cached, checkpointed, small_frame
-from faregauge.operators.moments import Moments, collect_moments, measure, measure_by, pooled, weighted_moments_of
+from faregauge.operators.frames import checkpointed, small_frame
+from faregauge.operators.moments import measure, measure_by, pooled
 from faregauge.operators.windows import with_time_of_day
 
 
-@dataclass(frozen=True)
-class CurveChoice:
-    """The cross-validated error per polynomial degree, and the best degree refitted to all rides.
-
-    An error is None if some fold leaves too few distinct distances to fit the degree. If all are, nothing is chosen.
-    """
-
-    n_rides: int
-    cv_rmse: Mapping[int, float | None]
-    degree: int | None
-    model: LinearModel | None
-
-
 @dataclass(frozen=True)
 class Challenge:
     """A retrained fare model against the one being served, on rides that the retrained one has not seen."""
@@ -85,38 +71,6 @@ def holdout_report(rides: DataFrame, test_days: int = 7) -> DataFrame:
     )
 
 
-def choose_fare_curve(rides: DataFrame, max_degree: int = 3, n_folds: int = 5) -> CurveChoice:
-    """Cross-validate polynomials in distance, with the UTC day of the month modulo `n_folds` as the fold.
-
-    One pass reduces the rides to the mean fare per fold and distance. Every fit and every held-out error follows from
-    the folds' moments of those means, and from the fares' `scatter` around them, which no curve can explain.
-    """
-    fold = (F.dayofmonth(utc_date("event_time")) % n_folds).alias("fold")
-    mean_fares = _timed(rides).groupBy(fold, "distance_km").agg(
-        F.count("*").alias("n"), F.avg("fare_amount").alias("mean_fare"), F.var_pop("fare_amount").alias("scatter")
-    )
-    with cached(mean_fares) as points:
-        per_ride = (F.sum(F.col("n") * F.col(name)) / F.sum("n") for name in ("distance_km", "mean_fare", "scatter"))
-        centre, mean_fare, scatter = (mean or 0.0 for mean in points.agg(*per_ride).first())
-        powers = {f"km_power_{k}": " * ".join([f"(distance_km - {centre!r}D)"] * k) for k in range(1, max_degree + 1)}
-        moments = weighted_moments_of([*powers, "mean_fare"], "n", near=[0.0] * max_degree + [mean_fare])
-        folds = collect_moments(with_features(points, powers).groupBy("fold").agg(moments))
-        n_distances = _fewest_training_distances(points, enough=max_degree + 1)
-
-    cv_rmse = dict.fromkeys(range(max_degree + 1))
-    for degree in range(n_distances):
-        cv_rmse[degree] = math.sqrt(scatter + _held_out_error(list(folds.values()), list(powers)[:degree]))
-    n_rides = sum(part.n for part in folds.values())
-    if not n_distances:
-        return CurveChoice(n_rides, cv_rmse, None, None)
-
-    fitted = {degree: rmse for degree, rmse in cv_rmse.items() if rmse is not None}
-    degree = min(degree for degree, rmse in fitted.items() if math.isclose(rmse, min(fitted.values()), abs_tol=1e-9))
-    features = dict(list(powers.items())[:degree])
-    refit = least_squares(pooled(folds.values()), list(features), "mean_fare", features)
-    return CurveChoice(n_rides, cv_rmse, degree, refit.model)
-
-
 def coefficient_errors(rides: DataFrame) -> DataFrame:
     """The fare line's two parameters with classical standard errors and with errors clustered by driver.
 
@@ -197,20 +151,3 @@ def backtest_trend_model(rides: DataFrame, training_days: int = 7) -> DataFrame:
 
 def _timed(rides: DataFrame) -> DataFrame:
     return rides.where(has_distance_and_fare() & F.col("event_time").isNotNull())
-
-
-def _fewest_training_distances(points: DataFrame, enough: int) -> int:
-    """How many distinct distances are left at worst when a fold is held out, counting no further than `enough`."""
-    place = F.row_number().over(Window.partitionBy("fold").orderBy("distance_km"))
-    shortest = points.withColumn("place", place).where(F.col("place") <= enough).collect()
-    left = ({row.distance_km for row in shortest if row.fold != held_out.fold} for held_out in shortest)
-    return min((min(len(distances), enough) for distances in left), default=0)
-
-
-def _held_out_error(folds: Sequence[Moments], features: Sequence[str]) -> float:
-    """The mean squared error per ride when each fold's mean fares are predicted from the other folds."""
-    squared_error = 0.0
-    for held_out in folds:
-        model = least_squares(pooled(fold for fold in folds if fold is not held_out), features, "mean_fare").model
-        squared_error += held_out.n * mean_squared_error(model, held_out, "mean_fare")
-    return squared_error / sum(fold.n for fold in folds)

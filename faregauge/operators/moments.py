@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 from typing import Any
 
@@ -22,7 +22,10 @@ ROUNDING = 1e-12
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """The count, means, population covariances and ranges of `columns`."""
+    """The count, means, population covariances and ranges of `columns`.
+
+    Where they are known, `rows` and their `weight` are what was measured, for what the moments cannot tell precisely.
+    """
 
     columns: tuple[str, ...]
     n: int
@@ -30,6 +33,8 @@ class Moments:
     covariance: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    rows: DataFrame | None = None
+    weight: Column | int = 1
 
     @classmethod
     def from_row(cls, row: Row) -> Moments:
@@ -46,13 +51,14 @@ class Moments:
         within = (1 - share) * self.covariance + share * other.covariance
         between = share * (1 - share) * np.outer(gap, gap)
         low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
-        return Moments(self.columns, n, self.mean + share * gap, within + between, low, high)
+        source = (self.rows, self.weight + other.weight) if self.rows is other.rows else ()
+        return Moments(self.columns, n, self.mean + share * gap, within + between, low, high, *source)
 
     def select(self, columns: Sequence[str]) -> Moments:
         """The moments of `columns`, in that order. A column that was not measured is taken to be 0 in every row."""
         pick = np.array([[wanted == own for own in self.columns] for wanted in columns], dtype=float)
-        covariance = pick @ self.covariance @ pick.T
-        return Moments(tuple(columns), self.n, pick @ self.mean, covariance, pick @ self.low, pick @ self.high)
+        picked = {name: pick @ getattr(self, name) for name in ("mean", "low", "high")}
+        return replace(self, columns=tuple(columns), covariance=pick @ self.covariance @ pick.T, **picked)
 
     def varies(self) -> np.ndarray:
         """For each column, whether it takes more than one value."""
@@ -86,7 +92,7 @@ def weighted_moments_of(columns: Sequence[str], weight: str, near: Sequence[floa
 
 def measure(frame: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of a whole table."""
-    return Moments.from_row(frame.agg(moments_of(columns)).first().moments)
+    return replace(Moments.from_row(frame.agg(moments_of(columns)).first().moments), rows=frame)
 
 
 def measure_weighted(
@@ -95,12 +101,14 @@ def measure_weighted(
     """The weighted moments of a whole table. Without a point `near` the means, a first pass finds one."""
     if near is None:
         near = frame.agg(*map(F.avg, columns)).first()
-    return Moments.from_row(frame.agg(weighted_moments_of(columns, weight, near)).first().moments)
+    moments = Moments.from_row(frame.agg(weighted_moments_of(columns, weight, near)).first().moments)
+    return replace(moments, rows=frame, weight=F.col(weight))
 
 
 def measure_by(frame: DataFrame, key: Column, columns: Sequence[str]) -> dict[Any, Moments]:
     """The moments per value of `key`, as `collect_moments` returns them."""
-    return collect_moments(frame.groupBy(key).agg(moments_of(columns)))
+    found = collect_moments(frame.groupBy(key).agg(moments_of(columns)))
+    return {value: replace(moments, rows=frame, weight=(key == value).cast("int")) for value, moments in found.items()}
 
 
 def collect_moments(measured: DataFrame) -> dict[Any, Moments]:

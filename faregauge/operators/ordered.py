@@ -24,15 +24,18 @@ def in_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     ]
     keys = frame.select(*key)
     bounds = _slice_bounds(keys, shuffle_partitions(frame.sparkSession))
-    if not bounds:
-        return frame.withColumn(SLICE, F.lit(0))
     starts = constant_rows(bounds, ", ".join(f"{name} {kind}" for name, kind in keys.dtypes))
+    return frame.withColumn(SLICE, count_up_to(starts, len(bounds), F.struct(*key)))
 
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(starts, passed + step - 1) <= F.struct(*key), passed + step).otherwise(passed)
 
-    steps = [2**power for power in reversed(range(len(bounds).bit_length()))]
-    return frame.withColumn(SLICE, F.aggregate(F.lit(steps), F.lit(0), bisect))
+def count_up_to(rising: Column, length: int, value: Column) -> Column:
+    """How many elements of a sorted array of that `length` are at most `value`, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(rising, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    steps = [2**power for power in reversed(range(max(length, 1).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def _slice_bounds(keys: DataFrame, n_slices: int) -> list[tuple]:

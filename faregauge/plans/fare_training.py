@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faregauge.jobs import ensure_fare_model
 from faregauge.models import validation
+from faregauge.models.curves import choose_fare_curve
 from faregauge.models.fare import FARE_COLUMNS, FARE_FEATURES, fit_driver_lines, fit_fare_model, score_fares, slope
 from faregauge.models.hourly import RATE_BREAKS, fit_hourly_rates
 from faregauge.models.quantile_lines import fit_quantile_lines
@@ -67,7 +68,7 @@ def fare_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_curve_cross_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Choose between a constant, a line and two curves in distance by cross-validation, and save the winner."""
-    choice = validation.choose_fare_curve(past_rides(spark, data_dir, *TIMED_COLUMNS))
+    choice = choose_fare_curve(past_rides(spark, data_dir, *TIMED_COLUMNS))
     if choice.model:
         save_model(spark, choice.model, output or new_folder(spark, "fare-curve"))
     return small_frame(

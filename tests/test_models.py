@@ -1,16 +1,20 @@
 """Fits with known answers, including those that the data leave open."""
 
 import math
+from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pytest import approx
 
-from faregauge.analytics.accuracy import rank_fare_models, rank_models, score_as_received
+from faregauge.analytics.accuracy import rank_fare_models, score_as_received
 from faregauge.analytics.anomalies import deviations_from_peers, outliers_by_driver
+from faregauge.functions.clock import MINUTE
 from faregauge.functions.rides import has_distance_and_fare
 from faregauge.models import validation
+from faregauge.models.curves import choose_fare_curve
 from faregauge.models.fare import FARE_COLUMNS, FARE_FEATURES, fare_line, fit_driver_lines, fit_fare_model, slope
 from faregauge.models.hourly import RATE_BREAKS, fit_hourly_rates
 from faregauge.models.linear import NoTrainingData
@@ -20,7 +24,7 @@ from faregauge.models.trend import TREND_FEATURES, fit_trend_model, priced_windo
 from faregauge.operators.windows import with_time_of_day
 from faregauge.plans.inputs import past_rides
 from faregauge.sources.tables import read_table
-from tests.support import assert_same_table, frame, ride, rows_of
+from tests.support import assert_same_table, frame, ride, rows_of, utc
 
 
 def priced(spark, points):
@@ -129,10 +133,10 @@ def test_an_hour_without_training_rides_and_a_corrupt_distance_still_get_a_fare(
 
 def test_a_curve_needs_more_distances_than_its_degree_and_ties_go_to_the_simpler(spark):
     rows = [ride(0, f"2024-03-0{day} 10:00", distance_km=km, fare_amount=2 * km) for day in (1, 2) for km in (1, 2, 4)]
-    choice = validation.choose_fare_curve(frame(spark, rows, "rides"))
+    choice = choose_fare_curve(frame(spark, rows, "rides"))
     assert [rmse is None for rmse in choice.cv_rmse.values()] == [False, False, False, True]
     assert choice.degree == 1
-    assert validation.choose_fare_curve(frame(spark, rows[:3], "rides")).degree is None
+    assert choose_fare_curve(frame(spark, rows[:3], "rides")).degree is None
 
 
 def test_standard_errors_need_two_drivers(spark):
@@ -152,8 +156,52 @@ def test_a_fleet_account_gets_the_same_outliers_without_being_brought_together(s
     assert_same_table(as_fleet, outliers_by_driver(rides, model))
 
 
-def test_a_registry_of_several_pages_gives_the_same_results(spark, rough_dir):
-    rides, registry = read_table(spark, rough_dir, "rides"), read_table(spark, rough_dir, "fare_models")
-    in_pages = rank_models(rides.where(has_distance_and_fare()), "fare_amount", registry, "n_rides", page_size=3)
-    assert_same_table(in_pages, rank_fare_models(rides, registry))
-    assert_same_table(score_as_received(rides, registry, page_size=2), score_as_received(rides, registry))
+def test_a_long_registry_is_ranked_and_searched(spark):
+    # Model n always predicts n, and two models are saved each minute.
+    registry = frame(spark, [(n, utc("00:00") + n // 2 * MINUTE, n, 0) for n in range(400)], "fare_models")
+    arrivals = {"2024-02-29 23:59": 10, "00:00": 10.5, "01:00:30": 100, "23:00": 279.5}
+    rides = frame(spark, [ride(n, time, fare_amount=fare) for n, (time, fare) in enumerate(arrivals.items())], "rides")
+    assert [row[2] for row in rows_of(score_as_received(rides, registry))] == [None, 1, 121, 399]
+    ranking = rank_fare_models(rides, registry)
+    assert ranking.count() == 400 and ranking.where("rank_no = 1").first()[:4] == (100, 4, 0, 89.75)
+    assert rows_of(ranking.where("n_closest = 1").select("model_id")) == [(10,), (11,), (100,), (280,)]
+
+
+def test_one_huge_ride_on_the_line_does_not_hide_the_error_of_the_others(spark):
+    rides = priced(spark, [*((km, km + miss) for km in range(4) for miss in (-3, 3)), (9999999999, 9999999999)])
+    rmse = math.sqrt(8 * 3**2 / 9)
+    assert fit_fare_model(rides).rmse == approx(rmse)
+    assert trim_and_refit(rides)[0].fit.rmse == approx(rmse)
+    assert fit_driver_lines(rides).first().rmse == approx(rmse)
+    assert fit_hourly_rates(rides).hours[10].rmse == approx(rmse)
+
+
+def exact_misses(training, tested, degree):
+    """The tested residuals of a least-squares polynomial, by Gram-Schmidt in fractions."""
+    km, misses = np.array([list(map(Fraction, point)) for point in training + tested]).T
+    n, basis = len(training), []
+    for column in [*(km**power for power in range(degree + 1)), misses]:
+        for earlier in basis:
+            column = column - earlier * (column[:n] @ earlier[:n] / (earlier[:n] @ earlier[:n]))
+        basis.append(column)
+    return basis[-1][n:]
+
+
+@pytest.mark.parametrize("far", [(99999, 99999), (9999999999, 9999999999), (5000, 70000)])
+def test_a_few_huge_distances_do_not_distort_the_choice_of_a_curve(spark, far):
+    folds = [[(km + day / 8, km**3 / 900 - km**2 / 9 + 4 * km + km * day % 3) for km in range(40)] for day in range(3)]
+    folds = [folds[0] + [(far[0], 40)], folds[1] + [(far[1], 40)], folds[2]]
+    rows = [
+        ride(0, f"2024-03-0{day} 10:00", distance_km=km, fare_amount=fare)
+        for day, fold in enumerate(folds, 1)
+        for km, fare in fold
+    ]
+    choice = choose_fare_curve(frame(spark, rows, "rides"))
+    for degree, rmse in choice.cv_rmse.items():
+        misses = np.concatenate([exact_misses(folds[n - 1] + folds[n - 2], folds[n], degree) for n in range(3)])
+        assert rmse == approx(math.sqrt(misses @ misses / len(rows)), rel=1e-8)
+
+
+def test_a_huber_fit_that_has_not_converged_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit_huber_line(priced(spark, [(km, km * km) for km in range(30)]), max_steps=2)

@@ -3,17 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from faregauge.analytics import accuracy, anomalies, arrivals, quality, trends
-from faregauge.models.fare import FARE_COLUMNS, fare_line, fit_driver_lines, score_fares
+from faregauge.models.fare import FARE_COLUMNS, FARE_FEATURES, estimate_driver_lines, fare_line, score_fares
 from faregauge.models.linear import LinearModel
+from faregauge.models.registry import all_releases
 from faregauge.models.trend import priced_windows
 from faregauge.plans import scoring
 from faregauge.plans.inputs import past_rides
 from faregauge.sources.feed import screen_lines
 from faregauge.sources.tables import read_table
 from faregauge.streaming.fares import fare_alerts, fare_scores
-from tests.support import physical_plan
+from faregauge.streaming.streaks import follow_streaks
+from tests.support import frame, physical_plan, utc
 
 FARE_MODEL = fare_line(8, 2)
 TREND_MODEL = LinearModel(30.0, {"hour_of_day": 0.5, "minute_of_hour": 0.1})
@@ -58,7 +61,7 @@ def test_the_code_that_every_feed_line_passes_is_short_enough_for_the_jvm_to_com
 def test_summaries_are_combined_before_their_only_shuffle(rides):
     for summary in (
         priced_windows(rides),
-        fit_driver_lines(rides),
+        estimate_driver_lines(rides),
         anomalies.deviations_by_driver(rides, FARE_MODEL),
         accuracy.error_by_day(rides, FARE_MODEL),
     ):
@@ -91,3 +94,21 @@ def test_ordered_reports_use_no_single_task_no_cross_join_and_no_python(rides):
         accuracy.error_by_distance(rides, FARE_MODEL),
     ):
         assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Pandas", physical_plan(report))
+
+
+def test_ordered_scans_shuffle_the_rides_once_and_store_nothing(rides):
+    marked = rides.withColumns({"is_new": F.lit(True), "excess": F.col("fare_amount")})
+    for report, reduction in [(arrivals.lateness_profile(rides), "partial_count"), (follow_streaks(marked, 3), "at_edge")]:
+        _, between_shuffles, from_the_scan = physical_plan(report).split("Exchange ")
+        assert reduction in between_shuffles and "FileScan" in from_the_scan
+
+
+def test_four_hundred_models_take_one_scan_of_the_rides(spark, rides):
+    registry = frame(spark, [(n, utc("00:00"), n, 2) for n in range(400)], "fare_models")
+    models = [model for _, model in all_releases(registry)]
+    for result in (
+        accuracy.measure_models(rides, FARE_FEATURES, "fare_amount", models),
+        accuracy.score_as_received(rides, registry),
+    ):
+        plan = physical_plan(result)
+        assert plan.count("Scan ") == plan.count("FileScan") == 1 and "Join" not in plan
