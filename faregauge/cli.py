@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from faregauge import jobs, storage
 from faregauge.functions.cells import iso_time
 from faregauge.models.linear import NoTrainingData
-from faregauge.models.mllib import export_model
+from faregauge.models.mllib import export_model, export_regression
 from faregauge.models.registry import current_model
 from faregauge.models.store import UnusableModel, load_model, save_model
 from faregauge.operators.frames import session_settings
 from faregauge.operators.windows import SLIDING, Windowing
 from faregauge.plans import audits, fare_training, ingest, scoring, serving, trend_training, trends
-from faregauge.sources.feed import encode_rides
+from faregauge.sources.feed import FEED_FORMATS, encode_rides
 from faregauge.sources.history import write_history_csv
 from faregauge.sources.synthetic import generate_rides
 from faregauge.streaming.sinks import run
@@ -68,7 +68,8 @@ def _locations(arguments: argparse.Namespace) -> tuple[str | None, str, str, str
 
 
 def _run_options(arguments: argparse.Namespace) -> jobs.RunOptions:
-    return jobs.RunOptions(arguments.retrain, arguments.follow, arguments.every, arguments.max_files_per_batch)
+    batch_files = getattr(arguments, "max_files_per_batch", None)
+    return jobs.RunOptions(arguments.retrain, arguments.follow, arguments.every, batch_files, arguments.feed_format)
 
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -78,7 +79,8 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _refuse_existing(spark, arguments.output)
-    export_model(spark, load_model(spark, arguments.model), arguments.output)
+    export = export_regression if arguments.format == "regression" else export_model
+    export(spark, load_model(spark, arguments.model), arguments.output)
 
 
 def _deploy(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -136,11 +138,12 @@ def _parser() -> argparse.ArgumentParser:
         serve.add_argument("--history", help="CSV file or folder to train on")
         serve.add_argument("--model", required=True, help="folder of the saved model")
         serve.add_argument("--feed", required=True, help="folder of JSON-lines files, or tcp://host:port")
-        serve.add_argument("--output", default=jobs.CONSOLE, help="Parquet folder to append to (default: console)")
+        serve.add_argument("--feed-format", choices=FEED_FORMATS, help="default: parquet if the feed is named so")
+        serve.add_argument("--output", required=True, help=f"Parquet folder, or '{jobs.CONSOLE}' for a small feed")
         serve.add_argument("--retrain", action="store_true", help="replace the saved model")
         serve.add_argument("--follow", action="store_true", help="keep waiting for new files")
         serve.add_argument("--every", type=_seconds, default="0", help="least seconds between batches when following")
-        serve.add_argument("--max-files-per-batch", type=int, help="work through a backlog in smaller batches")
+    fare.add_argument("--max-files-per-batch", type=int, help="work through a backlog in smaller batches")
     trend.add_argument("--window", type=_seconds, default=SLIDING.length, help="window length in seconds")
     trend.add_argument("--slide", type=_seconds, default=SLIDING.slide, help="seconds between window starts")
     trend.add_argument("--delay", type=_seconds, default=SLIDING.delay, help="seconds to wait for late rides")
@@ -153,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     export = add("export", _export, "write a saved model as standard MLlib stages")
     export.add_argument("--model", required=True, help="folder of the saved model")
     export.add_argument("--output", required=True, help="new folder to write")
+    export.add_argument("--format", choices=("pipeline", "regression"), default="pipeline", help="MLlib model class")
 
     deploy = add("deploy", _deploy, "save a registry's current model for the fare or trend command to serve")
     deploy.add_argument("--registry", required=True, help="Parquet table of fare or trend model parameters")

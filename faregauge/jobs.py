@@ -30,13 +30,15 @@ class RunOptions:
         retrain: Train on the history even if a model is saved, and replace that model.
         follow: Keep waiting for new lines instead of ending when the feed is caught up.
         every: When following, the shortest time between batches. Longer ones write fewer and larger files.
-        max_files_per_batch: Work through a backlog in batches of this many files, oldest first.
+        max_files_per_batch: Work through a backlog in batches of this many files, oldest first. For the fare job only.
+        feed_format: "text" or "parquet", for a feed whose name does not tell.
     """
 
     retrain: bool = False
     follow: bool = False
     every: timedelta = timedelta(0)
     max_files_per_batch: int | None = None
+    feed_format: str | None = None
 
 
 CATCH_UP = RunOptions()
@@ -78,7 +80,7 @@ def start_fare_job(
     history: str | None,
     model: str,
     feed: str,
-    output: str = CONSOLE,
+    output: str,
     *,
     options: RunOptions = CATCH_UP,
 ) -> StartedJob:
@@ -88,10 +90,11 @@ def start_fare_job(
         history: CSV files with a header. They are read only if the model has to be trained.
         model: The folder in which the model is, or will be, saved.
         feed: A folder of JSON-lines files, a `.parquet` table of recorded lines, or `tcp://host:port`.
-        output: `CONSOLE`, or a Parquet folder. A job started on the same folder again resumes where it stopped.
+        output: A Parquet folder; a job started on the same folder again resumes where it stopped. Or `CONSOLE`, which
+            gathers each batch in one place and so suits only small feeds.
     """
     loaded, fit = ensure_fare_model(spark, history, model, options.retrain)
-    scores = fare_scores(stream_lines(spark, feed, options.max_files_per_batch), loaded)
+    scores = fare_scores(stream_lines(spark, feed, options.max_files_per_batch, options.feed_format), loaded)
     return StartedJob(_emit(scores, feed, output, options), loaded, fit)
 
 
@@ -100,17 +103,20 @@ def start_trend_job(
     history: str | None,
     model: str,
     feed: str,
-    output: str = CONSOLE,
+    output: str,
     windowing: Windowing = SLIDING,
     *,
     options: RunOptions = CATCH_UP,
 ) -> StartedJob:
     """Emit each closed window's average fare and the average that its time of day predicts.
 
-    Takes the arguments of `start_fare_job`, and the windows' length, slide and allowed delay.
+    Takes the arguments of `start_fare_job`, and the windows' length, slide and allowed delay. A backlog is always one
+    batch: files come in no order of ride time, so the first of several batches would make the others late.
     """
+    if options.max_files_per_batch:
+        raise ValueError("the trend job cannot split a backlog into batches without losing rides")
     loaded, fit = ensure_trend_model(spark, history, model, options.retrain, windowing)
-    rides = decode_lines(stream_lines(spark, feed, options.max_files_per_batch), *TREND_COLUMNS)
+    rides = decode_lines(stream_lines(spark, feed, feed_format=options.feed_format), *TREND_COLUMNS)
     query = _emit(trend_scores(rides, loaded, windowing), feed, output, options, state_per_period(spark))
     return StartedJob(query, loaded, fit)
 

@@ -4,13 +4,15 @@ import math
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from faregauge.functions.cells import finite
 from faregauge.functions.clock import MINUTE, floor_time, interval, micros, shifted, utc_hour_sql, utc_minute_sql
 
 WINDOW_LENGTH = 5 * MINUTE
+# Two thousand years. A watermark starts at 1970, so streams count on a clock that is this far ahead.
+CLOCK_ADVANCE = timedelta(days=730_485)
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,19 @@ class Windowing:
         """The start of the pane that holds `event_time`."""
         return floor_time("event_time", self.pane_length)
 
+    def closing(self, stream: DataFrame, time: str = "event_time", by_pane: bool = False) -> GroupedData:
+        """Group a stream by the windows, or panes, that its watermark closes. `closed_bounds` tells their times."""
+        advanced = stream.withColumn(time, shifted(time, self._advance)).withWatermark(time, interval(self.delay))
+        return advanced.groupBy(F.window(time, interval(self.pane_length)) if by_pane else self.window(time))
+
+    def closed_bounds(self) -> list[Column]:
+        """The column `window` of `closing` as `window_start` and `window_end`."""
+        return [shifted(f"window.{end}", -self._advance).alias(f"window_{end}") for end in ("start", "end")]
+
+    @property
+    def _advance(self) -> timedelta:
+        return CLOCK_ADVANCE // self.slide * self.slide
+
 
 SLIDING = Windowing()
 TUMBLING = Windowing(slide=WINDOW_LENGTH)

@@ -1,8 +1,8 @@
 """Jobs that run the scoring streams over the recorded feed and rides, and return what the streams wrote.
 
-Run again with the same `output`, each goes on where it stopped. Most stream a table's files directly, and so also pick
-up files added since. Those whose result depends on when a row arrived replay the table in deliveries instead, stopping
-and resuming the stream for each.
+Run again with the same `output`, each goes on where it stopped and picks up the files added since. Most stream a table
+as one backlog. Those that are about what happens between arrivals replay it in deliveries instead, stopping and
+resuming the stream for each.
 """
 
 from collections.abc import Callable
@@ -46,8 +46,7 @@ def stream_trend_scores(spark: SparkSession, data_dir: str, output: str | None =
     """Deploy the current registered trend model and score the feed day by day; rides too late for a window miss it."""
     location, sink = _model_and_results(output or new_folder(spark, "trend-scores"))
     save_model(spark, current_trend_model(spark, data_dir), location)
-    feed = read_table(spark, data_dir, "ride_feed")
-    for _, lines in replay.deliveries(feed.select("line_text", replay.by_day()), keep_in=output):
+    for _, lines in replay.deliveries(_received_lines(spark, data_dir), replay.by_day(), keep_in=output):
         model = load_model(spark, location, TREND_FEATURES)
         run(sink.append(trends.trend_scores(decode_lines(lines, *TREND_COLUMNS), model), state_per_period(spark)))
     return read_output(spark, sink.folder, trends.TREND_SCORES)
@@ -59,10 +58,10 @@ def fare_stream_model_swap(spark: SparkSession, data_dir: str, output: str | Non
     newest_first = latest_models(read_table(spark, data_dir, "fare_models"), 2)
     releases = newest_first[-1], newest_first[0]
     feed = read_table(spark, data_dir, "ride_feed")
-    in_two_parts = feed.select("line_id", "line_text", replay.first_day_and_rest(feed))
-    for part, lines in replay.deliveries(in_two_parts, keep_in=output):
+    for part, lines in replay.deliveries(feed, replay.first_day_and_rest(feed), keep_in=output):
         save_model(spark, releases[part], location)
         run(sink.append(fares.audited_scores(lines, load_model(spark, location, FARE_FEATURES))))
+    save_model(spark, releases[-1], location)
     return read_output(spark, sink.folder, fares.AUDITED_SCORES)
 
 
@@ -89,8 +88,8 @@ def stream_running_window_fares(
     spark: SparkSession, data_dir: str, output: str | None = None, n_deliveries: int = 3
 ) -> DataFrame:
     """Publish provisional sliding averages at once, and revise them as more of the feed arrives."""
-    feed, sink = read_table(spark, data_dir, "ride_feed"), Sink(output or new_folder(spark, "running-fares"))
-    for _, lines in replay.deliveries(feed.select("line_text", replay.in_periods(feed, n_deliveries)), keep_in=output):
+    feed, sink = _received_lines(spark, data_dir), Sink(output or new_folder(spark, "running-fares"))
+    for _, lines in replay.deliveries(feed, replay.in_any_parts(feed, n_deliveries), keep_in=output):
         run(trends.start_running_fares(decode_lines(lines, *TREND_COLUMNS), sink))
     return trends.running_fares_table(spark, sink.folder).read()
 
@@ -119,8 +118,8 @@ def stream_both_models(spark: SparkSession, data_dir: str, output: str | None =
 def stream_fare_model_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the fare model current: test it on each day's new rides, then update it with them."""
     location, sink = _model_and_results(output or new_folder(spark, "refreshed-fare-model"))
-    by_day = stored_rides(spark, data_dir).select("received_at", *FARE_COLUMNS, replay.by_day())
-    for _, rides in replay.deliveries(by_day, keep_in=output):
+    table = stored_rides(spark, data_dir).select("received_at", *FARE_COLUMNS)
+    for _, rides in replay.deliveries(table, replay.by_day(), keep_in=output):
         run(refresh.start_model_refresh(rides, location, sink))
     return refresh.model_updates(spark, sink.folder)
 
@@ -131,6 +130,10 @@ def stream_approx_median_fare(spark: SparkSession, data_dir: str, output: str |
     return catch_up(medians, output or new_folder(spark, "median-fares"), state_per_period(spark))
 
 
+def _received_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ride_feed").select("received_at", "line_text")
+
+
 def _model_and_results(folder: str) -> tuple[str, Sink]:
     return f"{folder}/model", Sink(f"{folder}/results")
 

@@ -3,5 +3,4 @@ SELECT
     prediction AS expected_fare
 FROM scored_windows
 WHERE window_end <= (SELECT max(event_time) FROM clean_rides) - INTERVAL 1 MINUTE
-    AND n_fares >= 3
     AND avg_fare > 1.25 * prediction

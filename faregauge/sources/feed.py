@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from faregauge.functions.cells import finite, iso_time
 from faregauge.functions.ride_json import RIDE_FIELDS, parse_line, ride_line
 from faregauge.functions.rides import DISTANCE_RANGE, FARE_RANGE, first_missing_value
-from faregauge.sources.tables import stream_parquet
+from faregauge.sources.tables import STREAM_OPTIONS, stream_parquet
 
 RIDE_COLUMNS = ("trip_id", "driver_id", "distance_km", "fare_amount", "ride_timestamp", "event_time")
 REJECT_REASONS = ("malformed", "distance", "fare", "time", "range")
+FEED_FORMATS = ("text", "parquet")
 DEFAULT_PORT = 9999
 
 _KEY_OF_COLUMN = {"ride_timestamp": "timestamp", "event_time": "timestamp"}
@@ -23,19 +24,24 @@ def is_socket(feed: str) -> bool:
     return feed.startswith("tcp://")
 
 
-def stream_lines(spark: SparkSession, feed: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Stream `line_text` from a folder of text files, a `.parquet` table with that column, or `tcp://host:port`.
+def stream_lines(
+    spark: SparkSession, feed: str, max_files_per_batch: int | None = None, feed_format: str | None = None
+) -> DataFrame:
+    """Stream `line_text` from a folder of text files, a Parquet table with that column, or `tcp://host:port`.
 
-    Only files are read in parallel and can be resumed; lines sent to a socket while the job is down are lost.
+    Unless one of `FEED_FORMATS` is given, a feed is Parquet if its name ends in `.parquet`. Only files are read in
+    parallel and can be resumed; lines sent to a socket while the job is down are lost.
     """
+    if feed_format not in (None, *FEED_FORMATS):
+        raise ValueError(f"the feed's format must be one of {FEED_FORMATS}, not {feed_format!r}")
     if is_socket(feed):
         address = urlsplit(feed)
         lines = spark.readStream.format("socket").load(host=address.hostname, port=address.port or DEFAULT_PORT)
         return lines.toDF("line_text")
     options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-    if feed.endswith(".parquet"):
+    if feed_format == "parquet" or (feed_format is None and feed.rstrip("/").endswith(".parquet")):
         return stream_parquet(spark, feed, "line_text string", **options)
-    return spark.readStream.options(**options).text(feed).toDF("line_text")
+    return spark.readStream.options(**STREAM_OPTIONS, **options).text(feed).toDF("line_text")
 
 
 def export_rides(rides: DataFrame, folder: str) -> DataFrame:

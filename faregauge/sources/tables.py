@@ -1,5 +1,6 @@
 """Parquet tables: the named inputs in a data folder, and replaceable results."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from faregauge import storage
 
 BATCH_BYTES_SETTING = "spark.faregauge.batchBytes"
 DEFAULT_BATCH_BYTES = 2**40
+# Read the files of day folders too, and do not skip a backfilled file for its old modification time.
+STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 SCHEMAS = {
     "history_lines": "line_id bigint, file_name string, line_text string",
@@ -49,12 +52,17 @@ def stream_table_in_batches(spark: SparkSession, data_dir: str, name: str) -> Da
 
 
 def stream_parquet(spark: SparkSession, location: str, schema: str, **options: int | str) -> DataFrame:
-    """Stream one Parquet file, or a folder of them."""
+    """Stream one Parquet file, or all those in a folder and the folders below it."""
     if not storage.exists(spark, location):
         raise FileNotFoundError(f"there is no table at {location}")
     # A file stream refuses the path of a single file but accepts a pattern that matches it.
-    parent, slash, name = location.rpartition("/")
-    return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")
+    parent, slash, name = glob_of(location.rstrip("/")).rpartition("/")
+    return spark.readStream.schema(schema).options(**STREAM_OPTIONS, **options).parquet(f"{parent}{slash}{{{name}}}")
+
+
+def glob_of(location: str) -> str:
+    """A pattern that matches `location`. Hadoop drops escapes within braces, so special characters become `?`."""
+    return re.sub(r"[\\{}\[\]*,]", "?", location)
 
 
 def read_if_written(spark: SparkSession, location: str, schema: str) -> DataFrame:

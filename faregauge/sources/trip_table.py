@@ -55,8 +55,8 @@ class TripTable:
     """A Parquet snapshot of all trips, plus a folder of changes for each batch since. It has a single writer.
 
     Trip ids are random, so even a small batch touches every part of the snapshot. Writing only the changes keeps an
-    upsert proportional to its batch; they are folded into a new snapshot every `compact_every` batches. The latest
-    record wins wherever it is stored, so batches may come in any order and more than once.
+    upsert proportional to its batch. They are folded into a new snapshot by `compact`, and at least every
+    `compact_every` batches. A snapshot is named by the number of the first batch that it does not hold.
     """
 
     def __init__(self, spark: SparkSession, location: str, compact_every: int = 100) -> None:
@@ -68,46 +68,47 @@ class TripTable:
     def create(self, records: DataFrame) -> None:
         """Start the table from `records`, unless it has been started already."""
         if not self._complete(self._snapshots):
-            self._add(latest_records(records), self._snapshots)
+            self._store(latest_records(records), f"{self._snapshots}/0")
 
-    def upsert(self, records: DataFrame) -> None:
-        """Insert new trips, and update known ones where a record is newer than the stored one."""
+    def upsert(self, records: DataFrame, batch_no: int) -> None:
+        """Insert new trips, and update known ones where a record is newer than the stored one.
+
+        Batches come with rising numbers. One that has been applied already is ignored.
+        """
         snapshot, changes = self._current()
-        self._add(records, f"{self._changes}/{snapshot}")
-        if len(changes) + 1 >= self._compact_every:
-            self.compact()
+        if batch_no >= snapshot and batch_no not in changes:
+            self._store(latest_records(records), f"{self._changes}/{batch_no}")
+            if len(changes) + 1 >= self._compact_every:
+                self.compact()
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot. Lower-numbered folders are no longer read, and may be expired."""
         snapshot, changes = self._current()
         if changes:
-            self._add(self._merged(snapshot, changes), self._snapshots)
+            self._store(self._merged(snapshot, changes), f"{self._snapshots}/{max(changes) + 1}")
 
     def read(self) -> DataFrame:
-        """One row per trip."""
+        """One row per trip. Directly after `compact`, this is a plain scan."""
         return self._merged(*self._current()).drop("sequence_no")
 
     def _current(self) -> tuple[int, list[int]]:
         snapshots = self._complete(self._snapshots)
         if not snapshots:
             raise FileNotFoundError(f"no trip table has been created at {self._snapshots}")
-        return max(snapshots), self._complete(f"{self._changes}/{max(snapshots)}")
+        return max(snapshots), self._complete(self._changes, max(snapshots))
 
     def _merged(self, snapshot: int, changes: list[int]) -> DataFrame:
         reader = self._spark.read.schema(TRIP_RECORDS)
         trips = reader.parquet(f"{self._snapshots}/{snapshot}")
         if not changes:
             return trips
-        return merge_records(trips, reader.parquet(*(f"{self._changes}/{snapshot}/{number}" for number in changes)))
-
-    def _numbers(self, folder: str) -> list[int]:
-        return [int(name) for name in storage.child_names(self._spark, folder) if name.isdigit()]
+        return merge_records(trips, reader.parquet(*(f"{self._changes}/{number}" for number in changes)))
 
-    def _complete(self, folder: str) -> list[int]:
-        return [n for n in self._numbers(folder) if storage.exists(self._spark, f"{folder}/{n}/_COMPLETE")]
+    def _complete(self, folder: str, first: int = 0) -> list[int]:
+        numbers = [int(name) for name in storage.child_names(self._spark, folder) if name.isdigit()]
+        return [n for n in numbers if n >= first and storage.exists(self._spark, f"{folder}/{n}/_COMPLETE")]
 
-    def _add(self, records: DataFrame, folder: str) -> None:
-        """Write the next numbered folder. One left half-written by a failed run is skipped, and never read."""
-        target = f"{folder}/{max(self._numbers(folder), default=-1) + 1}"
-        records.write.parquet(target)
+    def _store(self, records: DataFrame, target: str) -> None:
+        """A folder that a failed run left half-written is never read, and is written again."""
+        records.write.parquet(target, mode="overwrite")
         storage.touch(self._spark, f"{target}/_COMPLETE")

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faregauge.functions.clock import interval
 from faregauge.functions.rides import ACCEPTED, QUARANTINE, outcome
-from faregauge.operators.windows import TUMBLING, Windowing, window_bounds
+from faregauge.operators.windows import TUMBLING, Windowing
 from faregauge.sources.feed import REJECT_REASONS, RIDE_COLUMNS, decode_lines, screen_lines
 from faregauge.sources.trip_table import FEED_ORIGIN, TripTable, trip_records
 from faregauge.streaming.sinks import Sink, read_output
@@ -51,24 +50,17 @@ def feed_health(lines: DataFrame, windowing: Windowing = TUMBLING) -> DataFrame:
     No bad line stops a scoring stream, so a sender that starts to garble its rides would otherwise go unnoticed.
     """
     reason = F.col("reason")
-    windows = (
-        screen_lines(lines)
-        .select("received_at", reason)
-        .withWatermark("received_at", interval(windowing.delay))
-        .groupBy(windowing.window("received_at"))
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(reason.isNull()).alias("n_accepted"),
-            *(F.count_if(reason == name).alias(f"n_rejected_{name}") for name in REJECT_REASONS),
-        )
+    windows = windowing.closing(screen_lines(lines).select("received_at", reason), "received_at").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(reason.isNull()).alias("n_accepted"),
+        *(F.count_if(reason == name).alias(f"n_rejected_{name}") for name in REJECT_REASONS),
     )
-    return windows.select(*window_bounds(), "*").drop("window")
+    return windows.select(*windowing.closed_bounds(), "*").drop("window")
 
 
 def start_trip_upserts(lines: DataFrame, trips: TripTable, sink: Sink) -> StreamingQuery:
     """Merge the feed's new, re-sent and amended trips into `trips`, batch by batch."""
-    records = trip_records(decode_lines(lines), FEED_ORIGIN, "line_id")
-    return sink.for_each_batch(records, lambda batch, _: trips.upsert(batch))
+    return sink.for_each_batch(trip_records(decode_lines(lines), FEED_ORIGIN, "line_id"), trips.upsert)
 
 
 def _with_outcome(spark: SparkSession, folder: str, wanted: str, schema: str) -> DataFrame:

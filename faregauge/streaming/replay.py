@@ -1,62 +1,127 @@
-"""Run a stream over stored rows in the order in which they were received, to backfill its output and its state."""
+"""Run a stream over a stored table in the order in which its rows were received, to backfill its output and state.
 
+A file whose rows all belong to one delivery is streamed where it lies. Only files that mix deliveries are copied.
+"""
+
+import functools
+import json
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import nullcontext
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregauge import storage
 from faregauge.functions.clock import utc_date
+from faregauge.sources.tables import STREAM_OPTIONS, glob_of
 
 DELIVERY = "delivery"
 # Small row groups let every delivery be split between tasks, even one that a single task wrote.
 ROW_GROUP_BYTES = 4 * 2**20
+RECORD = "files.json"
 
 
 def by_day() -> Column:
-    """One `DELIVERY` per UTC day of `received_at`."""
-    return F.unix_date(utc_date("received_at")).alias(DELIVERY)
+    """One delivery per UTC day of `received_at`."""
+    return F.unix_date(utc_date("received_at"))
 
 
-def first_day_and_rest(rows: DataFrame) -> Column:
-    """`DELIVERY` 0 for the rows' earliest UTC day of `received_at`, and 1 for all later days."""
-    (first_day,) = rows.agg(F.min(by_day())).first()
-    return (by_day() > F.lit(first_day)).cast("int").alias(DELIVERY)
+def first_day_and_rest(table: DataFrame) -> Column:
+    """Delivery 0 for the table's earliest UTC day of `received_at`, and 1 for all later days."""
+    (first_day,) = table.agg(F.min(by_day())).first()
+    return (by_day() > F.lit(first_day)).cast("int")
 
 
-def in_periods(rows: DataFrame, n_periods: int) -> Column:
-    """One `DELIVERY` for each of `n_periods` equal parts of the span of the rows' `received_at`."""
-    received = F.unix_micros("received_at")
-    first, last = (bound or 0 for bound in rows.agg(F.min(received), F.max(received)).first())
-    return F.floor((received - first) / (last - first + 1) * n_periods).alias(DELIVERY)
+def in_any_parts(table: DataFrame, n_parts: int) -> Column:
+    """Up to `n_parts` deliveries, for a stream that any batches suit: whole files, unless there are only a few."""
+    has_many_files = len(table.inputFiles()) >= 2 * n_parts
+    return F.pmod(F.hash("_metadata.file_path") if has_many_files else by_day(), F.lit(n_parts))
 
 
-def deliveries(rows: DataFrame, keep_in: str | None = None) -> Iterator[tuple[int, DataFrame]]:
-    """Feed `rows` to a stream by rising `DELIVERY`, yielding that number and the stream after each one has arrived.
+def deliveries(table: DataFrame, delivery: Column, keep_in: str | None = None) -> Iterator[tuple[int, DataFrame]]:
+    """Yield each number that `delivery` gives the rows of `table`, in rising order, with a stream that offers them.
 
-    The caller lets its query catch up before it takes the next. Without any rows, the empty stream is yielded once.
+    `table` is a choice of columns of Parquet files. The caller starts its query on each stream with the same
+    checkpoint, and lets it catch up before it takes the next. If nothing is waiting, an empty stream is yielded once.
 
-    The rows are first copied to a folder per delivery. If that copy is to be kept in the folder `keep_in`, a stopped
-    replay goes on from it, with the delivery that it had reached. Otherwise the copy is removed at the end.
+    If the record of the replay is kept in the folder `keep_in`, a later one goes on from it, with the deliveries that
+    were not finished and all files added since, whichever delivery those belong to. Otherwise it is removed at the end.
     """
-    spark = rows.sparkSession
+    spark = table.sparkSession
     with nullcontext(f"{keep_in}/deliveries") if keep_in else storage.scratch_folder(spark) as folder:
-        waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
-        if not storage.exists(spark, arrived):
-            writer = rows.write.partitionBy(DELIVERY).option("parquet.block.size", ROW_GROUP_BYTES)
-            writer.parquet(waiting, mode="overwrite")
-            storage.make_folder(spark, arrived)
-        stream = spark.readStream.schema(rows.drop(DELIVERY).schema).parquet(arrived, recursiveFileLookup=True)
-
-        reached, to_come = _numbers(spark, arrived), _numbers(spark, waiting)
-        if reached or not to_come:
-            yield max(reached, default=0), stream
-        for number in to_come:
-            storage.rename(spark, f"{waiting}/{DELIVERY}={number}", f"{arrived}/{DELIVERY}={number}")
-            yield number, stream
+        folder = _plain(storage.qualified(spark, folder))
+        intakes = _take_in_new_files(table, delivery, folder)
+        waiting, last = defaultdict(dict), 0
+        for intake, record in intakes.items():
+            finished = storage.child_names(spark, intake)
+            for number, locations in record["deliveries"].items():
+                last = max(last, int(number))
+                if f"finished={number}" not in finished:
+                    waiting[int(number)][intake] = locations
+
+        # A checkpoint fixes the number of sources, and one source reads from one file system.
+        roots = sorted({_root(folder), *(_root(file) for record in intakes.values() for file in record["files"])})
+        for number, parts in sorted(waiting.items()) or [(last, {})]:
+            locations = [location for part in parts.values() for location in part]
+            yield number, functools.reduce(DataFrame.union, (_stream(table, root, locations) for root in roots))
+            for intake in parts:
+                storage.touch(spark, f"{intake}/finished={number}")
+
+
+def _take_in_new_files(table: DataFrame, delivery: Column, folder: str) -> dict[str, dict]:
+    """The record of each intake, by its folder: its `files`, and the locations that make up its `deliveries`.
+
+    The record is written last, so the files of an intake that died half way are simply taken in again.
+    """
+    spark = table.sparkSession
+    begun = [f"{folder}/{name}" for name in storage.child_names(spark, folder)]
+    recorded = (intake for intake in begun if storage.exists(spark, f"{intake}/{RECORD}"))
+    intakes = {intake: json.loads(storage.read_text(spark, f"{intake}/{RECORD}")) for intake in recorded}
+    known = {file for record in intakes.values() for file in record["files"]}
+    if new := sorted(set(map(_plain, table.inputFiles())) - known):
+        intake = f"{folder}/{len(begun)}"
+        intakes[intake] = {"files": new, "deliveries": _sort_out(table, new, delivery, f"{intake}/copied")}
+        storage.write_text(spark, f"{intake}/{RECORD}", json.dumps(intakes[intake]))
+    return intakes
+
+
+def _sort_out(table: DataFrame, files: list[str], delivery: Column, copies: str) -> dict[int, list[str]]:
+    """The files and folders of each delivery. One row per file is collected."""
+    spark, locations, mixed = table.sparkSession, defaultdict(list), []
+    spans = _read(table, files).groupBy("_metadata.file_path").agg(F.min(delivery), F.max(delivery))
+    for file, first, last in spans.collect():
+        (locations[first] if first == last else mixed).append(_plain(file))
+    if mixed:
+        writer = _read(table, mixed).withColumn(DELIVERY, delivery).write.partitionBy(DELIVERY)
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(copies)
+        for number in _numbers(spark, copies):
+            locations[number].append(f"{copies}/{DELIVERY}={number}")
+    return locations
 
 
 def _numbers(spark: SparkSession, folder: str) -> list[int]:
     names = storage.child_names(spark, folder)
-    return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{DELIVERY}="))
+    return [int(name.partition("=")[2]) for name in names if name.startswith(f"{DELIVERY}=")]
+
+
+def _read(table: DataFrame, files: list[str]) -> DataFrame:
+    return table.sparkSession.read.schema(table.schema).parquet(*map(glob_of, files))
+
+
+def _stream(table: DataFrame, root: str, locations: list[str]) -> DataFrame:
+    """A stream of those `locations` that are on the file system `root`."""
+    paths = [glob_of(location.removeprefix(root)) for location in locations if _root(location) == root]
+    pattern = f"{root}{{{','.join(paths or ['_no_delivery'])}}}"
+    return table.sparkSession.readStream.schema(table.schema).options(**STREAM_OPTIONS).parquet(pattern)
+
+
+def _plain(uri: str) -> str:
+    """One spelling for the several in which Spark names a file."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
+def _root(location: str) -> str:
+    return "/".join(location.split("/")[:3]) + "/"

@@ -4,13 +4,12 @@ A window closes once a ride has been seen that is `delay` past its end. It is th
 Lateness is judged per window: a late ride still counts in those of its windows that are open.
 """
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faregauge.functions import errors
 from faregauge.functions.cells import finite
-from faregauge.functions.clock import interval
 from faregauge.models.fare import with_fare_scores
 from faregauge.models.linear import LinearModel
 from faregauge.models.trend import score_windows
@@ -27,19 +26,19 @@ RUNNING_FARES = "window_start timestamp_ltz, window_end timestamp_ltz, n_rides b
 
 def trend_scores(rides: DataFrame, model: LinearModel, windowing: Windowing = SLIDING) -> DataFrame:
     """Each closed window's average fare beside the trend model's value for it."""
-    windows = _by_closing_window(_fares(rides), windowing).agg(F.avg("fare_amount").alias("avg_fare"))
-    return score_windows(windows.select(*window_bounds(), "avg_fare"), model)
+    windows = windowing.closing(_fares(rides)).agg(F.avg("fare_amount").alias("avg_fare"))
+    return score_windows(windows.select(*windowing.closed_bounds(), "avg_fare"), model)
 
 
 def surge_alerts(
-    rides: DataFrame, model: LinearModel, factor: float = 1.25, min_fares: int = 3, windowing: Windowing = TUMBLING
+    rides: DataFrame, model: LinearModel, factor: float = 1.25, windowing: Windowing = TUMBLING
 ) -> DataFrame:
-    """Each closed window with at least `min_fares` fares whose average is above `factor` times the model's value."""
-    windows = _by_closing_window(_fares(rides), windowing).agg(
+    """Each closed window whose average fare is above `factor` times the model's value, however few its `n_fares`."""
+    windows = windowing.closing(_fares(rides)).agg(
         F.count("fare_amount").alias("n_fares"), F.avg("fare_amount").alias("avg_fare")
     )
-    scored = score_windows(windows.select(*window_bounds(), "n_fares", "avg_fare"), model, "expected_fare")
-    return scored.where((F.col("n_fares") >= min_fares) & (F.col("avg_fare") > factor * F.col("expected_fare")))
+    scored = score_windows(windows.select(*windowing.closed_bounds(), "n_fares", "avg_fare"), model, "expected_fare")
+    return scored.where(F.col("avg_fare") > factor * F.col("expected_fare"))
 
 
 def median_fares(rides: DataFrame, windowing: Windowing = SLIDING, sketch_size: int = 1024) -> DataFrame:
@@ -48,27 +47,26 @@ def median_fares(rides: DataFrame, windowing: Windowing = SLIDING, sketch_size:
     Each ride enters one KLL sketch, that of its pane, and only sketches are copied to the overlapping windows. So
     here lateness is judged per pane: a ride counts in all of its windows or in none.
     """
-    back_to_back = Windowing(windowing.pane_length, windowing.pane_length, windowing.delay)
-    panes = _by_closing_window(_fares(rides), back_to_back).agg(
+    panes = windowing.closing(_fares(rides), by_pane=True).agg(
         F.count("fare_amount").alias("n_fares"), F.kll_sketch_agg_double("fare_amount", sketch_size).alias("fares")
     )
     windows = panes.groupBy(windowing.window("window")).agg(
         F.sum("n_fares").alias("n_fares"), F.kll_merge_agg_double("fares", sketch_size).alias("fares")
     )
     median = F.when(F.col("n_fares") > 0, F.kll_sketch_get_quantile_double("fares", F.lit(0.5)))
-    return windows.select(*window_bounds(), "n_fares", median.alias("median_fare"))
+    return windows.select(*windowing.closed_bounds(), "n_fares", median.alias("median_fare"))
 
 
 def window_errors(rides: DataFrame, model: LinearModel, windowing: Windowing = TUMBLING) -> DataFrame:
     """The fare model's error in each closed window, and how many of the window's rides it could check."""
-    windows = _by_closing_window(with_fare_scores(rides, model), windowing).agg(
+    windows = windowing.closing(with_fare_scores(rides, model)).agg(
         F.count("*").alias("n_rides"),
         F.count("residual").alias("n_scored"),
         errors.bias(),
         errors.rmse(),
         F.max("deviation").alias("max_deviation"),
     )
-    return windows.select(*window_bounds(), "*").drop("window")
+    return windows.select(*windowing.closed_bounds(), "*").drop("window")
 
 
 def running_fares_table(spark: SparkSession, folder: str) -> WindowTable:
@@ -91,7 +89,3 @@ def start_running_fares(rides: DataFrame, sink: Sink, windowing: Windowing = SLI
 
 def _fares(rides: DataFrame) -> DataFrame:
     return evaluated_once(rides.select("event_time", finite(F.col("fare_amount")).alias("fare_amount")))
-
-
-def _by_closing_window(rides: DataFrame, windowing: Windowing) -> GroupedData:
-    return rides.withWatermark("event_time", interval(windowing.delay)).groupBy(windowing.window())

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegressionModel
 
 from faregauge.cli import main, table_jobs
 from faregauge.models.store import load_model
@@ -30,6 +31,8 @@ def test_a_registered_model_is_deployed_and_exported(spark, rough_dir, tmp_path)
     assert load_model(spark, f"{tmp_path}/model").model_id == 2**40
     run(f"export --model {tmp_path}/model --output {tmp_path}/export")
     assert PipelineModel.load(f"{tmp_path}/export").stages[-1].intercept == pytest.approx(8)
+    run(f"export --model {tmp_path}/model --output {tmp_path}/bare --format regression")
+    assert LinearRegressionModel.load(f"{tmp_path}/bare").intercept == pytest.approx(8)
 
 
 def test_jobs_are_listed_shown_and_saved(spark, rough_dir, tmp_path, capsys):
@@ -44,8 +47,8 @@ def test_jobs_are_listed_shown_and_saved(spark, rough_dir, tmp_path, capsys):
 @pytest.mark.parametrize(
     ("command", "message"),
     [
-        ("fare --model {folder}/model --feed {folder}", "no history was given"),
-        ("trend --model {folder}/model --feed {folder} --slide 600", "no longer than the window"),
+        ("fare --model {folder}/model --feed {folder} --output console", "no history was given"),
+        ("trend --model {folder}/model --feed {folder} --output console --slide 600", "no longer than the window"),
         ("generate --rides 1 --format csv --output {folder}", "exists already"),
         ("run fare_trend_rollup --data {folder} --output {folder}", "takes no --output"),
     ],
@@ -53,3 +56,16 @@ def test_jobs_are_listed_shown_and_saved(spark, rough_dir, tmp_path, capsys):
 def test_mistakes_end_with_a_short_message(tmp_path, command, message):
     with pytest.raises(SystemExit, match=message):
         run(command.format(folder=tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("fare --model m --feed f", "required: --output"),
+        ("trend --model m --feed f --output o --max-files-per-batch 1", "unrecognized arguments"),
+    ],
+)
+def test_no_option_and_no_omission_can_lose_rides_or_flood_the_console(capsys, command, message):
+    with pytest.raises(SystemExit):
+        run(command)
+    assert message in capsys.readouterr().err

@@ -9,7 +9,7 @@ from faregauge.plans import ingest, scoring, trends
 from faregauge.sources.tables import read_table
 from faregauge.sources.trip_table import FEED_ORIGIN, TripTable, trip_records
 from faregauge.sources.window_table import FareWindowTable
-from tests.support import assert_same_table, frame, ride, rows_of, utc, write_tables
+from tests.support import assert_same_table, frame, physical_plan, ride, rows_of, utc, write_tables
 
 
 def crash(*_):
@@ -47,8 +47,8 @@ def test_the_latest_record_of_a_trip_wins_in_any_order_of_batches(spark, tmp_pat
     trips.create(records(spark, "rides", ("kept", "10:00", 9, 1), ("tied", "10:00", 8, 1), ("amended", "10:00", 7, 1)))
     newer = records(spark, FEED_ORIGIN, ("amended", "12:00", 1, 3), ("tied", "10:00", 3, 3))
     older = records(spark, FEED_ORIGIN, ("amended", "11:00", 4, 2), ("tied", "10:00", 2, 2), ("new", "09:00", 5, 2))
-    for batch in (newer, older, older):
-        trips.upsert(batch)
+    for batch_no, batch in enumerate([newer, older, older]):
+        trips.upsert(batch, batch_no)
     fares = dict(rows_of(trips.read().select("trip_id", "fare_amount")))
     assert fares == {"kept": 1, "new": 2, "tied": 3, "amended": 3}
 
@@ -58,11 +58,29 @@ def test_a_half_written_batch_of_trips_is_never_read(spark, tmp_path, monkeypatc
     trips.create(records(spark, "rides", ("a", "10:00", 1, 1)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(storage, "touch", crash)
-        trips.upsert(records(spark, FEED_ORIGIN, ("lost", "11:00", 2, 2)))
-    trips.upsert(records(spark, FEED_ORIGIN, ("b", "11:00", 3, 3)))
+        trips.upsert(records(spark, FEED_ORIGIN, ("lost", "11:00", 2, 2)), 0)
+    assert trips.read().count() == 1
+    trips.upsert(records(spark, FEED_ORIGIN, ("b", "11:00", 3, 3)), 0)
     assert rows_of(trips.read().select("trip_id")) == [("a",), ("b",)]
 
 
+def test_a_repeated_batch_of_trips_stores_nothing(spark, tmp_path):
+    trips = TripTable(spark, str(tmp_path))
+    trips.create(records(spark, "rides", ("a", "10:00", 1, 1)))
+    batch = records(spark, FEED_ORIGIN, ("b", "11:00", 2, 2), ("b", "12:00", 3, 3))
+    for step in (lambda: trips.upsert(batch, 0), trips.compact):
+        step()
+        stored = sorted(tmp_path.rglob("*.parquet"))
+        trips.upsert(batch, 0)
+        assert sorted(tmp_path.rglob("*.parquet")) == stored
+    assert spark.read.parquet(f"{tmp_path}/changes/0").count() == 1
+
+
+def test_the_trip_job_returns_a_plain_scan_of_what_it_stored(spark, rough_dir):
+    plan = physical_plan(ingest.feed_upsert_trips(spark, rough_dir))
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+
+
 def test_loads_may_come_twice_and_out_of_order(spark, rough_dir, tmp_path):
     rides, table = read_table(spark, rough_dir, "rides"), FareWindowTable(spark, str(tmp_path))
     table.apply_loads(rides.where(rides.received_at >= utc("2024-03-13 00:00")))

@@ -15,10 +15,10 @@ from faregauge.models.linear import NoTrainingData
 from faregauge.models.store import load_model, save_model
 from faregauge.operators.frames import session_settings
 from faregauge.operators.windows import Windowing
-from faregauge.plans import ingest, serving, sql
+from faregauge.plans import audits, ingest, serving, sql
 from faregauge.sources.feed import stream_lines
 from faregauge.sources.tables import BATCH_BYTES_SETTING, read_table
-from faregauge.streaming import replay, sinks
+from faregauge.streaming import sinks
 from faregauge.streaming.landing import accepted_rides
 from tests.support import (
     add_lines,
@@ -103,12 +103,12 @@ def test_a_following_job_picks_up_new_files_with_the_windows_asked_for(spark, tm
     assert rows_of(spark.read.parquet(f"{tmp_path}/scores")) == [(utc("09:30"), utc("10:30"), 25, 20)]
 
 
-def test_by_default_scores_go_to_the_console_in_batches_of_the_size_asked_for(spark, tmp_path):
+def test_on_request_scores_go_to_the_console_in_batches_of_the_size_asked_for(spark, tmp_path):
     save_model(spark, fare_line(5, 2), f"{tmp_path}/model")
     for _ in range(2):
         feed = add_lines(tmp_path / "feed", *[feed_line()] * 25)
     file_by_file = jobs.RunOptions(max_files_per_batch=1)
-    stream = jobs.start_fare_job(spark, None, f"{tmp_path}/model", feed, options=file_by_file).query
+    stream = jobs.start_fare_job(spark, None, f"{tmp_path}/model", feed, jobs.CONSOLE, options=file_by_file).query
     sinks.run(stream)
     assert "Console" in stream.lastProgress.sink.description
     assert [progress.sink.numOutputRows for progress in stream.recentProgress] == [25, 25]
@@ -125,7 +125,9 @@ def test_the_error_of_a_following_stream_reaches_the_caller(spark, tmp_path):
 
 def test_a_job_that_cannot_work_fails_before_its_stream_starts(spark, tmp_path):
     with pytest.raises(NoTrainingData, match="no history"):
-        jobs.start_fare_job(spark, None, f"{tmp_path}/model", str(tmp_path))
+        jobs.start_fare_job(spark, None, f"{tmp_path}/model", str(tmp_path), jobs.CONSOLE)
+    with pytest.raises(ValueError, match="without losing rides"):
+        jobs.start_trend_job(spark, None, "model", "feed", "output", options=jobs.RunOptions(max_files_per_batch=1))
     save_model(spark, fare_line(5, 2), f"{tmp_path}/model")
     with pytest.raises(FileExistsError, match="cannot be resumed"):
         jobs.start_fare_job(spark, None, f"{tmp_path}/model", "tcp://localhost", str(tmp_path))
@@ -219,9 +221,32 @@ def test_a_replay_that_crashes_goes_on_where_it_was(spark, rough_dir, tmp_path,
     assert_same_table(table_jobs()[name](spark, rough_dir, str(tmp_path)), query(rough_dir, sql.statement(name)))
 
 
-def test_deliveries_come_in_numeric_order(spark):
-    rows = frame(spark, [(0, 10), (0, -1), (0, 9), (1, 10)], f"value int, {replay.DELIVERY} int")
-    assert [number for number, _ in replay.deliveries(rows)] == [-1, 9, 10]
+def test_a_surge_of_a_single_fare_raises_an_alert(spark, growing_dir):
+    fares = {"10:01": 37.6, "10:06": 43.75, "10:11": 40, "10:12": 70, "10:13": None, "10:16": 999}
+    rides = [ride(n, time, fare_amount=fare) for n, (time, fare) in enumerate(fares.items())]
+    assert rows_of(serving.stream_surge_alerts(spark, add_rows(growing_dir, "rides", rides))) == [
+        (utc("10:00"), utc("10:05"), 1, 37.6, 30),
+        (utc("10:10"), utc("10:15"), 2, 55, 40),
+    ]
+
+
+def test_the_feed_monitor_counts_each_line_under_its_first_fault(spark, growing_dir):
+    faults = [{}, {}, {"distance_km": None, "fare_amount": None}, {"timestamp": "soon"}, {"fare_amount": 151}]
+    lines = [(0, utc("10:04"), line) for line in ["{", *(feed_line(**fault) for fault in faults)]]
+    data_dir = add_rows(growing_dir, "ride_feed", [*lines, (1, utc("10:06"), "")])
+    assert rows_of(audits.stream_feed_health(spark, data_dir)) == [(utc("10:00"), utc("10:05"), 6, 2, 1, 1, 0, 1, 1)]
+
+
+def test_a_ride_before_1970_keeps_its_windows_in_a_first_backlog(spark, growing_dir):
+    times = ["1969-07-20 20:17", "10:00"]
+    add_rows(growing_dir, "ride_feed", [(n, utc("10:00"), feed_line(time)) for n, time in enumerate(times)])
+    data_dir = add_rows(growing_dir, "rides", [ride(n, time) for n, time in enumerate(times)])
+    for job, minutes in [
+        (serving.stream_trend_scores, range(13, 18)),
+        (serving.stream_approx_median_fare, range(13, 18)),
+        (serving.stream_window_model_error, [15]),
+    ]:
+        assert [row[0] for row in rows_of(job(spark, data_dir))] == [utc(f"1969-07-20 20:{n}") for n in minutes]
 
 
 def test_the_refreshed_model_equals_one_fitted_to_all_rides(spark, growing_dir, tmp_path):
