@@ -17,7 +17,7 @@ from faregauge.models.registry import current_model
 from faregauge.models.store import UnusableModel, load_model, save_model
 from faregauge.operators.frames import session_settings
 from faregauge.operators.windows import SLIDING, Windowing
-from faregauge.plans import audits, fare_training, ingest, scoring, serving, trend_training, trends
+from faregauge.plans import audits, fare_training, ingest, retraining, scoring, serving, trend_training, trends
 from faregauge.sources.feed import FEED_FORMATS, encode_rides
 from faregauge.sources.history import write_history_csv
 from faregauge.sources.synthetic import generate_rides
@@ -28,7 +28,7 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs over a folder of tables, by name."""
     return {
         name: function
-        for module in (ingest, audits, fare_training, trend_training, scoring, trends, serving)
+        for module in (ingest, audits, fare_training, trend_training, retraining, scoring, trends, serving)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

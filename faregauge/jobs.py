@@ -1,4 +1,4 @@
-"""The two end-to-end jobs: train a model unless one is saved, then serve it on the live feed."""
+"""The end-to-end jobs: serve either model on the live feed, training it first if need be, and retrain both."""
 
 from dataclasses import dataclass
 from datetime import timedelta
@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faregauge.models.fare import FARE_COLUMNS, FARE_FEATURES, fit_fare_model
 from faregauge.models.linear import Fit, LinearModel, NoTrainingData
-from faregauge.models.store import load_or_train
+from faregauge.models.store import load_or_train, save_model
 from faregauge.models.trend import TREND_COLUMNS, TREND_FEATURES, fit_trend_model
 from faregauge.operators.windows import SLIDING, Windowing
 from faregauge.sources.feed import decode_lines, is_socket, stream_lines
 from faregauge.sources.history import read_history_csv, typed_history
+from faregauge.sources.training_table import RideSources, one_per_trip, usable_records
 from faregauge.storage import child_names, new_folder
 from faregauge.streaming.fares import fare_scores
 from faregauge.streaming.sinks import Settings, Sink
@@ -53,6 +54,32 @@ class StartedJob:
     fit: Fit | None
 
 
+@dataclass(frozen=True)
+class Retraining:
+    """The number of usable records, repeats included, and the two fits to those that were kept."""
+
+    n_usable: int
+    fare: Fit
+    trend: Fit
+
+
+def retrain_models(sources: RideSources, training_table: str, fare_model: str, trend_model: str) -> Retraining:
+    """Replace the training table by the sources' usable rides, one per trip, and both models by ones trained on it.
+
+    Without a usable ride, nothing is replaced.
+    """
+    records = usable_records(sources)
+    spark, n_usable = records.sparkSession, records.count()
+    if not n_usable:
+        raise NoTrainingData("no source has a ride with a distance, a fare and a time")
+    one_per_trip(records).write.parquet(training_table, mode="overwrite")
+    rides = spark.read.schema(records.schema).parquet(training_table)
+    done = Retraining(n_usable, fit_fare_model(rides), fit_trend_model(rides))
+    save_model(spark, done.fare.model, fare_model)
+    save_model(spark, done.trend.model, trend_model)
+    return done
+
+
 def ensure_fare_model(
     spark: SparkSession, history: str | None, model: str, replace: bool = False
 ) -> tuple[LinearModel, Fit | None]:

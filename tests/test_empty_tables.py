@@ -20,7 +20,9 @@ NEED_TRAINING_DATA = {
     "hourly_rate_fare_model",
     "lagged_trend_model",
     "mllib_fare_scores",
+    "model_handover",
     "nonlinear_fare_model",
+    "retraining_job",
     "ride_drift_from_history",
     "robust_fare_model",
     "sliding_weighted_trend_model",

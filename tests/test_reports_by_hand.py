@@ -3,7 +3,7 @@
 from pytest import approx
 
 from faregauge.models.store import load_model
-from faregauge.plans import audits, fare_training, scoring
+from faregauge.plans import audits, fare_training, retraining, scoring
 from tests.support import feed_line, ride, rows_of, utc, write_tables
 
 HEADER = "trip_id,driver_id,distance_km,fare_amount,timestamp"
@@ -53,3 +53,28 @@ def test_superseded_records_are_charged_to_their_own_window(spark, tmp_path):
     rides = [ride(n, time, trip_id=trip, fare_amount=fare) for n, (trip, time, fare) in enumerate(records)]
     distortion = audits.repeated_trip_distortion(spark, write_tables(tmp_path, rides=rides))
     assert rows_of(distortion) == [(utc("10:00"), 4, 1, 37.5, 20)]
+
+
+def test_a_lasting_price_rise_is_told_from_a_rush_hour_and_a_surge(spark, tmp_path):
+    usual, recent = [25, 50, 25, 25, 25, 25, 25], [25, 50, 75, 25, 25, 30, 30]
+    history = [("a", "1", "10", str(fare), f"2024-02-23 1{hour}:30") for hour, fare in enumerate(usual)]
+    rides = [ride(hour, f"1{hour}:00", fare_amount=fare) for hour, fare in enumerate([*recent, 99])]
+    data_dir = write_tables(tmp_path, ride_history=history, rides=rides, fare_models=FARE_MODELS)
+    hours = retraining.price_change_point(spark, data_dir)
+    assert hours.count() == 7
+    assert rows_of(hours.where("chosen")) == [(utc("15:00"), 1, 1.2, 1, 1.2, approx(2), True)]
+
+
+def test_retraining_keeps_each_trips_latest_usable_record_and_replaces_its_outputs(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        history_lines=[(0, "export", HEADER), (1, "export", "a,1,1,99,2024-03-01"), (2, "export", ",1,2,9,2024-03-01")],
+        ride_history=[("b", "1", "3", "10", "2024-03-01"), ("b", "1", "3", "11", "2024-03-01")],
+        rides=[ride(0, trip_id="a"), ride(1, trip_id=""), ride(2, trip_id="")],
+        ride_feed=[(0, utc("11:00"), feed_line(trip_id="a", fare_amount="7"))],
+    )
+    for _ in range(2):
+        (report,) = rows_of(retraining.retraining_job(spark, data_dir, f"{tmp_path}/output"))
+    assert report == approx((7, 5, 2, 2, 5, 0, 1.5, 0, 10, 0), abs=1e-9)
+    assert spark.read.parquet(f"{tmp_path}/output/training_rides.parquet").count() == 5
+    assert load_model(spark, f"{tmp_path}/output/trend_model").intercept == approx(10)
