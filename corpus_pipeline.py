@@ -4,6 +4,8 @@ Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the data
 with the columns of `docs`, whichever further ones it has. For every stage, no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from faregauge.storage import new_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects that the data folder's labelled documents give.
+    """Fit the toxicity classifier to the data folder's labelled documents, and drop the rows that it rejects.
 
     Each row is judged by its whole text alone, and a null text as the empty one. Without labels, all rows stay.
     """
@@ -65,10 +67,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is stored in a new shared folder, and read back for the next."""
-    folder = new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, and return the packed pieces.
+
+    Each stage writes the table `<stage>.parquet` in `output`, by default a new shared folder, and the next reads it.
+    """
+    folder = output or new_folder(spark, "corpus")
     docs = jobs.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = replace_table(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the table of each stage")
+    arguments = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), arguments.data, arguments.output)

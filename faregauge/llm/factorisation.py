@@ -32,7 +32,8 @@ class SparseRows(NamedTuple):
         n_rows, width = dense.shape
         at = np.repeat(self.offsets[:-1], width)
         columns = np.insert(self.columns + width, at, np.tile(np.arange(width), n_rows))
-        return SparseRows(self.offsets + width * np.arange(n_rows + 1), columns, np.insert(self.values, at, dense.ravel()))
+        values = np.insert(self.values, at, dense.ravel())
+        return SparseRows(self.offsets + width * np.arange(n_rows + 1), columns, values)
 
 
 @dataclass(frozen=True)

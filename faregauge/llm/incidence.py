@@ -123,7 +123,7 @@ def _send_by_shingle(
 
 
 def _return_shared(parcels: Iterable[pa.RecordBatch], hot: HotShingles, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Count the sets that hold each shingle of a bucket, and send the cells of shared shingles to their set's bucket."""
+    """Count the sets that hold each shingle of a bucket, and send the shared cells to their set's bucket."""
     for cells in _unpack(parcels, np.add):
         cells = cells.take(np.argsort(cells.shingles))
         cells = cells.take(np.flatnonzero(_commonness(cells.shingles, hot)))

@@ -113,7 +113,8 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is a multiple of 20, find the 20 others with the highest quantised inner product."""
-    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantised("embedding", 64).alias("vector"))
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantised("embedding", 64).alias("vector"))
     queries = vectors.where(F.col("vec_id") % 20 == 0).withColumnRenamed("vec_id", "query_id")
     return top_k(build_index(vectors), queries, 20)
 

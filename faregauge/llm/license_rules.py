@@ -40,7 +40,7 @@ SENTENCES = {
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_condition": "the above copyright notice and this permission notice shall be included",
     "isc_named": f"{GRANT} isc",
-    "isc_permission": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
+    "isc_permission": "permission to use copy modify and (?:or )?distribute this software for any purpose with or",
     "bsd2_named": f"{GRANT} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd3_named": f"{GRANT} (?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",
     "bsd_permission": "redistribution and use in source and binary forms with or without modification are permitted",

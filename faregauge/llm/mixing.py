@@ -86,8 +86,8 @@ def mix_to_recipe(docs: DataFrame, recipe: Recipe, n_tokens: Column | str, epoch
     )
     n_leaves = leaves.count()
     draw = F.shiftrightunsigned(F.xxhash64("identity", F.lit(recipe.seed), "full_epochs"), 1)
-    last_draws = _last_draws(join_lookup(counted, leaves, ["leaf"], "n_docs", n_leaves).withColumn("draw", draw), n_leaves)
-    stops = checkpointed(leaves.join(last_draws, "leaf", "left"))
+    drawn = join_lookup(counted, leaves, ["leaf"], "n_docs", n_leaves).withColumn("draw", draw)
+    stops = checkpointed(leaves.join(_last_draws(drawn, n_leaves), "leaf", "left"))
 
     n_reads = F.col("full_epochs") + (draw <= F.col("last_draw")).eqNullSafe(True).cast("int")
     mixed = join_lookup(docs.select(*keys, F.struct("*").alias("row")), stops, ["leaf"], "n_docs", n_leaves).select(
@@ -113,21 +113,18 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _share_out(offers: DataFrame) -> DataFrame:
     """Divide each node's budget by weight, at the rate per weight that makes up for the children that run out."""
-    siblings = Window.partitionBy("node")
-    scarcest_first = siblings.orderBy(F.col("supply") / F.col("weight"), "child")
-    so_far = scarcest_first.rowsBetween(Window.unboundedPreceding, 0)
-    weight_left = F.sum("weight").over(
-        siblings.orderBy(F.desc(F.col("supply") / F.col("weight")), F.desc("child")).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    rate_if_scarcer_run_out = (F.col("budget") - F.sum("supply").over(so_far) + F.col("supply")) / weight_left
+    siblings, plenty = Window.partitionBy("node"), F.col("supply") / F.col("weight")
+    scarcest_first = siblings.orderBy(plenty, "child")
+    weight_left = F.sum("weight").over(siblings.orderBy(plenty.desc(), F.desc("child")))
+    rate_if_scarcer_run_out = (F.col("budget") - F.sum("supply").over(scarcest_first) + F.col("supply")) / weight_left
     share = F.least("supply", F.col("weight") * F.max("rate").over(siblings))
     # Rounding the running total makes the whole numbers add up to the budget.
     whole_share = F.col("total") - F.lag("total", 1, 0).over(scarcest_first)
     return (
         offers.withColumn("rate", rate_if_scarcer_run_out)
         .withColumn("share", share)
-        .withColumn("total", F.round(F.sum("share").over(so_far)).cast("bigint"))
-        .select(F.col("child"), F.least("supply", whole_share).alias("budget"))
+        .withColumn("total", F.round(F.sum("share").over(scarcest_first)).cast("bigint"))
+        .select("child", F.least("supply", whole_share).alias("budget"))
         .withColumnRenamed("child", "node")
     )
 

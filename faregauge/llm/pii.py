@@ -52,8 +52,8 @@ def redact(docs: DataFrame, recognisers: Sequence[Recogniser] = RECOGNISERS, min
     """
 
     def compute(texts: pa.Array) -> pa.Array:
-        found = _scan(texts, recognisers, min_score)
-        return pa.array([_masked(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)], pa.string())
+        found = zip(texts, _scan(texts, recognisers, min_score))
+        return pa.array([_masked(text.as_py(), spans) if spans else None for text, spans in found], pa.string())
 
     return docs.withColumn("text", F.coalesce(map_texts(compute, "string", "text"), "text"))
 
@@ -83,8 +83,8 @@ def _in_context(recogniser: Recogniser, text: str, start: int, end: int) -> floa
     """The recogniser's score, raised if a nearby word speaks for the span and lowered if one speaks against it."""
     around = f"{text[max(0, start - CONTEXT_BEFORE) : start]} {text[end : end + CONTEXT_AFTER]}"
     words = set(re.findall(r"[^\W\d_]+", around.lower()))
-    balance = bool(words.intersection(recogniser.words_for.split())) - bool(words.intersection(recogniser.words_against.split()))
-    return min(1.0, max(0.0, recogniser.score + CONTEXT_WEIGHT * balance))
+    pro, contra = (not words.isdisjoint(cues.split()) for cues in (recogniser.words_for, recogniser.words_against))
+    return min(1.0, max(0.0, recogniser.score + CONTEXT_WEIGHT * (pro - contra)))
 
 
 def _masked(text: str, spans: Sequence[Span]) -> str:

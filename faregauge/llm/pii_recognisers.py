@@ -9,6 +9,10 @@ from dataclasses import dataclass
 Proposer = Callable[[str], Iterator[tuple[int, int]]]
 MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+DIGIT_GROUPS = "[0-9](?:[ -]?[0-9])+"
+NORTH_AMERICAN_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+EUROPEAN_PHONE = "0[0-9]{1,4}(?:[ ./-][0-9]{2,8}){1,4}"
+SECRET_NAME = "(?i)(?:password|passwd|passwort|secret|token|api_?key)"
 
 # Context words in English, German, French and Spanish.
 CARD_WORDS = "card visa mastercard amex credit debit cvv karte kreditkarte carte tarjeta"
@@ -107,7 +111,13 @@ BASE_RECOGNISERS = (
         "version release build section",
     ),
     Recogniser(
-        "card", "(?:[0-9][ -]?){16}", matches("[0-9](?:[ -]?[0-9])+"), _is_card(16, 19), 0.85, CARD_WORDS, CATALOGUE_WORDS
+        "card",
+        "(?:[0-9][ -]?){16}",
+        matches(DIGIT_GROUPS),
+        _is_card(16, 19),
+        0.85,
+        CARD_WORDS,
+        CATALOGUE_WORDS,
     ),
     Recogniser(
         "phone",
@@ -132,7 +142,7 @@ FURTHER_RECOGNISERS = (
     Recogniser(
         "short_card",
         "(?:[0-9][ -]?){13}",
-        matches("[0-9](?:[ -]?[0-9])+"),
+        matches(DIGIT_GROUPS),
         _is_card(13, 15),
         0.35,
         CARD_WORDS,
@@ -141,7 +151,7 @@ FURTHER_RECOGNISERS = (
     Recogniser(
         "national_phone",
         "[0-9]{2}[ ./-][0-9]{2}",
-        matches(r"(?<![\w+(])(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|0[0-9]{1,4}(?:[ ./-][0-9]{2,8}){1,4})\b"),
+        matches(rf"(?<![\w+(])(?:{NORTH_AMERICAN_PHONE}|{EUROPEAN_PHONE})\b"),
         lambda value: 9 <= len(digits_of(value)) <= 12,
         0.35,
         PHONE_WORDS,
@@ -164,11 +174,11 @@ FURTHER_RECOGNISERS = (
         0.6,
         HOST_WORDS,
     ),
-    Recogniser("access_key", "AKIA|ASIA", matches(r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b"), _looks_generated, 0.7, "key access"),
+    Recogniser("access_key", "AKIA|ASIA", matches(r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b"), _looks_generated, 0.7, "key"),
     Recogniser(
         "credential",
-        "[=:]",
-        matches(r"""(?i)(?:password|passwd|passwort|secret|token|api_?key)["']? ?[=:] ?["']?([^\s"',;]{8,})""", 1),
+        SECRET_NAME,
+        matches(SECRET_NAME + r"""["']? ?[=:] ?["']?([^\s"',;]{8,})""", 1),
         _looks_generated,
         0.7,
         "user login account",

@@ -105,7 +105,8 @@ def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS, block_rows:
     listed = keyed.groupBy("annulus").agg(F.min("distance"), F.max("distance"), F.max("length"), n_blocks).toArrow()
     directory = Directory(pivots, *(column.to_numpy() for column in listed.sort_by("annulus").columns))
     blocks = keyed.withColumn("block", F.pmod(F.hash("number"), block_count(directory))).groupBy("annulus", "block")
-    return PivotIndex(directory, checkpointed(blocks.applyInArrow(pack, "annulus int, block int, ids binary, vectors binary")))
+    packed = blocks.applyInArrow(pack, "annulus int, block int, ids binary, vectors binary")
+    return PivotIndex(directory, checkpointed(packed))
 
 
 def block_count(directory: Directory) -> Column:

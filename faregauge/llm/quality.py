@@ -67,7 +67,8 @@ def fit_quality_model(
         return pa.StructArray.from_arrays([*fields, arrays.matrix_to_lists(dense)], ["columns", "values", "dense"])
 
     features = "struct<columns: array<int>, values: array<float>, dense: array<double>>"
-    sample = training_sample(docs.select("doc_id", "text", _metadata(metadata).alias("numbers")), labels, label, max_rows)
+    inputs = docs.select("doc_id", "text", _metadata(metadata).alias("numbers"))
+    sample = training_sample(inputs, labels, label, max_rows)
     described = sample.withColumn("features", text.map_texts(compute, features, "text", F.col("numbers")))
     table = described.select("doc_id", "label", "features.*").toArrow().sort_by("doc_id")
 

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from faregauge.llm import arrays
 from faregauge.llm.pivot_index import (
@@ -61,20 +62,21 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int, lane_queries: int = LAN
             asked.join(floors, "query", "left")
             .withColumns({"floor": F.coalesce("floor", F.lit(NO_FLOOR)), "lane": lane})
             .sortWithinPartitions("lane")
-            .mapInArrow(partial(plan_visits, directory=index.directory, wave=wave), "annulus int, lane int, visitors binary, vectors binary")
+            .mapInArrow(partial(_plan_visits, directory=index.directory, wave=wave), from_arrow_schema(VISITS))
         )
         if not visits.isEmpty():
             tile = ("annulus", "block", "lane")
             visitors = visits.withColumn("block", F.explode(F.sequence(F.lit(0), block_count(index.directory) - 1)))
             visited = index.blocks.join(visitors.select(*tile).distinct(), ["annulus", "block"])
-            visited = visited.select(*(F.col(name).alias(name) for name in visited.columns))
+            # Spark refuses to group two sides by columns that stem from one frame, unless they are named anew.
+            visited = visited.toDF(*visited.columns)
             hits = visited.groupBy(*tile).cogroup(visitors.groupBy(*tile)).applyInArrow(search, hit_schema)
             best = checkpointed(hits.union(best.select(*HITS)).withColumn("rank", rank).where(F.col("rank") <= k))
         wave = slice(wave.stop, wave.stop * WAVE_GROWTH)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def plan_visits(batches: Iterable[pa.RecordBatch], directory: Directory, wave: slice) -> Iterator[pa.RecordBatch]:
+def _plan_visits(batches: Iterable[pa.RecordBatch], directory: Directory, wave: slice) -> Iterator[pa.RecordBatch]:
     """Pack the queries that may still gain from an annulus of this wave, per annulus and lane."""
     for batch in batches:
         for rows in arrays.portions(np.full(len(batch), len(directory.annuli)), WORK_CELLS // 4):
@@ -100,7 +102,8 @@ def _search_block(block: pa.Table, visits: pa.Table, k: int, width: int) -> pa.T
     ids = np.frombuffer(block["ids"][0].as_py(), np.int64)
     vectors = from_bytes(block["vectors"][0].as_py(), len(ids), width)
     visitors, offsets = arrays.from_binary(visits["visitors"], VISITORS)
-    queries = np.vstack([from_bytes(packed, n, width) for packed, n in zip(visits["vectors"].to_pylist(), np.diff(offsets))])
+    parcels = zip(visits["vectors"].to_pylist(), np.diff(offsets))
+    queries = np.vstack([from_bytes(packed, n_rows, width) for packed, n_rows in parcels])
     hits = []
     for rows in arrays.portions(np.full(len(queries), len(ids)), WORK_CELLS):
         asking, scores = visitors[rows], inner_products(queries[rows], vectors)
@@ -110,5 +113,6 @@ def _search_block(block: pa.Table, visits: pa.Table, k: int, width: int) -> pa.T
         is_above, is_tied = scores > floors, scores == floors
         is_tied &= is_tied.cumsum(axis=1) <= k - is_above.sum(axis=1, keepdims=True)
         query, found = np.nonzero(is_above | is_tied)
-        hits.append(pa.table([asking["query"][query], asking["id"][query], ids[found], scores[query, found]], names=HITS))
+        columns = [asking["query"][query], asking["id"][query], ids[found], scores[query, found]]
+        hits.append(pa.table(columns, names=HITS))
     return pa.concat_tables(hits)

@@ -29,7 +29,8 @@ def with_rank(frame: DataFrame, group: str, order: Sequence[str], name: str) ->
     """
     sliced = in_slices(frame, [group, *order])
     earlier_slices = Window.partitionBy(group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    continued = sliced.groupBy(group, SLICE).count().select(group, SLICE, F.sum("count").over(earlier_slices).alias(name))
+    counts = sliced.groupBy(group, SLICE).count()
+    continued = counts.select(group, SLICE, F.sum("count").over(earlier_slices).alias(name))
     in_slice = F.row_number().over(Window.partitionBy(SLICE, group).orderBy(*order)) - 1
     placed = slice_per_task(sliced.join(F.broadcast(continued.dropna()), [group, SLICE], "left"))
     return placed.select(*frame.columns, (F.coalesce(name, F.lit(0)) + in_slice).alias(name))

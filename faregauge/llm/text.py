@@ -32,8 +32,8 @@ class Words(NamedTuple):
 
 
 def or_empty(text: Column | str) -> Column:
-    """The text, with null read as the empty text."""
-    return F.coalesce(text, F.lit(""))
+    """The text, with null read as the empty text and bytes that are no UTF-8 as the replacement character."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def text_portions(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:

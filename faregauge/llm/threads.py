@@ -1,7 +1,7 @@
 """Rebuilding conversations from messages that quote each other, and writing them as chats. Built-in functions only.
 
 Mail and forum archives often lack reply headers, but a reply quotes what it answers behind `>` marks. Each quoted
-sentence is traced to the latest earlier message that wrote it, and the message that wrote most of a quote is its parent.
+sentence is traced to the latest earlier message that wrote it, and the one that wrote most of a quote is the parent.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,7 +52,8 @@ def format_chats(turns: DataFrame, turns_per_chat: int = TURNS_PER_CHAT) -> Data
     A longer conversation continues in further parts, so no row grows without bound. A null role is written as `user`,
     and control marks within a message are broken up.
     """
-    role, content = (F.replace(value, F.lit("<|"), F.lit("< |")) for value in (F.coalesce("role", F.lit("user")), "text"))
+    fields = F.coalesce("role", F.lit("user")), F.col("text")
+    role, content = (F.replace(field, F.lit("<|"), F.lit("< |")) for field in fields)
     written = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), content, F.lit("<|im_end|>\n")).alias("written")
     return (
         turns.groupBy("conversation_id", F.expr(f"turn div {turns_per_chat:d}").alias("part"))
@@ -86,10 +87,7 @@ def _parse(messages: DataFrame) -> DataFrame:
     def passages_at(level: Column) -> Column:
         kept = F.transform(lines, lambda line: F.when(line["level"] == level, line["content"]).otherwise(""))
         passages = F.transform(F.split(F.array_join(kept, "\n"), PASSAGE_END), _normal_form)
-        return F.transform(
-            F.array_remove(F.array_distinct(passages), ""),
-            lambda words: F.struct(level.alias("level"), F.xxhash64(words).alias("hash"), F.length(words).alias("length")),
-        )
+        return F.transform(F.array_remove(F.array_distinct(passages), ""), lambda words: _passage(level, words))
 
     own_text = F.array_join(F.filter(lines, lambda line: line["level"] == 0)["content"], "\n")
     return evaluated_once(evaluated_once(split).withColumn("lines", F.filter(lines, is_content))).select(
@@ -106,6 +104,10 @@ def _line(line: Column) -> Column:
     return F.struct(level.alias("level"), F.regexp_replace(line, QUOTE_MARKS, "").alias("content"))
 
 
+def _passage(level: Column, words: Column) -> Column:
+    return F.struct(level.alias("level"), F.xxhash64(words).alias("hash"), F.length(words).alias("length"))
+
+
 def _normal_form(passage: Column) -> Column:
     """Only the words, so that wrapping a quote anew does not change it."""
     return F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", " "))
@@ -136,7 +138,7 @@ def _parents(parsed: DataFrame) -> DataFrame:
 def _climb_to_roots(links: DataFrame) -> DataFrame:
     """Each `node` with its `parent_id`, `depth` and `conversation_id`.
 
-    In each pass a message that has not reached its root jumps to where its ancestor has got to, which doubles its reach.
+    In each pass a message on its way to the root jumps to where its ancestor has got to, which doubles its reach.
     """
     is_root = F.col("parent").isNull()
     known = moved = links.select(
@@ -153,10 +155,8 @@ def _climb_to_roots(links: DataFrame) -> DataFrame:
         jumps = known.join(broadcast_if_small(wanted, n_climbing), "node").select(
             F.struct("ancestor", "depth", "conversation_id").alias("jump"), F.col("node").alias("ancestor"), "n_waiting"
         )
-        moved = checkpointed(
-            spread_join(climbing, checkpointed(jumps), "ancestor", "n_waiting").select(
-                "node", "parent_id", "jump.ancestor", (F.col("depth") + F.col("jump.depth")).alias("depth"), "jump.conversation_id"
-            )
-        )
+        jumped = spread_join(climbing, checkpointed(jumps), "ancestor", "n_waiting")
+        depth = (F.col("depth") + F.col("jump.depth")).alias("depth")
+        moved = checkpointed(jumped.select("node", "parent_id", "jump.ancestor", depth, "jump.conversation_id"))
         known, arrived = arrived.union(moved), arrived.union(moved.where(~is_on_the_way))
     return arrived.drop("ancestor")

@@ -85,7 +85,7 @@ class Encoder:
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Number distinct words, and look up the ids of those that are new."""
         known, n_known = self.numbers, len(self.numbers)
-        numbers = np.array([known.setdefault(word, len(known)) for word in words.to_numpy(zero_copy_only=False)], np.int64)
+        numbers = np.array([known.setdefault(word, len(known)) for word in np.asarray(words)], np.int64)
         data, offsets = arrays.from_binary(words.filter(numbers >= n_known), np.uint8)
         # Words are strung together wherever the tokenizer would part them anyway, since each call has a fixed cost.
         starts_call = ~_is_cut(data)[offsets]

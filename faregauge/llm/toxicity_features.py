@@ -60,7 +60,8 @@ def find_terms(texts: pa.Array) -> Terms:
     plain[masked] = np.frombuffer(bytes.maketrans(DISGUISES, DISGUISED), np.uint8)[data[masked]]
     is_letter[masked] = True
     words = text.find_words(is_letter, offsets)
-    wholes, stems = (text.hash_spans(plain, words.starts, n) for n in (words.lengths, words.lengths.clip(max=STEM_BYTES)))
+    wholes = text.hash_spans(plain, words.starts, words.lengths)
+    stems = text.hash_spans(plain, words.starts, np.minimum(words.lengths, STEM_BYTES))
     return Terms(words, wholes, stems, np.bincount(text_of[inside], minlength=len(texts)), n_stretched)
 
 

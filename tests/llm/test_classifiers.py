@@ -63,7 +63,8 @@ def test_the_training_sample_is_bounded_and_has_one_row_per_labelled_id(spark):
 
 
 def test_a_third_of_the_ids_are_held_out(spark):
-    found = rows_of(frame(spark, [(n,) for n in [None, *range(-3, 20)]], "doc_id bigint").select("doc_id", is_held_out()))
+    ids = frame(spark, [(n,) for n in [None, *range(-3, 20)]], "doc_id bigint")
+    found = rows_of(ids.select("doc_id", is_held_out()))
     assert found == [(None, False), *((n, zlib.crc32(str(n).encode()) % 3 == 1) for n in range(-3, 20))]
 
 
@@ -99,7 +100,8 @@ def test_quality_is_judged_on_the_whole_text_and_odd_rows_get_a_score(spark):
     docs = with_metadata([(prose if n % 3 else shouted)(n, 20 + n) for n in range(120)] + ODD_TEXTS[:4])
     labels = frame(spark, [(n, int(n % 3 > 0)) for n in range(124)], "doc_id bigint, quality int")
     model = fit_quality_model(docs, labels, metadata=["size"])
-    *odd, good, bad = scores(with_metadata([*ODD_TEXTS, prose(500, 90), f"{prose(501, 90)} {shouted(502, 900)}"]), model)
+    starts_well = f"{prose(501, 90)} {shouted(502, 900)}"
+    *odd, good, bad = scores(with_metadata([*ODD_TEXTS, prose(500, 90), starts_well]), model)
     assert good > 0.5 > bad
     assert all(0 <= score <= 1 for score in odd) and odd[0] == odd[1]
 
@@ -110,7 +112,7 @@ def test_toxic_words_are_learned_but_not_the_other_words_of_a_much_copied_text(s
 
     copies = [f"{abusive(1)} Tulip meadow harvest. Copy {'x' * n}." for n in range(60)]
     texts = [abusive(n) if n % 5 == 0 else prose(n, 65) for n in range(400)] + copies + [None]
-    labels = frame(spark, [(n, int(n % 5 == 0 if n < 400 else n < 460)) for n in range(461)], "doc_id bigint, toxic int")
+    labels = numbered(spark, texts).select("doc_id", F.col("text").contains("grobnik").cast("int").alias("toxic"))
     model = fit_toxicity_model(numbered(spark, texts).withColumns({"fold": F.lit("x"), "label": F.lit(1)}), labels)
 
     clean = f"{prose(900, 60)} Tulip meadow harvest."

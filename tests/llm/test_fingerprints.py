@@ -20,7 +20,8 @@ def test_each_phrase_extends_an_earlier_one_by_a_character():
 
 def test_likeness_follows_the_jaccard_similarity_of_the_phrases(spark):
     texts = [prose(seed, n_words) for seed, n_words in enumerate([5, 40, 300, 3000] * 5)]
-    pairs = [(text, text[: len(text) * n // 20] + prose(99, 3000).upper()[: len(text) // 4]) for n, text in enumerate(texts)]
+    foreign = prose(99, 3000).upper()
+    pairs = [(text, text[: len(text) * n // 20] + foreign[: len(text) // 4]) for n, text in enumerate(texts)]
     exact = [len(phrases(one) & phrases(other)) / len(phrases(one) | phrases(other)) for one, other in pairs]
     errors = np.subtract(estimates(spark, pairs), exact)
     assert np.ptp(exact) > 0.6 and np.abs(errors).max() < 0.15 and abs(errors.mean()) < 0.04
@@ -35,7 +36,13 @@ def test_odd_texts_have_a_likeness_and_long_ones_count_to_their_end(spark):
 
 
 def test_a_fingerprint_has_a_fixed_size_and_does_not_depend_on_its_neighbours(spark):
-    prints = numbered(spark, ["some text", None, prose(3, 50), "some text"]).select("doc_id", fingerprint().alias("own"))
+    docs = numbered(spark, ["some text", None, prose(3, 50), "some text"])
+    prints = docs.select("doc_id", fingerprint().alias("own"))
     first, empty, _, last = (own for _, own in rows_of(prints))
     assert first == last and len(first) == 2 * N_BINS and empty == bytes(2 * N_BINS)
     assert prints.select(likeness("own", F.lit(None).cast("binary"))).first()[0] is None
+
+
+def test_bytes_that_are_no_utf8_count_as_the_replacement_character(spark):
+    broken, mended = F.lit(b"a\xff").cast("string"), F.lit("a\ufffd")
+    assert spark.range(1).select(fingerprint(broken) == fingerprint(mended)).first()[0]

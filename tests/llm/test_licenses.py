@@ -18,7 +18,7 @@ SOURCE = " * 1. Redistributions of source code must retain the above copyright\n
 BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice.\n"
 ENDORSEMENT = " * 3. The name of Example may not be used to endorse or promote products derived from this software.\n"
 MIT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software:\n\n"
-GPL = "# You can redistribute it and/or modify it under the terms of the GNU General\r\n# Public License as published by "
+GPL = "# You can share it and/or modify it under the terms of the GNU General\r\n# Public License as published by "
 NOTICES = {
     PERMISSION + SOURCE + BINARY: ["BSD-2-Clause"],
     PERMISSION + SOURCE + BINARY + ENDORSEMENT: ["BSD-3-Clause"],
@@ -51,7 +51,8 @@ def test_notices_are_told_apart_by_their_sentences_and_their_order(spark):
 def test_odd_rows_and_the_strictest_of_several_licences(spark):
     long = f"Licensed under CC BY-NC 4.0. {prose(0, 200_000)}\nReleased under the MIT License."
     rows = [(None, None), (1, ""), (1, ""), (2, "\n" * 100_000 + "rights " + ". " * 100_000), (3, long)]
-    assert rows_of(scan_licenses(frame(spark, rows, TEXTS).withColumns({"sentences": F.lit(1), "rules": F.lit(2)}))) == [
+    docs = frame(spark, rows, TEXTS).withColumns({"sentences": F.lit(1), "rules": F.lit(2)})
+    assert rows_of(scan_licenses(docs)) == [
         *((doc_id, None, None, [], "") for doc_id in (None, 1, 1, 2)),
         (3, "CC-BY-NC", "non_commercial", ["CC-BY-NC", "MIT"], "cc_by_nc_named _ mit_named"),
     ]

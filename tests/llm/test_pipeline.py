@@ -46,7 +46,8 @@ def test_each_stage_does_its_work_on_odd_rows_and_keeps_their_columns(spark, sam
     assert all(result.dtypes == docs.dtypes for result in cleaned)
     assert ids_of(harmless) == Counter([1, 1, 2, 4, 5, 6, 7, None])
     assert ids_of(distinct) == ids_of(redacted) == Counter([1, 4, 5, 6, 7, None])
-    assert rows_of(redacted.where("doc_id IN (4, 5)").select("text", "n_chars")) == [(None, None), ("Write to [EMAIL] today.", 23)]
+    changed = redacted.where("doc_id IN (4, 5)").select("text", "n_chars")
+    assert rows_of(changed) == [(None, None), ("Write to [EMAIL] today.", 23)]
     assert ids_of(mixed) == ids_of(packed.where("piece = 0")) == Counter([1, 4, 5, 6, None] * 2 + [7])
 
 
@@ -56,9 +57,9 @@ def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
-def test_the_sample_corpus_comes_out_clean_and_tightly_packed(spark, sample_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(corpus_pipeline, "new_folder", lambda *_: str(tmp_path))
-    n_tokens, n_sequences = corpus_pipeline.run(spark, sample_dir).agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+def test_the_sample_corpus_comes_out_clean_and_tightly_packed(spark, sample_dir, tmp_path):
+    packed = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    n_tokens, n_sequences = packed.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
     assert n_tokens / n_sequences == pytest.approx(2048, rel=0.01)
 
     harmless, mixed = (jobs.read_corpus_table(spark, str(tmp_path), name) for name in ("toxicity", "mixing"))

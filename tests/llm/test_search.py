@@ -48,7 +48,8 @@ def test_odd_vectors_are_searched_or_left_out(spark):
     usable = [(1, [1, 2]), (1, [1, 2]), (2, [-3]), (3, []), (4, [0, 0, 5]), (5, [2**29 + 1, 1]), (6, [2**29 + 3, -1])]
     unusable = [(None, [1, 1]), (7, None), (8, [1, None]), (9, [2**62, 0])]
     longer = [(10, [1, 1, 1, 1])]
-    found = top_k(build_index(vector_frame(spark, usable + unusable)), vector_frame(spark, usable + unusable + longer, "query_id"), 20)
+    index = build_index(vector_frame(spark, usable + unusable))
+    found = top_k(index, vector_frame(spark, usable + unusable + longer, "query_id"), 20)
     assert rows_of(found) == by_all_pairs(usable + longer, usable, 20)
 
 

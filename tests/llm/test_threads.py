@@ -37,7 +37,7 @@ def test_each_way_of_quoting_leads_to_the_right_parent(spark):
         13: (quoted(prose(0, 50_000).rpartition(". ")[2]), 12, ""),
     }
     rows = [(number, utc(f"10:{number:02}"), None, text) for number, (text, _, _) in archive.items()]
-    messages = frame(spark, [*rows, rows[3], (None, None, None, None)], MESSAGES.replace("sent bigint", "sent timestamp_ltz"))
+    messages = frame(spark, [*rows, rows[3], (None,) * 4], MESSAGES.replace("sent bigint", "sent timestamp_ltz"))
     turns = link_replies(messages.withColumns({"depth": F.lit("x"), "node": F.lit(0)}))
     found = rows_of(turns.select("message_id", "parent_id", "text"))
     assert [row for row in found if row[0] in archive] == [(n, *archive[n][1:]) for n in sorted([*archive, 4])]
