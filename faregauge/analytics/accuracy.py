@@ -80,7 +80,9 @@ def rank_trend_models(rides: DataFrame, registry: DataFrame) -> DataFrame:
     return rank_models(with_time_of_day(priced_windows(rides)), TREND_FEATURES, "avg_fare", registry, "n_windows")
 
 
-def rank_models(rows: DataFrame, features: Sequence[str], label: str, registry: DataFrame, count_name: str) -> DataFrame:
+def rank_models(
+    rows: DataFrame, features: Sequence[str], label: str, registry: DataFrame, count_name: str
+) -> DataFrame:
     """Rank every registered model by its RMSE in `measure_models`. Ties go to the greater id."""
     models = [model for _, model in all_releases(registry)]
     measured = {row.model_id: tuple(row) for row in measure_models(rows, features, label, models).collect()}

@@ -24,14 +24,12 @@ def hourly_price_index(history: DataFrame, recent: DataFrame, model: LinearModel
     An hour's level is its median ratio of fare to positive prediction. Hours without a positive usual level are left
     out.
     """
+    ratio = F.greatest(F.least(F.expr("fare_amount / predicted_fare"), F.lit(LARGEST_RATIO)), F.lit(-LARGEST_RATIO))
+    hour_start = floor_time("event_time", HOUR).alias("hour_start")
 
     def ratios(rides: DataFrame, is_recent: bool) -> DataFrame:
-        ratio = F.greatest(F.least(F.try_divide("fare_amount", "predicted_fare"), F.lit(LARGEST_RATIO)), F.lit(-LARGEST_RATIO))
-        return (
-            check_fares(rides, model, "event_time")
-            .where(F.col("predicted_fare") > 0)
-            .select(F.lit(is_recent).alias("is_recent"), floor_time("event_time", HOUR).alias("hour_start"), ratio.alias("ratio"))
-        )
+        priced = check_fares(rides, model, "event_time").where(F.col("predicted_fare") > 0)
+        return priced.select(F.lit(is_recent).alias("is_recent"), hour_start, ratio.alias("ratio"))
 
     both = ratios(history, False).union(ratios(recent, True))
     levels = exact_quantiles(both, ["is_recent", "hour_start"], "ratio", {"level": 0.5})
@@ -39,7 +37,7 @@ def hourly_price_index(history: DataFrame, recent: DataFrame, model: LinearModel
     return (
         levels.withColumn("usual", F.median(F.when(~F.col("is_recent"), F.col("level"))).over(same_hour_of_week))
         .where(F.col("is_recent") & (F.col("usual") > 0))
-        .select("hour_start", F.col("n_values").alias("n_rides"), (F.col("level") / F.col("usual")).alias("price_index"))
+        .selectExpr("hour_start", "n_values AS n_rides", "level / usual AS price_index")
     )
 
 
@@ -51,7 +49,8 @@ def find_change_point(index: DataFrame) -> DataFrame:
     hours = sorted(index.select(F.unix_seconds("hour_start"), "n_rides", "price_index").collect())
     values = [hour.price_index for hour in hours]
     before, after = [(None, 0.0), *_running_medians(values)], [*_running_medians(reversed(values))][::-1]
-    splits = [(*hour, old, new, old_cost + new_cost) for hour, (old, old_cost), (new, new_cost) in zip(hours, before, after)]
+    sides = zip(hours, before, after)
+    splits = [(*hour, old, new, old_cost + new_cost) for hour, (old, old_cost), (new, new_cost) in sides]
     least_cost = min((split[-1] for split in splits), default=0)
     best = next((split for split in splits if split[-1] <= least_cost + COST_TOLERANCE), None)
     return small_frame(

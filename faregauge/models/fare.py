@@ -89,6 +89,7 @@ def estimate_driver_lines(rides: DataFrame) -> DataFrame:
     rate = F.coalesce(F.when(sloped, F.regr_slope(fare, distance)), F.lit(0.0))
     unexplained = F.abs(F.var_pop(fare) - rate * F.covar_pop(fare, distance))
     is_negligible = unexplained + ROUNDING * F.var_pop(fare) < NEGLIGIBLE_RMSE**2
+    is_precise = unexplained >= IMPRECISE_SHARE * F.var_pop(fare)
     return (
         rides.where(has_distance_and_fare() & F.col("driver_id").isNotNull())
         .groupBy("driver_id")
@@ -96,6 +97,6 @@ def estimate_driver_lines(rides: DataFrame) -> DataFrame:
             F.count("*").alias("n_rides"),
             rate.alias("distance_coef"),
             (F.avg(fare) - rate * F.avg(distance)).alias("intercept"),
-            F.when(is_negligible | (unexplained >= IMPRECISE_SHARE * F.var_pop(fare)), F.sqrt(unexplained)).alias("rmse"),
+            F.when(is_negligible | is_precise, F.sqrt(unexplained)).alias("rmse"),
         )
     )

@@ -98,7 +98,8 @@ def test_ordered_reports_use_no_single_task_no_cross_join_and_no_python(rides):
 
 def test_ordered_scans_shuffle_the_rides_once_and_store_nothing(rides):
     marked = rides.withColumns({"is_new": F.lit(True), "excess": F.col("fare_amount")})
-    for report, reduction in [(arrivals.lateness_profile(rides), "partial_count"), (follow_streaks(marked, 3), "at_edge")]:
+    reports = {"partial_count": arrivals.lateness_profile(rides), "at_edge": follow_streaks(marked, 3)}
+    for reduction, report in reports.items():
         _, between_shuffles, from_the_scan = physical_plan(report).split("Exchange ")
         assert reduction in between_shuffles and "FileScan" in from_the_scan
 

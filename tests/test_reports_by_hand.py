@@ -38,7 +38,7 @@ def test_an_export_without_records_gets_a_row_of_zeros(spark, tmp_path):
 
 
 def test_a_model_that_has_learned_a_price_rise_is_promoted(spark, tmp_path):
-    rides = [ride(0, f"2024-03-{day} 10:00", distance_km=km, fare_amount=8 + 2 * km) for day in (13, 20) for km in (1, 5)]
+    rides = [ride(0, f"2024-03-{d} 10:00", distance_km=km, fare_amount=8 + 2 * km) for d in (13, 20) for km in (1, 5)]
     too_old = ride(0, "2024-03-12 10:00", fare_amount=999)
     data_dir = write_tables(tmp_path, rides=[*rides, too_old], fare_models=FARE_MODELS)
     assert rows_of(fare_training.fare_model_promotion(spark, data_dir, f"{tmp_path}/model")) == [

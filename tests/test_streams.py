@@ -25,7 +25,6 @@ from tests.support import (
     add_rows,
     assert_same_table,
     feed_line,
-    frame,
     lose_last_commit,
     query,
     ride,

@@ -89,6 +89,7 @@ def test_a_feed_is_read_in_its_format_whatever_its_name_and_depth(spark, tmp_pat
     shutil.copytree(tmp_path / "ride_feed.parquet", tmp_path / "recorded")
     (tmp_path / "lines").mkdir()
     add_lines(tmp_path / "lines/day=1", feed_line())
-    for number, (feed, feed_format) in enumerate([("ride_feed.parquet/", None), ("recorded", "parquet"), ("lines", None)]):
+    formats = {"ride_feed.parquet/": None, "recorded": "parquet", "lines": None}
+    for number, (feed, feed_format) in enumerate(formats.items()):
         lines = stream_lines(spark, f"{tmp_path}/{feed}", feed_format=feed_format)
         assert rows_of(catch_up(lines, f"{tmp_path}/output-{number}")) == [(feed_line(),)]
