@@ -8,12 +8,12 @@ from faregauge.operators.frames import checkpointed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each end of the `edges` (a, b), its `node` and `root`: the least node that it is connected with.
+    """For each end of the `edges`, which have two columns, its `node` and `root`: the least node connected with it.
 
     In each pass every node points to its least neighbour, and every edge moves to what its ends point to. Paths
     shrink by a factor each time, until each component is a star. No node's neighbours are gathered in one place.
     """
-    edges = edges.where(F.col("a") != F.col("b")).select(_edge("a", "b").alias("edge")).select("edge.*")
+    edges = edges.toDF("a", "b").where(F.col("a") != F.col("b")).select(_edge("a", "b").alias("edge")).select("edge.*")
     while True:
         ends = edges.select(
             F.inline(F.array(_end("high", points_down=True), _end("low", points_down=False))), F.col("low")

@@ -21,7 +21,7 @@ from faregauge.operators.frames import shuffle_partitions
 
 SET = "struct<digest: bigint, size: int>"
 PARCELS = "bucket int, digests binary, sizes binary, copies binary, n_cells binary, shingles binary, commonness binary"
-ROWS = f"shingle_set {SET}, n_copies bigint, shingles binary, prefix array<bigint>, n_leading int, home bigint"
+ROWS = f"shingle_set {SET}, n_copies long, shingles binary, prefix array<bigint>, n_leading int, homes array<bigint>"
 SCAN_BYTES = 2**23
 CELLS_PER_BUCKET = 3_000_000
 # A shingle counts towards being hot wherever this many of the sets that are scanned together hold it.
@@ -84,7 +84,7 @@ def linkable_rows(docs: DataFrame, census: DataFrame, width: int, threshold: Fra
     """The sets of which other sets hold at least the share `threshold`, as `ROWS`. No other set can have a link.
 
     `shingles` are those that other sets hold too. In the order rarest first, two linked sets share a shingle that is
-    in the `prefix` of both and among the `n_leading` first of the smaller one. Similar sets tend to have one `home`.
+    in the `prefix` of both and among the `n_leading` first of the smaller one. Similar sets tend to share `homes`.
     """
     n_cells = census.agg(F.sum("shingle_set.size")).first()[0] or 0
     n_buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(n_cells / CELLS_PER_BUCKET))
@@ -163,7 +163,7 @@ def _assemble_rows(parcels: Iterable[pa.RecordBatch], threshold: Fraction) -> It
                 "shingles": arrays.to_binary(cells.shingles, offsets),
                 "prefix": arrays.to_lists(prefixes, offsets_of(n_prefix[kept])),
                 "n_leading": n_leading[kept].astype(np.int32),
-                "home": _homes(cells, offsets).view(np.int64),
+                "homes": arrays.matrix_to_lists(_homes(cells, offsets).view(np.int64)),
             }
         )
 
@@ -173,10 +173,11 @@ def _at_least(share: Fraction, sizes: np.ndarray) -> np.ndarray:
 
 
 def _homes(cells: Cells, offsets: np.ndarray) -> np.ndarray:
-    """Each row's least shingle of typical commonness, which is neither boilerplate nor an edit that a few share."""
+    """Each row's least and greatest shingle of typical commonness: neither boilerplate nor an edit that few share."""
     typical = np.repeat(cells.commonness[(offsets[:-1] + offsets[1:]) // 2], np.diff(offsets))
     is_typical = np.abs(cells.commonness.astype(np.int16) - typical) <= 1
-    return np.minimum.reduceat(np.where(is_typical, cells.shingles, ~np.uint64(0)), offsets[:-1])
+    candidates = (np.where(is_typical, hashes, 0) for hashes in (~cells.shingles, cells.shingles))
+    return np.column_stack([np.maximum.reduceat(hashes, offsets[:-1]) for hashes in candidates])
 
 
 def _shingle(texts: pa.Array, width: int) -> Cells:

@@ -1,49 +1,54 @@
 """An exact Jaccard self-join on word shingles, computed as a blocked sparse matrix product.
 
 1. `incidence` builds the matrix of distinct shingle sets by shingles, less what size bounds rule out.
-2. Its rows are cut into blocks of bounded size, with similar rows together. Two blocks form a tile only if their
+2. `blocks` cuts its rows into blocks of bounded size, with similar rows together. Two blocks form a tile only if their
    prefixes meet, and the tile gets only the rows whose prefix does.
 3. `tiles` accumulates each tile's overlap counts, and reduces those that reach the bound to a spanning forest.
 4. `components` merges the forests.
 
-Each pair of sets lies in at most one tile, so link counts add up exactly. Exact copies cost nothing extra. A group
-of near copies is spread over many tiles; its arithmetic grows with the square of its size, but no pair is emitted.
+Exact copies are one row. A crowd of near copies is first connected by a few tiles, after which no tile within it can
+change the classes and none is computed. So neither costs more than its size, and no pair ever leaves a task.
 """
 
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregauge.llm import incidence
+from faregauge.llm import blocks, incidence
 from faregauge.llm.components import connected_components
 from faregauge.llm.spread import broadcast_if_small, spread_join
-from faregauge.llm.tiles import link_tile
 from faregauge.operators.frames import checkpointed
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
-BLOCK_ROWS = 512
-CELLS_PER_BLOCK_ROW = 2048
+BLOCK_ROWS = 256
 
 
 def jaccard_classes(
-    docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD, block_rows: int = BLOCK_ROWS
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    count_links: bool = False,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """One row per row of `docs` (`doc_id`, `text`): `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    """One row per row of `docs` (`doc_id`, `text`): `doc_id`, `n_shingles` and `component_id`.
 
     Words are split at ASCII white space, with A to Z in lower case. A document's set holds its distinct runs of
     `width` words, or all its words as one run if it has fewer. Two documents link if their sets' Jaccard similarity is
-    at least `threshold`. `n_links` counts the other rows that a row links to, and `component_id` is the least id that
-    links lead to. `block_rows` sizes the tasks and does not change the result.
+    at least `threshold`, and `component_id` is the least id that links lead to. `block_rows` sizes the tasks and does
+    not change the result.
+
+    With `count_links`, `n_links` is the exact number of other rows that a row links to. That takes every tile, so the
+    work on a crowd of near copies then grows with the square of its size.
 
     A null or blank text has no shingles and no links. Long texts count in full. Rows with the same id are documents
     of their own, so repeated rows link. A null id is linked like any other and is ignored when the least id is
     taken. Other columns are ignored, and no rows give no rows.
     """
-    classes = _classes(docs, width, threshold, block_rows)
-    return classes.select("doc_id", F.col("shingle_set.size").cast("bigint").alias("n_shingles"), "component_id", "n_links")
+    classes = _classes(docs, width, threshold, count_links, block_rows)
+    n_shingles = F.col("shingle_set.size").cast("bigint").alias("n_shingles")
+    return classes.select("doc_id", n_shingles, "component_id", *(["n_links"] if count_links else []))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
@@ -52,7 +57,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold:
     Among rows that share that id, the least text stays. Null ids rank last. Rows without words link to nothing, so
     they all stay. Texts are shuffled only if the ids to drop are too many to broadcast.
     """
-    classes = checkpointed(_classes(docs, width, threshold, BLOCK_ROWS))
+    classes = checkpointed(_classes(docs, width, threshold, False, BLOCK_ROWS))
     leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
     is_ambiguous = (F.count("*") > 1) | F.col("doc_id").isNull()
     ids = classes.groupBy("doc_id").agg(is_ambiguous.alias("is_ambiguous"), F.bool_or(leads).alias("leads"))
@@ -75,22 +80,29 @@ def _settle_by_text(rivals: DataFrame, leaders: DataFrame, width: int) -> DataFr
     named = rivals.withColumn("shingle_set", incidence.shingle_set("row.text", width)).select(identity, "row")
     has_words = F.col("identity.shingle_set.size") > 0
     place = F.row_number().over(Window.partitionBy("root").orderBy("row.text", F.to_json("row")))
-    placed = named.where(has_words).join(leaders.select(identity, "root").distinct(), "identity").withColumn("place", place)
-    return placed.where(F.col("place") == 1).select("row").union(named.where(~has_words).select("row"))
+    placed = named.where(has_words).join(leaders.select(identity, "root").distinct(), "identity")
+    winners = placed.withColumn("place", place).where(F.col("place") == 1)
+    return winners.select("row").union(named.where(~has_words).select("row"))
 
 
-def _classes(docs: DataFrame, width: int, threshold: float, block_rows: int) -> DataFrame:
-    """Each document's `shingle_set`, `n_links` and `component_id`, and the `root` set that stands for its class."""
+def _classes(docs: DataFrame, width: int, threshold: float, count_links: bool, block_rows: int) -> DataFrame:
+    """Each document's `shingle_set`, `component_id`, the `root` set of its class, and the `n_links` that were met."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
     census = checkpointed(incidence.take_census(docs, width))
     rows = checkpointed(incidence.linkable_rows(docs, census, width, exact_threshold))
-    forests = checkpointed(_multiply(rows, exact_threshold, block_rows))
+
+    connected = rows.select(F.col("shingle_set").alias("node"), F.col("shingle_set").alias("root")).where(F.lit(False))
+    if not count_links and not (crowded := checkpointed(blocks.crowded_blocks(rows, block_rows))).isEmpty():
+        first_forests = checkpointed(blocks.multiply(rows, crowded, exact_threshold))
+        connected = connected_components(first_forests.select("shingle_set", "first"))
+    meetings = blocks.needed_meetings(rows, connected, block_rows)
+    forests = checkpointed(blocks.multiply(rows, meetings, exact_threshold))
+    roots = connected_components(forests.select("shingle_set", "first").union(connected))
 
     named = census.where(F.col("shingle").isNull()).select("doc_id", "shingle_set")
     sets = named.groupBy("shingle_set").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("n_copies"))
-    roots = connected_components(forests.select(F.col("shingle_set").alias("a"), F.col("first").alias("b")))
     sets = checkpointed(
         sets.join(roots.withColumnRenamed("node", "shingle_set"), "shingle_set", "left")
         .join(forests.groupBy("shingle_set").agg(F.sum("n_links").alias("n_near")), "shingle_set", "left")
@@ -109,56 +121,3 @@ def _classes(docs: DataFrame, width: int, threshold: float, block_rows: int) ->
         F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
     )
-
-
-def _multiply(rows: DataFrame, threshold: Fraction, block_rows: int) -> DataFrame:
-    """The spanning forests of all tiles, with the number of documents that each set links to in each."""
-
-    def link(tile: pa.Table) -> pa.Table:
-        return link_tile(tile, threshold)
-
-    return (
-        _meetings(checkpointed(_in_blocks(rows, block_rows)))
-        .join(rows.select("shingle_set", "n_copies", "shingles"), "shingle_set")
-        .select(
-            F.least("block", "other").alias("left_block"),
-            F.greatest("block", "other").alias("right_block"),
-            (F.col("block") <= F.col("other")).alias("is_left"),
-            "shingle_set",
-            "n_copies",
-            "shingles",
-        )
-        .groupBy("left_block", "right_block")
-        .applyInArrow(link, f"shingle_set {incidence.SET}, first {incidence.SET}, n_links bigint")
-    )
-
-
-def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Each row's prefix and `block`. A home with too many rows or cells for one block is split evenly."""
-    weight = F.greatest(F.lit(1), F.length("shingles") / (8 * CELLS_PER_BLOCK_ROW))
-    homes = rows.groupBy("home").agg(F.count("*").alias("n_rows"), F.ceil(F.sum(weight) / block_rows).alias("n_blocks"))
-    block = F.xxhash64("home", F.pmod("shingle_set.digest", "n_blocks"))
-    return spread_join(rows, homes, "home", "n_rows").select("shingle_set", "prefix", "n_leading", block.alias("block"))
-
-
-def _meetings(members: DataFrame) -> DataFrame:
-    """For each set, its own block and every `other` one that may hold a partner for it."""
-    keys = (
-        members.select("block", "n_leading", F.posexplode("prefix").alias("place", "shingle"))
-        .groupBy("shingle", "block")
-        .agg(F.bool_or(F.col("place") < F.col("n_leading")).alias("is_leading"))
-    )
-    there_and_back = F.array(
-        F.struct("block", "other"), F.struct(F.col("other").alias("block"), F.col("block").alias("other"))
-    )
-    neighbours = (
-        keys.where("is_leading")
-        .join(keys.select("shingle", F.col("block").alias("other")), "shingle")
-        .where(F.col("block") != F.col("other"))
-        .select("shingle", F.inline(there_and_back))
-        .groupBy("block", "other")
-        .agg(F.collect_set("shingle").alias("common"))
-    )
-    away = members.join(neighbours, "block").where(F.arrays_overlap("prefix", "common"))
-    at_home = members.select("shingle_set", "block", F.col("block").alias("other"))
-    return at_home.union(away.select(*at_home.columns))

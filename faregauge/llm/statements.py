@@ -34,8 +34,7 @@ reachable AS (
 SELECT
     doc_id,
     len(shingles) AS n_shingles,
-    (SELECT min(reached) FROM reachable WHERE reachable.doc_id = shingled.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = shingled.doc_id) AS n_links
+    (SELECT min(reached) FROM reachable WHERE reachable.doc_id = shingled.doc_id) AS component_id
 FROM shingled
 """
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from faregauge.llm import incidence, jobs, statements
+from faregauge.llm import blocks, incidence, jobs, statements
 from faregauge.llm.components import connected_components
 from faregauge.llm.jaccard import drop_near_duplicates, jaccard_classes
 from faregauge.llm.tiles import least_connected, overlap_counts
@@ -36,7 +36,7 @@ def by_all_pairs(rows, width, threshold):
     edges = [(i, j) for i in range(len(rows)) for j in range(i) if link(sets[i], sets[j])]
     roots, degrees = roots_of(len(rows), edges), np.bincount(np.ravel(edges), minlength=len(rows))
     ids = [[doc_id for (doc_id, _), its in zip(rows, roots) if its == root and doc_id is not None] for root in roots]
-    return [(row[0], len(held), min(reached, default=None), n) for row, held, reached, n in zip(rows, sets, ids, degrees)]
+    return [(row[0], len(sets[n]), min(ids[n], default=None), degrees[n]) for n, row in enumerate(rows)]
 
 
 def hard_rows():
@@ -56,15 +56,31 @@ def hard_rows():
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("width", "threshold"), [(5, "0.75"), (2, "0.4")])
-def test_classes_and_link_counts_equal_those_of_all_pairs(spark, width, threshold):
+@pytest.mark.parametrize(
+    ("width", "threshold", "count_links", "block_rows"),
+    [(5, "0.75", True, 64), (2, "0.4", True, 64), (5, "0.75", False, 64), (5, "0.85", False, 8)],
+)
+def test_classes_and_link_counts_equal_those_of_all_pairs(spark, width, threshold, count_links, block_rows):
     rows = hard_rows()
     docs = frame(spark, rows, TEXTS).repartition(3).withColumns({"n_links": F.lit("x"), "shingle_set": F.lit(1)})
-    expected = by_all_pairs(rows, width, Fraction(threshold))
-    assert_same_table(
-        jaccard_classes(docs, width, float(threshold), block_rows=64),
-        frame(spark, expected, "doc_id bigint, n_shingles bigint, component_id bigint, n_links bigint"),
-    )
+    schema = "doc_id bigint, n_shingles bigint, component_id bigint, n_links bigint"
+    expected = frame(spark, by_all_pairs(rows, width, Fraction(threshold)), schema)
+    found = jaccard_classes(docs, width, float(threshold), count_links, block_rows)
+    assert_same_table(found, expected if count_links else expected.drop("n_links"))
+
+
+def test_a_crowd_of_near_copies_enters_only_a_few_tiles_each(spark, monkeypatch):
+    draw, base, n_meetings, multiply = random.Random(2), words(5, 150), [], blocks.multiply
+
+    def counting(rows, meetings, threshold):
+        n_meetings.append(meetings.count())
+        return multiply(rows, meetings, threshold)
+
+    monkeypatch.setattr(blocks, "multiply", counting)
+    edits = [draw.sample(range(150), 2) for _ in range(6000)]
+    texts = [" ".join(f"x{draw.randrange(99)}" if n in at else word for n, word in enumerate(base)) for at in edits]
+    assert rows_of(jaccard_classes(numbered(spark, texts), block_rows=32).select("component_id").distinct()) == [(0,)]
+    assert sum(n_meetings) < 8 * len(texts)
 
 
 def test_the_job_matches_its_statement(spark, sample_dir):
