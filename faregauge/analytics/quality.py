@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregauge.functions.cells import UUID, finite, has_form, is_finite, trimmed
+from faregauge.functions.clock import floor_time
 from faregauge.functions.rides import DISTANCE_RANGE, FARE_RANGE, has_trip_id
 from faregauge.models.fare import FARE_COLUMNS
 from faregauge.models.linear import NoTrainingData
@@ -12,7 +13,7 @@ from faregauge.models.trend import TREND_COLUMNS
 from faregauge.operators.frames import cached, evaluated_once, small_frame
 from faregauge.operators.joins import join_lookup
 from faregauge.operators.quantiles import values_at_ranks
-from faregauge.operators.windows import tumbling_fares
+from faregauge.operators.windows import WINDOW_LENGTH
 from faregauge.sources.history import is_record, typed_cells, with_cells
 from faregauge.sources.trip_table import latest_records, trip_records
 
@@ -99,25 +100,21 @@ def repeat_distortion(rides: DataFrame) -> DataFrame:
 
     A record is superseded if the same trip was received again later. One that names no trip never is.
     """
-
-    def by_window(records: DataFrame, suffix: str) -> DataFrame:
-        windows = tumbling_fares(records).select("window_start", "n_rides", "avg_fare")
-        return windows.toDF("window_start", f"n_{suffix}", f"avg_fare_{suffix}")
-
-    latest = latest_records(trip_records(rides, "rides", "record_id")).select(*TREND_COLUMNS)
-    current = latest.unionByName(rides.where(~has_trip_id()).select(*TREND_COLUMNS))
-    n_superseded = F.col("n_all") - F.coalesce("n_current", F.lit(0))
+    latest = latest_records(trip_records(rides, "rides", "record_id"))
+    records = rides.select(*TREND_COLUMNS, F.lit(True).alias("as_sent"), (~has_trip_id()).alias("as_current")).union(
+        latest.select(*TREND_COLUMNS, F.lit(False), F.lit(True))
+    )
+    fare = finite(F.col("fare_amount"))
     return (
-        by_window(rides, "all")
-        .join(by_window(current, "current"), "window_start", "left")
-        .where(n_superseded > 0)
-        .select(
-            "window_start",
-            F.col("n_all").alias("n_rides"),
-            n_superseded.alias("n_superseded"),
-            "avg_fare_all",
-            "avg_fare_current",
+        records.where(F.col("event_time").isNotNull())
+        .groupBy(floor_time("event_time", WINDOW_LENGTH).alias("window_start"))
+        .agg(
+            F.count_if("as_sent").alias("n_rides"),
+            (F.count_if("as_sent") - F.count_if("as_current")).alias("n_superseded"),
+            F.avg(F.when(F.col("as_sent"), fare)).alias("avg_fare_all"),
+            F.avg(F.when(F.col("as_current"), fare)).alias("avg_fare_current"),
         )
+        .where(F.col("n_superseded") > 0)
     )
 
 

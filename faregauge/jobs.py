@@ -13,6 +13,7 @@ from faregauge.models.trend import TREND_COLUMNS, TREND_FEATURES, fit_trend_mode
 from faregauge.operators.windows import SLIDING, Windowing
 from faregauge.sources.feed import decode_lines, is_socket, stream_lines
 from faregauge.sources.history import read_history_csv, typed_history
+from faregauge.sources.tables import replace_table
 from faregauge.sources.training_table import RideSources, one_per_trip, usable_records
 from faregauge.storage import child_names, new_folder
 from faregauge.streaming.fares import fare_scores
@@ -63,17 +64,16 @@ class Retraining:
     trend: Fit
 
 
-def retrain_models(sources: RideSources, training_table: str, fare_model: str, trend_model: str) -> Retraining:
-    """Replace the training table by the sources' usable rides, one per trip, and both models by ones trained on it.
+def retrain_models(sources: RideSources, folder: str, fare_model: str, trend_model: str) -> Retraining:
+    """Store the sources' usable rides, one per trip, as the table `training_rides` in `folder`, and train on that.
 
-    Without a usable ride, nothing is replaced.
+    The table and both saved models are replaced, unless there is no usable ride.
     """
     records = usable_records(sources)
     spark, n_usable = records.sparkSession, records.count()
     if not n_usable:
         raise NoTrainingData("no source has a ride with a distance, a fare and a time")
-    one_per_trip(records).write.parquet(training_table, mode="overwrite")
-    rides = spark.read.schema(records.schema).parquet(training_table)
+    rides = replace_table(one_per_trip(records), folder, "training_rides")
     done = Retraining(n_usable, fit_fare_model(rides), fit_trend_model(rides))
     save_model(spark, done.fare.model, fare_model)
     save_model(spark, done.trend.model, trend_model)

@@ -15,7 +15,7 @@ from faregauge.models.trend import TREND_COLUMNS, fit_trend_model
 from faregauge.operators.frames import small_frame
 from faregauge.operators.windows import sliding_fares, with_time_of_day
 from faregauge.plans.inputs import current_fare_model, past_rides, stored_rides
-from faregauge.sources.tables import read_table, table_path
+from faregauge.sources.tables import read_table
 from faregauge.sources.training_table import RideSources
 from faregauge.storage import new_folder
 
@@ -30,8 +30,7 @@ def retraining_job(spark: SparkSession, data_dir: str, output: str | None = None
     """Pool all four ride tables into a training table without repeated trips, and retrain both models on it."""
     folder = output or new_folder(spark, "retraining")
     tables = (read_table(spark, data_dir, name) for name in ("history_lines", "ride_history", "rides", "ride_feed"))
-    locations = table_path(folder, "training_rides"), f"{folder}/fare_model", f"{folder}/trend_model"
-    done = retrain_models(RideSources(*tables), *locations)
+    done = retrain_models(RideSources(*tables), folder, f"{folder}/fare_model", f"{folder}/trend_model")
     return small_frame(
         spark,
         [(done.n_usable, done.fare.n, done.trend.n, *_parameters(done.fare), *_parameters(done.trend))],
