@@ -1,5 +1,6 @@
 """A quality classifier: a factorisation machine over a text's hashed words, its structure and its metadata."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,7 +34,7 @@ class QualityModel:
     def score(self, column: Column | str = "text") -> Column:
         """The chance, from 0 to 1, that a whole text of any length is good. It needs no shuffle.
 
-        A null text scores like the empty one, and metadata that is null or not finite like zero. Equal inputs get
+        A null text scores like the empty one, and metadata that is null or not finite like its mean. Equal inputs get
         equal scores.
         """
 
@@ -74,7 +75,9 @@ def fit_quality_model(
 
     (columns, offsets), (values, _) = arrays.from_lists(table["columns"]), arrays.from_lists(table["values"])
     dense = arrays.lists_to_matrix(table["dense"], width)
-    means, spreads = (dense.mean(axis=0), dense.std(axis=0)) if len(dense) else np.zeros((2, width))
+    n_known = np.maximum(np.isfinite(dense).sum(axis=0), 1)
+    means = np.nansum(dense, axis=0) / n_known
+    spreads = np.sqrt(np.nansum((dense - means) ** 2, axis=0) / n_known)
     scales = np.where(spreads > 1e-9, spreads, np.inf)
     rows = SparseRows(offsets, columns, values).after_dense(_standardised(dense, means, scales))
     machine = fit_factorisation_machine(rows, table["label"].to_numpy(), width + 2**WORD_BITS, rank)
@@ -124,9 +127,9 @@ def _tally(text_of: np.ndarray, hashes: np.ndarray, bits: int) -> tuple[np.ndarr
 def _metadata(columns: Sequence[str]) -> Column:
     """The signed logarithms of numeric columns as one array."""
     numbers = [F.col(name).try_cast("double") for name in columns]
-    logarithms = (F.when(F.abs(x) < float("inf"), F.signum(x) * F.log1p(F.abs(x))).otherwise(0.0) for x in numbers)
+    logarithms = (F.when(F.abs(x) < math.inf, F.signum(x) * F.log1p(F.abs(x))).otherwise(math.nan) for x in numbers)
     return F.array(*logarithms).cast("array<double>")
 
 
 def _standardised(dense: np.ndarray, means: np.ndarray, scales: np.ndarray) -> np.ndarray:
-    return np.clip((dense - means) / scales, -MAX_DEVIATIONS, MAX_DEVIATIONS)
+    return np.clip(np.nan_to_num((dense - means) / scales), -MAX_DEVIATIONS, MAX_DEVIATIONS)
