@@ -139,6 +139,16 @@ def test_working_files_go_to_the_shared_folder_and_are_removed(spark):
     assert not Path(folder).exists()
 
 
+def test_a_small_file_is_replaced_where_a_plain_rename_refuses_to(spark, tmp_path, monkeypatch):
+    storage.write_text(spark, f"{tmp_path}/note", "old")
+    local, path = storage._resolve_small_file(spark, f"{tmp_path}/note")
+    methods = {name: getattr(local, name) for name in ("create", "open", "getUri", "getConf")}
+    refusing = SimpleNamespace(**methods, rename=lambda *_: False)
+    monkeypatch.setattr(storage, "_resolve_small_file", lambda *_: (refusing, path))
+    storage.write_text(spark, f"{tmp_path}/note", "new")
+    assert storage.read_text(spark, f"{tmp_path}/note") == "new"
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faregauge.cli import table_jobs
+from faregauge.operators.frames import session_settings
 from faregauge.plans import ingest, serving, sql
 from faregauge.sources.feed import stream_lines
 from faregauge.sources.tables import read_table
@@ -60,6 +61,16 @@ def test_a_replay_that_is_resumed_after_more_days_equals_a_fresh_one(spark, roug
     assert_same_table(result, expected_of(spark, rough_dir, name))
 
 
+def test_a_table_is_replayed_from_another_file_system_than_that_of_its_copies(spark, rough_dir, tmp_path):
+    folder = without_rides(rough_dir, tmp_path / "data")
+    lines = pq.read_table(f"{rough_dir}/ride_feed.parquet").sort_by("received_at")
+    for part in (lines[:5], lines[5:]):
+        add_rows(folder, "ride_feed", part)
+    with session_settings(spark, {"fs.viewfs.mounttable.remote.link./data": f"file://{folder}"}):
+        result = serving.fare_stream_model_swap(spark, "viewfs://remote/data")
+    assert_same_table(result, expected_of(spark, rough_dir, "fare_stream_model_swap"))
+
+
 def test_files_for_past_deliveries_are_read_once_and_in_numeric_order(spark, tmp_path):
     def replayed(*files):
         for line_ids in files:
