@@ -8,6 +8,12 @@ import pyarrow as pa
 FILTER_BITS = 20
 
 
+def release_memory() -> None:
+    """Give back what earlier tasks of this worker have freed. Otherwise each allocator keeps its own largest need."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finaliser of the SplitMix64 generator."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -22,7 +22,8 @@ from faregauge.operators.frames import shuffle_partitions
 SET = "struct<digest: bigint, size: int>"
 PARCELS = "bucket int, digests binary, sizes binary, copies binary, n_cells binary, shingles binary, commonness binary"
 ROWS = f"shingle_set {SET}, n_copies long, shingles binary, prefix array<bigint>, n_leading int, homes array<bigint>"
-SCAN_BYTES = 2**23
+SCAN_BYTES = 6 * 2**20
+CELLS_PER_BATCH = 2**16
 CELLS_PER_BUCKET = 3_000_000
 # A shingle counts towards being hot wherever this many of the sets that are scanned together hold it.
 HOT_IN_SCAN = 4
@@ -66,15 +67,14 @@ def take_census(docs: DataFrame, width: int) -> DataFrame:
     """Scan the texts for two kinds of rows: (`doc_id`, `shingle_set`) and counts (`shingle`, `n_sets`) of hot ones."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text.text_portions(batch["text"], SCAN_BYTES):
-                cells = _shingle(batch["text"][rows], width)
-                named = {"doc_id": batch["doc_id"][rows], "shingle_set": _set_names(cells.digests, cells.sizes)}
-                held = np.sort(_without_copies(cells).shingles).view(np.int64)
-                starts, n_sets = runs(held)
-                hot = n_sets >= HOT_IN_SCAN
-                counted = {"shingle": held[starts[hot]], "n_sets": n_sets[hot]}
-                yield from pa.concat_tables(map(pa.table, (named, counted)), promote_options="default").to_batches()
+        for batch in text.regrouped(batches, SCAN_BYTES):
+            cells = _shingle(batch["text"], width)
+            named = {"doc_id": batch["doc_id"], "shingle_set": _set_names(cells.digests, cells.sizes)}
+            held = np.sort(_without_copies(cells).shingles).view(np.int64)
+            starts, n_sets = runs(held)
+            hot = n_sets >= HOT_IN_SCAN
+            counted = {"shingle": held[starts[hot]], "n_sets": n_sets[hot]}
+            yield from pa.concat_tables(map(pa.table, (named, counted)), promote_options="default").to_batches()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text.or_empty("text").alias("text"))
     return texts.mapInArrow(scan, f"doc_id bigint, shingle_set {SET}, shingle bigint, n_sets bigint")
@@ -113,28 +113,36 @@ def _send_by_shingle(
     batches: Iterable[pa.RecordBatch], width: int, hot: HotShingles, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Send each cell to the bucket of its shingle. The cells of a hot shingle are salted by their set."""
-    for batch in batches:
-        for rows in text.text_portions(batch["text"], SCAN_BYTES):
-            cells = _without_copies(_shingle(batch["text"][rows], width))
-            addresses = cells.shingles.copy()
-            salted, _ = arrays.positions_in(hot.shingles, addresses)
-            addresses[salted] += cells.digests[cells.sets[salted]]
-            yield _pack(cells, addresses, n_buckets)
+    for batch in text.regrouped(batches, SCAN_BYTES):
+        cells = _without_copies(_shingle(batch["text"], width))
+        addresses = cells.shingles.copy()
+        salted, _ = arrays.positions_in(hot.shingles, addresses)
+        addresses[salted] += cells.digests[cells.sets[salted]]
+        yield from _pack(cells, addresses, n_buckets)
 
 
 def _return_shared(parcels: Iterable[pa.RecordBatch], hot: HotShingles, n_buckets: int) -> Iterator[pa.RecordBatch]:
     """Count the sets that hold each shingle of a bucket, and send the shared cells to their set's bucket."""
-    for cells in _unpack(parcels, np.add):
-        cells = cells.take(np.argsort(cells.shingles))
-        cells = cells.take(np.flatnonzero(_commonness(cells.shingles, hot)))
-        # Copies of a text that were scanned apart have sent the same cells.
-        keys = owners(runs(cells.shingles)[1]) * len(cells.digests) + cells.sets
-        order = np.argsort(keys)
-        cells = cells.take(order[runs(keys[order])[0]])
-        cells = cells._replace(commonness=_commonness(cells.shingles, hot))
-        cells = cells.take(np.flatnonzero(cells.commonness))
-        cells = cells.take(np.argsort(cells.sets))
-        yield _pack(cells, cells.digests[cells.sets], n_buckets)
+    cells = _unpack(parcels, np.add)
+    cells = cells.take(_repeated(cells.shingles, hot))
+    # Copies of a text that were scanned apart have sent the same cells.
+    keys = owners(runs(cells.shingles)[1]) * len(cells.digests) + cells.sets
+    order = np.argsort(keys)
+    cells = cells.take(order[runs(keys[order])[0]])
+    cells = cells._replace(commonness=_commonness(cells.shingles, hot))
+    cells = cells.take(np.flatnonzero(cells.commonness))
+    cells = cells.take(np.argsort(cells.sets))
+    yield from _pack(cells, cells.digests[cells.sets], n_buckets)
+
+
+def _repeated(shingles: np.ndarray, hot: HotShingles) -> np.ndarray:
+    """The cells whose shingle is hot or occurs again, in order of shingle."""
+    order = np.argsort(shingles)
+    shingles = shingles[order]
+    as_before = np.concatenate([[False], shingles[1:] == shingles[:-1]])
+    is_repeated = as_before | np.roll(as_before, -1)
+    is_repeated[arrays.positions_in(hot.shingles, shingles)[0]] = True
+    return order[np.flatnonzero(is_repeated)]
 
 
 def _commonness(sorted_shingles: np.ndarray, hot: HotShingles) -> np.ndarray:
@@ -147,25 +155,25 @@ def _commonness(sorted_shingles: np.ndarray, hot: HotShingles) -> np.ndarray:
 
 
 def _assemble_rows(parcels: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    for cells in _unpack(parcels, np.maximum):
-        n_shared = np.bincount(cells.sets, minlength=len(cells.sizes))
-        n_prefix = n_shared - _at_least(threshold, cells.sizes) + 1
-        n_leading = n_shared - _at_least(2 * threshold / (1 + threshold), cells.sizes) + 1
-        kept = np.flatnonzero(n_prefix > 0)
-        cells = cells.take(np.flatnonzero(n_prefix[cells.sets] > 0))
-        cells = cells.take(np.lexsort((cells.shingles, cells.commonness, cells.sets)))
-        offsets = offsets_of(n_shared[kept])
-        prefixes = cells.shingles[ranges(offsets[:-1], n_prefix[kept])].view(np.int64)
-        yield pa.record_batch(
-            {
-                "shingle_set": _set_names(cells.digests[kept], cells.sizes[kept]),
-                "n_copies": cells.copies[kept],
-                "shingles": arrays.to_binary(cells.shingles, offsets),
-                "prefix": arrays.to_lists(prefixes, offsets_of(n_prefix[kept])),
-                "n_leading": n_leading[kept].astype(np.int32),
-                "homes": arrays.matrix_to_lists(_homes(cells, offsets).view(np.int64)),
-            }
-        )
+    cells = _unpack(parcels, np.maximum)
+    n_shared = np.bincount(cells.sets, minlength=len(cells.sizes))
+    n_prefix = n_shared - _at_least(threshold, cells.sizes) + 1
+    n_leading = n_shared - _at_least(2 * threshold / (1 + threshold), cells.sizes) + 1
+    kept = np.flatnonzero(n_prefix > 0)
+    cells = cells.take(np.flatnonzero(n_prefix[cells.sets] > 0))
+    cells = cells.take(np.lexsort((cells.shingles, cells.commonness, cells.sets)))
+    offsets = offsets_of(n_shared[kept])
+    prefixes = cells.shingles[ranges(offsets[:-1], n_prefix[kept])].view(np.int64)
+    yield pa.record_batch(
+        {
+            "shingle_set": _set_names(cells.digests[kept], cells.sizes[kept]),
+            "n_copies": cells.copies[kept],
+            "shingles": arrays.to_binary(cells.shingles, offsets),
+            "prefix": arrays.to_lists(prefixes, offsets_of(n_prefix[kept])),
+            "n_leading": n_leading[kept].astype(np.int32),
+            "homes": arrays.matrix_to_lists(_homes(cells, offsets).view(np.int64)),
+        }
+    )
 
 
 def _at_least(share: Fraction, sizes: np.ndarray) -> np.ndarray:
@@ -213,14 +221,14 @@ def _merge_sets(cells: Cells, combine_copies: np.ufunc) -> tuple[Cells, np.ndarr
     """List each set once, in the order of the digests. Also tell where each of them was first listed before."""
     order = np.lexsort((cells.sizes, cells.digests))
     starts, n_listed = runs(cells.digests[order], cells.sizes[order])
-    numbers = np.empty(len(order), np.int64)
+    numbers = np.empty(len(order), np.int32)
     numbers[order] = owners(n_listed)
     firsts, copies = order[starts], combine_copies.reduceat(cells.copies[order], starts)
     sets = {"digests": cells.digests[firsts], "sizes": cells.sizes[firsts], "copies": copies}
     return cells._replace(**sets, sets=numbers[cells.sets]), firsts
 
 
-def _pack(cells: Cells, addresses: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+def _pack(cells: Cells, addresses: np.ndarray, n_buckets: int) -> list[pa.RecordBatch]:
     """One of `PARCELS` per bucket that the cells' hashed addresses fall in. It names a set once for adjacent cells."""
     buckets = ((addresses >> 32) * np.uint64(n_buckets) >> 32).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
@@ -228,7 +236,7 @@ def _pack(cells: Cells, addresses: np.ndarray, n_buckets: int) -> pa.RecordBatch
     set_starts, n_cells = runs(buckets, cells.sets)
     cell_offsets = np.append(runs(buckets)[0], len(buckets))
     sets, set_offsets = cells.sets[set_starts], np.searchsorted(set_starts, cell_offsets)
-    return pa.record_batch(
+    parcels = pa.record_batch(
         {
             "bucket": buckets[cell_offsets[:-1]].astype(np.int32),
             "digests": arrays.to_binary(cells.digests[sets], set_offsets),
@@ -239,14 +247,16 @@ def _pack(cells: Cells, addresses: np.ndarray, n_buckets: int) -> pa.RecordBatch
             "commonness": arrays.to_binary(cells.commonness, cell_offsets),
         }
     )
-
-
-def _unpack(parcels: Iterable[pa.RecordBatch], combine_copies: np.ufunc) -> Iterator[Cells]:
-    """All cells of one bucket at once, unless it has none."""
-    if batches := list(parcels):
-        table = pa.Table.from_batches(batches)
-        kinds = (np.uint64, np.int32, np.int64, np.int32, np.uint64, np.uint8)
-        digests, sizes, copies, n_cells, shingles, commonness = (
-            arrays.from_binary(column, kind)[0] for column, kind in zip(table.columns[1:], kinds, strict=True)
-        )
-        yield _merge_sets(Cells(digests, sizes, copies, owners(n_cells), shingles, commonness), combine_copies)[0]
+    return [parcels[rows] for rows in arrays.portions(np.diff(cell_offsets), CELLS_PER_BATCH)]
+
+
+def _unpack(parcels: Iterable[pa.RecordBatch], combine_copies: np.ufunc) -> Cells:
+    """All cells of one bucket at once."""
+    arrays.release_memory()
+    kinds = (np.uint64, np.int32, np.int64, np.int32, np.uint64, np.uint8)
+    buffers = [bytearray() for _ in kinds]
+    for batch in parcels:
+        for buffer, column in zip(buffers, batch.columns[1:], strict=True):
+            buffer.extend(arrays.from_binary(column, np.uint8)[0].data)
+    digests, sizes, copies, n_cells, shingles, commonness = map(np.frombuffer, buffers, kinds)
+    return _merge_sets(Cells(digests, sizes, copies, owners(n_cells), shingles, commonness), combine_copies)[0]

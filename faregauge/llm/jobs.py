@@ -22,6 +22,7 @@ from faregauge.llm.toxicity import ToxicityModel, fit_toxicity_model
 from faregauge.operators.frames import checkpointed
 from faregauge.sources.tables import table_path
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 GOOD_FROM, TOXIC_FROM = 0.5, 0.7
 LONG_FORM_FROM = 4000
 DOMAIN_WEIGHTS = {"long_form": 0.6, "short_form": 0.4}
@@ -29,7 +30,13 @@ LANGUAGE_WEIGHTS = {"en": 3.0}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder, with whatever columns it has."""
+    """A table of the data folder, with whatever columns it has.
+
+    Unless the session has a setting of its own, its rows go to Python in batches of 1 MiB from here on. Executors hold
+    several copies of a batch outside their heap, and are slow to give that memory back.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "1m")
     return spark.read.parquet(table_path(data_dir, name))
 
 

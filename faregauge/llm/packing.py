@@ -30,7 +30,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokens.Encoder(vocabulary)
         for batch in batches:
-            for rows in text.text_portions(batch["text"], tokens.CHUNK_BYTES):
+            for rows in text.text_portions(batch["text"]):
                 ids, offsets = encoder.encode(batch["text"][rows])
                 n_ids = np.diff(offsets) + 1
                 n_pieces = -(-n_ids // capacity)

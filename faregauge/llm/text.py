@@ -1,6 +1,6 @@
 """Finding and hashing the words of many texts at once, on their UTF-8 bytes."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from faregauge.llm.arrays import mix, offsets_of, owners, portions, ranges
 
-CHUNK_BYTES = 2**20
+CHUNK_BYTES = 640 * 2**10
 # What a row costs beside its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 256
 LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
@@ -36,9 +36,22 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def text_portions(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Slices of about `chunk_bytes` of whole texts, which bound the memory of the work done on them."""
-    return portions(pc.binary_length(texts).to_numpy() + ROW_BYTES, chunk_bytes)
+def text_portions(texts: pa.Array) -> Iterator[slice]:
+    """Slices of about `CHUNK_BYTES` of whole texts, which bound the memory of the work done on them."""
+    return portions(pc.binary_length(texts).to_numpy() + ROW_BYTES, CHUNK_BYTES)
+
+
+def regrouped(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, which have a column `text`, in batches of about `n_bytes`."""
+    parts, gathered = [], 0
+    for part in (batch[rows] for batch in batches for rows in text_portions(batch["text"])):
+        parts.append(part)
+        gathered += part.nbytes + ROW_BYTES * len(part)
+        if gathered >= n_bytes:
+            whole, parts, gathered = pa.concat_batches(parts), [], 0
+            yield whole
+    if parts:
+        yield pa.concat_batches(parts)
 
 
 def map_texts(compute: Callable[..., pa.Array], result_type: str, text: Column | str, *others: Column) -> Column:

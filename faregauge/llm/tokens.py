@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from faregauge.llm import arrays, text
 from faregauge.llm.arrays import offsets_of, ranges
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-CHUNK_BYTES = 2**21
-MAX_REMEMBERED_IDS = 2_500_000
+MAX_REMEMBERED_IDS = 1_200_000
 BYTES_PER_CALL = 2048
 PLAIN_TOKEN = r"[A-Za-z0-9_<>|/\[\]]+"
 # In UTF-8, every white-space character beyond ASCII has one of these as its last byte but one.
@@ -42,7 +42,7 @@ def count_tokens(vocabulary: str, column: Column | str = "text") -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for texts in batches:
-            counts = [np.diff(encoder.encode(texts[rows])[1]) for rows in text.text_portions(texts, CHUNK_BYTES)]
+            counts = [np.diff(encoder.encode(texts[rows])[1]) for rows in text.text_portions(texts)]
             yield pa.array(np.concatenate(counts) + 1)
 
     return F.arrow_udf(count, "bigint")(text.or_empty(column))
@@ -57,10 +57,14 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        if isinstance(self.tokenizer.model, BPE):
+            # The model's own cache outlives it, so a worker that runs many tasks would keep megabytes for each.
+            self.tokenizer.model._resize_cache(0)
         self.splits_at_spaces = _splits_at_spaces(self.tokenizer)
         tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.token_bytes = np.array([len(token or "") for token in tokens])
         self._forget()
+        arrays.release_memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, and the offsets of each text's ids."""
