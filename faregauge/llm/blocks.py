@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregauge.llm.incidence import SET
-from faregauge.llm.spread import spread_join
+from faregauge.llm.spread import broadcast_if_small, spread_join
 from faregauge.llm.tiles import link_tile
 from faregauge.operators.frames import checkpointed
 
@@ -53,7 +53,10 @@ def needed_meetings(rows: DataFrame, connected: DataFrame, block_rows: int) -> D
 
 
 def multiply(rows: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataFrame:
-    """The results of `link_tile` for the tiles that the meetings make up."""
+    """The results of `link_tile` for the tiles that the meetings make up.
+
+    The meetings are counted, so they should be stored. If they are few enough, cells are shuffled once and not twice.
+    """
 
     def link(tile: pa.Table) -> pa.Table:
         return link_tile(tile, threshold)
@@ -64,7 +67,8 @@ def multiply(rows: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataF
         F.greatest("block", "other").alias("right_block"),
         (F.col("block") <= F.col("other")).alias("is_left"),
     )
-    tiles = sides.join(rows.select("shingle_set", "n_copies", "shingles"), "shingle_set")
+    cells = rows.select("shingle_set", "n_copies", "shingles")
+    tiles = cells.join(broadcast_if_small(sides, meetings.count()), "shingle_set")
     return tiles.groupBy("left_block", "right_block").applyInArrow(link, FORESTS)
 
 

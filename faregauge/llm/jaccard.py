@@ -97,7 +97,7 @@ def _classes(docs: DataFrame, width: int, threshold: float, count_links: bool, b
     if not count_links and not (crowded := checkpointed(blocks.crowded_blocks(rows, block_rows))).isEmpty():
         first_forests = checkpointed(blocks.multiply(rows, crowded, exact_threshold))
         connected = connected_components(first_forests.select("shingle_set", "first"))
-    meetings = blocks.needed_meetings(rows, connected, block_rows)
+    meetings = checkpointed(blocks.needed_meetings(rows, connected, block_rows))
     forests = checkpointed(blocks.multiply(rows, meetings, exact_threshold))
     roots = connected_components(forests.select("shingle_set", "first").union(connected))
 
