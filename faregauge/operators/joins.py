@@ -1,27 +1,45 @@
 """Join many facts to per-key figures without sending a busy key to one task."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from faregauge.operators.frames import checkpointed, shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.faregauge.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 HASH_ENTRY_BYTES = 32
+FIELD_BYTES, STRUCT_BYTES = 8, 16
 # Any key beyond this many busiest ones has at most that fraction of the facts, and needs no splitting.
 BUSIEST_KEYS = 10_000
 
 
 def fits_broadcast(frame: DataFrame, n_rows: int) -> bool:
-    """Whether a hash table of `n_rows` of these fixed-width columns stays within `spark.faregauge.broadcastBytes`."""
+    """Whether a hash table of `n_rows` of these columns stays within `spark.faregauge.broadcastBytes`.
+
+    A count says nothing about the size of texts, arrays or maps, so a frame that holds one never fits.
+    """
     allowed = int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return n_rows * (8 * len(frame.columns) + HASH_ENTRY_BYTES) <= allowed
+    row_bytes = _fields_bytes(frame.schema) + HASH_ENTRY_BYTES
+    return row_bytes < math.inf and n_rows * row_bytes <= allowed
+
+
+def _fields_bytes(struct: StructType) -> float:
+    return sum(_value_bytes(field.dataType) for field in struct)
+
+
+def _value_bytes(kind: DataType) -> float:
+    if isinstance(kind, StructType):
+        return STRUCT_BYTES + _fields_bytes(kind)
+    return math.inf if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)) else FIELD_BYTES
 
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: list[str], n_facts: str, n_lookup: int | None = None
 ) -> DataFrame:
-    """The inner join of `facts` with a `lookup` of fixed-width columns.
+    """The inner join of `facts` with a `lookup`.
 
     The lookup is broadcast if it is measured to fit, and joined with salted keys otherwise. Its column `n_facts` tells
     how many facts have the row's key. Unless the caller knows that it has at most `n_lookup` rows, it is checkpointed

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from faregauge.functions.clock import MINUTE
 from faregauge.operators.frames import session_settings, small_frame
-from faregauge.operators.joins import join_lookup, salted_join
+from faregauge.operators.joins import fits_broadcast, join_lookup, salted_join
 from faregauge.operators.moments import measure, measure_by, measure_weighted, pooled
 from faregauge.operators.ordered import with_latest_before
 from faregauge.operators.quantiles import exact_quantiles, values_at_ranks
@@ -77,6 +77,15 @@ def test_a_lookup_is_broadcast_only_if_it_is_measured_to_fit(spark):
         assert ("_salt" in physical_plan(joined)) == is_salted
 
 
+@pytest.mark.parametrize(
+    ("column", "fits"),
+    [("id", True), ("struct(id, 1, 2, 3)", False), ("string(id)", False), ("struct(array(id))", False)],
+)
+def test_nested_fields_count_towards_a_broadcast_and_values_of_any_size_rule_it_out(spark, column, fits):
+    with session_settings(spark, {"spark.faregauge.broadcastBytes": "5000"}):
+        assert fits_broadcast(spark.range(100).selectExpr(column), 100) == fits
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_running_latest_time_carries_across_slices(spark):
     random = np.random.default_rng(3)
