@@ -44,7 +44,7 @@ class WindowTable:
 
         `update` is given a known window's stored row and its change as structs, and returns the row to store.
         """
-        self._publish()
+        self.finish_change()
         if not days:
             return
         current = self._read(self._location).where(F.col(DAY_COLUMN).isin(*days)).drop(DAY_COLUMN)
@@ -64,9 +64,10 @@ class WindowTable:
         )
         self._write(merged.select("row.*", DAY_COLUMN), self._staged, "static")
         storage.touch(self._spark, self._pending_marker)
-        self._publish()
+        self.finish_change()
 
-    def _publish(self) -> None:
+    def finish_change(self) -> None:
+        """Put the days of the last change in place, unless that has been done."""
         if storage.exists(self._spark, self._pending_marker):
             self._write(self._read(self._staged), self._location, "dynamic")
             storage.rename(self._spark, self._pending_marker, f"{self._staged}/_PUBLISHED")
@@ -104,13 +105,20 @@ class FareWindowTable:
         return windows.select("window_start", "n_rides", average_fare(), last_load)
 
     def apply_loads(self, rides: DataFrame) -> None:
-        """Merge each day of arrivals in `rides` into the table, oldest first. The rides are read once for all days."""
+        """Merge each day of arrivals in `rides` into the table, oldest first. The rides are read once for all days.
+
+        Totals that the table already holds are passed over, so a second run rewrites only the days that have changed.
+        """
+        self._table.finish_change()
+        stored = self._table.read().select("window_start", F.explode("loads").alias("load", "totals"))
+        known = stored.select("load", "window_start", "totals.*")
         start = floor_time("event_time", WINDOW_LENGTH).alias("window_start")
         totals = checkpointed(
             rides.where(F.col("event_time").isNotNull())
             .groupBy(utc_date("received_at").alias("load"), start)
             .agg(*fare_totals())
             .fillna({"fare_sum": 0.0})
+            .join(known, known.columns, "anti")
             .select("load", "window_start", F.create_map("load", F.struct(*self.TOTALS)).alias("loads"))
         )
         touched = totals.groupBy("load").agg(F.collect_set(utc_date("window_start")))

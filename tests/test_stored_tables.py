@@ -97,6 +97,17 @@ def test_a_day_that_was_loaded_before_its_end_is_completed_by_loading_it_again(s
     assert rows_of(table.read()) == [(utc("10:00"), 3, 30, date(2024, 3, 1))]
 
 
+def test_a_second_run_over_all_rides_rewrites_only_the_days_that_changed(spark, tmp_path):
+    table, settled = FareWindowTable(spark, str(tmp_path)), ride(1, "2024-03-01 10:00")
+    table.apply_loads(frame(spark, [settled, ride(2, "2024-03-02 10:00")], "rides"))
+    untouched = sorted(tmp_path.glob("window_date=2024-03-01/*"))
+    amended, added = ride(2, "2024-03-02 10:00", fare_amount=31), ride(3, "2024-03-03 10:00")
+    table.apply_loads(frame(spark, [settled, amended, added], "rides"))
+
+    assert untouched and sorted(tmp_path.glob("window_date=2024-03-01/*")) == untouched
+    assert [row[1:3] for row in rows_of(table.read())] == [(1, 25), (1, 31), (1, 25)]
+
+
 def test_a_late_ride_rewrites_only_its_own_day_even_after_a_crash(spark, tmp_path, monkeypatch):
     table = FareWindowTable(spark, str(tmp_path))
     table.apply_loads(frame(spark, [ride(1, "2024-03-01 10:00"), ride(2, "2024-03-02 10:00")], "rides"))
