@@ -87,7 +87,7 @@ def _parse(messages: DataFrame) -> DataFrame:
     def passages_at(level: Column) -> Column:
         kept = F.transform(lines, lambda line: F.when(line["level"] == level, line["content"]).otherwise(""))
         passages = F.transform(F.split(F.array_join(kept, "\n"), PASSAGE_END), _normal_form)
-        return F.transform(F.array_remove(F.array_distinct(passages), ""), lambda words: _passage(level, words))
+        return F.transform(F.array_remove(F.array_distinct(passages), ""), lambda form: _passage(level, form))
 
     own_text = F.array_join(F.filter(lines, lambda line: line["level"] == 0)["content"], "\n")
     return evaluated_once(evaluated_once(split).withColumn("lines", F.filter(lines, is_content))).select(
@@ -104,13 +104,15 @@ def _line(line: Column) -> Column:
     return F.struct(level.alias("level"), F.regexp_replace(line, QUOTE_MARKS, "").alias("content"))
 
 
-def _passage(level: Column, words: Column) -> Column:
-    return F.struct(level.alias("level"), F.xxhash64(words).alias("hash"), F.length(words).alias("length"))
+def _passage(level: Column, form: Column) -> Column:
+    return F.struct(level.alias("level"), F.xxhash64(form).alias("hash"), F.length(form).alias("length"))
 
 
 def _normal_form(passage: Column) -> Column:
-    """Only the words, so that wrapping a quote anew does not change it."""
-    return F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", " "))
+    """Only the letters and digits, so that wrapping or hyphenating a quote anew does not change it."""
+    # A plain replacement takes out the spaces far faster than the pattern would.
+    unspaced = F.replace(passage, F.lit(" "), F.lit(""))
+    return F.lower(F.regexp_replace(unspaced, r"[^\p{L}\p{N}]+", ""))
 
 
 def _parents(parsed: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ def test_each_way_of_quoting_leads_to_the_right_parent(spark):
         11: (None, None, ""),
         12: (f"{'>' * 50_000} deep\n{prose(0, 50_000)}", None, prose(0, 50_000)),
         13: (quoted(prose(0, 50_000).rpartition(". ")[2]), 12, ""),
+        14: ("> I looked all over the har-\n> bour.\nSo did I.", 1, "So did I."),
     }
     rows = [(number, utc(f"10:{number:02}"), None, text) for number, (text, _, _) in archive.items()]
     messages = frame(spark, [*rows, rows[3], (None,) * 4], MESSAGES.replace("sent bigint", "sent timestamp_ltz"))
