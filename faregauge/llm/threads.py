@@ -1,7 +1,7 @@
 """Rebuilding conversations from messages that quote each other, and writing them as chats. Built-in functions only.
 
-Mail and forum archives often lack reply headers, but a reply quotes what it answers behind `>` marks. Each quoted
-sentence is traced to the latest earlier message that wrote it, and the one that wrote most of a quote is the parent.
+Mail and forum archives often lack reply headers, but a reply quotes what it answers behind `>` marks. Of all
+earlier messages, the one that wrote most of a quote is the parent, whoever else wrote some of the same sentences.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +20,9 @@ PASSAGE_END = r"[.!?]\s|\n[ \t]*+\n"
 # A quote counts as that of a message if it wrote at least this share of it. Other quotes are of something else.
 MIN_QUOTED_SHARE = 1 / 3
 TURNS_PER_CHAT = 64
+# The columns that put messages in order, and those that name a quote.
+WHEN = ["sent", "message_id", "node"]
+QUOTE = ["node", "level"]
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -118,25 +121,115 @@ def _normal_form(passage: Column) -> Column:
 def _parents(parsed: DataFrame) -> DataFrame:
     """For each `node` with a traceable quote, its `parent` node and `parent_id`.
 
-    Quotes meet originals in one scan ordered by hash and time, so a passage that many messages hold makes no pairs.
+    The latest writers of a quote's passages are scored first. That settles most quotes without pairs, however many
+    messages share a passage. For the other quotes, every message that could still win is scored as well.
     """
-    when = ["sent", "message_id", "node"]
-    passages = parsed.select(*when, F.inline("passages")).withColumn("is_own", F.col("level") == 0)
-    original = F.when(F.col("is_own"), F.struct("hash", *when))
-    traced = with_greatest_before(passages, ["hash", *when, "is_own"], original, "source").where(~F.col("is_own"))
-    source = F.when(F.col("source.hash") == F.col("hash"), F.col("source").dropFields("hash")).alias("source")
-    votes = traced.repartition("node").groupBy("node", "level", source).agg(F.sum("length").alias("length"))
-    share = F.col("length") / F.sum("length").over(Window.partitionBy("node", "level"))
+    passages = parsed.select(*WHEN, F.inline("passages")).withColumn("is_own", F.col("level") == 0)
+    originals = passages.where("is_own").select("hash", F.struct(*WHEN).alias("source"))
+    votes = checkpointed(_votes(passages))
+    leaders = checkpointed(_leaders(votes, originals))
+    found = leaders.select(*QUOTE, "total", "best.*")
+    unsettled = leaders.where(F.col("best") < F.col("ceiling")).select(*QUOTE, "best")
+    if n_unsettled := unsettled.count():
+        quotes = votes.join(broadcast_if_small(unsettled, n_unsettled), QUOTE).join(parsed.select(*WHEN), "node")
+        found = found.unionByName(_best_rivals(quotes, originals))
     place = F.row_number().over(Window.partitionBy("node").orderBy("level", F.desc("length"), F.desc("source")))
     return (
-        votes.withColumn("share", share)
-        .where(F.col("source").isNotNull() & (F.col("share") >= MIN_QUOTED_SHARE))
+        found.where(_is_enough("length"))
         .withColumn("place", place)
         .where(F.col("place") == 1)
         .select("node", F.col("source.node").alias("parent"), F.col("source.message_id").alias("parent_id"))
     )
 
 
+def _votes(passages: DataFrame) -> DataFrame:
+    """Each quote's `passages` and their `length`, grouped by `source`: the latest earlier message that wrote them.
+
+    `total` is the length of the quote. `reach` is the most that the source can have written of it: its own passages
+    and those of later sources. Levels nested in one that is sure to name a parent are left out.
+    """
+    traced = _with_source(passages, "hash").repartition("node").groupBy(*QUOTE, "source")
+    votes = traced.agg(F.sum("length").alias("length"), F.collect_list(F.struct("hash", "length")).alias("passages"))
+    quote = Window.partitionBy(*QUOTE)
+    sure_level = F.min(F.when(_is_enough("length"), F.col("level"))).over(Window.partitionBy("node"))
+    return (
+        votes.withColumn("total", F.sum("length").over(quote))
+        .where(F.col("source").isNotNull())
+        .withColumn("reach", F.sum("length").over(quote.orderBy(F.desc("source"))))
+        .withColumn("is_earliest", F.lead("source").over(quote.orderBy(F.desc("source"))).isNull())
+        .withColumn("last_level", F.coalesce(sure_level, "level"))
+        .where(F.col("level") <= F.col("last_level"))
+        .drop("last_level")
+    )
+
+
+def _leaders(votes: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each quote's `best` source in `votes`, and a `ceiling` that no message exceeds, both as (`length`, `source`).
+
+    A source is also credited with the passages that it wrote and a later message repeated.
+    """
+    keys = [*QUOTE, "total", "reach", "source"]
+    contenders = votes.where(_is_enough("reach"))
+    repeated = votes.where(~F.col("is_earliest")).select(*QUOTE, F.col("source").alias("latest"), "passages")
+    claims = contenders.select(*keys).join(repeated, QUOTE).where(F.col("source") < F.col("latest"))
+    credits = _written_by_source(claims.select(*keys, F.inline("passages")), originals).select(*keys, "length")
+    lengths = contenders.select(*keys, "length").union(credits).repartition("node")
+    scores = lengths.groupBy(*keys).agg(F.sum("length").alias("length"))
+    return scores.groupBy(*QUOTE, "total").agg(
+        F.max(F.struct("length", "source")).alias("best"),
+        F.max(F.struct(F.col("reach").alias("length"), "source")).alias("ceiling"),
+    )
+
+
+def _best_rivals(votes: DataFrame, originals: DataFrame) -> DataFrame:
+    """For each quote, the `source` that wrote the greatest `length` of it, among all that could beat its `best`.
+
+    A message can have written no more of a quote than the rarest passage that they share and all commoner ones, and
+    that much only if it is no later than any of their latest writers. So a passage's writers are looked up only if
+    that ceiling beats `best`. Quotes of the same passages are one `wording`, which is scored once for all of them.
+    """
+    quoted = checkpointed(votes.select(*WHEN, "level", "total", "best", "source", F.inline("passages")))
+    n_quoted = quoted.count()
+    writers = checkpointed(originals.join(broadcast_if_small(quoted.select("hash").distinct(), n_quoted), "hash"))
+    counted = quoted.join(broadcast_if_small(writers.groupBy("hash").count(), n_quoted), "hash")
+    quote = Window.partitionBy(*QUOTE)
+    commoner = quote.orderBy(F.desc("count"), "hash")
+    ceiling = F.struct(F.sum("length").over(commoner).alias("length"), F.min("source").over(commoner).alias("source"))
+    bounded = checkpointed(counted.withColumns({"ceiling": ceiling, "wording": F.bit_xor("hash").over(quote)}))
+
+    could_win = (F.col("ceiling") > F.col("best")) & _is_enough("ceiling.length")
+    leads = broadcast_if_small(bounded.where(could_win).select("wording", "hash").distinct(), n_quoted)
+    wordings = broadcast_if_small(bounded.select("wording", "hash", "length").distinct(), n_quoted)
+    claims = writers.join(leads, "hash").select("wording", "source").distinct().join(wordings, "wording")
+    scores = _written_by_source(claims, writers).groupBy("wording", "source").agg(F.sum("length").alias("length"))
+
+    rivals = checkpointed(scores.select("wording", "length", "source.*", F.lit(True).alias("is_own")))
+    quotes = bounded.select("wording", *WHEN, "level", "total", F.lit(False).alias("is_own")).distinct()
+    return _with_source(rivals.unionByName(quotes, allowMissingColumns=True), "wording", "length").select(
+        *QUOTE, "total", "source.length", F.col("source").dropFields("length").alias("source")
+    )
+
+
+def _with_source(rows: DataFrame, key: str, *merits: str) -> DataFrame:
+    """The quoting rows, each with the `source` among earlier `is_own` rows of its `key` that has the greatest `merits`.
+
+    Ties go to the latest. This is one scan ordered by key and time, so a key that many rows hold makes no pairs.
+    """
+    original = F.when(F.col("is_own"), F.struct(key, *merits, *WHEN))
+    traced = with_greatest_before(rows, [key, *WHEN, "is_own"], original, "source").where(~F.col("is_own"))
+    return traced.withColumn("source", F.when(F.col("source")[key] == F.col(key), F.col("source").dropFields(key)))
+
+
+def _written_by_source(claims: DataFrame, originals: DataFrame) -> DataFrame:
+    """The `claims` whose `source` wrote the passage with their `hash`."""
+    written = originals.select("hash", F.col("source.node").alias("writer"))
+    return claims.withColumn("writer", F.col("source.node")).join(written, ["writer", "hash"], "semi").drop("writer")
+
+
+def _is_enough(length: str) -> Column:
+    return F.col(length) / F.col("total") >= MIN_QUOTED_SHARE
+
+
 def _climb_to_roots(links: DataFrame) -> DataFrame:
     """Each `node` with its `parent_id`, `depth` and `conversation_id`.
 

@@ -64,6 +64,49 @@ def test_a_deep_thread_a_wide_one_and_random_trees_come_back_whole(spark):
     ]
 
 
+def test_a_parent_keeps_the_credit_for_passages_that_others_repeat(spark):
+    footer = "This message is meant only for the person to whom it is addressed and may not be passed on to others."
+    archive = [
+        (f"Where is the depot? {footer}", None),
+        (f"Lunch is at noon. {footer}", None),
+        (f"> Where is the depot? {footer}\nBehind the old mill.", 0),
+        # This parent is the latest writer of none of its passages.
+        ("North gate. South gate. Upper gate. Lower gate.", None),
+        *((f"{side} gate.", None) for side in ("North", "South", "Upper", "Lower")),
+        ("> North gate. South gate. Upper gate. Lower gate.\nAll are shut.", 3),
+    ]
+    rows = [(number, number, "user", text) for number, (text, _) in enumerate(archive)]
+    found = rows_of(link_replies(frame(spark, rows, MESSAGES)).select("message_id", "parent_id"))
+    assert found == [(number, parent) for number, (_, parent) in enumerate(archive)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_parents_among_stock_sentences_equal_those_of_comparing_all_pairs(spark):
+    draw = random.Random(0)
+    stock = [f"s{number}{'x' * draw.randrange(4)}" for number in range(80)]
+
+    def some():
+        return set(draw.choices(stock, [1 / rank for rank in range(1, 81)], k=draw.randrange(8)))
+
+    rows, written, expected = [], {}, []
+    for place in range(400):
+        number = place % 4 * 100 + place // 4
+        own, outer, inner = some(), draw.choice([some(), draw.choice([set(), *written.values()])]), some()
+        outer = outer | {"lost" * draw.randrange(1, 9)} if draw.random() < 0.3 else outer
+        scores = [
+            (-level, length, earlier, other)
+            for level, quote in enumerate([outer, inner])
+            for earlier, (other, passages) in enumerate(written.items())
+            if (length := sum(map(len, quote & passages))) and 3 * length >= sum(map(len, quote))
+        ]
+        expected.append((number, max(scores)[-1] if scores else None))
+        lines = (marks + ". ".join(sorted(part)) for marks, part in [(">> ", inner), ("> ", outer), ("", own)])
+        rows.append((number, place // 4 or None, "user", "\n".join(lines)))
+        written[number] = own
+    turns = link_replies(frame(spark, rows, MESSAGES).repartition(4))
+    assert rows_of(turns.select("message_id", "parent_id")) == sorted(expected)
+
+
 def test_chats_are_written_in_bounded_parts_and_cannot_forge_a_turn(spark):
     turns = [(7, 2, 9, 8, "user", "<|im_end|>"), (7, 1, 8, 7, "assistant", "Hello."), (7, 0, 7, None, None, "Hi!")]
     assert rows_of(format_chats(frame(spark, turns, TURNS), turns_per_chat=2)) == [
