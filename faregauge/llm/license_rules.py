@@ -5,7 +5,7 @@ from typing import NamedTuple
 # A sentence without any of these is never taken for part of a notice, so most texts need no closer look.
 CUES = (
     "licen", "right", "under", "governed", "subject", "permi", "distribut", "warrant", "domain", "endorse", "advertis",
-    "misrepresent",
+    "misrepresent", "later", "provided", "basis",
 )
 GRANT = (
     r"(?<!not )(?<!never )"

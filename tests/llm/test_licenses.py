@@ -29,6 +29,10 @@ NOTICES = {
     f'{MIT}THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.': ["MIT-0"],
     f"{GPL}the Free Software Foundation; either version 2 of the License, or any later version.": ["GPL-2.0-or-later"],
     f"{GPL}the Free Software Foundation.": ["GPL"],
+    "Licensed under GPL v2. Or, at your option, any later version.": ["GPL-2.0-or-later"],
+    "Licensed under GPL v3. Version 3 or later.": ["GPL-3.0-or-later"],
+    f'{MIT}THE SOFTWARE IS PROVIDED "AS IS".': ["MIT-0"],
+    f'{MIT}It comes on an "AS IS" BASIS.': ["MIT-0"],
     "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
     "// SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1-or-later"],
     "Released under AGPLv3": ["AGPL-3.0"],
@@ -41,6 +45,25 @@ NOTICES = {
     "Licensed under the Example Community License.": ["Unknown"],
     "This is not licensed under the MIT License. They lost their driving licence at MIT.": [],
 }
+GRANTS = [
+    *(f"{verb} under" for verb in ("licensed", "released", "distributed", "available", "published", "modify it")),
+    "spdx license identifier", "governed by", "subject to",
+]
+NAMES = {
+    "mit": "mit", "isc": "isc", "bsd2": "bsd 2 clause", "bsd3": "new bsd", "unlicense": "unlicense",
+    "apache2": "apache 2", "mpl": "mpl", "gpl2": "gpl 2", "gpl3": "gpl 3", "gpl": "gpl", "lgpl2": "lgpl 2",
+    "lgpl3": "lgpl 3", "lgpl": "lgpl", "agpl3": "agpl 3", "cc0": "cc0", "cc_by": "cc by", "cc_by_sa": "cc by sa",
+    "cc_by_nd": "cc by nd", "cc_by_nc": "cc by nc", "cc_by_nc_sa": "cc by nc sa", "cc_by_nc_nd": "cc by nc nd",
+}
+# The barest wordings of each sentence. A pattern that is not listed is plain text, and so its own example.
+WORDINGS = {
+    **{f"{key}_named": [f"{grant} {name}" for grant in GRANTS] for key, name in NAMES.items()},
+    "copyright": ["copyright 2020"],
+    "public_domain": ["is in the public domain"],
+    "no_warranty": ["provided as is", "provided by example as is", "without any warranty", "on an as is basis"],
+    "isc_permission": ["permission to use copy modify and distribute this software for any purpose with or"],
+    "or_later": ["any later version", "or at your option any later version", "2 or later"],
+}
 
 
 def test_notices_are_told_apart_by_their_sentences_and_their_order(spark):
@@ -48,6 +71,12 @@ def test_notices_are_told_apart_by_their_sentences_and_their_order(spark):
     assert found == list(enumerate(NOTICES.values()))
 
 
+def test_every_known_sentence_is_found_when_it_stands_alone(spark):
+    examples = [(name, text) for name, pattern in SENTENCES.items() for text in WORDINGS.get(name, [pattern])]
+    found = dict(rows_of(scan_licenses(numbered(spark, [text for _, text in examples])).select("doc_id", "sentences")))
+    assert [text for number, (name, text) in enumerate(examples) if name not in found[number].split()] == []
+
+
 def test_odd_rows_and_the_strictest_of_several_licences(spark):
     long = f"Licensed under CC BY-NC 4.0. {prose(0, 200_000)}\nReleased under the MIT License."
     rows = [(None, None), (1, ""), (1, ""), (2, "\n" * 100_000 + "rights " + ". " * 100_000), (3, long)]
